@@ -1,0 +1,115 @@
+"""The candidate splits of tree training, and the one-byte codes that decide them."""
+
+import math
+import operator
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from caseloom.functions.naming import category_columns
+from caseloom.functions.numbers import finite
+from caseloom.functions.sql import array_of, quote, summarize
+from caseloom.functions.text import category_text
+from caseloom.models.scoring import FeatureBatch
+from caseloom.models.trees import Split
+from caseloom.operators.column_stats import sketch_runs
+from caseloom.operators.reshaping import melt_tables
+from caseloom.workspace import concurrently
+
+N_NUMBER_BINS = 32
+QUANTILE_ACCURACY = 500
+
+# A category column is tested for its most frequent values; rarer ones share the code of null.
+MAX_TESTED_CATEGORIES = 255
+
+
+class Candidates:
+    """All splits that training may choose, numbered feature by feature.
+
+    A case's code for a feature is 0 if it fails all of the feature's splits, as null does. Otherwise it is the
+    number of ascending thresholds below its number, or the place of its category counted from 1. So a split holds
+    for a run of codes, from ``low`` to ``high``.
+    """
+
+    def __init__(self, by_feature: Sequence[Sequence[Split]]):
+        self.by_feature = [splits for splits in by_feature if splits]
+        self.features = [splits[0].feature for splits in self.by_feature]
+        self.splits = [split for splits in self.by_feature for split in splits]
+        runs = [
+            (number, code, len(splits) if split.category is None else code)
+            for number, splits in enumerate(self.by_feature)
+            for code, split in enumerate(splits, 1)
+        ]
+        self.feature, self.low, self.high = np.array(runs, np.intp).reshape(-1, 3).T
+        self.first_bin = np.cumsum([0, *(len(splits) + 1 for splits in self.by_feature)])
+
+    def codes(self, cases: FeatureBatch) -> np.ndarray:
+        """The codes of a batch, by feature and case."""
+        codes = np.zeros((len(self.features), cases.n_rows), np.uint8)
+        for own, name, splits in zip(codes, self.features, self.by_feature):
+            if name in cases.texts:
+                places = pc.index_in(cases.texts[name], pa.array([split.category for split in splits]))
+                own[:] = places.fill_null(-1).to_numpy() + 1
+            else:
+                values = cases.numbers[name]
+                own[:] = np.searchsorted([split.threshold for split in splits], values) * ~np.isnan(values)
+        return codes
+
+    def outcomes(self, codes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Whether each chosen split holds, by split and case."""
+        own = codes[self.feature[chosen]]
+        return (own >= self.low[chosen, None].astype(np.uint8)) & (own <= self.high[chosen, None].astype(np.uint8))
+
+    def histogram(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The sums of each row of ``weights`` by feature and code, the features' bins laid end to end."""
+        sums = np.zeros((len(weights), self.first_bin[-1]))
+        for own, start, end in zip(codes, self.first_bin, self.first_bin[1:]):
+            own = own.astype(np.intp)
+            for row, weight in zip(sums, weights):
+                row[start:end] = np.bincount(own, weight, end - start)
+        return sums
+
+    def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From a histogram, the sums over the cases for which each split holds, and over those for which it fails."""
+        running = np.cumulative_sum(histogram, axis=-1, include_initial=True)
+        start, end = self.first_bin[self.feature], self.first_bin[self.feature + 1]
+        holding = running[..., start + self.high + 1] - running[..., start + self.low]
+        return holding, running[..., end] - running[..., start] - holding
+
+
+def _thresholds(rows: DataFrame, names: Sequence[str]) -> list[list[Split]]:
+    if not names:
+        return []
+    shares = array_of(f"{step / N_NUMBER_BINS}D" for step in range(1, N_NUMBER_BINS))
+    quantiles = {"found": f"approx_percentile({finite('value')}, {shares}, {QUANTILE_ACCURACY})"}
+    sketched = summarize(melt_tables(sketch_runs(rows, names), "double"), ["slot"], quantiles).collect()
+    # The lowest threshold holds for every number, and so sets the nulls apart.
+    return [[Split(names[slot], x) for x in sorted({-math.inf, *found})] for slot, found in sorted(sketched) if found]
+
+
+def category_values(rows: DataFrame, names: Sequence[str], n_values: int) -> dict[str, list[str]]:
+    """The ``n_values`` most frequent values, sorted, of each named category column that has any."""
+    if not names:
+        return {}
+    texts = rows.selectExpr(*(f"{category_text(rows.schema[name])} AS {quote(name)}" for name in names))
+    cells = melt_tables(sketch_runs(texts, names), "string").where("value IS NOT NULL")
+    sketched = summarize(cells, ["slot"], {"found": f"approx_top_k(value, {n_values}).item"}).collect()
+    return {names[slot]: sorted(found) for slot, found in sorted(sketched)}
+
+
+def _categories(rows: DataFrame, names: Sequence[str]) -> list[list[Split]]:
+    values = category_values(rows, names, MAX_TESTED_CATEGORIES)
+    return [[Split(name, category=text) for text in texts] for name, texts in values.items()]
+
+
+def find_candidates(rows: DataFrame, features: Sequence[str]) -> Candidates:
+    """Take quantiles of the numbers and the values of the categories. Labels play no part in this."""
+    categories = [name for name in category_columns(rows) if name in features]
+    numbers = [name for name in features if name not in categories]
+    searches = [partial(_thresholds, rows, numbers), partial(_categories, rows, categories)]
+    of_numbers, of_categories = concurrently(rows.sparkSession, operator.call, searches)
+    return Candidates(of_numbers + of_categories)

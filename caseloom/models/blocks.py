@@ -1,0 +1,88 @@
+"""Repeated passes over training rows.
+
+The rows are encoded once into cached blocks of arrays. A pass reduces every block to sums of a fixed size and adds
+them up in a tree of shuffles. Tasks keep nothing between passes, so a lost executor only costs re-encoding its blocks.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from caseloom.workspace import checkpoint
+
+Block = dict[str, np.ndarray]
+Sums = dict[object, np.ndarray]
+
+SCHEMA = "payload binary"
+
+# How many partial sums are added in one place.
+FAN_IN = 32
+
+# Held-out scores are counted in this many steps between the lowest and highest log-odds below.
+SCORE_STEPS = 4096
+SCORE_RANGE = (-12.0, 12.0)
+
+
+def _packed(values: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"payload": [pickle.dumps(value)]}) for value in values)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+def _added(parts: Iterable[Sums]) -> Sums:
+    return reduce(lambda total, part: total | {key: total.get(key, 0) + part[key] for key in part}, parts, {})
+
+
+class Blocks:
+    """Training rows as cached blocks, one per Arrow batch. Use as a context manager to release the cache."""
+
+    def __init__(self, rows: DataFrame, encode: Callable[[pa.RecordBatch], Block], max_tasks: int):
+        encoded = rows.coalesce(max(max_tasks, 1)).mapInArrow(lambda batches: _packed(map(encode, batches)), SCHEMA)
+        self._frame = encoded.persist()
+        self._n_tasks = self._frame.selectExpr("spark_partition_id() AS task").distinct().count()
+
+    def __enter__(self) -> "Blocks":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._frame.unpersist()
+
+    def total(self, summarize: Callable[[Block], Sums]) -> Sums:
+        """One pass: the sum, key by key, of what ``summarize`` gives for each block."""
+        partial = self._frame.mapInArrow(lambda batches: _packed([_added(map(summarize, _unpacked(batches)))]), SCHEMA)
+        n_partial = self._n_tasks
+        while n_partial > FAN_IN:
+            n_partial = math.ceil(n_partial / FAN_IN)
+            partial = partial.repartition(n_partial).mapInArrow(lambda sums: _packed([_added(_unpacked(sums))]), SCHEMA)
+        return _added(pickle.loads(row.payload) for row in partial.collect())
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block, checkpointing the result so that lineage doesn't grow from update to update."""
+        changed = checkpoint(self._frame.mapInArrow(lambda batches: _packed(map(change, _unpacked(batches))), SCHEMA))
+        self._frame.unpersist()
+        self._frame = changed.persist()
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+def score_counts(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Cases by class and step of their score, for ``counted_auc``."""
+    steps = np.interp(log_odds, SCORE_RANGE, (0, SCORE_STEPS - 1)).astype(np.intp)
+    return np.bincount(steps + SCORE_STEPS * labels.astype(np.intp), minlength=2 * SCORE_STEPS).reshape(2, -1)
+
+
+def counted_auc(counts: np.ndarray) -> float | None:
+    """The AUC of summed ``score_counts``: close enough to steer training, at no extra pass."""
+    negatives, positives = counts.astype(float)
+    pairs = negatives.sum() * positives.sum()
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None

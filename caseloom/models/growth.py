@@ -1,0 +1,96 @@
+"""Growing boosted symmetric trees from a contingency table.
+
+A shortlist of m splits sorts the cases into 2^m cells: bit i of a cell's number says whether split i holds. Any tree
+over those splits treats a cell's cases alike, so the cells' sums are all that growing it needs.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from caseloom.models.blocks import sigmoid
+
+TINY = 1e-12
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How a model is boosted.
+
+    ``patience`` is the number of trees without a better held-out AUC after which fitting ends; the best model so far
+    is kept. Without it, all ``max_trees`` are fitted and kept. ``balanced`` makes both classes weigh the same.
+    ``drop_rate`` is the chance that earlier trees are left out while new ones are fitted.
+    """
+
+    learning_rate: float = 0.05
+    max_trees: int = 2000
+    max_depth: int = 10
+    max_leaves: int = 64
+    feature_share: float = 0.8
+    l1: float = 0.1
+    l2: float = 10.0
+    patience: int | None = 100
+    balanced: bool = False
+    drop_rate: float = 0.0
+    seed: int = 42
+
+    @property
+    def depth(self) -> int:
+        """The most splits that a symmetric tree may have within both limits."""
+        return min(self.max_depth, self.max_leaves.bit_length() - 1)
+
+
+def _leaf_steps(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """The regularized Newton step for leaves with the gradient sums ``sums[0]`` and curvature sums ``sums[1]``."""
+    return -np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings.l1, 0) / (sums[1] + settings.l2 + TINY)
+
+
+def split_gains(holding: np.ndarray, failing: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """How much each split lowers the loss over all leaves. The sides' sums are by kind, leaf and split."""
+
+    def worth(sums: np.ndarray) -> np.ndarray:
+        return _leaf_steps(sums, settings) ** 2 * (sums[1] + settings.l2)
+
+    return (worth(holding) + worth(failing) - worth(holding + failing)).sum(axis=0)
+
+
+def _grow_tree(
+    sums: np.ndarray, bits: np.ndarray, settings: BoostSettings, random: np.random.Generator
+) -> tuple[list[int], np.ndarray]:
+    unused, chosen = list(range(bits.shape[1])), []
+    by_leaf = sums[:, None, :]
+    while unused and len(chosen) < settings.depth:
+        holding = by_leaf @ bits[: by_leaf.shape[2], : len(unused)]
+        gains = split_gains(holding, by_leaf.sum(axis=2, keepdims=True) - holding, settings)
+        gains[random.random(len(unused)) >= settings.feature_share] = 0
+        best = int(gains.argmax())
+        if gains[best] <= TINY:
+            break
+        chosen.append(unused.pop(best))
+        # The split's bit leaves the cell number and becomes the highest bit of the leaf number.
+        n_leaves = by_leaf.shape[1]
+        by_leaf = by_leaf.reshape(2, n_leaves, -1, 2, 1 << best).transpose(0, 3, 1, 2, 4).reshape(2, 2 * n_leaves, -1)
+    return chosen, settings.learning_rate * _leaf_steps(by_leaf.sum(axis=2), settings)
+
+
+def grow_trees(
+    cells: np.ndarray, n_trees: int, settings: BoostSettings, random: np.random.Generator
+) -> tuple[list[tuple[list[int], np.ndarray]], np.ndarray]:
+    """Boost ``n_trees`` trees in turn, each on the errors that those before it leave.
+
+    ``cells`` holds three sums per cell: the labels, the predicted probabilities p, and p(1 - p). A cell is followed
+    as a number of cases that share one probability, both chosen to match those sums. Returns each tree's places in
+    the shortlist and leaf values, and what all the trees add to each cell.
+    """
+    labels, expected, curvature = cells
+    shared = np.clip(1 - curvature / (expected + TINY), TINY, 1 - TINY)
+    n_cases, start = expected / shared, np.log(shared / (1 - shared))
+    bits = (np.arange(len(labels))[:, None] >> np.arange(len(labels).bit_length() - 1) & 1).astype(float)
+    trees, added = [], np.zeros(len(labels))
+    for _ in range(n_trees):
+        predicted = sigmoid(start + added)
+        sums = np.array([n_cases * predicted - labels, n_cases * predicted * (1 - predicted)])
+        chosen, leaf_values = _grow_tree(sums, bits, settings, random)
+        added += leaf_values[(bits[:, chosen] @ 2 ** np.arange(len(chosen))).astype(np.intp)]
+        trees.append((chosen, leaf_values))
+    return trees, added
