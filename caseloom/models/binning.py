@@ -1,14 +1,13 @@
 """The candidate splits of tree training, and the one-byte codes that decide them."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StructField
 
 from caseloom.functions.naming import category_columns
 from caseloom.functions.numbers import finite
@@ -16,9 +15,6 @@ from caseloom.functions.sql import array_of, quote, summarize
 from caseloom.functions.text import category_text
 from caseloom.models.scoring import FeatureBatch
 from caseloom.models.trees import Split
-from caseloom.operators.column_stats import sketch_runs
-from caseloom.operators.reshaping import melt_tables
-from caseloom.workspace import concurrently
 
 N_NUMBER_BINS = 32
 QUANTILE_ACCURACY = 500
@@ -36,7 +32,7 @@ class Candidates:
     """
 
     def __init__(self, by_feature: Sequence[Sequence[Split]]):
-        self.by_feature = [splits for splits in by_feature if splits]
+        self.by_feature = by_feature
         self.features = [splits[0].feature for splits in self.by_feature]
         self.splits = [split for splits in self.by_feature for split in splits]
         runs = [
@@ -81,35 +77,29 @@ class Candidates:
         return holding, running[..., end] - running[..., start] - holding
 
 
-def _thresholds(rows: DataFrame, names: Sequence[str]) -> list[list[Split]]:
-    if not names:
-        return []
-    shares = array_of(f"{step / N_NUMBER_BINS}D" for step in range(1, N_NUMBER_BINS))
-    quantiles = {"found": f"approx_percentile({finite('value')}, {shares}, {QUANTILE_ACCURACY})"}
-    sketched = summarize(melt_tables(sketch_runs(rows, names), "double"), ["slot"], quantiles).collect()
-    # The lowest threshold holds for every number, and so sets the nulls apart.
-    return [[Split(names[slot], x) for x in sorted({-math.inf, *found})] for slot, found in sorted(sketched) if found]
+def _sketch(field: StructField, n_categories: int) -> str:
+    if isinstance(field.dataType, NumericType):
+        shares = array_of(f"{step / N_NUMBER_BINS}D" for step in range(1, N_NUMBER_BINS))
+        return f"approx_percentile({finite(f'double({quote(field.name)})')}, {shares}, {QUANTILE_ACCURACY})"
+    return f"(approx_top_k({category_text(field)}, {n_categories}) FILTER (WHERE {quote(field.name)} IS NOT NULL)).item"
 
 
-def category_values(rows: DataFrame, names: Sequence[str], n_values: int) -> dict[str, list[str]]:
-    """The ``n_values`` most frequent values, sorted, of each named category column that has any."""
+def typical_values(rows: DataFrame, names: Sequence[str], n_categories: int) -> dict[str, list]:
+    """Sorted, for each named column that has values: a number's quantiles, or a category's most frequent values."""
     if not names:
         return {}
-    texts = rows.selectExpr(*(f"{category_text(rows.schema[name])} AS {quote(name)}" for name in names))
-    cells = melt_tables(sketch_runs(texts, names), "string").where("value IS NOT NULL")
-    sketched = summarize(cells, ["slot"], {"found": f"approx_top_k(value, {n_values}).item"}).collect()
-    return {names[slot]: sorted(found) for slot, found in sorted(sketched)}
+    found = summarize(rows, [], {name: _sketch(rows.schema[name], n_categories) for name in names}).first()
+    return {name: sorted(set(values)) for name, values in zip(names, found) if values}
 
 
-def _categories(rows: DataFrame, names: Sequence[str]) -> list[list[Split]]:
-    values = category_values(rows, names, MAX_TESTED_CATEGORIES)
-    return [[Split(name, category=text) for text in texts] for name, texts in values.items()]
+def find_candidates(rows: DataFrame, features: Sequence[str]) -> Candidates:
+    """Derive the candidate splits in one pass, in which labels play no part."""
+    categories = category_columns(rows)
 
+    def splits(name: str, values: list) -> list[Split]:
+        if name in categories:
+            return [Split(name, category=text) for text in values]
+        # The lowest threshold holds for every number, and so sets the nulls apart.
+        return [Split(name, threshold) for threshold in (-math.inf, *values)]
 
-def find_candidates(rows: DataFrame, features: Sequence[str]) -> Candidates:
-    """Take quantiles of the numbers and the values of the categories. Labels play no part in this."""
-    categories = [name for name in category_columns(rows) if name in features]
-    numbers = [name for name in features if name not in categories]
-    searches = [partial(_thresholds, rows, numbers), partial(_categories, rows, categories)]
-    of_numbers, of_categories = concurrently(rows.sparkSession, operator.call, searches)
-    return Candidates(of_numbers + of_categories)
+    return Candidates([splits(*column) for column in typical_values(rows, features, MAX_TESTED_CATEGORIES).items()])

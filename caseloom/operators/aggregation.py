@@ -16,7 +16,7 @@ from caseloom.operators.profiles import ARITHMETIC_STATISTICS, Aggregate, Profil
 # An approximate median's rank is off by at most one in this many values.
 MEDIAN_ACCURACY = 1000
 
-# Merging partial variances leaves rounding noise, so equal values are recognized by their ends.
+# Merging partial variances of equal values leaves a spread in their last digit, which is set to the 0 that it means.
 TEMPLATES = {
     "raw": "max({x})",
     "max": "max({x})",
@@ -24,8 +24,8 @@ TEMPLATES = {
     "count": "count({x})",
     "mean": "avg({x})",
     "sum": "coalesce(sum({x}), 0)",
-    "var": "CASE WHEN min({x}) < max({x}) THEN var_samp({x}) WHEN count({x}) > 1 THEN 0D END",
-    "std": "CASE WHEN min({x}) < max({x}) THEN stddev_samp({x}) WHEN count({x}) > 1 THEN 0D END",
+    "var": "if(sqrt(var_samp({x})) < 1e-15 * abs(max({x})), 0D, var_samp({x}))",
+    "std": "if(stddev_samp({x}) < 1e-15 * abs(max({x})), 0D, stddev_samp({x}))",
     "approx_median": f"approx_percentile(double({{x}}), 0.5, {MEDIAN_ACCURACY})",
 }
 END_ROWS = {"first": "min", "last": "max"}

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DoubleType, FloatType, NullType, StructField, TimestampNTZType, TimestampType
 
 from caseloom.functions.dates import strict_date
-from caseloom.functions.naming import Kind, kind_of, standard_name, text_columns
+from caseloom.functions.naming import INDEXES, WEEK, Kind, kind_of, standard_name, text_columns
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, literal, quote
+from caseloom.functions.sql import array_of, assign, literal, quote
 
 SQL_TYPES = {Kind.KEY: "bigint", Kind.INDEX: "bigint", Kind.NUMBER: "double", Kind.MASKED: "string", Kind.DATE: "date"}
 
@@ -39,6 +39,16 @@ def clean_columns(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*(f"{_cleaned(field)} AS {quote(standard_name(field.name))}" for field in frame.schema))
 
 
+def with_narrow_keys(frame: DataFrame) -> DataFrame:
+    """Store a typed table's week and indexes in 32 bits. A value that doesn't fit fails the job; it never wraps."""
+
+    def narrowed(name: str) -> str:
+        error = f"raise_error(concat({literal(name)}, ' does not fit 32 bits: ', {name}))"
+        return f"CASE WHEN {name} IS NOT NULL THEN coalesce(try_cast({name} AS INT), {error}) END"
+
+    return assign(frame, {name: narrowed(name) for name in (WEEK, *INDEXES) if name in frame.columns})
+
+
 def invalid_dates(frame: DataFrame) -> str:
     """An array expression with (``column_name``, ``raw_value``) for each date text of a row that typing rejects."""
     findings = (

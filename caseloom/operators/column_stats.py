@@ -4,25 +4,21 @@ Tables are melted and grouped by column, so any number of columns takes one scan
 distinct counts group by value first; every task then sends each value once, however often it occurs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from enum import Enum, auto
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, pick, quote, small_frame, summarize, union_all
+from caseloom.functions.sql import array_of, literal, pick, quote, small_frame, summarize, union_all
 from caseloom.operators.reshaping import melt, melt_tables, slot_name
 from caseloom.operators.stacking import FLOATING_TYPES, INTEGER_TYPES
 
 # 2^14 registers give estimates with a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# Spark sorts its input once a task holds more than 128 sketches, so wider tables are scanned in runs of columns.
-SKETCHES_PER_SCAN = 100
-
 
 class Distinct(Enum):
     """Which columns get an exact distinct count, the only statistic whose shuffle grows with the data."""
@@ -151,25 +147,18 @@ def null_counts(frame: DataFrame) -> DataFrame:
     )
 
 
-def sketch_runs(frame: DataFrame, columns: Sequence[str]) -> list[tuple[DataFrame, Sequence[str]]]:
-    """A table's columns in runs for ``melt_tables``, each short enough for a task to hold a sketch per column."""
-    return [(frame, run) for run in batched(columns, SKETCHES_PER_SCAN)]
-
-
-def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: ``n_filled``, its non-null finite values, and ``approx_distinct``, a sketch's count."""
+def estimate_distinct(frame: DataFrame) -> DataFrame:
+    """Per ``column_name``: ``n_filled``, its non-null finite values, and ``approx_distinct``, a sketch's count."""
 
     def hashed(name: str, sql_type: str) -> str:
+        # Sketches take neither floats nor flags, and would skip empty text.
         value = finite(quote(name)) if sql_type in FLOATING_TYPES else quote(name)
         return f"CASE WHEN {value} IS NOT NULL THEN xxhash64({quote(name)}) END AS {quote(name)}"
 
-    hashes = [frame.selectExpr(*(hashed(*column) for column in frame.dtypes)) for frame in tables.values()]
-    cells = melt_tables([run for frame in hashes for run in sketch_runs(frame, frame.columns)], "bigint")
-    sketches = summarize(cells, ["slot"], {"n": "count(value)", "sketch": f"hll_sketch_agg(value, {SKETCH_BITS})"})
-    slots = [(table, field) for table, frame in tables.items() for field in frame.schema]
-    return _named(sketches, slots).selectExpr(
-        "table_name",
-        "column_name",
-        "coalesce(n, 0) AS n_filled",
-        "coalesce(hll_sketch_estimate(sketch), 0) AS approx_distinct",
+    estimates = array_of(
+        f"struct({literal(name)} AS column_name, count({quote(name)}) AS n_filled, "
+        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {SKETCH_BITS})) AS approx_distinct)"
+        for name in frame.columns
     )
+    hashes = frame.selectExpr(*(hashed(name, sql_type) for name, sql_type in frame.dtypes))
+    return hashes.selectExpr(f"{estimates} AS estimates").selectExpr("inline_outer(estimates)")

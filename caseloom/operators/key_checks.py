@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from caseloom.functions.naming import CASE_ID, INDEXES, index_columns
+from caseloom.functions.naming import CASE_ID, index_columns
 from caseloom.functions.sql import small_frame, summarize, union_all
 
 # The highest keys that unsigned 32-bit and 16-bit columns hold.
@@ -12,25 +12,34 @@ MAX_NARROW_CASE_ID = 2**32 - 1
 MAX_NARROW_INDEX = 2**16 - 1
 
 
+def _key_rows(frame: DataFrame, number: int) -> DataFrame:
+    """A table's keys in one shape for all depths: the last index is ``minor``, and one before it ``major``."""
+    indexes = index_columns(frame)
+    *_, major, minor = "0", "0", *indexes
+    fits = [f"{CASE_ID} BETWEEN 0 AND {MAX_NARROW_CASE_ID}"]
+    fits += [f"{index} BETWEEN 0 AND {MAX_NARROW_INDEX}" for index in indexes]
+    return frame.selectExpr(
+        f"{number} AS number",
+        CASE_ID,
+        f"bigint({major}) AS major",
+        f"shiftright(bigint({minor}), 6) AS minor_run",
+        f"shiftleft(1L, int({minor} & 63)) AS minor_bit",
+        f"NOT ({' AND '.join(fits)}) AS is_wide",
+    )
+
+
 def check_keys(base: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table on its repeated keys, unknown and missing cases, heaviest case and oversized keys.
 
-    Rows are counted per full key and then per case, so a heavy case meets the base table as a single row.
+    Distinct keys are found as bits, one word for each run of 64 indexes, which shrinks the shuffle and still spreads
+    a heavy case over all tasks. That case then meets the base table as a single row.
     """
-    keys = union_all(
-        frame.selectExpr(
-            f"{number} AS number", CASE_ID, *(f"bigint({x if x in frame.columns else 0}) AS {x}" for x in INDEXES)
-        )
-        for number, frame in enumerate(tables.values())
-    )
-    fits = [f"{CASE_ID} BETWEEN 0 AND {MAX_NARROW_CASE_ID}"]
-    fits += [f"{index} BETWEEN 0 AND {MAX_NARROW_INDEX}" for index in INDEXES]
-    per_key = summarize(keys, ["number", CASE_ID, *INDEXES], {"n": "count(*)"})
-    per_case = summarize(
-        per_key,
-        ["number", CASE_ID],
-        {"n": "sum(n)", "n_keys": "count(*)", "n_wide": f"sum(if({' AND '.join(fits)}, 0, n))"},
+    per_run = summarize(
+        union_all(_key_rows(frame, number) for number, frame in enumerate(tables.values())),
+        ["number", CASE_ID, "major", "minor_run"],
+        {"n": "count(*)", "n_keys": "bit_count(bit_or(minor_bit))", "n_wide": "count_if(is_wide)"},
     )
+    per_case = summarize(per_run, ["number", CASE_ID], {name: f"sum({name})" for name in ("n", "n_keys", "n_wide")})
     counts = {
         "n_rows": "sum(n)",
         "n_cases": "count(*)",

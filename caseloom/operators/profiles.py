@@ -73,6 +73,7 @@ PROFILES = {
     "max_only": Profile("max", "max", "max", "max", "max"),
     "mean_only": Profile("mean", "mean", "last first", "mean", "mean"),
     "mean_max_min": Profile("mean max min", "mean max min", "", "mean max min", "mean max min"),
+    "range_mode": Profile("max min mean var", "max min mean var", "max min mode", "max min", "max min"),
     "raw_mean_var": Profile("raw mean var", "raw mean", "raw", "raw", "raw"),
     "raw_full": Profile(
         numbers="raw last mean var count median max",

@@ -86,6 +86,11 @@ def agg_mean_max_min_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_table(spark, data_dir, TAXES, "mean_max_min")
 
 
+def agg_range_mode_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, mean and variance of each case's earlier applications, and their most frequent reasons."""
+    return aggregate_table(spark, data_dir, APPLICATIONS, "range_mode")
+
+
 def agg_sum_std_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and standard deviation of each case's overdue days, arrears and collateral."""
     payments = CaseStore(spark, data_dir).table(PAYMENTS)

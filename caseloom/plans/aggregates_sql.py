@@ -33,11 +33,17 @@ PAYMENT_TOTALS = per_case("credit_bureau_a_2", numbers="count sum std", doubles=
 
 PAYMENT_MEDIANS = per_case("credit_bureau_a_2", numbers="median")
 
-_MODE = """(SELECT # FROM credit_bureau_a_2 WHERE case_id = cases.case_id AND # IS NOT NULL
-            GROUP BY # ORDER BY count(*) DESC, # LIMIT 1) AS mode_#"""
 
-PAYMENT_MODES = f"""
-    SELECT case_id, {each(_MODE, columns("credit_bureau_a_2", "masked"))}
-    FROM (SELECT DISTINCT case_id FROM credit_bureau_a_2) AS cases"""
+def _modes(table: str) -> str:
+    mode = f"""(SELECT # FROM {table} WHERE case_id = cases.case_id AND # IS NOT NULL
+                GROUP BY # ORDER BY count(*) DESC, # LIMIT 1) AS mode_#"""
+    return f"SELECT *, {each(mode, columns(table, 'masked'))} FROM (SELECT DISTINCT case_id FROM {table}) AS cases"
+
+
+PAYMENT_MODES = _modes("credit_bureau_a_2")
+
+APPLICATION_RANGES_AND_MODES = f"""
+    FROM ({per_case("applprev_1", numbers="max min mean var", dates="max min mean var", rest="max min")})
+    JOIN ({_modes("applprev_1")}) USING (case_id)"""
 
 CONTRACT_DATE_VARIANCES = per_case("credit_bureau_a_1", dates="var")

@@ -38,6 +38,13 @@ def wide_feature_table(store: CaseStore) -> DataFrame:
     return feature_table(store, lambda name: name not in ("month", "year", "day"), "wide")
 
 
+def catalog_table(store: CaseStore, names: Sequence[str]) -> DataFrame:
+    """``case_id`` and exactly the named features. A name that no source can give is an error."""
+    table = feature_table(store, set(names).__contains__)
+    require_features(table, names)
+    return pick(table, dict.fromkeys([CASE_ID, *names]))
+
+
 def assemble_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: str = STANDARD_PROFILE
 ) -> DataFrame:
@@ -62,13 +69,8 @@ def assemble_static_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_catalog_features(
     spark: SparkSession, data_dir: str, catalog: Sequence[str] = SCREENING_CATALOG
 ) -> DataFrame:
-    """Just the features that a catalog names, in its order; other tables and columns are not scanned.
-
-    A name that no source can give is an error.
-    """
-    table = feature_table(CaseStore(spark, data_dir), set(catalog).__contains__)
-    require_features(table, catalog)
-    return pick(table, [CASE_ID, *catalog])
+    """Just the features that a catalog names, in its order; other tables and columns are not scanned."""
+    return catalog_table(CaseStore(spark, data_dir), catalog)
 
 
 def decision_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.naming import CASE_ID, INDEXES, Kind, kind_of
 from caseloom.functions.sql import array_of, literal, quote, small_frame, union_all
-from caseloom.operators.casting import clean_columns, invalid_dates, type_columns, typed
+from caseloom.operators.casting import clean_columns, invalid_dates, type_columns, typed, with_narrow_keys
 from caseloom.operators.key_checks import check_keys
 from caseloom.operators.stacking import first_row_per_case, stack
 from caseloom.sources.csv import count_text_lines, read_csv, write_csv
@@ -20,6 +20,11 @@ def type_by_name_suffix(spark: SparkSession, data_dir: str, table: str = "person
     return type_columns(CaseStore(spark, data_dir).stored(table))
 
 
+def type_with_narrow_keys(spark: SparkSession, data_dir: str, table: str = "credit_bureau_a_2") -> DataFrame:
+    """Type one table by name with its indexes in half the width, which matters most for the largest tables."""
+    return with_narrow_keys(type_by_name_suffix(spark, data_dir, table))
+
+
 def ingest_case_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a typed copy of every source table under ``typed``, and report each column's type and losses.
 

@@ -4,6 +4,9 @@ from caseloom.plans.inputs_sql import FILES, VALID_DATE, cleaned, columns, each,
 
 TYPED_PERSONS = f"FROM {typed('person_1')}"
 
+NARROW_KEY_PAYMENTS = f"""
+    SELECT * REPLACE (num_group1::INT AS num_group1, num_group2::INT AS num_group2) FROM {typed("credit_bureau_a_2")}"""
+
 TYPING_LOSSES = f"""
     SELECT table_name, column_name, replace(replace(lower(type), 'varchar', 'string'), 'integer', 'int') AS data_type,
            n_rows, n_rows - n_after AS n_null, n_before - n_after AS n_invalid

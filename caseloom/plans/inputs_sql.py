@@ -245,7 +245,8 @@ def log_odds_cte(trees: str = "true", inputs: str = "feature_cells") -> str:
         SELECT case_id, week_num, target, model_group, fold, sum(leaf) AS log_odds, 1 / (1 + exp(-sum(leaf))) AS p
         FROM leaves GROUP BY ALL),
     votes AS (
-        SELECT case_id, week_num, target, list_avg(list(p ORDER BY model_group, fold)) AS vote FROM scores GROUP BY ALL)"""
+        SELECT case_id, week_num, target, list_avg(list(p ORDER BY model_group, fold)) AS vote
+        FROM scores GROUP BY ALL)"""
 
 
 VOTES_CTE = f"""{FEATURES_CTE}, {log_odds_cte("model_group = 'b3'")}"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.naming import numeric_columns
-from caseloom.functions.sql import pick, small_frame
+from caseloom.functions.sql import literal, pick, small_frame, union_all
 from caseloom.operators.column_filters import KEYS_AND_LABEL, MAX_CATEGORIES, PRESETS
 from caseloom.operators.column_stats import Distinct, column_stats, describe_tables, estimate_distinct, null_counts
 from caseloom.operators.correlation import correlations
@@ -23,7 +23,8 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every source column, to screen for constant and many-valued ones cheaply."""
-    return estimate_distinct(CaseStore(spark, data_dir).every_part())
+    sources = CaseStore(spark, data_dir).every_part()
+    return union_all(estimate_distinct(sources[x]).selectExpr(f"{literal(x)} AS table_name", "*") for x in sources)
 
 
 def text_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

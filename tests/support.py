@@ -1,5 +1,8 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -55,3 +58,17 @@ def pairwise_auc(scores: np.ndarray, labels: np.ndarray) -> float:
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark starts executing with."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def running_ahead(work: Callable, items: Iterable) -> Iterator[Callable]:
+    """Start ``work`` on the items, a few at a time, and give a function that waits for one item's result.
+
+    On tiny tables a job is mostly single-threaded planning, so running jobs side by side shortens the suite.
+    """
+    pool = ThreadPoolExecutor(4)
+    pending = {item: pool.submit(work, item) for item in items}
+    try:
+        yield lambda item: work(item) if pending[item].cancel() else pending[item].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
