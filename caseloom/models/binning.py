@@ -2,23 +2,27 @@
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StructField
 
 from caseloom.functions.naming import category_columns
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, quote, summarize
+from caseloom.functions.sql import array_of, assign, pick, summarize
 from caseloom.functions.text import category_text
 from caseloom.models.scoring import FeatureBatch
 from caseloom.models.trees import Split
+from caseloom.operators.reshaping import melt_tables
 
 N_NUMBER_BINS = 32
 QUANTILE_ACCURACY = 500
 
+# Spark sorts its input once a task holds more than 128 sketches, so wider tables are scanned in runs of columns.
+SKETCHES_PER_TASK = 100
+
 # A category column is tested for its most frequent values; rarer ones share the code of null.
 MAX_TESTED_CATEGORIES = 255
 
@@ -77,29 +81,32 @@ class Candidates:
         return holding, running[..., end] - running[..., start] - holding
 
 
-def _sketch(field: StructField, n_categories: int) -> str:
-    if isinstance(field.dataType, NumericType):
-        shares = array_of(f"{step / N_NUMBER_BINS}D" for step in range(1, N_NUMBER_BINS))
-        return f"approx_percentile({finite(f'double({quote(field.name)})')}, {shares}, {QUANTILE_ACCURACY})"
-    return f"(approx_top_k({category_text(field)}, {n_categories}) FILTER (WHERE {quote(field.name)} IS NOT NULL)).item"
-
-
-def typical_values(rows: DataFrame, names: Sequence[str], n_categories: int) -> dict[str, list]:
-    """Sorted, for each named column that has values: a number's quantiles, or a category's most frequent values."""
+def _sketched(rows: DataFrame, names: Sequence[str], sql_type: str, sketch: str) -> dict[str, list]:
+    """The distinct, sorted results of an aggregate of ``value`` over the non-null cells of each named column."""
     if not names:
         return {}
-    found = summarize(rows, [], {name: _sketch(rows.schema[name], n_categories) for name in names}).first()
-    return {name: sorted(set(values)) for name, values in zip(names, found) if values}
+    cells = melt_tables([(rows, run) for run in batched(names, SKETCHES_PER_TASK)], sql_type)
+    found = summarize(cells.where("value IS NOT NULL"), ["slot"], {"found": sketch}).collect()
+    return {names[slot]: sorted(set(values)) for slot, values in sorted(found) if values}
 
 
-def find_candidates(rows: DataFrame, features: Sequence[str]) -> Candidates:
-    """Derive the candidate splits in one pass, in which labels play no part."""
-    categories = category_columns(rows)
+def quantiles(rows: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+    """The bounds of bins of about equal size, for each named numeric column that has values."""
+    shares = array_of(f"{step / N_NUMBER_BINS}D" for step in range(1, N_NUMBER_BINS))
+    return _sketched(rows, names, "double", f"approx_percentile({finite('value')}, {shares}, {QUANTILE_ACCURACY})")
 
-    def splits(name: str, values: list) -> list[Split]:
-        if name in categories:
-            return [Split(name, category=text) for text in values]
-        # The lowest threshold holds for every number, and so sets the nulls apart.
-        return [Split(name, threshold) for threshold in (-math.inf, *values)]
 
-    return Candidates([splits(*column) for column in typical_values(rows, features, MAX_TESTED_CATEGORIES).items()])
+def frequent_categories(rows: DataFrame, names: Sequence[str], n_values: int) -> dict[str, list[str]]:
+    """The ``n_values`` most frequent texts of each named category column that has values."""
+    texts = assign(pick(rows, names), {name: category_text(rows.schema[name]) for name in names})
+    return _sketched(texts, names, "string", f"approx_top_k(value, {n_values}).item")
+
+
+def find_candidates(rows: DataFrame, features: Sequence[str]) -> Candidates:
+    """Derive the candidate splits from the features' values. Labels play no part in this."""
+    categories = [name for name in category_columns(rows) if name in features]
+    texts = frequent_categories(rows, categories, MAX_TESTED_CATEGORIES)
+    bounds = quantiles(rows, [name for name in features if name not in categories])
+    # The lowest threshold holds for every number, and so sets the nulls apart.
+    thresholds = [[Split(name, bound) for bound in (-math.inf, *bounds[name])] for name in bounds]
+    return Candidates(thresholds + [[Split(name, category=text) for text in texts[name]] for name in texts])

@@ -85,4 +85,4 @@ def counted_auc(counts: np.ndarray) -> float | None:
     """The AUC of summed ``score_counts``: close enough to steer training, at no extra pass."""
     negatives, positives = counts.astype(float)
     pairs = negatives.sum() * positives.sum()
-    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
+    return float((positives * (negatives.cumsum() - negatives / 2)).sum() / pairs) if pairs else None

@@ -40,23 +40,23 @@ class BoostSettings:
         return min(self.max_depth, self.max_leaves.bit_length() - 1)
 
 
-def _leaf_steps(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    """The regularized Newton step for leaves with the gradient sums ``sums[0]`` and curvature sums ``sums[1]``."""
-    return -np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - settings.l1, 0) / (sums[1] + settings.l2 + TINY)
+def _regularized(sums: np.ndarray, settings: BoostSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Leaves' gradient sums, ``sums[0]``, and curvature sums, ``sums[1]``, with the two penalties applied."""
+    gradient = np.copysign(np.maximum(np.abs(sums[0]) - settings.l1, 0), sums[0])
+    return gradient, sums[1] + (settings.l2 + TINY)
 
 
 def split_gains(holding: np.ndarray, failing: np.ndarray, settings: BoostSettings) -> np.ndarray:
     """How much each split lowers the loss over all leaves. The sides' sums are by kind, leaf and split."""
-
-    def worth(sums: np.ndarray) -> np.ndarray:
-        return _leaf_steps(sums, settings) ** 2 * (sums[1] + settings.l2)
-
-    return (worth(holding) + worth(failing) - worth(holding + failing)).sum(axis=0)
+    gradient, curvature = _regularized(np.stack([holding, failing, holding + failing], axis=1), settings)
+    if_holding, if_failing, unsplit = (gradient**2 / curvature).sum(axis=1)
+    return if_holding + if_failing - unsplit
 
 
 def _grow_tree(
     sums: np.ndarray, bits: np.ndarray, settings: BoostSettings, random: np.random.Generator
 ) -> tuple[list[int], np.ndarray]:
+    """Add the best split, level by level, while it gains; each leaf then takes a damped Newton step."""
     unused, chosen = list(range(bits.shape[1])), []
     by_leaf = sums[:, None, :]
     while unused and len(chosen) < settings.depth:
@@ -70,7 +70,8 @@ def _grow_tree(
         # The split's bit leaves the cell number and becomes the highest bit of the leaf number.
         n_leaves = by_leaf.shape[1]
         by_leaf = by_leaf.reshape(2, n_leaves, -1, 2, 1 << best).transpose(0, 3, 1, 2, 4).reshape(2, 2 * n_leaves, -1)
-    return chosen, settings.learning_rate * _leaf_steps(by_leaf.sum(axis=2), settings)
+    gradient, curvature = _regularized(by_leaf.sum(axis=2), settings)
+    return chosen, -settings.learning_rate * gradient / curvature
 
 
 def grow_trees(

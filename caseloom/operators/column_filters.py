@@ -42,6 +42,7 @@ class ColumnFilter:
         return [column for column in columns if self.verdict(column) == "keep"]
 
 
+# The limits of the CSV export, its stricter variant, the scoring matrix and the training matrix.
 PRESETS = {
     "export": ColumnFilter(max_null_percent=70),
     "strict": ColumnFilter(max_null_percent=70, drop_constant_text=True),

@@ -1,12 +1,12 @@
-"""A lookup join that stays balanced when one key is on a large share of the rows."""
+"""Joins that broadcast only what they have measured, and stay balanced when one key is on many of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.naming import text_columns
-from caseloom.functions.sql import pick, quote
+from caseloom.functions.naming import CASE_ID, text_columns
+from caseloom.functions.sql import literal, pick, quote
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -34,3 +34,19 @@ def look_up(
     salted, salted_keys = rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt"), [*keys, "_salt"]
     asked = pick(salted, salted_keys).distinct().join(table.hint("merge"), list(keys))
     return salted.join(asked.hint("merge"), salted_keys, "left").drop("_salt")
+
+
+def pruned_to_cases(
+    tables: Sequence[DataFrame], cases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> list[DataFrame]:
+    """Cheaply drop rows that a later join with a delivery of ``cases``, one row each, would not match.
+
+    The cases' id range is pushed into the scans, and their ids are broadcast if they are few enough. Beyond that, the
+    other cases within the range stay: removing them would mean shuffling each case's rows to one task.
+    """
+    n_cases, lowest, highest = cases.selectExpr("count(*)", f"min({CASE_ID})", f"max({CASE_ID})").first()
+    in_range = [table.where(f"{CASE_ID} BETWEEN {literal(lowest)} AND {literal(highest)}") for table in tables]
+    if n_cases * BYTES_PER_FIELD > max_broadcast_bytes:
+        return in_range
+    ids = F.broadcast(cases.select(CASE_ID))
+    return [table.join(ids, CASE_ID, "left_semi") for table in in_range]

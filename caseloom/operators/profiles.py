@@ -66,6 +66,7 @@ class Profile:
         ]
 
 
+# The named profiles: the statistics for numbers, dates, masked categories, other columns and indexes.
 PROFILES = {
     "max_last_mean_var": Profile("max last mean var", "max last mean", "max last", "max last", "max last"),
     "max_last_mean": Profile("max last mean", "max last mean", "max last", "max last", "max last"),

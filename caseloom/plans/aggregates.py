@@ -12,11 +12,13 @@ from caseloom.functions.sql import pick
 from caseloom.operators.aggregation import aggregate_cases
 from caseloom.operators.casting import clean_columns
 from caseloom.operators.incremental import merge_aggregates, with_merge_state
+from caseloom.operators.lookup import pruned_to_cases
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE, Profile
 from caseloom.plans.outputs import deliver_as_cells
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.parts import find_parts, read_together
 from caseloom.sources.store import CaseStore
+from caseloom.workspace import checkpoint
 
 APPLICATIONS = "applprev_1"
 CONTACTS = "applprev_2"
@@ -132,7 +134,9 @@ def refresh_aggregates(rows: DataFrame, table_dir: str, delivery: str, profile:
     if table.is_empty():
         table.upsert(aggregate_cases(rows, stored).selectExpr("*", "'kept' AS merge_action"), delivery)
     elif not table.holds(delivery):
-        merged = merge_aggregates(table.read(), aggregate_cases(rows, stored), stored, indexes)
+        delivered = checkpoint(aggregate_cases(rows, stored))
+        (touched,) = pruned_to_cases([table.read()], delivered)
+        merged = merge_aggregates(touched, delivered, stored, indexes)
         action = "if(is_new, 'inserted', 'updated') AS merge_action"
         table.upsert(merged.selectExpr("* EXCEPT (is_new)", action), delivery)
     return pick(table.read(), [CASE_ID, *(each.name for each in features), "merge_action"])

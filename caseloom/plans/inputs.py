@@ -72,7 +72,10 @@ def with_risk_band(frame: DataFrame) -> DataFrame:
 
 def saved_models(store: CaseStore, groups: Collection[str] | None = None, path: str | None = None) -> list[Model]:
     """The models of the store's tree table, or of another path or pattern such as a training job's output."""
-    return load_models(store.spark, path or store.pattern(SAVED_TREES), groups)
+    models = load_models(store.spark, path or store.pattern(SAVED_TREES), groups)
+    if not models:
+        raise LookupError(f"{path or store.folder} has no saved models of {groups or 'any group'}.")
+    return models
 
 
 def needed_by(models: Sequence[Model], *others: str) -> Wanted:

@@ -1,22 +1,21 @@
 """The streaming jobs. Their results don't depend on arrival order, batch boundaries or restarts; no row is too late."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.naming import CASE_ID, TARGET, WEEK, index_columns
 from caseloom.functions.sql import array_of, literal, pick, quote, summarize
 from caseloom.models.scoring import votes
 from caseloom.operators.aggregation import aggregate_cases
-from caseloom.operators.assembly import join_sides, side_features
+from caseloom.operators.assembly import assemble
 from caseloom.operators.casting import clean_columns, invalid_dates, type_columns
+from caseloom.operators.lookup import pruned_to_cases
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
 from caseloom.plans.aggregates import APPLICATIONS, PAYMENTS
 from caseloom.plans.features import BUREAU_SUMMARY
 from caseloom.plans.inputs import SCORING_FILTER, VOTING_GROUP, needed_by, saved_models
 from caseloom.sources.store import CaseStore
-from caseloom.streaming.runner import append_to, arriving, first_arrivals, upsert_into
-from caseloom.workspace import checkpoint, concurrently, output_folder
+from caseloom.streaming.runner import append_batches, append_to, arriving, first_arrivals, upsert_into
+from caseloom.workspace import output_folder
 
 
 def stream_payment_aggregates(
@@ -46,15 +45,17 @@ def stream_score_cases(
 ) -> DataFrame:
     """Score new cases with a saved group as they arrive, and append them to ``case_scores``.
 
-    The side tables are reduced to the models' features once per run, not for every batch.
+    For each batch, only the models' features are computed, and the side tables are cut down to the batch's cases.
     """
     store = CaseStore(spark, data_dir)
-    models = saved_models(store, [group], models_path)
-    cases = clean_columns(arriving(store, store.base_name)).drop(TARGET)
-    sides = side_features(cases.columns, store.tables(store.side_names), PROFILES[STANDARD_PROFILE], needed_by(models))
-    sides = concurrently(spark, lambda side: replace(side, rows=checkpoint(side.rows)), sides)
-    scores = votes(join_sides(cases, sides, needed_by(models)), models, [CASE_ID, WEEK], "probability")
-    return append_to(scores, output_folder(spark, output_dir), "case_scores")
+    models, sides = saved_models(store, [group], models_path), store.tables(store.side_names)
+
+    def score(cases: DataFrame) -> DataFrame:
+        features = assemble(cases, pruned_to_cases(sides, cases), PROFILES[STANDARD_PROFILE], needed_by(models))
+        return votes(features, models, [CASE_ID, WEEK], "probability")
+
+    unlabeled = clean_columns(arriving(store, store.base_name)).drop(TARGET)
+    return append_batches(unlabeled, score, output_folder(spark, output_dir), "case_scores")
 
 
 def stream_weekly_null_rates(

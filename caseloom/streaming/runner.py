@@ -5,13 +5,14 @@ is kept beside its output, and the next run into the same folder carries on from
 """
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseloom.sources.keyed_table import KeyedTable
+from caseloom.sources.parquet import write_table
 from caseloom.sources.store import CaseStore
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -66,6 +67,18 @@ def append_to(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_batches(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output_dir: str, name: str
+) -> DataFrame:
+    """Append what a batch job makes of each batch to a table, and return it. A replayed batch replaces its own part."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_table(transform(batch), f"{output_dir}/{name}", f"batch{batch_id}")
+
+    _run(rows, rows.writeStream.foreachBatch(append), f"{output_dir}/progress/{name}")
+    return rows.sparkSession.read.parquet(f"{output_dir}/{name}", recursiveFileLookup=True)
+
+
 def upsert_into(rows: DataFrame, output_dir: str, name: str, keys: list[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a keyed table, and return the table."""
     table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", keys)

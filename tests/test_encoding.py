@@ -7,7 +7,7 @@ import pytest
 from caseloom.functions.sql import small_frame
 from caseloom.operators.encoding import dictionary, encode
 from caseloom.operators.imputation import fill_with_mean, fill_with_zero
-from caseloom.operators.lookup import look_up
+from caseloom.operators.lookup import look_up, pruned_to_cases
 from caseloom.operators.ranking import with_positions
 from tests.support import physical_plan, rows_of
 
@@ -40,6 +40,15 @@ def test_lookups_agree_and_spread_a_hot_key(spark, many_tasks, limit):
     assert len({row[0] for row in joined.selectExpr("spark_partition_id()", "code").collect() if row.code == 0}) > 1
 
 
+def test_pruning_keeps_every_row_of_the_cases_with_or_without_a_broadcast(spark):
+    history = spark.range(100).selectExpr("id % 10 AS case_id")
+    cases = small_frame(spark, [(3,), (5,)], "case_id bigint")
+    (exact,), (ranged,) = (pruned_to_cases([history], cases, limit) for limit in (1 << 20, 0))
+    assert rows_of(exact.groupBy("case_id").count()) == [(3, 10), (5, 10)]
+    assert rows_of(ranged.groupBy("case_id").count()) == [(3, 10), (4, 10), (5, 10)]
+    assert pruned_to_cases([history], cases.limit(0))[0].isEmpty()
+
+
 def test_imputation_treats_non_finite_numbers_as_gaps(spark):
     rows = [(0, 1.0, None), (1, 2.0, math.nan), (2, math.inf, None), (3, None, -math.inf)]
     frame = small_frame(spark, rows, "id int, some double, none double")
