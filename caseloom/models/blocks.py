@@ -43,9 +43,8 @@ def _added(parts: Iterable[Sums]) -> Sums:
 class Blocks:
     """Training rows as cached blocks, one per Arrow batch. Use as a context manager to release the cache."""
 
-    def __init__(self, rows: DataFrame, encode: Callable[[pa.RecordBatch], Block], max_tasks: int):
-        encoded = rows.coalesce(max(max_tasks, 1)).mapInArrow(lambda batches: _packed(map(encode, batches)), SCHEMA)
-        self._frame = encoded.persist()
+    def __init__(self, rows: DataFrame, encode: Callable[[pa.RecordBatch], Block]):
+        self._frame = rows.mapInArrow(lambda batches: _packed(map(encode, batches)), SCHEMA).persist()
         self._n_tasks = self._frame.selectExpr("spark_partition_id() AS task").distinct().count()
 
     def __enter__(self) -> "Blocks":

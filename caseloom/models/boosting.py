@@ -39,8 +39,6 @@ SHORTLIST_NOISE = 0.5
 # Tasks add up the stages since the blocks' log-odds were last rewritten, which happens after this many passes.
 PASSES_PER_UPDATE = 40
 
-MIN_ROWS_PER_TASK = 5000
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -214,7 +212,7 @@ def boost(rows: DataFrame, fits: Sequence[Fit], label: str = TARGET) -> Iterator
 
     needed = wanted | features_of(fit.start for fit in fits if fit.start)
     inputs = rows.selectExpr(FOLD, f"tinyint({label} = 1) AS label", *feature_inputs(rows, needed))
-    with Blocks(inputs, encode, max_tasks=int(totals.sum()) // MIN_ROWS_PER_TASK) as blocks:
+    with Blocks(inputs, encode) as blocks:
         for n_passes in count(1):
             requests = [each.request() for each in running]
             sums = blocks.total(partial(_summarize_block, candidates=candidates, requests=requests))

@@ -30,7 +30,6 @@ NETWORK_SCHEMA = (
 )
 LEAK = 0.01
 MAX_DEVIATIONS = 5.0
-MIN_ROWS_PER_TASK = 2500
 
 
 @dataclass(frozen=True)
@@ -165,7 +164,7 @@ def train_networks(
     """
     inputs = rows.selectExpr(FOLD, f"tinyint({TARGET} = 1) AS label", f"{_input_array(features)} AS inputs")
     resumed = {network.fold: network for network in saved if network.features == list(features)}
-    with Blocks(inputs, _encode, max_tasks=rows.count() // MIN_ROWS_PER_TASK) as blocks:
+    with Blocks(inputs, _encode) as blocks:
         moments = blocks.total(_training_moments)
         current = {fold: resumed.get(fold) or _new_network(fold, features, moments[fold], settings) for fold in moments}
         best, best_auc, losses, history = dict(current), dict.fromkeys(current, -1.0), {}, []

@@ -4,7 +4,7 @@ Tables are melted and grouped by column, so any number of columns takes one scan
 distinct counts group by value first; every task then sends each value once, however often it occurs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from enum import Enum, auto
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, literal, pick, quote, small_frame, summarize, union_all
+from caseloom.functions.sql import array_of, assign, literal, pick, quote, small_frame, summarize, union_all
 from caseloom.operators.reshaping import melt, melt_tables, slot_name
 from caseloom.operators.stacking import FLOATING_TYPES, INTEGER_TYPES
 
@@ -137,13 +137,22 @@ def column_stats(frame: DataFrame, distinct: Distinct = Distinct.NON_NUMERIC) ->
     return table_stats({"": frame}, distinct)[""]
 
 
-def null_counts(frame: DataFrame) -> DataFrame:
-    """``column_name``, ``is_numeric``, ``n_null`` and ``null_rate``. Reads the table once, so it needn't be stored."""
-    gaps = frame.selectExpr(*(f"{quote(name)} IS NULL AS {quote(name)}" for name in frame.columns))
-    counts = summarize(melt(gaps, frame.columns, "int"), ["slot"], {"n_null": "sum(value)", "null_rate": "avg(value)"})
-    is_numeric = array_of(str(isinstance(field.dataType, NumericType)) for field in frame.schema)
-    return counts.selectExpr(
-        f"{slot_name(frame.columns)} AS column_name", f"{is_numeric}[slot] AS is_numeric", "n_null", "null_rate"
+def null_counts(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``is_numeric``, ``n_rows``, ``n_null`` and ``null_rate`` per group and ``column_name``.
+
+    The table is read once, so it needn't be stored.
+    """
+    measured = [field for field in frame.schema if field.name not in by]
+    names = [field.name for field in measured]
+    gaps = melt(assign(frame, {name: f"{quote(name)} IS NULL" for name in names}), names, "int", by)
+    is_numeric = array_of(str(isinstance(field.dataType, NumericType)) for field in measured)
+    return summarize(gaps, [*by, "slot"], {"n_rows": "count(*)", "n_null": "sum(value)"}).selectExpr(
+        *map(quote, by),
+        f"{slot_name(names)} AS column_name",
+        f"{is_numeric}[slot] AS is_numeric",
+        "n_rows",
+        "n_null",
+        "n_null / n_rows AS null_rate",
     )
 
 

@@ -14,9 +14,11 @@ from caseloom.operators.assembly import Wanted, assemble, every_feature, final_n
 from caseloom.operators.casting import type_columns
 from caseloom.operators.column_filters import PRESETS, ColumnFilter
 from caseloom.operators.column_stats import ColumnStats, column_stats
+from caseloom.operators.folds import with_folds
 from caseloom.operators.narrowing import TypeRule, narrow
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
 from caseloom.sources.store import CaseStore
+from caseloom.workspace import materialize
 
 RISK_BAND = "riskassesment_302t"
 SAVED_TREES = "saved_trees"
@@ -65,6 +67,13 @@ def filtered(
     return narrow(matrix, kept, type_rule) if type_rule else matrix, kept
 
 
+def training_rows(
+    store: CaseStore, column_filter: ColumnFilter = PRESETS["training"], wanted: Wanted = every_feature
+) -> DataFrame:
+    """The stored features that pass a filter, with every case's ``fold``."""
+    return with_folds(filtered(materialize(feature_table(store, wanted)), column_filter)[0])
+
+
 def with_risk_band(frame: DataFrame) -> DataFrame:
     """Add the width and midpoint of the bureau's risk band, if the table has the band."""
     return assign(frame, percent_range(RISK_BAND)) if RISK_BAND in frame.columns else frame

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.naming import CASE_ID, TARGET, WEEK, index_columns
-from caseloom.functions.sql import array_of, literal, pick, quote, summarize
+from caseloom.functions.sql import pick, summarize
 from caseloom.models.scoring import votes
 from caseloom.operators.aggregation import aggregate_cases
 from caseloom.operators.assembly import assemble
 from caseloom.operators.casting import clean_columns, invalid_dates, type_columns
+from caseloom.operators.column_stats import null_counts
 from caseloom.operators.lookup import pruned_to_cases
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
 from caseloom.plans.aggregates import APPLICATIONS, PAYMENTS
 from caseloom.plans.features import BUREAU_SUMMARY
 from caseloom.plans.inputs import SCORING_FILTER, VOTING_GROUP, needed_by, saved_models
+from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.store import CaseStore
-from caseloom.streaming.runner import append_batches, append_to, arriving, first_arrivals, upsert_into
+from caseloom.streaming.runner import append_batches, append_rows, arriving, first_arrivals, upsert_batches
 from caseloom.workspace import output_folder
 
 
@@ -23,7 +25,7 @@ def stream_payment_aggregates(
 ) -> DataFrame:
     """Keep each case's max, last, mean and variance current as files arrive. The state is one row per case."""
     aggregates = aggregate_cases(clean_columns(arriving(CaseStore(spark, data_dir), table)), PROFILES[STANDARD_PROFILE])
-    return upsert_into(aggregates, output_folder(spark, output_dir), f"{table}_aggregates", [CASE_ID])
+    return upsert_batches(aggregates, KeyedTable(spark, f"{output_folder(spark, output_dir)}/{table}_aggregates"))
 
 
 def stream_typed_ingest(
@@ -33,7 +35,7 @@ def stream_typed_ingest(
     rows = arriving(CaseStore(spark, data_dir), table)
     unique = first_arrivals(rows, [CASE_ID, *index_columns(rows)])
     typed = type_columns(unique.selectExpr("*", f"size({invalid_dates(rows)}) AS n_invalid_dates"))
-    return append_to(typed, output_folder(spark, output_dir), f"{table}_typed")
+    return append_rows(typed, f"{output_folder(spark, output_dir)}/{table}_typed")
 
 
 def stream_score_cases(
@@ -55,7 +57,7 @@ def stream_score_cases(
         return votes(features, models, [CASE_ID, WEEK], "probability")
 
     unlabeled = clean_columns(arriving(store, store.base_name)).drop(TARGET)
-    return append_batches(unlabeled, score, output_folder(spark, output_dir), "case_scores")
+    return append_batches(unlabeled, f"{output_folder(spark, output_dir)}/case_scores", score)
 
 
 def stream_weekly_null_rates(
@@ -63,17 +65,19 @@ def stream_weekly_null_rates(
 ) -> DataFrame:
     """Watch each column's null rate per decision week, to notice a source drying up.
 
-    A column is ``sparse`` where the scoring matrix's filter would drop it. The state is one row per week.
+    A column is ``sparse`` where the scoring matrix's filter would drop it. Each batch's counts are added to the stored
+    ones, which are all the state there is.
     """
-    store = CaseStore(spark, data_dir)
-    rows = clean_columns(arriving(store, table))
-    gaps = array_of(
-        f"struct({literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quote(name)}) AS n_null)"
-        for name in rows.columns
-        if name != CASE_ID
-    )
-    weeks = summarize(rows.join(pick(store.base(), [CASE_ID, WEEK]), CASE_ID), [WEEK], {"gaps": gaps})
-    rates = weeks.selectExpr(WEEK, "inline_outer(gaps)").selectExpr(
-        "*", "n_null / n_rows AS null_rate", f"n_null * 100 > n_rows * {SCORING_FILTER.max_null_percent} AS sparse"
-    )
-    return upsert_into(rates, output_folder(spark, output_dir), f"{table}_null_rates", [WEEK, "column_name"])
+    store, keys = CaseStore(spark, data_dir), [WEEK, "column_name"]
+    rates = KeyedTable(spark, f"{output_folder(spark, output_dir)}/{table}_null_rates", keys)
+
+    def updated_rates(rows: DataFrame) -> DataFrame:
+        (weeks,) = pruned_to_cases([pick(store.base(), [CASE_ID, WEEK])], rows)
+        counts = null_counts(rows.join(weeks, CASE_ID).drop(CASE_ID), by=[WEEK])
+        if not rates.is_empty():
+            counts = counts.unionByName(rates.read(), allowMissingColumns=True)
+        return summarize(counts, keys, {"n_rows": "sum(n_rows)", "n_null": "sum(n_null)"}).selectExpr(
+            "*", "n_null / n_rows AS null_rate", f"n_null * 100 > n_rows * {SCORING_FILTER.max_null_percent} AS sparse"
+        )
+
+    return upsert_batches(clean_columns(arriving(store, table)), rates, updated_rates)

@@ -42,10 +42,10 @@ def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
 
 
-def _run(rows: DataFrame, writer: DataStreamWriter, progress_dir: str) -> None:
+def _run(rows: DataFrame, writer: DataStreamWriter, table_folder: str) -> None:
     """Run until all present files are done. State grows with the keys, so by default it is kept off the heap."""
     settings = rows.sparkSession.conf
-    writer = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{table_folder}.progress").trigger(availableNow=True)
     with _start_lock:
         chosen = settings.get(STATE_STORE_SETTING, None)
         settings.set(STATE_STORE_SETTING, chosen or ROCKSDB)
@@ -60,35 +60,33 @@ def _run(rows: DataFrame, writer: DataStreamWriter, progress_dir: str) -> None:
         query.stop()
 
 
-def append_to(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def append_rows(rows: DataFrame, folder: str) -> DataFrame:
     """Append a stream to a Parquet table, each row exactly once, and return the table."""
-    path = f"{output_dir}/{name}.parquet"
-    _run(rows, rows.writeStream.format("parquet").option("path", path), f"{output_dir}/progress/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _run(rows, rows.writeStream.format("parquet").option("path", folder), folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def append_batches(
-    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output_dir: str, name: str
-) -> DataFrame:
+def append_batches(rows: DataFrame, folder: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append what a batch job makes of each batch to a table, and return it. A replayed batch replaces its own part."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_table(transform(batch), f"{output_dir}/{name}", f"batch{batch_id}")
+        write_table(transform(batch), folder, f"batch{batch_id}")
 
-    _run(rows, rows.writeStream.foreachBatch(append), f"{output_dir}/progress/{name}")
-    return rows.sparkSession.read.parquet(f"{output_dir}/{name}", recursiveFileLookup=True)
+    _run(rows, rows.writeStream.foreachBatch(append), folder)
+    return rows.sparkSession.read.parquet(folder, recursiveFileLookup=True)
 
 
-def upsert_into(rows: DataFrame, output_dir: str, name: str, keys: list[str]) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into a keyed table, and return the table."""
-    table = KeyedTable(rows.sparkSession, f"{output_dir}/{name}", keys)
+def upsert_batches(
+    rows: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataFrame:
+    """Upsert each batch's updated rows, or the ``changes`` derived from them, into a keyed table, and return it."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.holds(f"batch{batch_id}"):
-            # A batch replayed after a crash is already stored, but must still be computed to advance the state.
-            changed.write.format("noop").mode("append").save()
+            # A batch replayed after a crash is already stored, but must still be computed to advance any state.
+            batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, f"batch{batch_id}")
+            table.upsert(changes(batch), f"batch{batch_id}")
 
-    _run(rows, rows.writeStream.outputMode("update").foreachBatch(upsert), f"{output_dir}/progress/{name}")
+    _run(rows, rows.writeStream.outputMode("update").foreachBatch(upsert), table.folder)
     return table.read()

@@ -132,7 +132,7 @@ def test_a_saved_model_loads_unchanged(spark, fixed_model, tmp_path):
 
 def test_sums_from_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    with Blocks(spark.range(0, 1000, 1, 7), lambda batch: {"ids": batch["id"].to_numpy()}, max_tasks=7) as cached:
+    with Blocks(spark.range(0, 1000, 1, 7), lambda batch: {"ids": batch["id"].to_numpy()}) as cached:
         total = cached.total(lambda block: {"sum": np.array([len(block["ids"]), block["ids"].sum()])})
     assert total["sum"].tolist() == [1000, 499_500]
 

@@ -3,10 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from caseloom.models.baselines import as_vectors, linear_scores
+from caseloom.models.baselines import as_vectors, forest_probabilities, forest_vectors, linear_scores
 from caseloom.models.blending import Blend
 from caseloom.models.network import Network, NetworkSettings, load_networks, save_networks, train_networks
+from tests.support import pairwise_auc
 
 FEATURES = ["small", "large", "copy", "flat"]
 
@@ -42,6 +45,13 @@ def test_the_elastic_net_shrinks_one_weight_and_drops_the_other(spark, cases):
     assert set(found.n_nonzero) == {1}
 
 
+def test_a_forest_of_numbers_scores_in_a_session_that_has_observed_metrics(spark, cases, tmp_path):
+    rows = spark.createDataFrame(cases)
+    rows.observe(Observation(), F.count("*")).collect()
+    found = forest_probabilities(forest_vectors(rows, FEATURES), 5, 3, str(tmp_path)).toArrow()
+    assert pairwise_auc(found["probability"], found["target"]) > 0.75
+
+
 def test_the_blend_penalizes_its_intercept_too(spark, cases, tmp_path):
     blend = Blend.fit(spark.createDataFrame(cases), ["small", "large"], penalty=0.1)
     x = np.column_stack([np.ones(500), cases.small, cases.large])

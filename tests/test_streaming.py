@@ -28,7 +28,8 @@ def test_a_stream_continues_after_a_crash_without_losing_or_doubling_rows(spark,
     assert job(spark, str(inbox), str(output)).count() > 0
 
     # The run is made to look as if it had died between writing its batch and noting that down.
-    for note in output.glob("progress/*/commits/*"):
+    (commits,) = output.glob("*.progress/commits")
+    for note in commits.iterdir():
         note.unlink()
     for number, file in enumerate(later, 1):
         shutil.copy(file, inbox / f"{table}_{number}.parquet")
