@@ -84,9 +84,11 @@ def evaluate_trees(
     return evaluate(predictions, list(dict.fromkeys(model.group for model in models)), output_dir, label=label)
 
 
-def cross_validate(rows: DataFrame, fits: Sequence[Fit], output_dir: str) -> tuple[list[Fitted], Evaluation]:
+def cross_validate(
+    rows: DataFrame, fits: Sequence[Fit], output_dir: str, **notes: Any
+) -> tuple[list[Fitted], Evaluation]:
     """Fit and store the models, store their held-out predictions, and append the AUCs to the run log."""
-    fitted = fit_and_save(rows, fits, output_dir)
+    fitted = fit_and_save(rows, fits, output_dir, **notes)
     evaluation = evaluate_trees(rows, [each.model for each in fitted], output_dir)
     append_scores(rows.sparkSession, output_dir, evaluation.scores())
     return fitted, evaluation

@@ -19,6 +19,9 @@ from caseloom.operators.stacking import FLOATING_TYPES, INTEGER_TYPES
 # 2^14 registers give estimates with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The tasks' sketches are first merged in this many shards, so that no task has to read them all.
+SKETCH_SHARDS = 256
+
 
 class Distinct(Enum):
     """Which columns get an exact distinct count, the only statistic whose shuffle grows with the data."""
@@ -164,10 +167,13 @@ def estimate_distinct(frame: DataFrame) -> DataFrame:
         value = finite(quote(name)) if sql_type in FLOATING_TYPES else quote(name)
         return f"CASE WHEN {value} IS NOT NULL THEN xxhash64({quote(name)}) END AS {quote(name)}"
 
+    shard = f"spark_partition_id() % {SKETCH_SHARDS} AS _shard"
+    hashes = frame.selectExpr(shard, *(hashed(name, sql_type) for name, sql_type in frame.dtypes))
+    state = "struct(count({x}) AS n, hll_sketch_agg({x}, {bits}) AS sketch)"
+    shards = summarize(hashes, ["_shard"], {x: state.format(x=quote(x), bits=SKETCH_BITS) for x in frame.columns})
     estimates = array_of(
-        f"struct({literal(name)} AS column_name, count({quote(name)}) AS n_filled, "
-        f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {SKETCH_BITS})) AS approx_distinct)"
+        f"struct({literal(name)} AS column_name, zeroifnull(sum({quote(name)}.n)) AS n_filled, "
+        f"hll_sketch_estimate(hll_union_agg({quote(name)}.sketch)) AS approx_distinct)"
         for name in frame.columns
     )
-    hashes = frame.selectExpr(*(hashed(name, sql_type) for name, sql_type in frame.dtypes))
-    return hashes.selectExpr(f"{estimates} AS estimates").selectExpr("inline_outer(estimates)")
+    return shards.selectExpr(f"{estimates} AS estimates").selectExpr("inline_outer(estimates)")

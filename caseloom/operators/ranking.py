@@ -8,11 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caseloom.functions.sql import quote, summarize
+from caseloom.functions.sql import literal, quote, summarize
 from caseloom.workspace import checkpoint
 
 SLICE = "_slice"
 
+CUTOFF_ERROR = 1e-4
+
 
 def in_slices(frame: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     """Add the column ``SLICE``, which never falls as ``order`` rises within a group.
@@ -47,3 +49,17 @@ def with_positions(frame: DataFrame, groups: Sequence[str], order: str, weight:
     return sliced.join(offsets, slices).selectExpr(
         *map(quote, frame.columns), f"_offset + {sum_before(weight, slices, quote(order))} AS position", "total"
     )
+
+
+def lowest_rows(frame: DataFrame, order: str, n_rows: int) -> DataFrame:
+    """The ``n_rows`` rows with the lowest values of a numeric column without nulls, with ``row_num`` from 0.
+
+    A plain top-n makes every task send n rows to the last one, so a far larger table is first cut at a quantile that
+    safely lies beyond them.
+    """
+    total = frame.count()
+    if total > 100 * n_rows:
+        (cutoff,) = frame.approxQuantile(order, [n_rows / total + 2 * CUTOFF_ERROR], CUTOFF_ERROR)
+        frame = frame.where(f"{quote(order)} <= {literal(cutoff)}")
+    chosen = frame.orderBy(quote(order)).limit(n_rows)
+    return chosen.selectExpr("*", f"bigint(row_number() OVER (ORDER BY {quote(order)})) - 1 AS row_num")

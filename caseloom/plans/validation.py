@@ -7,6 +7,7 @@ from caseloom.functions.naming import CASE_ID, TARGET, WEEK
 from caseloom.functions.sql import array_of, pick, quote, summarize
 from caseloom.operators.folds import FOLD, N_FOLDS, with_balanced_weights, with_folds
 from caseloom.operators.metrics import roc_auc, sketched_auc
+from caseloom.operators.ranking import lowest_rows
 from caseloom.plans.features import BUREAU_SUMMARY
 from caseloom.sources.store import CaseStore
 
@@ -39,10 +40,9 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_cases(spark: SparkSession, data_dir: str, n_cases: int = 50_000) -> DataFrame:
-    """The cases with the lowest ids, numbered from 0, for a trial run. Each task passes on only its own lowest."""
+    """The cases with the lowest ids, numbered from 0, for a trial run."""
     store = CaseStore(spark, data_dir)
-    chosen = store.stored(store.base_name).orderBy(CASE_ID).limit(n_cases)
-    return chosen.selectExpr("*", f"bigint(row_number() OVER (ORDER BY {CASE_ID})) - 1 AS row_num")
+    return lowest_rows(store.stored(store.base_name), CASE_ID, n_cases)
 
 
 def _scored_cases(store: CaseStore, table: str, column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from caseloom.functions.sql import small_frame
 from caseloom.operators.encoding import dictionary, encode
 from caseloom.operators.imputation import fill_with_mean, fill_with_zero
 from caseloom.operators.lookup import look_up, pruned_to_cases
-from caseloom.operators.ranking import with_positions
+from caseloom.operators.ranking import lowest_rows, with_positions
 from tests.support import physical_plan, rows_of
 
 
@@ -22,6 +22,12 @@ def test_positions_run_on_across_slices(spark, many_tasks):
     assert rows_of(with_positions(frame, ["part"], "x", "weight")) == expected
 
 
+@pytest.mark.parametrize("n_rows", [1, 7, 5000])
+def test_the_lowest_rows_are_exact_with_or_without_a_cutoff(spark, n_rows):
+    frame = spark.range(0, 3001, 1, 5).selectExpr(f"{2**60} + id * 1237 % 3001 AS case_id")
+    assert rows_of(lowest_rows(frame, "case_id", n_rows)) == [(2**60 + i, i) for i in range(min(n_rows, 3001))]
+
+
 def test_codes_follow_code_points_and_unknown_values_are_marked(spark, many_tasks):
     texts = ["", " a", "Z", "a", "é", "é", "￮", "\U0001d40e"]
     known = small_frame(spark, enumerate(texts), "case_id bigint, text string")
