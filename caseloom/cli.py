@@ -20,6 +20,7 @@ from caseloom.plans import (
     scoring,
     training,
     validation,
+    variants,
 )
 from caseloom.session import build_session
 from caseloom.sources.parquet import write_table
@@ -34,6 +35,7 @@ JOB_MODULES = (
     encoding,
     validation,
     training,
+    variants,
     baselines,
     scoring,
     noise,

@@ -1,14 +1,9 @@
 """Gradient boosting on log loss, for many models at once and many trees per Spark job.
 
 MLlib's booster runs a job for every level of every tree of every fold, and cannot take nulls, start from a saved
-model, drop trees or wait out a plateau. Here one pass over the rows serves all models and reduces the rows, for each,
-to three summaries of fixed size:
-
-* a contingency table over a shortlist of splits, from which a stage of about 1 / learning rate trees is grown;
-* a gradient histogram of all features, from which the next shortlist is drawn;
-* the held-out cases' scores by class, which decide when to stop.
-
-Every sum covers all training rows. The result is a model like the saved ones, which the scoring jobs can use.
+model, drop trees or wait out a plateau. Here one pass over all rows serves all models. It reduces the rows to the sums
+described in ``summaries``, from which each model grows a stage of about 1 / learning rate trees. The result is a model
+like the saved ones, which the scoring jobs can use.
 """
 
 import math
@@ -25,9 +20,10 @@ from pyspark.sql import DataFrame
 from caseloom.functions.naming import TARGET
 from caseloom.functions.sql import summarize
 from caseloom.models.binning import Candidates, find_candidates
-from caseloom.models.blocks import Block, Blocks, Sums, counted_auc, score_counts, sigmoid
+from caseloom.models.blocks import Block, Blocks, Sums, counted_auc
 from caseloom.models.growth import TINY, BoostSettings, grow_trees, split_gains
 from caseloom.models.scoring import FeatureBatch, feature_inputs
+from caseloom.models.summaries import Request, Stage, absorb_stages, summarize_block
 from caseloom.models.trees import Model, Tree, features_of
 from caseloom.operators.folds import FOLD
 
@@ -36,7 +32,7 @@ SHORTLIST_SIZE = 12
 # Noise on the logarithm of the gains, so that near copies of one strong feature don't fill every shortlist.
 SHORTLIST_NOISE = 0.5
 
-# Tasks add up the stages since the blocks' log-odds were last rewritten, which happens after this many passes.
+# Tasks replay the stages since the blocks' log-odds were last rewritten, which happens after this many passes.
 PASSES_PER_UPDATE = 40
 
 
@@ -59,131 +55,85 @@ class Fitted(NamedTuple):
     class_weights: list[float | None]
 
 
-class _Request(NamedTuple):
-    """What tasks need to know about one model: earlier stages as (shortlist, log-odds by cell), and the next list."""
-
-    number: int
-    fold: int
-    class_weights: np.ndarray
-    stages: list[tuple[np.ndarray, np.ndarray]]
-    dropped: list[int]
-    shortlist: np.ndarray
-
-
-def _cell_numbers(outcomes: np.ndarray) -> np.ndarray:
-    return (outcomes * (1 << np.arange(len(outcomes), dtype=np.uint16))[:, None]).sum(axis=0, dtype=np.uint16)
-
-
-def _sum_of_stages(block: Block, candidates: Candidates, stages: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    values = (added.take(_cell_numbers(candidates.outcomes(block["codes"], listed))) for listed, added in stages)
-    return sum(values, np.zeros(len(block["labels"])))
+class _Best(NamedTuple):
+    """The best state of a fit so far: its held-out AUC, its number of trees, and the scale of each of its stages."""
 
-
-def _summarize_block(block: Block, candidates: Candidates, requests: Sequence[_Request]) -> Sums:
-    sums = {}
-    for request in requests:
-        labels, held_out = block["labels"], block["folds"] == request.fold
-        log_odds = block["log_odds"][request.number] + _sum_of_stages(block, candidates, request.stages)
-        sums[request.number, "scores"] = score_counts(log_odds[held_out], labels[held_out])
-
-        predicted = sigmoid(log_odds - _sum_of_stages(block, candidates, [request.stages[i] for i in request.dropped]))
-        weights = request.class_weights[labels] * ~held_out
-        gradient, curvature = weights * (predicted - labels), weights * predicted * (1 - predicted)
-        outcomes = candidates.outcomes(block["codes"], request.shortlist)
-        cells = _cell_numbers(outcomes)
-        sums[request.number, "cells"] = np.array(
-            [np.bincount(cells, x, 1 << len(outcomes)) for x in (weights * labels, weights * predicted, curvature)]
-        )
-
-        # The next shortlist should aim at what this one leaves, so its linear effect is taken out of the gradient.
-        basis = np.vstack([outcomes, np.ones(len(labels))])
-        effects = np.linalg.solve((basis * curvature) @ basis.T + np.eye(len(basis)), basis @ gradient)
-        remaining = np.array([gradient - curvature * (effects @ basis), curvature])
-        # Separate histograms on both sides of the leading split reveal features that matter only together with it.
-        halves = [np.flatnonzero((cells & 1 == side) & ~held_out) for side in (0, 1)]
-        sums[request.number, "histogram"] = np.stack(
-            [candidates.histogram(block["codes"].take(half, axis=1), remaining.take(half, axis=1)) for half in halves],
-            axis=1,
-        )
-    return sums
-
-
-def _absorb_stages(block: Block, candidates: Candidates, requests: Sequence[_Request]) -> Block:
-    log_odds = block["log_odds"].copy()
-    for request in requests:
-        log_odds[request.number] += _sum_of_stages(block, candidates, request.stages)
-    return block | {"log_odds": log_odds}
+    auc: float = -math.inf
+    n_trees: int = 0
+    scales: Sequence[float] = ()
 
 
 class _Progress:
     """One model between passes."""
 
     def __init__(self, number: int, fit: Fit, candidates: Candidates, class_counts: np.ndarray):
-        self.number, self.fit, self.settings, self.candidates = number, fit, fit.settings, candidates
+        self.number = number
+        self.fit = fit
+        self.settings = fit.settings
+        self.candidates = candidates
+        self.allowed = np.isin(candidates.features, list(fit.features))[candidates.feature]
+        self.random = np.random.default_rng([fit.settings.seed, fit.fold])
+
         self.class_counts = class_counts
         balanced = class_counts.sum() / (2 * np.maximum(class_counts, 1))
-        self.class_weights = balanced if self.settings.balanced else np.ones(2)
+        self.class_weights = balanced if fit.settings.balanced else np.ones(2)
         negatives, positives = self.class_weights * class_counts + 0.5
-        self.prior = 0.0 if fit.start else math.log(positives / negatives)
-        self.allowed = np.array([split.feature in fit.features for split in candidates.splits], bool)
-        self.random = np.random.default_rng([self.settings.seed, fit.fold])
+        self.start_trees = fit.start.trees if fit.start else []
+        self.prior = 0.0 if self.start_trees else math.log(positives / negatives)
+
         self.shortlist = np.zeros(0, np.intp)
-        self.screened = self.finished = False
+        self.stages: list[Stage] = []
         self.stage_trees: list[list[Tree]] = []
-        self.stage_cells: list[tuple[np.ndarray, np.ndarray]] = []
-        self.scales, self.best_scales = np.zeros(0), np.zeros(0)
+        self.scales = np.zeros(0)
         self.dropped: list[int] = []
-        self.n_absorbed = self.n_trees = self.best_n_trees = 0
-        self.best_auc = -math.inf
+        self.n_absorbed = 0
+        self.best = _Best()
+        self.finished = False
 
-    def request(self) -> _Request:
+    def request(self) -> Request:
         """What the next pass is to compute for this model."""
-        pending = list(zip(self.stage_cells, self.scales))[self.n_absorbed :]
-        stages = [(listed, (scale * added).astype(np.float32)) for (listed, added), scale in pending]
-        return _Request(self.number, self.fit.fold, self.class_weights, stages, self.dropped, self.shortlist)
+        pending = list(zip(self.stages, self.scales))[self.n_absorbed :]
+        stages = [Stage(stage.shortlist, (scale * stage.added).astype(np.float32)) for stage, scale in pending]
+        return Request(self.number, self.fit.fold, self.class_weights, stages, self.dropped, self.shortlist)
 
     def advance(self, sums: Sums) -> None:
         """Judge the model so far and, unless that ends the fit, grow a stage and draw the next shortlist."""
-        if not sums:
-            self.finished = True
-            return
-        if self.n_trees:
-            auc = counted_auc(sums[self.number, "scores"]) or 0.0
-            if auc > self.best_auc or not self.settings.patience:
-                self.best_auc, self.best_n_trees, self.best_scales = auc, self.n_trees, self.scales.copy()
-        budget = min(self.settings.max_trees, self.best_n_trees + (self.settings.patience or math.inf)) - self.n_trees
+        n_trees = sum(map(len, self.stage_trees))
+        auc = counted_auc(sums[self.number, "scores"]) or 0.0
+        if n_trees and (auc > self.best.auc or not self.settings.patience):
+            self.best = _Best(auc, n_trees, self.scales.copy())
+        budget = min(self.settings.max_trees, self.best.n_trees + (self.settings.patience or math.inf)) - n_trees
         self.finished = budget <= 0
-        if self.screened and not self.finished:
+        if not self.finished:
             self._add_stage(sums[self.number, "cells"], min(budget, math.ceil(1 / self.settings.learning_rate)))
-        self._draw_shortlist(sums[self.number, "histogram"])
+            self.draw_shortlist(sums)
 
     def _add_stage(self, cells: np.ndarray, n_trees: int) -> None:
         grown, added = grow_trees(cells, n_trees, self.settings, self.random)
         splits = [self.candidates.splits[candidate] for candidate in self.shortlist]
         self.stage_trees.append([Tree(0, [splits[i] for i in chosen], leaves) for chosen, leaves in grown])
-        self.stage_cells.append((self.shortlist, added))
-        self.n_trees += n_trees
-        # New trees refit what the k dropped stages explain, so they share the weight (Rashmi and Gilad-Bachrach, 2015).
+        self.stages.append(Stage(self.shortlist, added))
+        # New trees refit what the dropped stages explain, so they share the weight (Rashmi and Gilad-Bachrach, 2015).
         share = 1 / (len(self.dropped) + 1)
         self.scales[self.dropped] *= 1 - share
         self.scales = np.append(self.scales, share)
         self.dropped = np.flatnonzero(self.random.random(len(self.scales)) < self.settings.drop_rate).tolist()
 
-    def _draw_shortlist(self, histogram: np.ndarray) -> None:
-        """List the best split of the most promising features, and the leading split that the gains assume."""
-        gains = split_gains(*self.candidates.sides(histogram), self.settings) * self.allowed
-        gains[self.shortlist[:1]] = 0
+    def draw_shortlist(self, sums: Sums) -> None:
+        """List the best split of the most promising features, and the leading split that their gains assume."""
+        leading = self.shortlist[:1]
+        gains = split_gains(*self.candidates.sides(sums[self.number, "histogram"]), self.settings) * self.allowed
+        gains[leading] = 0
         ranked = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > TINY)]
-        best = ranked[np.unique(self.candidates.feature[ranked], return_index=True)[1]]
-        promise = np.log(gains[best]) + SHORTLIST_NOISE * self.random.gumbel(size=len(best))
-        self.shortlist = np.append(best[np.argsort(-promise)[: SHORTLIST_SIZE - 1]], self.shortlist[:1])
-        self.screened = True
+        per_feature = ranked[np.unique(self.candidates.feature[ranked], return_index=True)[1]]
+        promise = np.log(gains[per_feature]) + SHORTLIST_NOISE * self.random.gumbel(size=len(per_feature))
+        self.shortlist = np.append(per_feature[np.argsort(-promise)[: SHORTLIST_SIZE - 1]], leading)
 
     def result(self) -> Fitted:
         """The best model so far. The prior log-odds go into the leaves of its first new tree."""
-        trees = list(self.fit.start.trees) if self.fit.start else []
+        trees = list(self.start_trees)
         numbers, offset = count(trees[-1].number + 1 if trees else 0), self.prior
-        for stage, scale in zip(self.stage_trees, self.best_scales):
+        for stage, scale in zip(self.stage_trees, self.best.scales):
             for tree in stage:
                 trees.append(Tree(next(numbers), tree.splits, (offset + scale * tree.leaf_values).tolist()))
                 offset = 0.0
@@ -191,15 +141,9 @@ class _Progress:
         return Fitted(self.fit, Model(self.fit.group, self.fit.fold, trees), weights)
 
 
-def boost(rows: DataFrame, fits: Sequence[Fit], label: str = TARGET) -> Iterator[Fitted]:
-    """Fit models side by side on a stored table with ``fold``, the label and the features; yield each as it ends."""
-    per_fold = summarize(rows, [FOLD], {"n_neg": f"count_if({label} <> 1)", "n_pos": f"count_if({label} = 1)"})
-    counts = {fold: np.array(by_class) for fold, *by_class in per_fold.collect()}
-    totals = sum(counts.values(), np.zeros(2))
-    wanted = set().union(*(fit.features for fit in fits))
-    candidates = find_candidates(rows, [name for name in rows.columns if name in wanted])
-    running = [_Progress(i, fit, candidates, totals - counts.get(fit.fold, 0)) for i, fit in enumerate(fits)]
-    starts = [(each.prior, each.fit.start.trees if each.fit.start else []) for each in running]
+def _training_blocks(rows: DataFrame, label: str, candidates: Candidates, models: Sequence[_Progress]) -> Blocks:
+    """The cases as one byte per feature, with their label, fold and each model's starting log-odds."""
+    starts = [(model.prior, model.start_trees) for model in models]
 
     def encode(batch: pa.RecordBatch) -> Block:
         cases = FeatureBatch(batch)
@@ -210,22 +154,40 @@ def boost(rows: DataFrame, fits: Sequence[Fit], label: str = TARGET) -> Iterator
             "log_odds": np.array([prior + cases.log_odds(trees) for prior, trees in starts], np.float32),
         }
 
-    needed = wanted | features_of(fit.start for fit in fits if fit.start)
-    inputs = rows.selectExpr(FOLD, f"tinyint({label} = 1) AS label", *feature_inputs(rows, needed))
-    with Blocks(inputs, encode) as blocks:
+    needed = features_of(model.fit.start for model in models if model.fit.start).union(candidates.features)
+    return Blocks(rows.selectExpr(FOLD, f"tinyint({label} = 1) AS label", *feature_inputs(rows, needed)), encode)
+
+
+def _absorb(blocks: Blocks, candidates: Candidates, models: Sequence[_Progress]) -> None:
+    """Move finished stages into the blocks' log-odds. Dropout rescales earlier stages, so its stages stay apart."""
+    if settled := [model for model in models if not model.settings.drop_rate]:
+        blocks.update(partial(absorb_stages, candidates=candidates, requests=[model.request() for model in settled]))
+        for model in settled:
+            model.n_absorbed = len(model.stages)
+
+
+def boost(rows: DataFrame, fits: Sequence[Fit], label: str = TARGET) -> Iterator[Fitted]:
+    """Fit models side by side on a stored table with ``fold``, the label and the features; yield each as it ends."""
+    per_fold = summarize(rows, [FOLD], {"n_neg": f"count_if({label} <> 1)", "n_pos": f"count_if({label} = 1)"})
+    counts = {fold: np.array(by_class) for fold, *by_class in per_fold.collect()}
+    if not counts:
+        raise ValueError("There are no cases to train on.")
+    candidates = find_candidates(rows, [name for name in rows.columns if any(name in fit.features for fit in fits)])
+    totals = sum(counts.values())
+    running = [_Progress(i, fit, candidates, totals - counts.get(fit.fold, 0)) for i, fit in enumerate(fits)]
+
+    with _training_blocks(rows, label, candidates, running) as blocks:
         for n_passes in count(1):
-            requests = [each.request() for each in running]
-            sums = blocks.total(partial(_summarize_block, candidates=candidates, requests=requests))
-            for each in running:
-                each.advance(sums)
-            yield from (each.result() for each in running if each.finished)
-            running = [each for each in running if not each.finished]
+            requests = [model.request() for model in running]
+            sums = blocks.total(partial(summarize_block, candidates=candidates, requests=requests))
+            for model in running:
+                if n_passes == 1:
+                    model.draw_shortlist(sums)
+                else:
+                    model.advance(sums)
+            yield from (model.result() for model in running if model.finished)
+            running = [model for model in running if not model.finished]
             if not running:
                 return
-            # Dropout rescales earlier stages, so those of such a model must stay apart.
-            settled = [each for each in running if not each.settings.drop_rate]
-            if settled and n_passes % PASSES_PER_UPDATE == 0:
-                requests = [each.request() for each in settled]
-                blocks.update(partial(_absorb_stages, candidates=candidates, requests=requests))
-                for each in settled:
-                    each.n_absorbed = len(each.scales)
+            if n_passes % PASSES_PER_UPDATE == 0:
+                _absorb(blocks, candidates, running)

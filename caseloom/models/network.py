@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.naming import CASE_ID, TARGET
+from caseloom.functions.numbers import finite
 from caseloom.functions.sql import array_of, quote, small_frame
 from caseloom.models.blocks import Block, Blocks, Sums, counted_auc, score_counts, sigmoid
 from caseloom.models.cross_validation import FOLDS
@@ -62,7 +63,9 @@ class Network(NamedTuple):
         ends = np.cumsum([n_in * n_out for n_in, n_out in shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(vector, ends[:-1]), shapes)]
 
-    def forward(self, values: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None) -> tuple:
+    def forward(
+        self, values: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """The cases' log-odds, and for each layer its input and the factor that activation and dropout put on it."""
         signal, trace = np.clip((values - self.center) / self.scale, -MAX_DEVIATIONS, MAX_DEVIATIONS), []
         for layer in self.layers(self.weights):
@@ -73,9 +76,11 @@ class Network(NamedTuple):
             signal = trace[-1][0] @ layer[:-1] + layer[-1]
         return signal[:, 0], trace
 
-    def loss_and_gradient(self, values: np.ndarray, targets: np.ndarray, *noise: object) -> tuple[float, np.ndarray]:
-        """The mean log loss of a batch and its gradient; ``noise`` is handed on to ``forward``."""
-        log_odds, trace = self.forward(values, *noise)
+    def loss_and_gradient(
+        self, values: np.ndarray, targets: np.ndarray, dropout: float, random: np.random.Generator
+    ) -> tuple[float, np.ndarray]:
+        """The mean log loss of a batch, and its gradient."""
+        log_odds, trace = self.forward(values, dropout, random)
         error, gradient = ((sigmoid(log_odds) - targets) / len(targets))[:, None], np.empty_like(self.weights)
         layers = list(zip(self.layers(self.weights), self.layers(gradient), trace))
         for layer, slope, (inputs, factor) in reversed(layers):
@@ -94,8 +99,8 @@ class Epoch(NamedTuple):
 
 
 def _input_array(features: Sequence[str]) -> str:
-    """The features with 0 for null, on a logarithmic scale that tames amounts and variances."""
-    return array_of(f"float(asinh(zeroifnull({quote(name)})))" for name in features)
+    """The features with 0 for gaps, on a logarithmic scale that tames amounts and variances."""
+    return array_of(f"float(asinh(zeroifnull({finite(quote(name))})))" for name in features)
 
 
 def _as_matrix(inputs: pa.Array) -> np.ndarray:
@@ -107,6 +112,7 @@ def _encode(batch: pa.RecordBatch) -> Block:
 
 
 def _training_moments(block: Block) -> Sums:
+    """Per fold, the count, sum and sum of squares of each input and the label over the other folds."""
     columns = np.column_stack([block["values"], block["labels"]]).astype(float)
     return {fold: np.array([(columns[block["folds"] != fold] ** k).sum(axis=0) for k in range(3)]) for fold in FOLDS}
 
@@ -125,6 +131,7 @@ def _new_network(fold: int, features: Sequence[str], moments: np.ndarray, settin
 
 
 def _train_on_block(network: Network, block: Block, settings: NetworkSettings, epoch: int) -> Sums:
+    """One epoch of Adam on a block's training rows; the weights come back multiplied by the number of those rows."""
     random = np.random.default_rng([settings.seed, network.fold, epoch, zlib.crc32(block["labels"])])
     rows = random.permutation(np.flatnonzero(block["folds"] != network.fold))
     targets = (block["labels"] * (1 - settings.smoothing) + settings.smoothing / 2).astype(np.float32)
@@ -145,6 +152,7 @@ def _train_on_block(network: Network, block: Block, settings: NetworkSettings, e
 
 
 def _run_epoch(block: Block, networks: Sequence[Network], settings: NetworkSettings, epoch: int) -> Sums:
+    """Score each network's held-out rows and, unless all epochs are done, train it further."""
     sums = {}
     for network in networks:
         held_out = block["folds"] == network.fold

@@ -1,0 +1,87 @@
+"""What tasks compute in a boosting pass: for each model, three summaries of a block whose size is fixed.
+
+* ``cells``: a contingency table over the model's shortlist of splits, from which its next trees are grown;
+* ``histogram``: gradient sums for all features, from which its next shortlist is drawn;
+* ``scores``: the held-out cases by class and score, which decide when it stops.
+"""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from caseloom.models.binning import Candidates
+from caseloom.models.blocks import Block, Sums, score_counts, sigmoid
+
+
+class Stage(NamedTuple):
+    """The trees grown from one shortlist, as the log-odds that they add to each of its cells."""
+
+    shortlist: np.ndarray
+    added: np.ndarray
+
+
+class Request(NamedTuple):
+    """A model's part in a pass. ``stages`` are those not yet in the blocks' log-odds; ``dropped`` indexes them."""
+
+    number: int
+    fold: int
+    class_weights: np.ndarray
+    stages: list[Stage]
+    dropped: list[int]
+    shortlist: np.ndarray
+
+
+def _cell_numbers(outcomes: np.ndarray) -> np.ndarray:
+    return (outcomes * (1 << np.arange(len(outcomes), dtype=np.uint16))[:, None]).sum(axis=0, dtype=np.uint16)
+
+
+def _sum_of_stages(block: Block, candidates: Candidates, stages: Iterable[Stage]) -> np.ndarray:
+    total = np.zeros(len(block["labels"]))
+    for stage in stages:
+        total += stage.added.take(_cell_numbers(candidates.outcomes(block["codes"], stage.shortlist)))
+    return total
+
+
+def _unexplained(gradient: np.ndarray, curvature: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """The gradient without the linear effect of the current shortlist, whose trees are about to remove that."""
+    basis = np.vstack([outcomes, np.ones(len(gradient))])
+    effects = np.linalg.solve((basis * curvature) @ basis.T + np.eye(len(basis)), basis @ gradient)
+    return gradient - curvature * (effects @ basis)
+
+
+def _summaries(block: Block, candidates: Candidates, request: Request) -> dict[str, np.ndarray]:
+    codes, labels, held_out = block["codes"], block["labels"], block["folds"] == request.fold
+    log_odds = block["log_odds"][request.number] + _sum_of_stages(block, candidates, request.stages)
+    predicted = sigmoid(log_odds - _sum_of_stages(block, candidates, (request.stages[i] for i in request.dropped)))
+    weights = request.class_weights[labels] * ~held_out
+    observed, expected, curvature = weights * labels, weights * predicted, weights * predicted * (1 - predicted)
+
+    outcomes = candidates.outcomes(codes, request.shortlist)
+    cells = _cell_numbers(outcomes)
+    remaining = np.array([_unexplained(expected - observed, curvature, outcomes), curvature])
+    # Separate histograms on both sides of the leading split reveal features that matter only together with it.
+    sides = [np.flatnonzero((cells % 2 == side) & ~held_out) for side in (0, 1)]
+    histograms = [candidates.histogram(codes.take(side, axis=1), remaining.take(side, axis=1)) for side in sides]
+    return {
+        "cells": np.array([np.bincount(cells, x, 2 ** len(outcomes)) for x in (observed, expected, curvature)]),
+        "histogram": np.stack(histograms, axis=1),
+        "scores": score_counts(log_odds[held_out], labels[held_out]),
+    }
+
+
+def summarize_block(block: Block, candidates: Candidates, requests: Sequence[Request]) -> Sums:
+    """A block's summaries, by model number and name."""
+    return {
+        (request.number, name): summary
+        for request in requests
+        for name, summary in _summaries(block, candidates, request).items()
+    }
+
+
+def absorb_stages(block: Block, candidates: Candidates, requests: Sequence[Request]) -> Block:
+    """The block with the requests' stages added to its log-odds, so that later passes needn't replay them."""
+    log_odds = block["log_odds"].copy()
+    for request in requests:
+        log_odds[request.number] += _sum_of_stages(block, candidates, request.stages)
+    return block | {"log_odds": log_odds}

@@ -89,17 +89,6 @@ def _packed(table: DataFrame, struct: str, names: Mapping[str, str], points_in_t
     return Side(table.selectExpr(CASE_ID, f"struct({', '.join(map(quote, names))}) AS {struct}"), features)
 
 
-def join_sides(base: DataFrame, sides: Sequence[Side], wanted: Wanted = every_feature) -> DataFrame:
-    """Give every case of ``base``, which may be a stream, its wanted own and calendar columns and the sides'."""
-    own = {name: quote(name) for name in base.columns if name not in (CASE_ID, DECISION_DATE)} | CALENDAR_FIELDS
-    features = {name: expression for name, expression in own.items() if wanted(name)}
-    joined = base
-    for side in sides:
-        joined = joined.join(side.rows.hint("merge"), CASE_ID, "left")
-        features |= side.features
-    return joined.selectExpr(CASE_ID, *(f"{expression} AS {quote(name)}" for name, expression in features.items()))
-
-
 def assemble(
     base: DataFrame, tables: Sequence[DataFrame], profile: Profile, wanted: Wanted = every_feature
 ) -> DataFrame:
@@ -107,4 +96,10 @@ def assemble(
 
     Dates, and means of dates, become days after the decision.
     """
-    return join_sides(base, side_features(base.columns, tables, profile, wanted), wanted)
+    own = {name: quote(name) for name in base.columns if name not in (CASE_ID, DECISION_DATE)} | CALENDAR_FIELDS
+    features = {name: expression for name, expression in own.items() if wanted(name)}
+    joined = base
+    for side in side_features(base.columns, tables, profile, wanted):
+        joined = joined.join(side.rows.hint("merge"), CASE_ID, "left")
+        features |= side.features
+    return joined.selectExpr(CASE_ID, *(f"{expression} AS {quote(name)}" for name, expression in features.items()))

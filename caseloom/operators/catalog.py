@@ -10,18 +10,19 @@ from caseloom.functions.naming import category_columns
 
 @dataclass(frozen=True)
 class Catalog:
-    """An ordered list of features, split into categories and numbers."""
+    """An ordered list of features, split into categories and numbers, with their SQL types."""
 
     features: list[str]
     categories: list[str]
     numbers: list[str]
+    types: dict[str, str]
 
     @classmethod
     def of(cls, frame: DataFrame, without: Collection[str] = ()) -> "Catalog":
         """The catalog of a table's columns, leaving out keys and labels named in ``without``."""
-        features = [name for name in frame.columns if name not in without]
-        categories = [name for name in category_columns(frame) if name not in without]
-        return cls(features, categories, [name for name in features if name not in categories])
+        types = {name: sql_type for name, sql_type in frame.dtypes if name not in without}
+        categories = [name for name in category_columns(frame) if name in types]
+        return cls(list(types), categories, [name for name in types if name not in categories], types)
 
 
 def require_features(frame: DataFrame, names: Sequence[str]) -> None:

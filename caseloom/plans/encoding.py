@@ -11,10 +11,10 @@ from caseloom.operators.encoding import dictionary, encode, fold_dictionaries, l
 from caseloom.operators.folds import FOLD, with_folds
 from caseloom.operators.imputation import fill_with_mean, fill_with_zero
 from caseloom.operators.reshaping import to_cells
-from caseloom.plans.inputs import category_tables, feature_table, static_table
+from caseloom.plans.inputs import category_tables, static_table, stored_features
 from caseloom.sources.parquet import write_table
 from caseloom.sources.store import CaseStore
-from caseloom.workspace import checkpoint, materialize, output_folder
+from caseloom.workspace import checkpoint, output_folder
 
 
 def _static_columns(
@@ -68,7 +68,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_matrix(store: CaseStore, output_dir: str) -> DataFrame:
     """The feature table with label-encoded categories and zero for gaps. Stores the codes as ``dictionary``."""
-    features = materialize(feature_table(store))
+    features = stored_features(store)
     categories = category_columns(features)
     filled = spell_missing(fill_with_zero(features, [name for name in numeric_columns(features) if name != CASE_ID]))
     return encode(filled, categories, write_table(dictionary(filled, categories), output_dir, "dictionary"))

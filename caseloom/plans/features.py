@@ -11,7 +11,7 @@ from caseloom.functions.text import percent_range
 from caseloom.operators.aggregation import with_table_aggregates
 from caseloom.operators.catalog import require_features
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
-from caseloom.plans.inputs import RISK_BAND, feature_table, static_table
+from caseloom.plans.inputs import RISK_BAND, assembled_table, feature_table, static_table
 from caseloom.plans.outputs import deliver_as_cells
 from caseloom.sources.store import CaseStore
 
@@ -35,7 +35,7 @@ SCREENING_CATALOG = (
 
 def wide_feature_table(store: CaseStore) -> DataFrame:
     """The features of the wide profile, without the calendar fields that give away when a case was decided."""
-    return feature_table(store, lambda name: name not in ("month", "year", "day"), "wide")
+    return assembled_table(store, lambda name: name not in ("month", "year", "day"), "wide")
 
 
 def catalog_table(store: CaseStore, names: Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def assemble_features(
     It has one row per case: calendar fields, static columns and a profile's aggregates of every history table, with
     all dates as days after the decision.
     """
-    return deliver_as_cells(feature_table(CaseStore(spark, data_dir), profile=profile), output_dir, "features")
+    return deliver_as_cells(assembled_table(CaseStore(spark, data_dir), profile=profile), output_dir, "features")
 
 
 def assemble_wide_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,14 +32,28 @@ CONTACT_TABLES = ("applprev_2",)
 SCORING_FILTER = PRESETS["scoring"].protecting("day")
 
 
-def feature_table(
+def assembled_table(
     store: CaseStore, wanted: Wanted = every_feature, profile: str = STANDARD_PROFILE, without: Collection[str] = ()
 ) -> DataFrame:
-    """The wanted features of every case, from all side tables but those in ``without``."""
+    """The wanted features of every case, computed from all side tables but those in ``without``."""
     base, *sides = store.tables([store.base_name, *(name for name in store.side_names if name not in without)])
     return assemble(base, sides, PROFILES[profile], wanted)
 
 
+def feature_table(store: CaseStore, wanted: Wanted = every_feature) -> DataFrame:
+    """The wanted columns of the standard feature table: read if the store names a stored one, else assembled."""
+    if not store.features_path:
+        return assembled_table(store, wanted)
+    stored = store.spark.read.parquet(store.features_path)
+    return pick(stored, [name for name in stored.columns if name == CASE_ID or wanted(name)])
+
+
+def stored_features(store: CaseStore, wanted: Wanted = every_feature) -> DataFrame:
+    """Like ``feature_table``, for jobs that read the table more than once."""
+    table = feature_table(store, wanted)
+    return table if store.features_path else materialize(table)
+
+
 def profile_columns(store: CaseStore, profile: str = STANDARD_PROFILE) -> set[str]:
     """The names of all source, calendar and aggregate columns that a profile gives."""
     base, *sides = store.tables([store.base_name, *store.side_names])
@@ -49,7 +63,7 @@ def profile_columns(store: CaseStore, profile: str = STANDARD_PROFILE) -> set[st
 
 def static_table(store: CaseStore, wanted: Wanted = every_feature) -> DataFrame:
     """The wanted features of every case, from the depth-0 tables alone."""
-    return feature_table(store, wanted, without=set(store.side_names) - set(store.static_names))
+    return assembled_table(store, wanted, without=set(store.side_names) - set(store.static_names))
 
 
 def category_tables(store: CaseStore) -> dict[str, DataFrame]:
@@ -71,7 +85,7 @@ def training_rows(
     store: CaseStore, column_filter: ColumnFilter = PRESETS["training"], wanted: Wanted = every_feature
 ) -> DataFrame:
     """The stored features that pass a filter, with every case's ``fold``."""
-    return with_folds(filtered(materialize(feature_table(store, wanted)), column_filter)[0])
+    return with_folds(filtered(stored_features(store, wanted), column_filter)[0])
 
 
 def with_risk_band(frame: DataFrame) -> DataFrame:

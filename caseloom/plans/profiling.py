@@ -7,9 +7,8 @@ from caseloom.functions.sql import literal, pick, small_frame, union_all
 from caseloom.operators.column_filters import KEYS_AND_LABEL, MAX_CATEGORIES, PRESETS
 from caseloom.operators.column_stats import Distinct, column_stats, describe_tables, estimate_distinct, null_counts
 from caseloom.operators.correlation import correlations
-from caseloom.plans.inputs import category_tables, feature_table
+from caseloom.plans.inputs import category_tables, feature_table, stored_features
 from caseloom.sources.store import CaseStore
-from caseloom.workspace import materialize
 
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_column_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each preset column filter does with each feature, and why."""
-    stats = column_stats(materialize(feature_table(CaseStore(spark, data_dir))))
+    stats = column_stats(stored_features(CaseStore(spark, data_dir)))
     verdicts = ((name, x.column_name, preset.verdict(x)) for name, preset in PRESETS.items() for x in stats)
     return small_frame(spark, verdicts, "preset string, column_name string, verdict string")
 

@@ -12,13 +12,18 @@ from caseloom.plans.inputs_sql import (
 )
 from caseloom.plans.matrices_sql import SCORING_CELLS_CTE
 
-_ALL_MODELS_CTE = f"{FEATURES_CTE}, {log_odds_cte(inputs=f'(FROM feature_cells UNION ALL FROM {BAND_CELLS})')}"
+_WITH_BANDS = f"(FROM feature_cells UNION ALL FROM {BAND_CELLS})"
+_ALL_MODELS_CTE = f"{FEATURES_CTE}, {log_odds_cte(inputs=_WITH_BANDS)}"
 _STACKED_MODELS = [f"{group}_{fold}" for group in ("a1", "a2", "b1", "b2") for fold in range(1, 6)]
 
 ENSEMBLE_SCORES = f"""
     WITH {SCORING_CELLS_CTE}, {log_odds_cte("model_group = 'a3'", "scoring_cells")}
     SELECT case_id, target, vote AS probability, (SELECT auc FROM {auc("votes", "vote")}) AS auc FROM votes"""
 
+JOINT_VOTE_SCORES = f"""
+    WITH {FEATURES_CTE}, {log_odds_cte("model_group IN ('a3', 'b3')", _WITH_BANDS)}
+    SELECT case_id, target, vote AS probability, (SELECT auc FROM {auc("votes", "vote")}) AS auc FROM votes"""
+
 MODEL_PROBABILITIES = f"""
     WITH {FEATURES_CTE}, {log_odds_cte("model_group IN ('a1', 'a2', 'b1', 'b2')")}
     SELECT case_id, target, {each("max(p) FILTER (model_group || '_' || fold = '#') AS p_#", _STACKED_MODELS)},

@@ -34,7 +34,8 @@ class CaseStore:
     """Reads the tables of a folder.
 
     Table ``NAME`` is ``NAME.parquet`` or the parts ``NAME_0.parquet``, ``NAME_1.parquet`` and so on, each a file or
-    a folder. A ``layout.json`` in the folder may name other ``base`` and ``sides`` tables than the default ones.
+    a folder. A ``layout.json`` in the folder may name other ``base`` and ``sides`` tables than the default ones,
+    and as ``features`` the path of an already assembled standard feature table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,6 +45,7 @@ class CaseStore:
         layout = DEFAULT_LAYOUT | (files.read_json(spark, layout_path) if files.exists(spark, layout_path) else {})
         self.base_name: str = layout["base"]
         self.side_names: list[str] = list(layout["sides"])
+        self.features_path: str | None = layout.get("features")
         self._opened: dict[str, list[Part]] = {}
         self._typed: dict[str, DataFrame] = {}
 

@@ -100,6 +100,17 @@ def test_rewriting_the_blocks_does_not_change_the_model(rows, fixed_model, monke
     assert predict(rows, fit_one(rows)) == pytest.approx(predict(rows, fixed_model), abs=1e-5)
 
 
+def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, fixed_model, monkeypatch):
+    run_pass = Blocks.total
+
+    def lose_cache_first(self, summarize):
+        spark.catalog.clearCache()
+        return run_pass(self, summarize)
+
+    monkeypatch.setattr(Blocks, "total", lose_cache_first)
+    assert fit_one(rows) == fixed_model
+
+
 def test_a_warm_start_keeps_its_trees_and_corrects_them(rows, cases):
     start = Model("m", 1, [Tree(0, [Split("noise", 0.0)], [-3.0, 1.0])])
     model = fit_one(rows, start=start)
