@@ -30,7 +30,7 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def lookup(key: str, values: Mapping, sql_type: str) -> str:
+def value_for(key: str, values: Mapping, sql_type: str) -> str:
     """The entry of a short mapping, such as one value per fold, for the expression ``key``."""
     branches = " ".join(f"WHEN {literal(option)} THEN {literal(value)}" for option, value in values.items())
     return f"CAST({f'CASE {key} {branches} END' if values else 'NULL'} AS {sql_type})"

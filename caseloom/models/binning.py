@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +64,14 @@ class Candidates:
         own = codes[self.feature[chosen]]
         return (own >= self.low[chosen, None].astype(np.uint8)) & (own <= self.high[chosen, None].astype(np.uint8))
 
-    def histogram(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sums of each row of ``weights`` by feature and code, the features' bins laid end to end."""
-        sums = np.zeros((len(weights), self.first_bin[-1]))
-        for own, start, end in zip(codes, self.first_bin, self.first_bin[1:]):
-            own = own.astype(np.intp)
+    def histogram(self, codes: np.ndarray, weights: np.ndarray, leaves: np.ndarray, n_leaves: int) -> np.ndarray:
+        """The sums of each row of ``weights`` by the cases' leaf and code, the features' bins laid end to end."""
+        sums = np.zeros((len(weights), n_leaves * self.first_bin[-1]))
+        for own, (start, end) in zip(codes, pairwise(n_leaves * self.first_bin)):
+            bins = (own * np.uint16(n_leaves) + leaves).astype(np.intp)
             for row, weight in zip(sums, weights):
-                row[start:end] = np.bincount(own, weight, end - start)
-        return sums
+                row[start:end] = np.bincount(bins, weight, end - start)
+        return sums.reshape(len(weights), self.first_bin[-1], n_leaves).transpose(0, 2, 1)
 
     def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From a histogram, the sums over the cases for which each split holds, and over those for which it fails."""

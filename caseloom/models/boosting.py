@@ -30,7 +30,7 @@ from caseloom.operators.folds import FOLD
 SHORTLIST_SIZE = 12
 
 # Noise on the logarithm of the gains, so that near copies of one strong feature don't fill every shortlist.
-SHORTLIST_NOISE = 0.5
+SHORTLIST_NOISE = 0.3
 
 # Tasks replay the stages since the blocks' log-odds were last rewritten, which happens after this many passes.
 PASSES_PER_UPDATE = 40
@@ -82,6 +82,8 @@ class _Progress:
         self.prior = 0.0 if self.start_trees else math.log(positives / negatives)
 
         self.shortlist = np.zeros(0, np.intp)
+        self.probes = np.zeros(0, np.intp)
+        self.importance = np.zeros(len(candidates.features))
         self.stages: list[Stage] = []
         self.stage_trees: list[list[Tree]] = []
         self.scales = np.zeros(0)
@@ -94,7 +96,9 @@ class _Progress:
         """What the next pass is to compute for this model."""
         pending = list(zip(self.stages, self.scales))[self.n_absorbed :]
         stages = [Stage(stage.shortlist, (scale * stage.added).astype(np.float32)) for stage, scale in pending]
-        return Request(self.number, self.fit.fold, self.class_weights, stages, self.dropped, self.shortlist)
+        return Request(
+            self.number, self.fit.fold, self.class_weights, stages, self.dropped, self.shortlist, self.probes
+        )
 
     def advance(self, sums: Sums) -> None:
         """Judge the model so far and, unless that ends the fit, grow a stage and draw the next shortlist."""
@@ -105,7 +109,7 @@ class _Progress:
         budget = min(self.settings.max_trees, self.best.n_trees + (self.settings.patience or math.inf)) - n_trees
         self.finished = budget <= 0
         if not self.finished:
-            self._add_stage(sums[self.number, "cells"], min(budget, math.ceil(1 / self.settings.learning_rate)))
+            self._add_stage(sums[self.number, "cells"], min(budget, self.settings.trees_per_pass))
             self.draw_shortlist(sums)
 
     def _add_stage(self, cells: np.ndarray, n_trees: int) -> None:
@@ -120,14 +124,25 @@ class _Progress:
         self.dropped = np.flatnonzero(self.random.random(len(self.scales)) < self.settings.drop_rate).tolist()
 
     def draw_shortlist(self, sums: Sums) -> None:
-        """List the best split of the most promising features, and the leading split that their gains assume."""
-        leading = self.shortlist[:1]
-        gains = split_gains(*self.candidates.sides(sums[self.number, "histogram"]), self.settings) * self.allowed
-        gains[leading] = 0
+        """List the best split of the most promising features, and the probe that their gains assume."""
+        holding, failing = self.candidates.sides(sums[self.number, "histogram"])
+        gains = split_gains(holding, failing, self.settings) * self.allowed
+        gains[self.probes] = 0
         ranked = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > TINY)]
         per_feature = ranked[np.unique(self.candidates.feature[ranked], return_index=True)[1]]
         promise = np.log(gains[per_feature]) + SHORTLIST_NOISE * self.random.gumbel(size=len(per_feature))
-        self.shortlist = np.append(per_feature[np.argsort(-promise)[: SHORTLIST_SIZE - 1]], leading)
+        chosen = per_feature[np.argsort(-promise)[: SHORTLIST_SIZE - len(self.probes)]]
+        self.shortlist = np.append(chosen, self.probes)
+        self.importance[self.candidates.feature[chosen]] += gains[chosen]
+        if self.importance.any():
+            self._draw_probe(smaller_sides=np.minimum(holding[1].sum(axis=0), failing[1].sum(axis=0)))
+
+    def _draw_probe(self, smaller_sides: np.ndarray) -> None:
+        """Choose a fairly even split of an important feature to look for interactions with; others get a turn next."""
+        feature = self.random.choice(len(self.importance), p=self.importance / self.importance.sum())
+        self.importance[feature] /= 2
+        own = np.flatnonzero(self.candidates.feature == feature)
+        self.probes = own[[(smaller_sides[own] * self.random.uniform(0.5, 1, len(own))).argmax()]]
 
     def result(self) -> Fitted:
         """The best model so far. The prior log-odds go into the leaves of its first new tree."""

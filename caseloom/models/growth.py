@@ -4,6 +4,7 @@ A shortlist of m splits sorts the cases into 2^m cells: bit i of a cell's number
 over those splits treats a cell's cases alike, so the cells' sums are all that growing it needs.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,9 @@ from caseloom.models.blocks import sigmoid
 
 TINY = 1e-12
 
+# Splitting a leaf by pure noise gains about 1 on average. A level must beat that for each further leaf that it splits.
+MIN_GAIN_PER_LEAF = 1.5
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -19,7 +23,8 @@ class BoostSettings:
 
     ``patience`` is the number of trees without a better held-out AUC after which fitting ends; the best model so far
     is kept. Without it, all ``max_trees`` are fitted and kept. ``balanced`` makes both classes weigh the same.
-    ``drop_rate`` is the chance that earlier trees are left out while new ones are fitted.
+    ``drop_rate`` is the chance that earlier trees are left out while new ones are fitted. ``rate_per_pass`` is the
+    summed learning rate of the trees grown from one pass: half of it takes twice the passes, for a little accuracy.
     """
 
     learning_rate: float = 0.05
@@ -32,6 +37,7 @@ class BoostSettings:
     patience: int | None = 100
     balanced: bool = False
     drop_rate: float = 0.0
+    rate_per_pass: float = 1.0
     seed: int = 42
 
     @property
@@ -39,6 +45,11 @@ class BoostSettings:
         """The most splits that a symmetric tree may have within both limits."""
         return min(self.max_depth, self.max_leaves.bit_length() - 1)
 
+    @property
+    def trees_per_pass(self) -> int:
+        """The number of trees in a stage."""
+        return math.ceil(self.rate_per_pass / self.learning_rate)
+
 
 def _regularized(sums: np.ndarray, settings: BoostSettings) -> tuple[np.ndarray, np.ndarray]:
     """Leaves' gradient sums, ``sums[0]``, and curvature sums, ``sums[1]``, with the two penalties applied."""
@@ -64,7 +75,7 @@ def _grow_tree(
         gains = split_gains(holding, by_leaf.sum(axis=2, keepdims=True) - holding, settings)
         gains[random.random(len(unused)) >= settings.feature_share] = 0
         best = int(gains.argmax())
-        if gains[best] <= TINY:
+        if gains[best] <= TINY + MIN_GAIN_PER_LEAF * (by_leaf.shape[1] - 1):
             break
         chosen.append(unused.pop(best))
         # The split's bit leaves the cell number and becomes the highest bit of the leaf number.

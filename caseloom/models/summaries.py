@@ -1,7 +1,8 @@
 """What tasks compute in a boosting pass: for each model, three summaries of a block whose size is fixed.
 
 * ``cells``: a contingency table over the model's shortlist of splits, from which its next trees are grown;
-* ``histogram``: gradient sums for all features, from which its next shortlist is drawn;
+* ``histogram``: gradient sums for all features, from which its next shortlist is drawn. They are kept apart on the two
+  sides of a probe split, which reveals features that matter only together with that split;
 * ``scores``: the held-out cases by class and score, which decide when it stops.
 """
 
@@ -30,6 +31,7 @@ class Request(NamedTuple):
     stages: list[Stage]
     dropped: list[int]
     shortlist: np.ndarray
+    probes: np.ndarray
 
 
 def _cell_numbers(outcomes: np.ndarray) -> np.ndarray:
@@ -60,12 +62,10 @@ def _summaries(block: Block, candidates: Candidates, request: Request) -> dict[s
     outcomes = candidates.outcomes(codes, request.shortlist)
     cells = _cell_numbers(outcomes)
     remaining = np.array([_unexplained(expected - observed, curvature, outcomes), curvature])
-    # Separate histograms on both sides of the leading split reveal features that matter only together with it.
-    sides = [np.flatnonzero((cells % 2 == side) & ~held_out) for side in (0, 1)]
-    histograms = [candidates.histogram(codes.take(side, axis=1), remaining.take(side, axis=1)) for side in sides]
+    leaves = _cell_numbers(candidates.outcomes(codes, request.probes))
     return {
         "cells": np.array([np.bincount(cells, x, 2 ** len(outcomes)) for x in (observed, expected, curvature)]),
-        "histogram": np.stack(histograms, axis=1),
+        "histogram": candidates.histogram(codes, remaining, leaves, 2 ** len(request.probes)),
         "scores": score_counts(log_odds[held_out], labels[held_out]),
     }
 

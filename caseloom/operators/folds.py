@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from caseloom.functions.naming import CASE_ID, TARGET, WEEK
-from caseloom.functions.sql import lookup, summarize
+from caseloom.functions.sql import summarize, value_for
 from caseloom.operators.ranking import with_positions
 
 FOLD = "fold"
@@ -68,4 +68,4 @@ def balanced_weights(class_counts: Mapping[int, int]) -> dict[int, float]:
 def with_balanced_weights(cases: DataFrame, label: str = TARGET) -> DataFrame:
     """Add ``weight`` to a table with a label of 0 or 1."""
     counts = cases.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").first()
-    return cases.selectExpr("*", f"{lookup(label, balanced_weights(dict(enumerate(counts))), 'double')} AS weight")
+    return cases.selectExpr("*", f"{value_for(label, balanced_weights(dict(enumerate(counts))), 'double')} AS weight")

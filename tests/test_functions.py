@@ -7,7 +7,7 @@ import pytest
 from caseloom.functions.dates import strict_date
 from caseloom.functions.naming import Kind, kind_of
 from caseloom.functions.numbers import row_mean, smoothed_log_loss
-from caseloom.functions.sql import assign, literal, lookup, small_frame
+from caseloom.functions.sql import assign, literal, small_frame, value_for
 from caseloom.functions.text import percent_range
 from caseloom.operators.casting import clean_columns, type_columns, with_narrow_keys
 from tests.support import rows_of
@@ -62,7 +62,7 @@ def test_literals_survive_parsing(spark):
 
 
 def test_expressions_over_nothing_are_null(spark):
-    row = spark.range(1).selectExpr(row_mean([]), row_mean(["1D", "NULL", "2D"]), lookup("id", {}, "int")).first()
+    row = spark.range(1).selectExpr(row_mean([]), row_mean(["1D", "NULL", "2D"]), value_for("id", {}, "int")).first()
     assert tuple(row) == (None, 1.5, None)
 
 
