@@ -56,7 +56,10 @@ def features_of(models: Iterable[Model]) -> set[str]:
 
 def read_trees(spark: SparkSession, path: str) -> DataFrame:
     """The tree table, or tables, that a path or pattern names."""
-    return spark.read.schema(TREE_SCHEMA).parquet(path)
+    tables = files.matching(spark, path)
+    if not tables:
+        raise FileNotFoundError(f"No models match {path}.")
+    return spark.read.schema(TREE_SCHEMA).parquet(*tables)
 
 
 def load_models(spark: SparkSession, path: str, groups: Collection[str] | None = None) -> list[Model]:

@@ -55,7 +55,8 @@ def with_folds(frame: DataFrame, cases: DataFrame | None = None) -> DataFrame:
 
 def second_half(cases: DataFrame) -> str:
     """An expression that is 0 for the first floor(n/2) of the n cases in ``case_id`` order, and 1 for the others."""
-    middle = with_positions(cases.select(CASE_ID), [], CASE_ID).where("position = total DIV 2").collect()
+    ranked = with_positions(cases.selectExpr(CASE_ID, "true AS everyone"), ["everyone"], CASE_ID)
+    middle = ranked.where("position = total DIV 2").collect()
     return f"int({CASE_ID} >= {middle[0][CASE_ID]})" if middle else "1"
 
 

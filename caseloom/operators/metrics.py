@@ -1,6 +1,6 @@
 """ROC AUC: the share of (default, non-default) pairs in which the default scores higher, ties counting half."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,12 +13,13 @@ from caseloom.operators.ranking import SLICE, in_slices, sum_before
 N_QUANTILES = 1000
 QUANTILE_ACCURACY = 10_000
 
-
-def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str, totals: Iterable[str]) -> DataFrame:
-    """Merge consecutive score ranges: the defaults of each range also beat the non-defaults of all lower ones."""
-    ordered = parts.selectExpr("*", f"{sum_before('n_neg', keys, order)} AS n_below")
-    merged = {name: f"sum({name})" for name in totals} | {"wins": "sum(wins + double(n_pos) * n_below)"}
-    return summarize(ordered, keys, merged)
+# Over a group's slices, of which there is at most one per task: each slice's defaults beat the non-defaults below it.
+WINS_ACROSS_SLICES = f"""
+    aggregate(
+        sort_array(collect_list(struct({SLICE}, n_pos, n_neg))),
+        struct(0D AS below, 0D AS won),
+        (so_far, part) -> struct(so_far.below + part.n_neg AS below, so_far.won + part.n_pos * so_far.below AS won)
+    ).won"""
 
 
 def roc_auc(
@@ -33,8 +34,11 @@ def roc_auc(
     totals = {"n_pos": f"count_if({label} = 1)", "n_neg": f"count_if({label} = 0)"}
     totals |= {name: f"sum({expression})" for name, expression in means.items()}
     ties = summarize(frame.where(f"{quote(score)} IS NOT NULL"), [*by, score], totals)
-    sliced = in_slices(ties, by, score).selectExpr("*", "double(n_pos) * n_neg / 2 AS wins")
-    groups = _merge_in_order(_merge_in_order(sliced, [*by, SLICE], quote(score), totals), by, SLICE, totals)
+    below = sum_before("n_neg", [*by, SLICE], quote(score))
+    ranked = in_slices(ties, by, score).selectExpr("*", f"n_pos * ({below} + n_neg / 2) AS wins")
+    sums = {name: f"sum({name})" for name in totals}
+    slices = summarize(ranked, [*by, SLICE], sums | {"wins": "sum(wins)"})
+    groups = summarize(slices, by, sums | {"wins": f"sum(wins) + {WINS_ACROSS_SLICES}"})
     return groups.selectExpr(
         *map(quote, by),
         "coalesce(n_pos, 0) AS n_pos",

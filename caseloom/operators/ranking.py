@@ -26,7 +26,7 @@ def in_slices(frame: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
 
 
 def _partition_clause(groups: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(quote, groups))}" if groups else ""
+    return f"PARTITION BY {', '.join(map(quote, groups))}"
 
 
 def sum_before(weight: str, groups: Sequence[str], order: str) -> str:
