@@ -75,7 +75,7 @@ class Candidates:
 
     def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From a histogram, the sums over the cases for which each split holds, and over those for which it fails."""
-        running = np.cumulative_sum(histogram, axis=-1, include_initial=True)
+        running = np.cumulative_sum(histogram, axis=-1, dtype=float, include_initial=True)
         start, end = self.first_bin[self.feature], self.first_bin[self.feature + 1]
         holding = running[..., start + self.high + 1] - running[..., start + self.low]
         return holding, running[..., end] - running[..., start] - holding

@@ -18,7 +18,9 @@ from caseloom.workspace import checkpoint
 Block = dict[str, np.ndarray]
 Sums = dict[object, np.ndarray]
 
-SCHEMA = "payload binary"
+# Blocks and sums travel as one compressed value per row; most cells of a sum are empty.
+SCHEMA = "payload binary, size bigint"
+CODEC = "lz4"
 
 # How many partial sums are added in one place.
 FAN_IN = 32
@@ -29,11 +31,14 @@ SCORE_RANGE = (-12.0, 12.0)
 
 
 def _packed(values: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"payload": [pickle.dumps(value)]}) for value in values)
+    for data in map(pickle.dumps, values):
+        yield pa.record_batch({"payload": [pa.compress(data, CODEC, asbytes=True)], "size": [len(data)]})
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+    for batch in batches:
+        for payload, size in zip(batch["payload"], batch["size"]):
+            yield pickle.loads(pa.decompress(payload.as_buffer(), size.as_py(), CODEC))
 
 
 def _added(parts: Iterable[Sums]) -> Sums:
@@ -60,7 +65,7 @@ class Blocks:
         while n_partial > FAN_IN:
             n_partial = math.ceil(n_partial / FAN_IN)
             partial = partial.repartition(n_partial).mapInArrow(lambda sums: _packed([_added(_unpacked(sums))]), SCHEMA)
-        return _added(pickle.loads(row.payload) for row in partial.collect())
+        return _added(_unpacked(partial.toArrow().to_batches()))
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, checkpointing the result so that lineage doesn't grow from update to update."""

@@ -65,7 +65,7 @@ def _summaries(block: Block, candidates: Candidates, request: Request) -> dict[s
     leaves = _cell_numbers(candidates.outcomes(codes, request.probes))
     return {
         "cells": np.array([np.bincount(cells, x, 2 ** len(outcomes)) for x in (observed, expected, curvature)]),
-        "histogram": candidates.histogram(codes, remaining, leaves, 2 ** len(request.probes)),
+        "histogram": candidates.histogram(codes, remaining, leaves, 2 ** len(request.probes)).astype(np.float32),
         "scores": score_counts(log_odds[held_out], labels[held_out]),
     }
 
