@@ -35,8 +35,9 @@ SCORING_FILTER = PRESETS["scoring"].protecting("day")
 def assembled_table(
     store: CaseStore, wanted: Wanted = every_feature, profile: str = STANDARD_PROFILE, without: Collection[str] = ()
 ) -> DataFrame:
-    """The wanted features of every case, computed from all side tables but those in ``without``."""
-    base, *sides = store.tables([store.base_name, *(name for name in store.side_names if name not in without)])
+    """Every case's wanted features, computed from all side tables but those, however prefixed, in ``without``."""
+    used = [name for name in store.side_names if not name.endswith(tuple(without))]
+    base, *sides = store.tables([store.base_name, *used])
     return assemble(base, sides, PROFILES[profile], wanted)
 
 
@@ -89,8 +90,9 @@ def training_rows(
 
 
 def with_risk_band(frame: DataFrame) -> DataFrame:
-    """Add the width and midpoint of the bureau's risk band, if the table has the band."""
-    return assign(frame, percent_range(RISK_BAND)) if RISK_BAND in frame.columns else frame
+    """Add the width and midpoint of the bureau's risk band, if the table has the band in either letter case."""
+    band = next((name for name in frame.columns if name.lower() == RISK_BAND), None)
+    return assign(frame, percent_range(band)) if band else frame
 
 
 def saved_models(store: CaseStore, groups: Collection[str] | None = None, path: str | None = None) -> list[Model]:
@@ -102,8 +104,9 @@ def saved_models(store: CaseStore, groups: Collection[str] | None = None, path:
 
 
 def needed_by(models: Sequence[Model], *others: str) -> Wanted:
-    """Want the features that the models test, the week and label, and any ``others``."""
-    return {*features_of(models), WEEK, TARGET, *others}.__contains__
+    """Want the features that the models test, the week and label, and any ``others`` in either letter case."""
+    tested = features_of(models)
+    return lambda name: name in tested or name.lower() in (WEEK, TARGET, *others)
 
 
 def case_votes(store: CaseStore, group: str = VOTING_GROUP, models_path: str | None = None) -> DataFrame:

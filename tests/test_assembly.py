@@ -9,7 +9,7 @@ from caseloom.functions.sql import small_frame
 from caseloom.operators.assembly import assemble, claim_names
 from caseloom.operators.profiles import Profile
 from caseloom.plans import features
-from caseloom.plans.inputs import feature_table
+from caseloom.plans.inputs import RISK_BAND, feature_table, needed_by, with_risk_band
 from caseloom.sources.store import CaseStore
 from tests.support import physical_plan
 
@@ -29,6 +29,12 @@ def test_a_clash_that_numbering_does_not_settle_is_an_error():
         claim_names(["x"], {"x", "x_3"}, 3)
 
 
+def test_the_risk_band_is_found_in_either_letter_case(spark):
+    table = small_frame(spark, [("5% - 8%",)], "riskassesment_302T string")
+    assert with_risk_band(table).first().riskassesment_302T_mean == 6.5
+    assert needed_by([], RISK_BAND)("riskassesment_302T")
+
+
 def test_each_source_is_shuffled_once_and_none_is_broadcast(spark, small_store):
     plan = physical_plan(feature_table(CaseStore(spark, small_store)))
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (11, 10, 9)

@@ -15,7 +15,7 @@ from caseloom import workspace
 from caseloom.functions.sql import small_frame
 from caseloom.operators.stacking import common_type
 from caseloom.plans import ingest
-from caseloom.plans.inputs import feature_table
+from caseloom.plans.inputs import assembled_table
 from caseloom.sources.csv import count_text_lines, read_csv, write_csv
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.parquet import write_table
@@ -43,15 +43,17 @@ def test_common_type(types, common):
 
 
 def test_a_layout_file_names_other_tables_in_any_letter_case(spark, tmp_path):
-    (tmp_path / "layout.json").write_text(json.dumps({"base": "cases", "sides": ["form_0", "loans_1"]}))
+    (tmp_path / "layout.json").write_text(json.dumps({"base": "cases", "sides": ["form_0", "old_loans_1"]}))
     write_parquet(tmp_path, "cases", case_id=[1, 2], date_decision=["2020-01-10"] * 2, WEEK_NUM=[0, 1])
     write_parquet(tmp_path, "form_0_9", case_id=[1, 2], income_1A=[10, 20])
     write_parquet(tmp_path, "form_0_10", case_id=[2], income_1A=[20.5], extra_2L=[True])
-    write_parquet(tmp_path, "loans_1_0", case_id=[1], num_group1=[1], start_3D=["2020-01-01"])
-    write_parquet(tmp_path, "loans_1_1", case_id=[1], num_group1=[0], start_3D=["2020-01-04"])
+    write_parquet(tmp_path, "old_loans_1_0", case_id=[1], num_group1=[1], start_3D=["2020-01-01"])
+    write_parquet(tmp_path, "old_loans_1_1", case_id=[1], num_group1=[0], start_3D=["2020-01-04"])
     wanted = {"week_num", "income_1A", "extra_2L", "last_start_3D", "mean_start_3D"}
-    features = feature_table(CaseStore(spark, str(tmp_path)), wanted.__contains__)
+    store = CaseStore(spark, str(tmp_path))
+    features = assembled_table(store, wanted.__contains__)
     assert rows_of(features) == [(1, 0, 10.0, None, -9, -7), (2, 1, 20.5, True, None, None)]
+    assert "last_start_3D" not in assembled_table(store, without=["loans_1"]).columns
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
