@@ -31,7 +31,8 @@ LABEL_DICTIONARIES = f"""
     SELECT table_name, column_name, category,
            (rank() OVER (PARTITION BY table_name, column_name ORDER BY category) - 1)::INT AS code,
            sum(n)::BIGINT AS n_rows
-    FROM (SELECT table_name, column_name, coalesce(value, 'None') AS category, 1 AS n FROM texts
+    FROM (SELECT table_name, column_name, coalesce(value, 'None') AS category, 1 AS n
+          FROM texts WHERE case_id IS NOT NULL
           UNION ALL SELECT DISTINCT table_name, column_name, 'None', 0 FROM texts)
     GROUP BY table_name, column_name, category"""
 

@@ -10,7 +10,7 @@ NARROW_KEY_PAYMENTS = f"""
 TYPING_LOSSES = f"""
     SELECT table_name, column_name, replace(replace(lower(type), 'varchar', 'string'), 'integer', 'int') AS data_type,
            n_rows, n_rows - n_after AS n_null, n_before - n_after AS n_invalid
-    FROM (SELECT table_name, column_name, type, count(*) AS n_rows, count(value) AS n_after
+    FROM (SELECT table_name, column_name, type, count(case_id) AS n_rows, count(value) AS n_after
           FROM {file_cells(typed_by_name=True)} GROUP BY ALL)
     JOIN (SELECT table_name, column_name, count(value) AS n_before FROM {file_cells(typed_by_name=False)} GROUP BY ALL)
     USING (table_name, column_name)"""

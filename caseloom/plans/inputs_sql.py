@@ -147,8 +147,9 @@ def cells(table: str) -> str:
 
 
 def file_cells(typed_by_name: bool) -> str:
-    """The cells of all source files, with ``table_name``. Unlike the jobs, reports built on them omit empty files."""
-    sources = {name: cells(typed(name) if typed_by_name else name) for name in FILES}
+    """The cells of all source files, with ``table_name``. An empty file gives null cells without a ``case_id``."""
+    padded = "(SELECT source.* FROM (SELECT 1) LEFT JOIN {} AS source ON true)"
+    sources = {name: cells(padded.format(typed(name) if typed_by_name else name)) for name in FILES}
     return "(" + " UNION ALL ".join(f"SELECT '{name}' AS table_name, * FROM {sources[name]}" for name in FILES) + ")"
 
 

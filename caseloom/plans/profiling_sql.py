@@ -3,7 +3,7 @@
 from caseloom.plans.inputs_sql import FEATURE_STATS_CTE, FEATURES_CTE, file_cells
 
 SOURCE_RANGES = f"""
-    SELECT table_name, column_name, count(*) - count(value) AS n_null, count(value) - count(x) AS n_non_finite,
+    SELECT table_name, column_name, count(case_id) - count(value) AS n_null, count(value) - count(x) AS n_non_finite,
            min(x) AS min_value, max(x) AS max_value,
            count(DISTINCT (x, CASE WHEN type = 'BIGINT' THEN value END)) FILTER (x IS NOT NULL) AS n_distinct
     FROM (SELECT *, CASE WHEN isfinite(number_value) THEN number_value END AS x FROM {file_cells(typed_by_name=False)})
@@ -18,8 +18,8 @@ SOURCE_DISTINCT_COUNTS = f"""
 
 CATEGORY_CARDINALITIES = f"""
     SELECT *, CASE WHEN n_values = 1 THEN 'constant' WHEN n_values > 200 THEN 'too_many' ELSE 'keep' END AS verdict
-    FROM (SELECT table_name, column_name, count(DISTINCT [value]) AS n_values FROM {file_cells(typed_by_name=True)}
-          WHERE type = 'VARCHAR' GROUP BY ALL)"""
+    FROM (SELECT table_name, column_name, count(DISTINCT [value]) FILTER (case_id IS NOT NULL) AS n_values
+          FROM {file_cells(typed_by_name=True)} WHERE type = 'VARCHAR' GROUP BY ALL)"""
 
 FEATURE_NULL_RATES = f"""
     WITH {FEATURE_STATS_CTE}

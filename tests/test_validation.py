@@ -50,6 +50,14 @@ def test_grouped_auc_matches_comparing_all_pairs(spark, many_tasks, scored):
         assert row.mean_score == pytest.approx(own.score.mean())
 
 
+def test_auc_is_the_same_when_its_shuffles_are_lost_and_redone(spark, many_tasks, scored):
+    measured = roc_auc(spark.createDataFrame(scored), "score", by=["part"])
+    before = rows_of(measured)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(measured) == before
+
+
 def test_auc_depends_only_on_the_order(spark, many_tasks, scored):
     frame = spark.createDataFrame(scored).selectExpr("*", "1e6 + exp(score) AS risen", "-score AS negated")
     auc = pairwise_auc(scored.score, scored.target)
