@@ -4,18 +4,22 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import flat_values, map_values
 from caseloom.llm.bpe import decode_ids, encode_texts, read_ranks
-from caseloom.llm.columns import DOC_ID, TEXT, text_or_empty
+from caseloom.llm.columns import DOC_ID, TEXT, single_spaced, text_or_empty
 from caseloom.llm.exact_dedup import mark_exact_copies
+from caseloom.llm.jaccard_join import similarity_classes
 from caseloom.llm.joins import stored
 from caseloom.llm.language_id import identify_languages, learn_languages
+from caseloom.llm.license_rules import BASE_RULES
+from caseloom.llm.licenses import scan_licenses
 from caseloom.llm.mixing import cycle_weights, measure_documents, plan_mixture
 from caseloom.llm.pieces import tokenizer_file
 from caseloom.llm.quality import judge_quality, learn_quality_rules
+from caseloom.llm.substring_dedup import remove_repeated_spans
 from caseloom.llm.text_statistics import with_text_statistics
 from caseloom.llm.token_files import read_token_files, write_token_files
 from caseloom.workspace import output_folder
@@ -63,6 +67,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(statistics, rules).select(DOC_ID, *counts, "base_failed", "kept", "rejected_by")
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out the runs of 13 words that an earlier document has, and report a digest of the words that remain."""
+    cut = remove_repeated_spans(read_documents(spark, data_dir), window=13)
+    return cut.select(DOC_ID, "n_words", "n_removed", F.sha2(single_spaced(text_or_empty()), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose three-word shingles are 90% alike, and report each one's class and number of links."""
+    return similarity_classes(read_documents(spark, data_dir), width=3, percent=90)
+
+
+def _labels_of(matches: Column) -> Column:
+    return F.concat_ws(",", F.sort_array(F.array_distinct(matches["label"])))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where the base phrases stand in each document, and the licences that all rules together detect."""
+    scanned = scan_licenses(read_documents(spark, data_dir).select(DOC_ID, TEXT))
+    base = F.filter("matches", lambda match: match["rule"] < len(BASE_RULES))
+    return scanned.select(
+        DOC_ID,
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        _labels_of(base).alias("base_labels"),
+        _labels_of(F.concat(base, "detections")).alias("labels"),
+        "score",
+    )
+
+
 def _crc32_of_ids(lists: pa.Array) -> pa.Array:
     ids, bounds = flat_values(lists)
     little_endian = ids.astype("<u4")
