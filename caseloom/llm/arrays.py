@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per byte of text, so a task handles its rows in chunks of about this size.
@@ -35,6 +35,21 @@ def map_rows(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return frame.mapInArrow(lambda batches: (work(chunk) for batch in batches for chunk in chunks(batch)), schema)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
+    """A function for tasks that gives ``build(*arguments)``, which a Python worker keeps from one task to the next.
+
+    The arguments are broadcast, so their size must follow a vocabulary or a model and not the data.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

@@ -7,6 +7,7 @@ without a space therefore cost about n log n, where plain merging is quadratic.
 """
 
 import base64
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -18,12 +19,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.arrays import as_binaries, bounds_of, flat_bytes, map_values
+from caseloom.llm.arrays import as_binaries, bounds_of, flat_bytes, map_values, once_per_worker
 from caseloom.llm.columns import TEXT
-from caseloom.llm.pieces import SPLIT_PATTERN, encode_by_pieces, worker_memory
+from caseloom.llm.pieces import SPLIT_PATTERN, encode_by_pieces
 
 LEAF_BYTES = 4
-REMEMBERED_WINDOWS = 1 << 16
+REMEMBERED_WINDOWS = 1 << 17
+REMEMBERED_HALVES = 1 << 16
+REMEMBERED_HALF_BYTES = 8
 
 Tokens = tuple[bytes, ...]
 
@@ -41,6 +44,8 @@ class TreeEncoder:
         self.ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._merged = lru_cache(REMEMBERED_WINDOWS)(self.merge)
+        self._reduced = lru_cache(REMEMBERED_HALVES)(self.reduce)
+        self._known = {}
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows: join the neighbours of lowest rank, leftmost first, while any can be."""
@@ -59,6 +64,8 @@ class TreeEncoder:
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two strings in a row, from the encoding of each."""
+        if self._stay_apart(left, right):
+            return left + right
         reach = 1
         while True:
             before, after = left[:-reach], right[reach:]
@@ -68,18 +75,23 @@ class TreeEncoder:
             reach *= 2
 
     def reduce(self, data: bytes) -> Tokens:
-        """The encoding of a string, joined from those of its halves."""
+        """The encoding of a string, joined from those of its halves. Short halves recur, and are remembered."""
         if len(data) <= LEAF_BYTES:
             return self._merged(data)
-        return self.join(self.reduce(data[: len(data) // 2]), self.reduce(data[len(data) // 2 :]))
+        middle = len(data) // 2
+        half = self._reduced if middle < REMEMBERED_HALF_BYTES else self.reduce
+        return self.join(half(data[:middle]), half(data[middle:]))
 
-    def encode(self, text: bytes) -> list[int]:
-        """The ids of each match of the split pattern in turn. A match that is itself a token stays whole."""
-        ids = []
-        for match in self._split(text.decode(errors="surrogateescape")):
-            data = match.encode(errors="surrogateescape")
-            ids += map(self.ranks.__getitem__, (data,) if data in self.ranks else self.reduce(data))
-        return ids
+    def _encode_piece(self, piece: bytes) -> bytes:
+        tokens = []
+        for match in self._split(piece.decode("utf-8", "surrogateescape")):
+            data = match.encode("utf-8", "surrogateescape")
+            tokens += (data,) if data in self.ranks else self.reduce(data)
+        return array("i", [self.ranks[token] for token in tokens]).tobytes()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the ids of each match of the split pattern. A match that is itself a token stays whole."""
+        return encode_by_pieces(texts, lambda pieces: list(map(self._encode_piece, pieces)), self._known)
 
 
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -90,15 +102,8 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte.")
-    shared, memory = docs.sparkSession.sparkContext.broadcast(dict(ranks)), worker_memory(docs.sparkSession)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        if not memory.value:
-            memory.value.update(encoder=TreeEncoder(shared.value), known={})
-        encoder, known = memory.value["encoder"], memory.value["known"]
-        return encode_by_pieces(texts, lambda pieces: list(map(encoder.encode, pieces)), known)
-
-    return docs.withColumn("ids", map_values(F.col(TEXT), encode, "array<int>"))
+    encoder = once_per_worker(docs.sparkSession, TreeEncoder, dict(ranks))
+    return docs.withColumn("ids", map_values(F.col(TEXT), lambda texts: encoder().encode(texts), "array<int>"))
 
 
 def decode_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

@@ -5,13 +5,11 @@ corpus, so texts are cut where a match certainly ends, and only unseen pieces go
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 
 from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes
 
@@ -21,7 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-MAX_REMEMBERED_PIECES = 400_000
+# A worker's cache takes some 150 MB at most.
+MAX_REMEMBERED_PIECES = 1_000_000
 MAX_REMEMBERED_BYTES = 48
 
 
@@ -30,40 +29,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def worker_memory(spark: SparkSession) -> Broadcast:
-    """An empty dictionary of which each Python worker keeps its own copy from task to task. It is only a cache."""
-    return spark.sparkContext.broadcast({})
-
-
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Offsets that no match spans and that change no match: text bounds, word ends and the space before a word."""
+    """Offsets that no match spans and that change no match: text bounds, word ends and the last blank before a word."""
     starts_no_space = np.arange(256) > 0x20
     starts_no_space[list(WIDE_SPACE_LEADS)] = False
     lowered = data | 0x20
     letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    cut[spaces[starts_no_space[data[spaces + 1]]]] = True
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    blanks = blanks[starts_no_space[data[1:][blanks]]]
+    cut[blanks] = True
+    # A space belongs to the match after it, but a line break does not.
+    cut[1:][blanks[data[blanks] == ord("\n")]] = True
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
-def encode_by_pieces(
-    texts: pa.Array, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], known: dict[bytes, bytes]
-) -> pa.ListArray:
-    """The ids of each text. ``encode`` gives those of the pieces that the bounded cache ``known`` lacks."""
+def encode_by_pieces(texts: pa.Array, encode: Callable[[list[bytes]], list[bytes]], known: dict) -> pa.ListArray:
+    """The ids of each text. ``encode`` gives, as packed 32-bit integers, those of pieces that are not yet ``known``.
+
+    A full cache forgets its latest pieces: the frequent ones came first.
+    """
     data, bounds = flat_bytes(texts)
     cuts = safe_cuts(data, bounds)
     numbered = as_binaries(data, cuts).dictionary_encode()
     pieces = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > MAX_REMEMBERED_PIECES:
-        known.clear()
     packed = list(map(known.get, pieces))
     missing = [number for number, ids in enumerate(packed) if ids is None]
+    if len(known) > MAX_REMEMBERED_PIECES:
+        for _ in range(len(known) - MAX_REMEMBERED_PIECES * 3 // 4):
+            known.popitem()
     for number, ids in zip(missing, encode([pieces[number] for number in missing]), strict=True):
-        packed[number] = np.array(ids, np.int32).tobytes()
+        packed[number] = ids
         if len(pieces[number]) <= MAX_REMEMBERED_BYTES:
-            known[pieces[number]] = packed[number]
+            known[pieces[number]] = ids
     id_bytes, piece_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
     return as_lists(id_bytes.view(np.int32), piece_bounds[np.searchsorted(cuts, bounds)] // 4)

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseloom.llm.arrays import as_lists, chunks, flat_values, map_rows, map_values
+from caseloom.llm.arrays import as_binaries, as_lists, bounds_of, chunks, flat_values, map_rows, map_values, once_per_worker
 from caseloom.llm.columns import DOC_ID, TEXT
 from caseloom.llm.huffman import HuffmanCode, limited_code_lengths
-from caseloom.llm.pieces import encode_by_pieces, worker_memory
+from caseloom.llm.pieces import encode_by_pieces
 from caseloom.sources import files
 
 RECORD = f"{DOC_ID} long, shard int, n_tokens long, bits binary, checkpoints array<long>"
@@ -48,26 +48,41 @@ def _splits_by_pattern(definition: dict) -> bool:
     )
 
 
+class _Tokenizer:
+    """A tokenizer of the tokenizers library, for chunks of whole texts."""
+
+    def __init__(self, definition: str):
+        self._library = Tokenizer.from_str(definition)
+        self._library.encode_special_tokens = True
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._known = {} if _splits_by_pattern(json.loads(definition)) else None
+        vocabulary = self._library.get_vocab()
+        # A byte-level token is spelled with one character per byte.
+        self._n_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        (encoding,) = self._library.encode_batch_fast(
+            [list(map(bytes.decode, pieces))], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, np.int32)
+        bounds = np.searchsorted(bounds_of(self._n_bytes[ids]), bounds_of(np.fromiter(map(len, pieces), np.int64)))
+        return as_binaries(ids.view(np.uint8), 4 * bounds).to_numpy(zero_copy_only=False).tolist()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, where null has none."""
+        if self._known is not None:
+            return encode_by_pieces(texts, self._encode_pieces, self._known)
+        encodings = (self._library.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+
 def _tokenizing(spark: SparkSession, definition: str, end_id: int) -> Callable[[pa.Array], pa.ListArray]:
     """A function for tasks that gives the ids of each text, with ``end_id`` after them."""
-    by_pieces = _splits_by_pattern(json.loads(definition))
-    shared, memory = spark.sparkContext.broadcast(definition), worker_memory(spark)
-
-    def encode(texts: list[bytes]) -> list[list[int]]:
-        if "tokenizer" not in memory.value:
-            tokenizer = memory.value["tokenizer"] = Tokenizer.from_str(shared.value)
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        tokenizer = memory.value["tokenizer"]
-        return [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    tokenizer = once_per_worker(spark, _Tokenizer, definition)
 
     def tokenize(texts: pa.Array) -> pa.ListArray:
-        if by_pieces:
-            lists = encode_by_pieces(texts, encode, memory.value.setdefault("known", {}))
-        else:
-            lists = pa.array(encode(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()), pa.list_(pa.int32()))
-        ids, bounds = flat_values(lists)
+        ids, bounds = flat_values(tokenizer().encode(texts))
         return as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     return tokenize
@@ -95,12 +110,6 @@ def _shard_limits(docs: DataFrame, n_shards: int) -> np.ndarray:
     return np.unique(np.array(limits or [], np.int64))[:-1]
 
 
-def _shared_code(spark: SparkSession, lengths: np.ndarray, block_tokens: int) -> Callable[[], HuffmanCode]:
-    """A function for tasks that gives the code, whose tables each worker builds once."""
-    shared, memory = spark.sparkContext.broadcast(lengths), worker_memory(spark)
-    return lambda: memory.value.get("code") or memory.value.setdefault("code", HuffmanCode(shared.value, block_tokens))
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id: int, max_bits: int = 18, block_tokens: int = 128
 ) -> None:
@@ -113,11 +122,11 @@ def write_token_files(
     in the order of their bits. Other columns are ignored. No rows give a valid folder without documents.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    docs = docs.select(F.col(DOC_ID).cast("long"), TEXT)
+    docs = docs.select(F.col(DOC_ID).cast("long"), F.make_valid_utf8(TEXT).alias(TEXT))
     tokenize = _tokenizing(spark, definition, end_id)
     counts = _count_ids(docs, tokenize, max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     lengths = limited_code_lengths(counts, max_bits)
-    code = _shared_code(spark, lengths, block_tokens)
+    code = once_per_worker(spark, HuffmanCode, lengths, block_tokens)
     n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TOKENS_PER_SHARD)
     limits = _shard_limits(docs, n_shards)
 
@@ -145,7 +154,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode a token folder into ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids``."""
     manifest = files.read_json(spark, f"{folder}/manifest.json")
-    code = _shared_code(spark, np.array(manifest["code_lengths"], np.uint8), manifest["block_tokens"])
+    code = once_per_worker(spark, HuffmanCode, np.array(manifest["code_lengths"], np.uint8), manifest["block_tokens"])
 
     def decode(records: pa.Array) -> pa.Array:
         bits, checkpoints, n_tokens = records.flatten()

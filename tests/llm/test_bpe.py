@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseloom.llm.bpe import TreeEncoder, decode_ids, encode_texts, read_ranks
-from caseloom.llm.pieces import SPLIT_PATTERN, encode_by_pieces, tokenizer_file
+from caseloom.llm.pieces import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
@@ -29,9 +29,7 @@ def test_a_change_that_ripples_through_a_whole_half_is_followed():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text(" \n\t\x1c\x85\xa0 　'sltrea1².é漢😀") | st.text(st.characters(max_codepoint=0x600)), min_size=1))
 def test_encoding_by_pieces_matches_the_library(texts):
-    encoder = TreeEncoder(RANKS)
-    ids = encode_by_pieces(pa.array(texts), lambda pieces: list(map(encoder.encode, pieces)), {})
-    assert ids.to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
+    assert TreeEncoder(RANKS).encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
 
 
 def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark):
