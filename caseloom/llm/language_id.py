@@ -23,9 +23,12 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1000
 
-# Counts are bundled as dense matrices of at most this many texts and trigrams.
-TEXTS_PER_CHUNK = 512
-TRIGRAMS_PER_BLOCK = 2048
+# A chunk's counts are a dense matrix of texts by trigrams, which is multiplied with their vectors block by block.
+TEXTS_PER_CHUNK = 1024
+MAX_COUNTS = 1 << 23
+TRIGRAMS_PER_BLOCK = 1024
+
+SIGNS_OF_BYTE = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -41,22 +44,22 @@ class LanguageProfiles:
         return 4 / self.prototypes.shape[1] ** 0.5
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each letter of the texts its text and its trigram's number, and the three code points of each trigram.
+def _trigrams(texts: pa.Array) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The number of trigrams in each text, the number of each one in turn, and the code points that those stand for.
 
-    A trigram is a letter with its neighbours, in lower case and with a space for whatever is no letter.
+    A trigram is a character with its neighbours, in lower case and with a space for whatever is no letter.
     """
     decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-    points = np.frombuffer(f" {' '.join(decoded)}  ".encode("utf-32-le"), np.uint32)
-    folded = np.zeros(int(points.max()) + 1, np.int64)
-    folded[points] = 1
-    present = np.flatnonzero(folded)
-    folded[present] = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, present)]
-    letters = folded[points]
-    centred = letters[1:-1] != ord(" ")
-    numbered = pa.array((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[centred]).dictionary_encode()
-    owners = np.repeat(np.arange(len(decoded), dtype=np.int32), [len(text) + 1 for text in decoded])[centred]
-    return owners, numbered.indices.to_numpy(), numbered.dictionary.to_numpy()[:, None] >> [42, 21, 0] & 0x1FFFFF
+    points = np.frombuffer(f" {' '.join(decoded)}  ".encode("utf-32-le"), np.int32).astype(np.intp)
+    present = np.flatnonzero(np.bincount(points))
+    folded = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, present)]
+    alphabet, codes = np.unique(folded, return_inverse=True)
+    code_of = np.zeros(present[-1] + 1, np.min_scalar_type(-(len(alphabet) ** 3)))
+    code_of[present] = codes
+    coded = code_of.take(points)
+    numbered = pa.array((coded[:-2] * len(alphabet) + coded[1:-1]) * len(alphabet) + coded[2:]).dictionary_encode()
+    spelled = np.column_stack(np.unravel_index(numbered.dictionary.to_numpy(), [len(alphabet)] * 3))
+    return [len(text) + 1 for text in decoded], numbered.indices.to_numpy(), alphabet[spelled]
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -66,24 +69,29 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     bound = np.zeros((len(trigrams), dimensions // 8), np.uint8)
     for place in range(3):
         bound ^= np.packbits(np.roll(random_bits, place, axis=1), axis=1)[spelled[:, place]]
-    return (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
+    return SIGNS_OF_BYTE.take(bound, axis=0).reshape(len(trigrams), dimensions)
 
 
 def bundle(texts: pa.Array, dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
     """The profile of each text, or their sum for each row of ``groups``, a matrix of which texts belong to it.
 
-    A trigram weighs the rounded square root of its count. So one repeated word cannot drown a text, and all sums are
-    whole numbers that do not depend on how rows are partitioned.
+    Each trigram around a letter weighs the rounded square root of its count. So one repeated word cannot drown a text,
+    and all sums are whole numbers that do not depend on how rows are partitioned.
     """
-    owners, numbers, trigrams = _trigrams(texts)
-    profiles = np.zeros((len(texts if groups is None else groups), dimensions))
-    for first in range(0, len(trigrams), TRIGRAMS_PER_BLOCK):
-        block = trigrams[first : first + TRIGRAMS_PER_BLOCK]
-        inside = numbers < first + len(block)
-        counts = np.bincount(owners[inside] * len(block) + numbers[inside] - first, minlength=len(texts) * len(block))
-        weights = np.rint(np.sqrt(counts.astype(np.float32))).reshape(len(texts), len(block))
-        profiles += (weights if groups is None else groups @ weights) @ trigram_vectors(block, dimensions)
-        owners, numbers = owners[~inside], numbers[~inside]
+    sizes, numbers, trigrams = _trigrams(texts)
+    if len(texts) > 1 and len(texts) * len(trigrams) > MAX_COUNTS:
+        middle = len(texts) // 2
+        profiles = np.vstack([bundle(texts[:middle], dimensions), bundle(texts[middle:], dimensions)])
+        return profiles if groups is None else groups @ profiles
+    lettered = np.flatnonzero(trigrams[:, 1] != ord(" "))
+    weights = np.empty((len(texts), len(lettered)), np.float32)
+    for row, own in zip(weights, np.split(numbers, np.cumsum(sizes))):
+        row[:] = np.bincount(own, minlength=len(trigrams))[lettered]
+    weights = np.rint(np.sqrt(weights, out=weights), out=weights)
+    weights = weights if groups is None else groups @ weights
+    profiles = np.zeros((len(weights), dimensions))
+    for block in (slice(first, first + TRIGRAMS_PER_BLOCK) for first in range(0, len(lettered), TRIGRAMS_PER_BLOCK)):
+        profiles += weights[:, block] @ trigram_vectors(trigrams[lettered[block]], dimensions)
     return profiles
 
 
