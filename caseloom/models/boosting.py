@@ -1,39 +1,23 @@
-"""Gradient boosting on log loss, for many models at once and many trees per Spark job.
-
-MLlib's booster runs a job for every level of every tree of every fold, and cannot take nulls, start from a saved
-model, drop trees or wait out a plateau. Here one pass over all rows serves all models. It reduces the rows to the sums
-described in ``summaries``, from which each model grows a stage of about 1 / learning rate trees. The result is a model
-like the saved ones, which the scoring jobs can use.
-"""
-
-import math
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import count
+"""Gradient-boosted trees on log loss, fitted by MLlib on all training cases and returned in the saved models' form."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from math import log
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseloom.functions.naming import TARGET
-from caseloom.functions.sql import summarize
-from caseloom.models.binning import Candidates, find_candidates
-from caseloom.models.blocks import Block, Blocks, Sums, counted_auc
-from caseloom.models.growth import TINY, BoostSettings, grow_trees, split_gains
-from caseloom.models.scoring import FeatureBatch, feature_inputs
-from caseloom.models.summaries import Request, Stage, absorb_stages, summarize_block
-from caseloom.models.trees import Model, Tree, features_of
-from caseloom.operators.folds import FOLD
-
-SHORTLIST_SIZE = 12
-
-# Noise on the logarithm of the gains, so that near copies of one strong feature don't fill every shortlist.
-SHORTLIST_NOISE = 0.3
-
-# Tasks replay the stages since the blocks' log-odds were last rewritten, which happens after this many passes.
-PASSES_PER_UPDATE = 40
+from caseloom.functions.sql import assign, literal, value_for
+from caseloom.models.families import MAX_BINS, BoostSettings
+from caseloom.models.mllib_trees import exported_trees
+from caseloom.models.rounds import boost_by_rounds
+from caseloom.models.scoring import with_log_odds
+from caseloom.models.trees import Model, Split, Tree
+from caseloom.models.vectors import cached, indicator_vector
+from caseloom.operators.folds import FOLD, balanced_weights
 
 
 @dataclass(frozen=True)
@@ -48,161 +32,72 @@ class Fit:
 
 
 class Fitted(NamedTuple):
-    """A finished fit, with the weights that classes 0 and 1 had in it; null for a class without cases."""
+    """A finished fit, with the number of its training cases and the weight of each class among them."""
 
     fit: Fit
     model: Model
-    class_weights: list[float | None]
-
-
-class _Best(NamedTuple):
-    """The best state of a fit so far: its held-out AUC, its number of trees, and the scale of each of its stages."""
-
-    auc: float = -math.inf
-    n_trees: int = 0
-    scales: Sequence[float] = ()
-
-
-class _Progress:
-    """One model between passes."""
-
-    def __init__(self, number: int, fit: Fit, candidates: Candidates, class_counts: np.ndarray):
-        self.number = number
-        self.fit = fit
-        self.settings = fit.settings
-        self.candidates = candidates
-        self.allowed = np.isin(candidates.features, list(fit.features))[candidates.feature]
-        self.random = np.random.default_rng([fit.settings.seed, fit.fold])
-
-        self.class_counts = class_counts
-        balanced = class_counts.sum() / (2 * np.maximum(class_counts, 1))
-        self.class_weights = balanced if fit.settings.balanced else np.ones(2)
-        negatives, positives = self.class_weights * class_counts + 0.5
-        self.start_trees = fit.start.trees if fit.start else []
-        self.prior = 0.0 if self.start_trees else math.log(positives / negatives)
-
-        self.shortlist = np.zeros(0, np.intp)
-        self.probes = np.zeros(0, np.intp)
-        self.importance = np.zeros(len(candidates.features))
-        self.stages: list[Stage] = []
-        self.stage_trees: list[list[Tree]] = []
-        self.scales = np.zeros(0)
-        self.dropped: list[int] = []
-        self.n_absorbed = 0
-        self.best = _Best()
-        self.finished = False
-
-    def request(self) -> Request:
-        """What the next pass is to compute for this model."""
-        pending = list(zip(self.stages, self.scales))[self.n_absorbed :]
-        stages = [Stage(stage.shortlist, (scale * stage.added).astype(np.float32)) for stage, scale in pending]
-        return Request(
-            self.number, self.fit.fold, self.class_weights, stages, self.dropped, self.shortlist, self.probes
-        )
-
-    def advance(self, sums: Sums) -> None:
-        """Judge the model so far and, unless that ends the fit, grow a stage and draw the next shortlist."""
-        n_trees = sum(map(len, self.stage_trees))
-        auc = counted_auc(sums[self.number, "scores"]) or 0.0
-        if n_trees and (auc > self.best.auc or not self.settings.patience):
-            self.best = _Best(auc, n_trees, self.scales.copy())
-        budget = min(self.settings.max_trees, self.best.n_trees + (self.settings.patience or math.inf)) - n_trees
-        self.finished = budget <= 0
-        if not self.finished:
-            self._add_stage(sums[self.number, "cells"], min(budget, self.settings.trees_per_pass))
-            self.draw_shortlist(sums)
-
-    def _add_stage(self, cells: np.ndarray, n_trees: int) -> None:
-        grown, added = grow_trees(cells, n_trees, self.settings, self.random)
-        splits = [self.candidates.splits[candidate] for candidate in self.shortlist]
-        self.stage_trees.append([Tree(0, [splits[i] for i in chosen], leaves) for chosen, leaves in grown])
-        self.stages.append(Stage(self.shortlist, added))
-        # New trees refit what the dropped stages explain, so they share the weight (Rashmi and Gilad-Bachrach, 2015).
-        share = 1 / (len(self.dropped) + 1)
-        self.scales[self.dropped] *= 1 - share
-        self.scales = np.append(self.scales, share)
-        self.dropped = np.flatnonzero(self.random.random(len(self.scales)) < self.settings.drop_rate).tolist()
-
-    def draw_shortlist(self, sums: Sums) -> None:
-        """List the best split of the most promising features, and the probe that their gains assume."""
-        holding, failing = self.candidates.sides(sums[self.number, "histogram"])
-        gains = split_gains(holding, failing, self.settings) * self.allowed
-        gains[self.probes] = 0
-        ranked = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > TINY)]
-        per_feature = ranked[np.unique(self.candidates.feature[ranked], return_index=True)[1]]
-        promise = np.log(gains[per_feature]) + SHORTLIST_NOISE * self.random.gumbel(size=len(per_feature))
-        chosen = per_feature[np.argsort(-promise)[: SHORTLIST_SIZE - len(self.probes)]]
-        self.shortlist = np.append(chosen, self.probes)
-        self.importance[self.candidates.feature[chosen]] += gains[chosen]
-        if self.importance.any():
-            self._draw_probe(smaller_sides=np.minimum(holding[1].sum(axis=0), failing[1].sum(axis=0)))
-
-    def _draw_probe(self, smaller_sides: np.ndarray) -> None:
-        """Choose a fairly even split of an important feature to look for interactions with; others get a turn next."""
-        feature = self.random.choice(len(self.importance), p=self.importance / self.importance.sum())
-        self.importance[feature] /= 2
-        own = np.flatnonzero(self.candidates.feature == feature)
-        self.probes = own[[(smaller_sides[own] * self.random.uniform(0.5, 1, len(own))).argmax()]]
-
-    def result(self) -> Fitted:
-        """The best model so far. The prior log-odds go into the leaves of its first new tree."""
-        trees = list(self.start_trees)
-        numbers, offset = count(trees[-1].number + 1 if trees else 0), self.prior
-        for stage, scale in zip(self.stage_trees, self.best.scales):
-            for tree in stage:
-                trees.append(Tree(next(numbers), tree.splits, (offset + scale * tree.leaf_values).tolist()))
-                offset = 0.0
-        weights = [float(weight) if n else None for weight, n in zip(self.class_weights, self.class_counts)]
-        return Fitted(self.fit, Model(self.fit.group, self.fit.fold, trees), weights)
-
-
-def _training_blocks(rows: DataFrame, label: str, candidates: Candidates, models: Sequence[_Progress]) -> Blocks:
-    """The cases as one byte per feature, with their label, fold and each model's starting log-odds."""
-    starts = [(model.prior, model.start_trees) for model in models]
-
-    def encode(batch: pa.RecordBatch) -> Block:
-        cases = FeatureBatch(batch)
-        return {
-            "codes": candidates.codes(cases),
-            "labels": batch["label"].to_numpy(),
-            "folds": batch[FOLD].to_numpy(),
-            "log_odds": np.array([prior + cases.log_odds(trees) for prior, trees in starts], np.float32),
-        }
-
-    needed = features_of(model.fit.start for model in models if model.fit.start).union(candidates.features)
-    return Blocks(rows.selectExpr(FOLD, f"tinyint({label} = 1) AS label", *feature_inputs(rows, needed)), encode)
-
-
-def _absorb(blocks: Blocks, candidates: Candidates, models: Sequence[_Progress]) -> None:
-    """Move finished stages into the blocks' log-odds. Dropout rescales earlier stages, so its stages stay apart."""
-    if settled := [model for model in models if not model.settings.drop_rate]:
-        blocks.update(partial(absorb_stages, candidates=candidates, requests=[model.request() for model in settled]))
-        for model in settled:
-            model.n_absorbed = len(model.stages)
-
-
-def boost(rows: DataFrame, fits: Sequence[Fit], label: str = TARGET) -> Iterator[Fitted]:
-    """Fit models side by side on a stored table with ``fold``, the label and the features; yield each as it ends."""
-    per_fold = summarize(rows, [FOLD], {"n_neg": f"count_if({label} <> 1)", "n_pos": f"count_if({label} = 1)"})
-    counts = {fold: np.array(by_class) for fold, *by_class in per_fold.collect()}
-    if not counts:
-        raise ValueError("There are no cases to train on.")
-    candidates = find_candidates(rows, [name for name in rows.columns if any(name in fit.features for fit in fits)])
-    totals = sum(counts.values())
-    running = [_Progress(i, fit, candidates, totals - counts.get(fit.fold, 0)) for i, fit in enumerate(fits)]
-
-    with _training_blocks(rows, label, candidates, running) as blocks:
-        for n_passes in count(1):
-            requests = [model.request() for model in running]
-            sums = blocks.total(partial(summarize_block, candidates=candidates, requests=requests))
-            for model in running:
-                if n_passes == 1:
-                    model.draw_shortlist(sums)
-                else:
-                    model.advance(sums)
-            yield from (model.result() for model in running if model.finished)
-            running = [model for model in running if not model.finished]
-            if not running:
-                return
-            if n_passes % PASSES_PER_UPDATE == 0:
-                _absorb(blocks, candidates, running)
+    n_cases: int
+    class_weights: dict[int, float]
+
+
+def booster(settings: BoostSettings, min_leaf: int) -> GBTClassifier:
+    """MLlib's booster for cases with ``features``, ``label``, ``weight`` and, to decide when to stop, ``held_out``."""
+    stopping = {"validationIndicatorCol": "held_out", "validationTol": settings.min_gain}
+    return GBTClassifier(
+        weightCol="weight",
+        stepSize=settings.learning_rate,
+        maxIter=settings.max_trees,
+        maxDepth=settings.max_depth,
+        maxBins=MAX_BINS,
+        minInstancesPerNode=min_leaf,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed,
+        **({} if settings.min_gain is None else stopping),
+    )
+
+
+def _boost_from_scratch(cases: DataFrame, slots: Sequence[Split], settings: BoostSettings, min_leaf: int) -> list[Tree]:
+    fitted = booster(settings, min_leaf).fit(cases)
+    # MLlib's margin is half the log-odds.
+    return [tree.scaled(2 * weight) for tree, weight in zip(exported_trees(fitted, slots), fitted.treeWeights)]
+
+
+def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree) -> list[Tree]:
+    """The new trees of a fit, from cases with their features, ``_label``, ``_weight`` and ``_held_out``."""
+    min_leaf, warm = fit.settings.min_leaf(n_training), bool(fit.start and fit.start.trees)
+    features, slots = indicator_vector(cases.where("NOT _held_out"), fit.features, min_leaf)
+    if warm:
+        cases = with_log_odds(cases, fit.start, "_start")
+    else:
+        cases = assign(cases, {"_start": literal(prior.leaf_values[0])})
+    columns = (F.col(f"_{name}").alias(name) for name in ("label", "weight", "held_out", "start"))
+    with cached(cases.select(features, *columns), n_training) as vectors:
+        if not warm and not fit.settings.drop_rate:
+            return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
+        trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
+    return trees if warm else [prior, *trees]
+
+
+def boost(rows: DataFrame, fit: Fit, label: str = TARGET) -> Fitted:
+    """Fit one model on a stored table with ``fold``, the label and the features.
+
+    The held-out fold only decides when to stop; if it is to decide but has no cases, one round is kept. A training side
+    without both classes gives a constant model.
+    """
+    settings, held_out, is_one = fit.settings, f"{FOLD} = {fit.fold}", f"int({label} = 1)"
+    by_class = (f"count_if(NOT {held_out} AND {is_one} = {value})" for value in (0, 1))
+    n_neg, n_pos, n_held_out = rows.selectExpr(*by_class, f"count_if({held_out})").first()
+    weights = {x: weight if settings.balanced else 1.0 for x, weight in balanced_weights({0: n_neg, 1: n_pos}).items()}
+    if settings.min_gain is None:
+        rows = rows.where(f"NOT {held_out}")
+    elif not n_held_out:
+        settings = replace(settings, max_trees=1, min_gain=None)
+
+    trees = list(fit.start.trees) if fit.start else []
+    odds = (weights.get(1, 1) * n_pos + 0.5) / (weights.get(0, 1) * n_neg + 0.5)
+    added = [prior := Tree(0, [], [0.0 if trees else log(odds)])]
+    if n_neg and n_pos:
+        roles = {"_label": f"double({is_one})", "_weight": value_for(is_one, weights, "double"), "_held_out": held_out}
+        added = _added_trees(assign(rows, roles), replace(fit, settings=settings), n_neg + n_pos, prior)
+    trees += [tree._replace(number=number) for number, tree in enumerate(added, trees[-1].number + 1 if trees else 0)]
+    return Fitted(fit, Model(fit.group, fit.fold, trees), n_neg + n_pos, weights)

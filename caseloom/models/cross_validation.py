@@ -1,7 +1,8 @@
 """The steps that all cross-validations share: fit, store, score the held-out folds, measure and log."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from caseloom.functions.naming import CASE_ID, TARGET
 from caseloom.functions.numbers import probability
 from caseloom.models.boosting import Fit, Fitted, boost
-from caseloom.models.growth import BoostSettings
+from caseloom.models.families import BoostSettings
+from caseloom.models.recipes import STANDARD_RECIPE, Recipe
 from caseloom.models.scoring import held_out_log_odds
 from caseloom.models.trees import Model, save_model
 from caseloom.operators.catalog import Catalog
@@ -17,6 +19,7 @@ from caseloom.operators.folds import FOLD, N_FOLDS
 from caseloom.operators.metrics import roc_auc
 from caseloom.sources.parquet import write_table
 from caseloom.sources.run_log import Score, append_scores, fold_scores
+from caseloom.workspace import concurrently
 
 FOLDS = range(1, N_FOLDS + 1)
 
@@ -52,16 +55,29 @@ def fold_fits(group: str, settings: BoostSettings, features: Collection[str]) ->
 
 
 def fit_and_save(
-    rows: DataFrame, fits: Sequence[Fit], output_dir: str, label: str = TARGET, **notes: Any
+    rows: DataFrame,
+    fits: Sequence[Fit],
+    output_dir: str,
+    recipe: Recipe = STANDARD_RECIPE,
+    label: str = TARGET,
+    **notes: Any,
 ) -> list[Fitted]:
-    """Fit boosted models and store each as soon as it ends, with its catalog, settings and ``notes`` on its card."""
-    finished = []
-    for fitted in boost(rows, fits, label):
-        catalog = Catalog.of(rows, without=set(rows.columns) - set(fitted.fit.features))
-        card = asdict(catalog) | {"label": label, "settings": asdict(fitted.fit.settings)} | notes
-        save_model(rows.sparkSession, output_dir, fitted.model, card)
-        finished.append(fitted)
-    return sorted(finished, key=lambda fitted: fits.index(fitted.fit))
+    """Fit models side by side, and store each as it ends. Its card has its catalog, recipe, settings and ``notes``."""
+
+    def fit_one(fit: Fit) -> Fitted:
+        fitted = boost(rows, fit, label)
+        card = asdict(Catalog.of(rows, without=set(rows.columns) - set(fit.features)))
+        card |= {"recipe": recipe._asdict(), "label": label, "n_cases": fitted.n_cases}
+        save_model(rows.sparkSession, output_dir, fitted.model, card | {"settings": asdict(fit.settings)} | notes)
+        return fitted
+
+    return concurrently(rows.sparkSession, fit_one, fits)
+
+
+def with_validated_rounds(rows: DataFrame, settings: BoostSettings, features: Collection[str]) -> BoostSettings:
+    """Settings for a fit on all rows, whose own loss never stops falling: as many rounds as the folds' models keep."""
+    trials = concurrently(rows.sparkSession, lambda fit: boost(rows, fit), fold_fits("trial", settings, features))
+    return replace(settings, max_trees=round(fmean(len(trial.model.trees) for trial in trials)), min_gain=None)
 
 
 def evaluate(
@@ -85,10 +101,10 @@ def evaluate_trees(
 
 
 def cross_validate(
-    rows: DataFrame, fits: Sequence[Fit], output_dir: str, **notes: Any
+    rows: DataFrame, fits: Sequence[Fit], output_dir: str, recipe: Recipe = STANDARD_RECIPE
 ) -> tuple[list[Fitted], Evaluation]:
     """Fit and store the models, store their held-out predictions, and append the AUCs to the run log."""
-    fitted = fit_and_save(rows, fits, output_dir, **notes)
+    fitted = fit_and_save(rows, fits, output_dir, recipe)
     evaluation = evaluate_trees(rows, [each.model for each in fitted], output_dir)
     append_scores(rows.sparkSession, output_dir, evaluation.scores())
     return fitted, evaluation

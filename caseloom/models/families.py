@@ -1,13 +1,44 @@
-"""The learning rates, budgets and penalties of the boosted model families."""
+"""The settings of the boosted model families."""
 
-from dataclasses import replace
+import math
+from dataclasses import dataclass, replace
+
+# Numbers are cut at this many quantiles of the training side.
+MAX_BINS = 256
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How a model is boosted.
+
+    Every round is judged by the log loss of the held-out fold, and the best one is kept. Fitting ends when a round
+    gains less than the share ``min_gain`` of that loss; without ``min_gain``, all ``max_trees`` rounds are kept.
+    """
+
+    learning_rate: float = 0.05
+    max_trees: int = 2000
+    max_depth: int = 10
+    max_leaves: int = 64
+    feature_share: float = 0.8
+    min_gain: float | None = 0.001
+    balanced: bool = False
+    drop_rate: float = 0.0
+    leaf_factor: float = 5.0
+    seed: int = 42
+
+    def min_leaf(self, n_cases: int) -> int:
+        """The fewest cases in a leaf.
+
+        MLlib neither counts nor penalizes leaves. So their size keeps them to ``max_leaves``, and on small data,
+        ``leaf_factor`` times the square root of the cases keeps their values from being mostly noise.
+        """
+        return math.ceil(max(n_cases / self.max_leaves, self.leaf_factor * math.sqrt(n_cases), 1))
 
-from caseloom.models.growth import BoostSettings
 
 STANDARD = BoostSettings()
-SLOW = BoostSettings(learning_rate=0.03, max_trees=6000, max_depth=6, feature_share=1.0, l1=0.0, l2=3.0)
-LONG = replace(SLOW, max_trees=12000, l2=1.0)
+SLOW = BoostSettings(learning_rate=0.03, max_trees=6000, max_depth=6, feature_share=1.0)
+LONG = replace(SLOW, max_trees=12000)
 DEEP = replace(STANDARD, max_depth=20)
 CAUTIOUS = replace(STANDARD, learning_rate=0.03, max_depth=16, max_leaves=54)
 DROPOUT = replace(STANDARD, max_leaves=31, feature_share=1.0, drop_rate=0.1)
-SECOND_STAGE = replace(STANDARD, learning_rate=0.01, patience=200)
+SECOND_STAGE = replace(STANDARD, learning_rate=0.01)

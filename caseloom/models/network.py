@@ -1,219 +1,58 @@
-"""A dense neural classifier, trained for all folds in the same passes.
+"""A dense network per fold, from MLlib's multilayer perceptron."""
 
-MLlib's perceptron has no label smoothing, dropout or choice of the best epoch. Here an epoch is one Spark job: every
-block of rows runs Adam from the current weights, and the results are averaged by the blocks' sizes (McMahan et al.,
-2017). The same pass scores the held-out fold with the weights of the epoch before.
-"""
-
-import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 
-from caseloom.functions.naming import CASE_ID, TARGET
+from caseloom.functions.naming import TARGET
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, quote, small_frame
-from caseloom.models.blocks import Block, Blocks, Sums, counted_auc, score_counts, sigmoid
-from caseloom.models.cross_validation import FOLDS
-from caseloom.operators.folds import FOLD
+from caseloom.functions.sql import quote
+from caseloom.models.baselines import KEYS, held_out
+from caseloom.models.vectors import cached, vector_of
 from caseloom.sources import files
-from caseloom.sources.parquet import write_table
-
-NETWORK_SCHEMA = (
-    "fold int, features array<string>, hidden array<int>, center array<float>, scale array<float>, weights array<float>"
-)
-LEAK = 0.01
-MAX_DEVIATIONS = 5.0
-
-
-@dataclass(frozen=True)
-class NetworkSettings:
-    """The shape of the network and how it is trained."""
-
-    hidden: tuple[int, ...] = (256, 256)
-    epochs: int = 20
-    batch_size: int = 256
-    learning_rate: float = 1e-3
-    weight_decay: float = 1e-5
-    dropout: float = 0.2
-    smoothing: float = 0.005
-    seed: int = 42
-
-
-class Network(NamedTuple):
-    """A fold's network: the scaling of its inputs, and the weights of all layers in one vector."""
-
-    fold: int
-    features: list[str]
-    hidden: list[int]
-    center: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
-
-    def layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of a vector shaped like ``weights``, one matrix per layer with the biases in its last row."""
-        shapes = [(n_in + 1, n_out) for n_in, n_out in pairwise([len(self.features), *self.hidden, 1])]
-        ends = np.cumsum([n_in * n_out for n_in, n_out in shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(vector, ends[:-1]), shapes)]
-
-    def forward(
-        self, values: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
-    ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The cases' log-odds, and for each layer its input and the factor that activation and dropout put on it."""
-        signal, trace = np.clip((values - self.center) / self.scale, -MAX_DEVIATIONS, MAX_DEVIATIONS), []
-        for layer in self.layers(self.weights):
-            factor = np.maximum(signal > 0, np.float32(LEAK)) if trace else np.float32(1)
-            if dropout:
-                factor = factor * (random.random(signal.shape, np.float32) >= dropout) / (1 - dropout)
-            trace.append((signal * factor, factor))
-            signal = trace[-1][0] @ layer[:-1] + layer[-1]
-        return signal[:, 0], trace
-
-    def loss_and_gradient(
-        self, values: np.ndarray, targets: np.ndarray, dropout: float, random: np.random.Generator
-    ) -> tuple[float, np.ndarray]:
-        """The mean log loss of a batch, and its gradient."""
-        log_odds, trace = self.forward(values, dropout, random)
-        error, gradient = ((sigmoid(log_odds) - targets) / len(targets))[:, None], np.empty_like(self.weights)
-        layers = list(zip(self.layers(self.weights), self.layers(gradient), trace))
-        for layer, slope, (inputs, factor) in reversed(layers):
-            slope[:-1], slope[-1] = inputs.T @ error, error.sum(axis=0)
-            error = error @ layer[:-1].T * factor
-        return float(np.mean(np.logaddexp(0, log_odds) - log_odds * targets)), gradient
-
-
-class Epoch(NamedTuple):
-    """How a fold's network did in and after one epoch."""
-
-    fold: int
-    number: int
-    training_loss: float | None
-    held_out_auc: float | None
-
-
-def _input_array(features: Sequence[str]) -> str:
-    """The features with 0 for gaps, on a logarithmic scale that tames amounts and variances."""
-    return array_of(f"float(asinh(zeroifnull({finite(quote(name))})))" for name in features)
-
-
-def _as_matrix(inputs: pa.Array) -> np.ndarray:
-    return inputs.flatten().to_numpy().reshape(len(inputs), -1)
+from caseloom.workspace import checkpoint
 
+HIDDEN_LAYERS = (256, 256)
 
-def _encode(batch: pa.RecordBatch) -> Block:
-    return {"values": _as_matrix(batch["inputs"]), "labels": batch["label"].to_numpy(), "folds": batch[FOLD].to_numpy()}
 
+def network_probabilities(
+    rows: DataFrame, inputs: Sequence[str], n_steps: int, model_dir: str, seed: int = 42
+) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Held-out ``probability``, and each fold's training loss before and after each of its L-BFGS steps.
 
-def _training_moments(block: Block) -> Sums:
-    """Per fold, the count, sum and sum of squares of each input and the label over the other folds."""
-    columns = np.column_stack([block["values"], block["labels"]]).astype(float)
-    return {fold: np.array([(columns[block["folds"] != fold] ** k).sum(axis=0) for k in range(3)]) for fold in FOLDS}
-
-
-def _new_network(fold: int, features: Sequence[str], moments: np.ndarray, settings: NetworkSettings) -> Network:
-    """Scale by the training folds, and start with small weights around their default rate."""
-    means, squares = moments[1:] / np.maximum(moments[0], 1)
-    spreads = np.sqrt(np.maximum(squares - means**2, 0))
-    random, layers = np.random.default_rng([settings.seed, fold]), []
-    for n_in, n_out in pairwise([len(features), *settings.hidden, 1]):
-        layers += [random.uniform(-1, 1, n_in * n_out) / np.sqrt(n_in), np.zeros(n_out)]
-    rate = np.clip(means[-1], 0.001, 0.999)
-    layers[-1] += np.log(rate / (1 - rate))
-    arrays = (means[:-1], np.where(spreads > 1e-6, spreads, 1)[:-1], np.concatenate(layers))
-    return Network(fold, list(features), list(settings.hidden), *(array.astype(np.float32) for array in arrays))
-
-
-def _train_on_block(network: Network, block: Block, settings: NetworkSettings, epoch: int) -> Sums:
-    """One epoch of Adam on a block's training rows; the weights come back multiplied by the number of those rows."""
-    random = np.random.default_rng([settings.seed, network.fold, epoch, zlib.crc32(block["labels"])])
-    rows = random.permutation(np.flatnonzero(block["folds"] != network.fold))
-    targets = (block["labels"] * (1 - settings.smoothing) + settings.smoothing / 2).astype(np.float32)
-    local = network._replace(weights=network.weights.copy())
-    total_loss = momentum = energy = 0.0
-    for step, start in enumerate(range(0, len(rows), settings.batch_size), 1):
-        batch = rows[start : start + settings.batch_size]
-        loss, gradient = local.loss_and_gradient(block["values"][batch], targets[batch], settings.dropout, random)
-        gradient += settings.weight_decay * local.weights
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
-        rate = settings.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        local.weights[:] -= rate * momentum / (np.sqrt(energy) + 1e-8)
-        total_loss += loss * len(batch)
-    return {
-        (network.fold, "weights"): local.weights * len(rows),
-        (network.fold, "loss"): np.array([total_loss, len(rows)]),
-    }
-
-
-def _run_epoch(block: Block, networks: Sequence[Network], settings: NetworkSettings, epoch: int) -> Sums:
-    """Score each network's held-out rows and, unless all epochs are done, train it further."""
-    sums = {}
-    for network in networks:
-        held_out = block["folds"] == network.fold
-        log_odds, _ = network.forward(block["values"][held_out])
-        sums[network.fold, "scores"] = score_counts(log_odds, block["labels"][held_out])
-        if epoch <= settings.epochs:
-            sums |= _train_on_block(network, block, settings, epoch)
-    return sums
-
-
-def train_networks(
-    rows: DataFrame, features: Sequence[str], settings: NetworkSettings, saved: Sequence[Network] = ()
-) -> tuple[list[Network], list[Epoch]]:
-    """Each fold's network at its best held-out AUC, and the record of all epochs.
-
-    A fold starts from its ``saved`` network if that has the same inputs, and keeps it if no epoch does better.
+    Every step takes the gradient of all training cases, so the result does not depend on how they are partitioned.
+    Gaps become 0, and inputs are compressed by asinh and scaled by the training side. Each network is saved, and one
+    that ``model_dir`` already has for the same inputs is trained on.
     """
-    inputs = rows.selectExpr(FOLD, f"tinyint({TARGET} = 1) AS label", f"{_input_array(features)} AS inputs")
-    resumed = {network.fold: network for network in saved if network.features == list(features)}
-    with Blocks(inputs, _encode) as blocks:
-        moments = blocks.total(_training_moments)
-        current = {fold: resumed.get(fold) or _new_network(fold, features, moments[fold], settings) for fold in moments}
-        best, best_auc, losses, history = dict(current), dict.fromkeys(current, -1.0), {}, []
-        for epoch in range(1, settings.epochs + 2):
-            sums = blocks.total(partial(_run_epoch, networks=list(current.values()), settings=settings, epoch=epoch))
-            for fold, network in current.items():
-                auc = counted_auc(sums[fold, "scores"])
-                if epoch > 1:
-                    history.append(Epoch(fold, epoch - 1, losses.get(fold), auc))
-                if (epoch > 1 or fold in resumed) and (auc or 0.0) > best_auc[fold]:
-                    best[fold], best_auc[fold] = network, auc or 0.0
-                total_loss, n_rows = map(float, sums.get((fold, "loss"), (0, 0)))
-                if n_rows:
-                    losses[fold] = total_loss / n_rows
-                    current[fold] = network._replace(weights=sums[fold, "weights"] / n_rows)
-    return list(best.values()), history
-
-
-def held_out_probabilities(rows: DataFrame, features: Sequence[str], networks: Sequence[Network]) -> DataFrame:
-    """``case_id``, ``fold``, ``target`` and the ``probability`` that the network of the case's fold gives."""
-
-    @F.arrow_udf("double")
-    def predict(folds: pa.Array, inputs: pa.Array) -> pa.Array:
-        values, log_odds = _as_matrix(inputs), np.zeros(len(folds))
-        for network in networks:
-            own = folds.to_numpy() == network.fold
-            log_odds[own] = network.forward(values[own])[0]
-        return pa.array(sigmoid(log_odds))
-
-    return rows.select(CASE_ID, FOLD, TARGET, predict(FOLD, F.expr(_input_array(features))).alias("probability"))
-
-
-def save_networks(spark: SparkSession, output_dir: str, networks: Sequence[Network]) -> None:
-    """Store the networks as a table with one row per fold."""
-    write_table(small_frame(spark, networks, NETWORK_SCHEMA).coalesce(1), output_dir, "networks")
-
-
-def load_networks(spark: SparkSession, output_dir: str) -> list[Network]:
-    """The networks that an earlier run stored in the folder, if any."""
-    path = f"{output_dir}/networks.parquet"
-    if not files.exists(spark, f"{path}/_SUCCESS"):
-        return []
-    rows = spark.read.schema(NETWORK_SCHEMA).parquet(path).collect()
-    return [Network(*row[:3], *(np.array(values, np.float32) for values in row[3:])) for row in rows]
+    spark = rows.sparkSession
+    compressed = (f"asinh(zeroifnull({finite(f'double({quote(name)})')}))" for name in inputs)
+    vectors, losses = checkpoint(rows.select(*KEYS, vector_of(compressed))), {}
+
+    def fit_and_predict(fold: int, training: DataFrame, cases: DataFrame) -> DataFrame:
+        path = f"{model_dir}/network-fold{fold}"
+        network = MultilayerPerceptronClassifier(
+            featuresCol="scaled",
+            labelCol=TARGET,
+            probabilityCol="by_class",
+            layers=[len(inputs), *HIDDEN_LAYERS, 2],
+            maxIter=n_steps,
+            seed=seed,
+        )
+        if files.exists(spark, f"{path}/_inputs.json"):
+            if files.read_json(spark, f"{path}/_inputs.json") != list(inputs):
+                raise ValueError(f"The network in {path} was trained on other inputs.")
+            network.setInitialWeights(PipelineModel.load(path).stages[-1].weights)
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+        with cached(training, training.count()) as held:
+            fitted = Pipeline(stages=[scaler, network]).fit(held)
+        losses[fold] = fitted.stages[-1].summary().objectiveHistory
+        fitted.write().overwrite().save(path)
+        files.write_json(spark, f"{path}/_inputs.json", list(inputs))
+        scored = PipelineModel.load(path).transform(cases)
+        return scored.select(*KEYS, vector_to_array("by_class")[1].alias("probability"))
+
+    return held_out(vectors, fit_and_predict), losses

@@ -5,14 +5,14 @@ the features that the models test leave the JVM, and nothing is shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from caseloom.functions.naming import category_columns, numeric_columns
+from caseloom.functions.naming import TARGET, category_columns, numeric_columns
 from caseloom.functions.numbers import probability, row_mean
 from caseloom.functions.sql import quote
 from caseloom.functions.text import category_text
@@ -57,12 +57,25 @@ class FeatureBatch:
 
     def leaf_values(self, tree: Tree) -> np.ndarray:
         """What a tree gives each case; 0 where it has no value at the case's position."""
+        if tree.branches:
+            return self._walk(tree)
         positions = np.zeros(self.n_rows, np.int64)
         for split in reversed(tree.splits):
             positions <<= 1
             positions |= self.holds(split)
         return np.append(tree.leaf_values, 0.0).take(positions, mode="clip")
 
+    def _walk(self, tree: Tree) -> np.ndarray:
+        values, pending = np.empty(self.n_rows), [(0, np.arange(self.n_rows))]
+        while pending:
+            node, cases = pending.pop()
+            if node < 0:
+                values[cases] = tree.leaf_values[-node - 1]
+            elif len(cases):
+                holds = self.holds(tree.splits[node])[cases]
+                pending += [(tree.branches[2 * node], cases[~holds]), (tree.branches[2 * node + 1], cases[holds])]
+        return values
+
     def log_odds(self, trees: Iterable[Tree]) -> np.ndarray:
         """The sum of the trees, added in their order."""
         return sum(map(self.leaf_values, trees), np.zeros(self.n_rows))
@@ -73,21 +86,39 @@ def _score_batches(
     models: Sequence[Model],
     keep: Sequence[str],
     added: dict[str, str],
-    score: Callable[[pa.RecordBatch], Iterator[tuple[pa.RecordBatch, list]]],
+    score: Callable[[pa.RecordBatch, Sequence[Model]], Iterator[tuple[pa.RecordBatch, list]]],
 ) -> DataFrame:
     """Run ``score``, which yields rows of a batch along with the values of the ``added`` columns for them."""
     types = dict(frame.dtypes)
     outputs = {name: types[name] for name in keep} | added
+    # As plain tuples, the models can be unpickled by executors that have no copy of this package.
+    shared = frame.sparkSession.sparkContext.broadcast(
+        [(*model[:2], [(x.number, list(map(tuple, x.splits)), *x[2:]) for x in model.trees]) for model in models]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_models = [
+            Model(group, fold, [Tree(number, list(starmap(Split, splits)), *rest) for number, splits, *rest in trees])
+            for group, fold, trees in shared.value
+        ]
         for batch in batches:
-            for rows, values in score(batch):
+            for rows, values in score(batch, own_models):
                 yield pa.record_batch([*rows.columns[: len(keep)], *values], names=list(outputs))
 
     inputs = frame.selectExpr(*map(quote, keep), *feature_inputs(frame, features_of(models)))
     return inputs.mapInArrow(run, ", ".join(f"{quote(name)} {sql_type}" for name, sql_type in outputs.items()))
 
 
+def _each_log_odds(batch: pa.RecordBatch, models: Sequence[Model]) -> Iterator[tuple[pa.RecordBatch, list]]:
+    cases = FeatureBatch(batch)
+    yield batch, [cases.log_odds(model.trees) for model in models]
+
+
+def with_log_odds(frame: DataFrame, model: Model, name: str) -> DataFrame:
+    """Add a model's log-odds to a table."""
+    return _score_batches(frame, [model], frame.columns, {name: "double"}, _each_log_odds)
+
+
 def probability_name(group: str, fold: int) -> str:
     """The column that holds a model's probability."""
     return f"p_{group}_{fold}"
@@ -96,12 +127,7 @@ def probability_name(group: str, fold: int) -> str:
 def probabilities(frame: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and each model's probability of default, for every case."""
     names = [probability_name(model.group, model.fold) for model in models]
-
-    def score(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list]]:
-        cases = FeatureBatch(batch)
-        yield batch, [cases.log_odds(model.trees) for model in models]
-
-    scored = _score_batches(frame, models, keep, dict.fromkeys(names, "double"), score)
+    scored = _score_batches(frame, models, keep, dict.fromkeys(names, "double"), _each_log_odds)
     return scored.selectExpr(*map(quote, keep), *(f"{probability(quote(x))} AS {quote(x)}" for x in names))
 
 
@@ -122,7 +148,7 @@ def _own_fold(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
 def held_out_log_odds(frame: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """One row per model and case of its own fold: ``fold``, the ``keep`` columns, ``model_group`` and ``log_odds``."""
 
-    def score(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list]]:
+    def score(batch: pa.RecordBatch, models: Sequence[Model]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for model in models:
             if rows := _own_fold(batch, model):
                 yield rows, [pa.repeat(model.group, rows.num_rows), FeatureBatch(rows).log_odds(model.trees)]
@@ -130,15 +156,23 @@ def held_out_log_odds(frame: DataFrame, models: Sequence[Model], keep: Sequence[
     return _score_batches(frame, models, [FOLD, *keep], {"model_group": "string", "log_odds": "double"}, score)
 
 
-def staged_log_odds(frame: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """Like ``held_out_log_odds`` for one group, with a row per ``tree_num`` for the trees up to and including it."""
+def staged_counts(frame: DataFrame, models: Sequence[Model], rounds: range) -> DataFrame:
+    """For each ``fold`` and ``tree_num`` in ``rounds``: ``n_pos`` and ``n_neg`` of its cases by ``log_odds`` so far.
 
-    def score(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list]]:
+    The models are those of one group. Ties are counted together within each batch.
+    """
+
+    def score(batch: pa.RecordBatch, models: Sequence[Model]) -> Iterator[tuple[pa.RecordBatch, list]]:
         for model in models:
             if rows := _own_fold(batch, model):
-                cases, total = FeatureBatch(rows), 0.0
+                cases, labels, total = FeatureBatch(rows), rows[TARGET].to_numpy(zero_copy_only=False), 0.0
                 for number, trees in groupby(model.trees, key=lambda tree: tree.number):
                     total = total + cases.log_odds(trees)
-                    yield rows, [np.full(rows.num_rows, number, np.int32), total]
-
-    return _score_batches(frame, models, [FOLD, *keep], {"tree_num": "int", "log_odds": "double"}, score)
+                    if number in rounds:
+                        scores, tie = np.unique(total, return_inverse=True)
+                        counts = (np.bincount(tie[labels == label], minlength=len(scores)) for label in (1, 0))
+                        yield rows[: len(scores)], [np.full(len(scores), number, np.int32), scores, *counts]
+
+    so_far = [model._replace(trees=[tree for tree in model.trees if tree.number < rounds.stop]) for model in models]
+    added = {"tree_num": "int", "log_odds": "double", "n_pos": "bigint", "n_neg": "bigint"}
+    return _score_batches(frame, so_far, [FOLD, TARGET], added, score).drop(TARGET)

@@ -1,11 +1,7 @@
-"""Boosted models made of symmetric trees, and their storage as tables with one row per tree.
-
-A symmetric tree puts the same few tests to every case. It gives the leaf value whose position is the sum of 2^i over
-the tests i that hold, and a model's log-odds are the sum over its trees.
-"""
+"""Boosted models, and their storage as tables with one row per tree. A model's log-odds are the sum over its trees."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +13,12 @@ from caseloom.sources.parquet import write_table
 
 TREE_SCHEMA = (
     "model_group string, fold int, tree_num int, "
-    "splits array<struct<feature: string, threshold: double, category: string>>, leaf_values array<double>"
+    "splits array<struct<feature: string, threshold: double, category: string>>, leaf_values array<double>, "
+    "branches array<int>"
 )
 CARD_FILE = "_model.json"
 
-# Models are sent whole to every executor. This bound holds thirty models of 8000 trees, some 200 MB.
+# Models are broadcast. This bound holds thirty models of 8000 trees.
 MAX_TREES = 250_000
 
 
@@ -34,11 +31,21 @@ class Split(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """One tree; ``number`` is its place in the boosting order."""
+    """One tree; ``number`` is its place in the boosting order.
+
+    Without ``branches`` it is symmetric: it puts all tests to every case, and gives the leaf value whose position is
+    the sum of 2^i over the tests i that hold. Otherwise a case starts at test 0, and goes from test i to
+    ``branches[2 * i + 1]`` if it holds, else to ``branches[2 * i]``. There, -1 is the first leaf, -2 the second.
+    """
 
     number: int
     splits: list[Split]
     leaf_values: list[float]
+    branches: list[int] | None = None
+
+    def scaled(self, factor: float) -> "Tree":
+        """The tree with its values multiplied."""
+        return self._replace(leaf_values=[factor * value for value in self.leaf_values])
 
 
 class Model(NamedTuple):
@@ -48,6 +55,14 @@ class Model(NamedTuple):
     fold: int
     trees: list[Tree]
 
+    def reading(self, names: Mapping[str, str]) -> "Model":
+        """The same model for a table in which its features have other names."""
+        trees = [
+            tree._replace(splits=[split._replace(feature=names.get(split.feature)) for split in tree.splits])
+            for tree in self.trees
+        ]
+        return self._replace(trees=trees)
+
 
 def features_of(models: Iterable[Model]) -> set[str]:
     """The names of all features that the models test."""
@@ -73,7 +88,8 @@ def load_models(spark: SparkSession, path: str, groups: Collection[str] | None =
     trees = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.model_group, row.fold, row.tree_num)):
         splits = [Split(*split) if split else Split(None) for split in row.splits]
-        trees[row.model_group, row.fold].append(Tree(row.tree_num, splits, [x or 0.0 for x in row.leaf_values]))
+        leaf_values = [value or 0.0 for value in row.leaf_values]
+        trees[row.model_group, row.fold].append(Tree(row.tree_num, splits, leaf_values, row.branches))
     return [Model(group, fold, own) for (group, fold), own in trees.items()]
 
 
@@ -86,10 +102,20 @@ def save_model(spark: SparkSession, output_dir: str, model: Model, card: dict[st
     """Store a model with a card that describes it. The card is written last and marks the model as finished."""
     table = small_frame(spark, ((model.group, model.fold, *tree) for tree in model.trees), TREE_SCHEMA)
     write_table(table.coalesce(1), f"{output_dir}/models", f"{model.group}-fold{model.fold}")
-    files.write_json(spark, f"{model_path(output_dir, model.group, model.fold)}/{CARD_FILE}", card)
+    identity = {"group": model.group, "fold": model.fold}
+    files.write_json(spark, f"{model_path(output_dir, model.group, model.fold)}/{CARD_FILE}", identity | card)
 
 
 def read_card(spark: SparkSession, output_dir: str, group: str, fold: int) -> dict[str, Any] | None:
     """The card of a finished model, or null if there is none."""
     path = f"{model_path(output_dir, group, fold)}/{CARD_FILE}"
     return files.read_json(spark, path) if files.exists(spark, path) else None
+
+
+def read_cards(spark: SparkSession, path: str) -> dict[tuple[str, int], dict[str, Any]]:
+    """The cards beside the tree tables that a path or pattern names, by group and fold. Earlier models have none."""
+    cards = [files.read_json(spark, found) for found in files.matching(spark, f"{path}/{CARD_FILE}")]
+    by_model = {(card["group"], card["fold"]): card for card in cards}
+    if len(by_model) < len(cards):
+        raise ValueError(f"{path} names several models of the same group and fold.")
+    return by_model

@@ -96,10 +96,15 @@ def assemble(
 
     Dates, and means of dates, become days after the decision.
     """
+    return join_sides(base, side_features(base.columns, tables, profile, wanted), wanted)
+
+
+def join_sides(base: DataFrame, sides: Sequence[Side], wanted: Wanted = every_feature) -> DataFrame:
+    """The second half of ``assemble``, for sides that are already aggregated."""
     own = {name: quote(name) for name in base.columns if name not in (CASE_ID, DECISION_DATE)} | CALENDAR_FIELDS
     features = {name: expression for name, expression in own.items() if wanted(name)}
     joined = base
-    for side in side_features(base.columns, tables, profile, wanted):
+    for side in sides:
         joined = joined.join(side.rows.hint("merge"), CASE_ID, "left")
         features |= side.features
     return joined.selectExpr(CASE_ID, *(f"{expression} AS {quote(name)}" for name, expression in features.items()))

@@ -60,6 +60,13 @@ def second_half(cases: DataFrame) -> str:
     return f"int({CASE_ID} >= {middle[0][CASE_ID]})" if middle else "1"
 
 
+def later_weeks(cases: DataFrame) -> str:
+    """An expression that holds for the cases of the highest floor(w/2) of a table's w weeks."""
+    ranked = with_positions(cases.selectExpr(WEEK, "true AS everyone").distinct(), ["everyone"], WEEK)
+    first = ranked.where("position = total - total DIV 2").collect()
+    return f"({WEEK} >= {first[0][WEEK]})" if first else "false"
+
+
 def balanced_weights(class_counts: Mapping[int, int]) -> dict[int, float]:
     """The weight of each class that occurs, such that all of them weigh the same and the mean weight is 1."""
     present = {label: count for label, count in class_counts.items() if count}

@@ -23,13 +23,14 @@ def size_in_bytes(table: DataFrame) -> int:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join ``rows`` to a stored ``table`` that has one row per key.
-
-    A table that measures small enough is broadcast. Otherwise each key's rows are spread over all tasks by a salt,
-    and an entry of the table is copied only to the salts that ask for it.
-    """
+    """Left-join ``rows`` to a stored ``table`` that has one row per key, by broadcast if it measures small enough."""
     if size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_look_up(rows, table, keys)
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread each key's rows over all tasks by a salt, and copy an entry only to the salts that ask for it."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted, salted_keys = rows.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt"), [*keys, "_salt"]
     asked = pick(salted, salted_keys).distinct().join(table.hint("merge"), list(keys))

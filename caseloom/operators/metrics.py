@@ -34,9 +34,14 @@ def roc_auc(
     totals = {"n_pos": f"count_if({label} = 1)", "n_neg": f"count_if({label} = 0)"}
     totals |= {name: f"sum({expression})" for name, expression in means.items()}
     ties = summarize(frame.where(f"{quote(score)} IS NOT NULL"), [*by, score], totals)
+    return sliced_auc(in_slices(ties, by, score), score, by, list(means))
+
+
+def sliced_auc(ties: DataFrame, score: str, by: Sequence[str], means: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` from the counts and sums of each distinct score, with a slice that never falls as the score rises."""
     below = sum_before("n_neg", [*by, SLICE], quote(score))
-    ranked = in_slices(ties, by, score).selectExpr("*", f"n_pos * ({below} + n_neg / 2) AS wins")
-    sums = {name: f"sum({name})" for name in totals}
+    ranked = ties.selectExpr("*", f"n_pos * ({below} + n_neg / 2) AS wins")
+    sums = {name: f"sum({name})" for name in ("n_pos", "n_neg", *means)}
     slices = summarize(ranked, [*by, SLICE], sums | {"wins": "sum(wins)"})
     groups = summarize(slices, by, sums | {"wins": f"sum(wins) + {WINS_ACROSS_SLICES}"})
     return groups.selectExpr(

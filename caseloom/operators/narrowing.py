@@ -66,4 +66,4 @@ def narrow(frame: DataFrame, columns: Iterable[ColumnStats], rule: TypeRule) ->
 
 def with_wide_keys(frame: DataFrame) -> DataFrame:
     """Give ``case_id`` and ``target`` their full type back, so that a result's schema doesn't follow the data."""
-    return assign(frame, {name: f"bigint({name})" for name in (CASE_ID, TARGET)})
+    return assign(frame, {name: f"bigint({name})" for name in (CASE_ID, TARGET) if name in frame.columns})

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseloom.functions.dates import CALENDAR_FIELDS
 from caseloom.functions.naming import CASE_ID, WEEK
-from caseloom.functions.sql import assign, pick
+from caseloom.functions.sql import assign, pick, small_frame
 from caseloom.functions.text import percent_range
+from caseloom.models.recipes import STANDARD_RECIPE, Recipe
 from caseloom.operators.aggregation import with_table_aggregates
 from caseloom.operators.catalog import require_features
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
-from caseloom.plans.inputs import RISK_BAND, assembled_table, feature_table, static_table
+from caseloom.operators.reshaping import FEATURE_VALUES
+from caseloom.plans.inputs import RISK_BAND, WIDE_RECIPE, assembled_table, recipe_table, static_table, with_risk_band
 from caseloom.plans.outputs import deliver_as_cells
+from caseloom.sources.catalogs import load_catalog
 from caseloom.sources.store import CaseStore
 
 BUREAU_SUMMARY = "static_cb_0"
@@ -35,12 +39,14 @@ SCREENING_CATALOG = (
 
 def wide_feature_table(store: CaseStore) -> DataFrame:
     """The features of the wide profile, without the calendar fields that give away when a case was decided."""
-    return assembled_table(store, lambda name: name not in ("month", "year", "day"), "wide")
+    return recipe_table(store, WIDE_RECIPE, lambda name: name not in ("month", "year", "day"))
 
 
-def catalog_table(store: CaseStore, names: Sequence[str]) -> DataFrame:
+def catalog_table(store: CaseStore, names: Sequence[str], recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """``case_id`` and exactly the named features. A name that no source can give is an error."""
-    table = feature_table(store, set(names).__contains__)
+    # The width and midpoint of the risk band are named after the column that they are parsed from.
+    bands = {name[: len(RISK_BAND)] for name in names if name.lower().startswith(RISK_BAND)}
+    table = with_risk_band(recipe_table(store, recipe, bands.union(names).__contains__))
     require_features(table, names)
     return pick(table, dict.fromkeys([CASE_ID, *names]))
 
@@ -73,6 +79,21 @@ def select_catalog_features(
     return catalog_table(CaseStore(spark, data_dir), catalog)
 
 
+def select_by_catalog(
+    spark: SparkSession, data_dir: str, catalog_dir: str, catalog: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store just the features of a stored catalog, in its order, as ``CATALOG_features``.
+
+    Returns their cells, each with its ``position`` in the catalog and whether that lists it as a category.
+    """
+    listed, recipe = load_catalog(spark, catalog_dir, catalog)
+    table = catalog_table(CaseStore(spark, data_dir), listed.features, recipe)
+    places = [(name, position, name in listed.categories) for position, name in enumerate(listed.features)]
+    entries = F.broadcast(small_frame(spark, places, "column_name string, position int, is_category boolean"))
+    cells = deliver_as_cells(table, output_dir, f"{catalog}_features").join(entries, "column_name")
+    return pick(cells, [CASE_ID, *entries.columns, *FEATURE_VALUES])
+
+
 def decision_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, day and weekday (Monday is 1) of each decision."""
     calendar = assign(CaseStore(spark, data_dir).base(), CALENDAR_FIELDS)

@@ -8,6 +8,7 @@ from caseloom.functions.sql import array_of, literal, quote, small_frame, union_
 from caseloom.operators.casting import clean_columns, invalid_dates, type_columns, typed, with_narrow_keys
 from caseloom.operators.key_checks import check_keys
 from caseloom.operators.stacking import first_row_per_case, stack
+from caseloom.sources import files
 from caseloom.sources.csv import count_text_lines, read_csv, write_csv
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.parquet import write_table
@@ -90,7 +91,7 @@ def upsert_static_files(
     """Merge a depth-0 table's files, in order, into one stored table in which corrections replace earlier rows.
 
     ``merge_action`` is ``kept`` for rows of the first file, else ``inserted`` or ``replaced``. Each file is merged
-    once, so a rerun only picks up new files.
+    once, so a rerun only picks up new files, and fails if a merged one has changed.
     """
     merged = KeyedTable(spark, f"{output_folder(spark, output_dir)}/merged/{table}")
     for part in CaseStore(spark, data_dir).parts(table):
@@ -98,7 +99,8 @@ def upsert_static_files(
         if not merged.is_empty():
             rows = rows.join(merged.read().selectExpr(CASE_ID, "true AS _stored"), CASE_ID, "left")
             action = "if(_stored, 'replaced', 'inserted')"
-        merged.upsert(rows.selectExpr("*", f"{action} AS merge_action").drop("_stored"), part.name)
+        delivery = f"{part.name}@{files.version(spark, part.path)}"
+        merged.upsert(rows.selectExpr("*", f"{action} AS merge_action").drop("_stored"), delivery)
     merged.compact()
     return merged.read()
 

@@ -1,15 +1,14 @@
 """The tables that several jobs start from."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from caseloom.functions.dates import CALENDAR_FIELDS
-from caseloom.functions.naming import CASE_ID, TARGET, WEEK, text_columns
+from caseloom.functions.naming import CASE_ID, text_columns
 from caseloom.functions.sql import assign, pick
 from caseloom.functions.text import percent_range
-from caseloom.models.scoring import votes
-from caseloom.models.trees import Model, features_of, load_models
+from caseloom.models.recipes import Recipe
 from caseloom.operators.assembly import Wanted, assemble, every_feature, final_names
 from caseloom.operators.casting import type_columns
 from caseloom.operators.column_filters import PRESETS, ColumnFilter
@@ -21,23 +20,19 @@ from caseloom.sources.store import CaseStore
 from caseloom.workspace import materialize
 
 RISK_BAND = "riskassesment_302t"
-SAVED_TREES = "saved_trees"
-
-# The group of saved models whose vote monitors the portfolio and flags suspect labels.
-VOTING_GROUP = "b3"
 
 # The scoring and experiment matrices do without last values and without the contact records.
-SCORING_PROFILE = "max_mean_var"
-CONTACT_TABLES = ("applprev_2",)
+SCORING_RECIPE = Recipe("max_mean_var", without=("applprev_2",))
 SCORING_FILTER = PRESETS["scoring"].protecting("day")
 
+WIDE_RECIPE = Recipe("wide")
+
 
 def assembled_table(
     store: CaseStore, wanted: Wanted = every_feature, profile: str = STANDARD_PROFILE, without: Collection[str] = ()
 ) -> DataFrame:
-    """Every case's wanted features, computed from all side tables but those, however prefixed, in ``without``."""
-    used = [name for name in store.side_names if not name.endswith(tuple(without))]
-    base, *sides = store.tables([store.base_name, *used])
+    """Every case's wanted features, computed from all side tables but those in ``without``."""
+    base, *sides = store.tables([store.base_name, *store.sides_without(without)])
     return assemble(base, sides, PROFILES[profile], wanted)
 
 
@@ -95,21 +90,8 @@ def with_risk_band(frame: DataFrame) -> DataFrame:
     return assign(frame, percent_range(band)) if band else frame
 
 
-def saved_models(store: CaseStore, groups: Collection[str] | None = None, path: str | None = None) -> list[Model]:
-    """The models of the store's tree table, or of another path or pattern such as a training job's output."""
-    models = load_models(store.spark, path or store.pattern(SAVED_TREES), groups)
-    if not models:
-        raise LookupError(f"{path or store.folder} has no saved models of {groups or 'any group'}.")
-    return models
-
-
-def needed_by(models: Sequence[Model], *others: str) -> Wanted:
-    """Want the features that the models test, the week and label, and any ``others`` in either letter case."""
-    tested = features_of(models)
-    return lambda name: name in tested or name.lower() in (WEEK, TARGET, *others)
-
-
-def case_votes(store: CaseStore, group: str = VOTING_GROUP, models_path: str | None = None) -> DataFrame:
-    """``case_id``, ``week_num``, ``target`` and a saved group's ``vote``. Only its features are computed."""
-    models = saved_models(store, [group], models_path)
-    return votes(feature_table(store, needed_by(models)), models, [CASE_ID, WEEK, TARGET])
+def recipe_table(store: CaseStore, recipe: Recipe, wanted: Wanted = every_feature) -> DataFrame:
+    """The wanted features of a recipe, before null categories are spelled out."""
+    if (recipe.profile, recipe.without) == (STANDARD_PROFILE, ()):
+        return feature_table(store, wanted)
+    return assembled_table(store, wanted, recipe.profile, recipe.without)

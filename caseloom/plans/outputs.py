@@ -1,15 +1,15 @@
 """How jobs hand over wide tables."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from caseloom.functions.naming import CASE_ID, TARGET
+from caseloom.models.recipes import Recipe
 from caseloom.operators.catalog import Catalog
 from caseloom.operators.column_stats import describe_tables
 from caseloom.operators.reshaping import FEATURE_VALUES, to_cells
-from caseloom.sources import files
+from caseloom.sources.catalogs import save_catalog
 from caseloom.sources.parquet import write_table
 from caseloom.workspace import output_folder
 
@@ -21,12 +21,11 @@ def deliver_as_cells(
     return to_cells(write_table(table, output_folder(table.sparkSession, output_dir), name), value_columns)
 
 
-def deliver_matrix(matrix: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store a model matrix with its lists of categorical and numeric features, and describe its stored columns."""
+def deliver_matrix(matrix: DataFrame, output_dir: str | None, name: str, recipe: Recipe) -> DataFrame:
+    """Store a model matrix and a catalog of the same name, and describe its stored columns."""
     output_dir = output_folder(matrix.sparkSession, output_dir)
     stored = write_table(matrix, output_dir, name)
-    catalog = Catalog.of(stored, without=(CASE_ID, TARGET))
-    files.write_json(matrix.sparkSession, f"{output_dir}/{name}.catalog.json", asdict(catalog))
+    save_catalog(matrix.sparkSession, output_dir, name, Catalog.of(stored, without=(CASE_ID, TARGET)), recipe)
     return describe_tables({name: stored}).selectExpr(
         "column_name",
         "data_type IN ('string', 'boolean') AS is_category",

@@ -24,6 +24,10 @@ JOINT_VOTE_SCORES = f"""
     WITH {FEATURES_CTE}, {log_odds_cte("model_group IN ('a3', 'b3')", _WITH_BANDS)}
     SELECT case_id, target, vote AS probability, (SELECT auc FROM {auc("votes", "vote")}) AS auc FROM votes"""
 
+UNLABELLED_SCORES = f"""
+    WITH {FEATURES_CTE}, {log_odds_cte("model_group = 'a1'")}
+    SELECT case_id, vote AS probability FROM votes"""
+
 MODEL_PROBABILITIES = f"""
     WITH {FEATURES_CTE}, {log_odds_cte("model_group IN ('a1', 'a2', 'b1', 'b2')")}
     SELECT case_id, target, {each("max(p) FILTER (model_group || '_' || fold = '#') AS p_#", _STACKED_MODELS)},

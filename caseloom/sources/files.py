@@ -25,6 +25,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def version(spark: SparkSession, pattern: str) -> str:
+    """A digest of the paths, sizes and times of all files in what a pattern names. None of them is opened."""
+    listing = spark.read.load(matching(spark, pattern), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document."""
     file_system, hadoop_path = locate(spark, path)

@@ -45,8 +45,14 @@ class KeyedTable:
         return not self._complete_parts()
 
     def holds(self, delivery: str) -> bool:
-        """Whether the delivery of that name has been applied."""
-        return delivery in map(_delivery_of, self._complete_parts())
+        """Whether the delivery of that name has been applied.
+
+        A name may end in ``@VERSION``. Having applied another version is an error, since its rows cannot be taken back.
+        """
+        applied = [x for x in map(_delivery_of, self._complete_parts()) if x.split("@")[0] == delivery.split("@")[0]]
+        if applied and delivery not in applied:
+            raise ValueError(f"{delivery} has changed since it went into {self.folder}; deliver it under a new name.")
+        return bool(applied)
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert or replace ``rows`` by key, unless a delivery of that name has been applied before."""

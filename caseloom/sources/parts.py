@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from caseloom.operators.stacking import stack
 from caseloom.sources import files
@@ -47,12 +48,18 @@ def find_parts(spark: SparkSession, pattern: str) -> list[Part]:
     return open_parts(spark, paths)
 
 
+def by_schema(parts: Sequence[Part]) -> dict[StructType, list[Part]]:
+    """The parts that are stored in each schema."""
+    alike = defaultdict(list)
+    for part in parts:
+        alike[part.rows.schema].append(part)
+    return alike
+
+
 def read_together(parts: Sequence[Part]) -> DataFrame:
     """All rows of the parts in their common types. Parts with equal schemas share one scan."""
     if len(parts) == 1:
         return parts[0].rows
-    alike = defaultdict(list)
-    for part in parts:
-        alike[part.rows.schema].append(part.path)
     spark = parts[0].rows.sparkSession
-    return stack([spark.read.schema(schema).parquet(*paths) for schema, paths in alike.items()])
+    paths = {schema: [part.path for part in alike] for schema, alike in by_schema(parts).items()}
+    return stack([spark.read.schema(schema).parquet(*paths[schema]) for schema in paths])

@@ -1,7 +1,7 @@
 """The case store: a folder with one base table of cases and side tables keyed by ``case_id``."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,14 @@ class CaseStore:
         """The side tables with one row per case: those whose name has 0, the depth, as its first digit."""
         return [name for name in self.side_names if re.match("[^0-9]*0", name)]
 
+    def sides_without(self, names: Collection[str]) -> list[str]:
+        """The side tables but the named ones, however those are prefixed."""
+        return [name for name in self.side_names if not name.endswith(tuple(names))]
+
+    def version(self) -> str:
+        """A digest that changes whenever one of the files that features are made from does."""
+        return files.version(self.spark, self.features_path or self.pattern(self.base_name, *self.side_names))
+
     def pattern(self, *tables: str) -> str:
         """The glob pattern of the given tables' parts."""
         return f"{self.folder}/{{{','.join(tables)}}}{{.,_[0-9]*.}}parquet"

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.functions.naming import CASE_ID, TARGET, WEEK, index_columns
 from caseloom.functions.sql import pick, summarize
-from caseloom.models.scoring import votes
 from caseloom.operators.aggregation import aggregate_cases
-from caseloom.operators.assembly import assemble
 from caseloom.operators.casting import clean_columns, invalid_dates, type_columns
 from caseloom.operators.column_stats import null_counts
 from caseloom.operators.lookup import pruned_to_cases
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
 from caseloom.plans.aggregates import APPLICATIONS, PAYMENTS
+from caseloom.plans.ensembles import VOTING_GROUP, Ensemble, batch_scorer
 from caseloom.plans.features import BUREAU_SUMMARY
-from caseloom.plans.inputs import SCORING_FILTER, VOTING_GROUP, needed_by, saved_models
+from caseloom.plans.inputs import SCORING_FILTER
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.store import CaseStore
 from caseloom.streaming.runner import append_batches, append_rows, arriving, first_arrivals, upsert_batches
@@ -47,15 +46,10 @@ def stream_score_cases(
 ) -> DataFrame:
     """Score new cases with a saved group as they arrive, and append them to ``case_scores``.
 
-    For each batch, only the models' features are computed, and the side tables are cut down to the batch's cases.
+    The history tables are aggregated once per run, for the models' features only. Each batch joins those stored rows.
     """
     store = CaseStore(spark, data_dir)
-    models, sides = saved_models(store, [group], models_path), store.tables(store.side_names)
-
-    def score(cases: DataFrame) -> DataFrame:
-        features = assemble(cases, pruned_to_cases(sides, cases), PROFILES[STANDARD_PROFILE], needed_by(models))
-        return votes(features, models, [CASE_ID, WEEK], "probability")
-
+    score = batch_scorer(store, Ensemble.load(store, [group], models_path).required())
     unlabeled = clean_columns(arriving(store, store.base_name)).drop(TARGET)
     return append_batches(unlabeled, f"{output_folder(spark, output_dir)}/case_scores", score)
 

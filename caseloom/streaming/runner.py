@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from caseloom.operators.stacking import stack
 from caseloom.sources.keyed_table import KeyedTable
 from caseloom.sources.parquet import write_table
+from caseloom.sources.parts import by_schema
 from caseloom.sources.store import CaseStore
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -25,9 +27,16 @@ _start_lock = threading.Lock()
 
 
 def arriving(store: CaseStore, table: str) -> DataFrame:
-    """The rows of a table's present and future files, in the schema that the table has now."""
-    reader = store.spark.readStream.schema(store.stored(table).schema)
-    return reader.options(**SOURCE_OPTIONS).parquet(store.pattern(table))
+    """The rows of a table's files in their common types, with one source for each schema that they are stored in.
+
+    A stream cannot gain a source, so a file in a schema that earlier runs didn't see fails the next one.
+    """
+    sources = []
+    for schema, parts in by_schema(store.parts(table)).items():
+        names = ",".join(part.name for part in parts)
+        reader = store.spark.readStream.schema(schema).options(**SOURCE_OPTIONS)
+        sources.append(reader.parquet(f"{store.folder}/{{{names}}}.parquet"))
+    return stack(sources)
 
 
 def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,8 +8,7 @@ import pytest
 from caseloom.session import build_session
 from tests.awkward_store import write_awkward_store
 
-# The tables are tiny, so the optimizing compiler would cost more time than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

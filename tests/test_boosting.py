@@ -1,22 +1,32 @@
 """The booster, on cases drawn from a known risk."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-
-from caseloom.models import blocks, boosting
-from caseloom.models.blocks import Blocks, counted_auc, score_counts, sigmoid
-from caseloom.models.boosting import Fit, boost
-from caseloom.models.growth import BoostSettings, grow_trees
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from caseloom.functions.sql import assign
+from caseloom.models import rounds
+from caseloom.models.boosting import Fit, boost, booster
+from caseloom.models.families import BoostSettings
+from caseloom.models.mllib_trees import exported_trees
 from caseloom.models.scoring import probabilities
 from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path, read_card, save_model
-from caseloom.workspace import materialize
+from caseloom.models.vectors import indicator_vector
+from caseloom.workspace import concurrently, materialize
 from tests.support import pairwise_auc
 
 FEATURES = ["main", "partner", "gappy", "kind", "flag", "noise", "empty"]
-FIXED = BoostSettings(max_trees=60, patience=None)
+FIXED = BoostSettings(max_trees=6, min_gain=None, learning_rate=0.3, max_depth=4)
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +47,7 @@ def rows(spark, cases):
 
 
 def fit_one(rows, settings=FIXED, features=FEATURES, start=None) -> Model:
-    (fitted,) = boost(rows, [Fit("m", 1, settings, features, start)])
-    return fitted.model
+    return boost(rows, Fit("m", 1, settings, features, start)).model
 
 
 def predict(rows, model) -> np.ndarray:
@@ -50,26 +59,22 @@ def fixed_model(rows) -> Model:
     return fit_one(rows)
 
 
-def test_growing_from_cells_equals_boosting_row_by_row():
-    random = np.random.default_rng(0)
-    outcomes = random.random((5, 4000)) < 0.4
-    labels = random.random(4000) < sigmoid(-2 + outcomes[0] + 2.0 * outcomes[3] * outcomes[1])
-    cell = 2 ** np.arange(5) @ outcomes
-    table = np.array([np.bincount(cell, weights, 32) for weights in (labels, [0.2] * 4000, [0.16] * 4000)])
-    settings = BoostSettings(learning_rate=0.3, max_depth=2, feature_share=1.0, l1=0.0, l2=0.0)
-    trees, added = grow_trees(table, 6, settings, random)
-
-    log_odds = np.full(4000, np.log(0.2 / 0.8))
-    for chosen, leaf_values in trees:
-        p, leaf = sigmoid(log_odds), np.zeros(4000, int)
-        for level, split in enumerate(chosen):
-            options = leaf + (outcomes << level)
-            gains = [(np.bincount(x, p - labels) ** 2 / (np.bincount(x, p * (1 - p)) + 1e-12)).sum() for x in options]
-            assert split == np.argmax(gains)
-            leaf = options[split]
-        assert leaf_values == pytest.approx(-0.3 * np.bincount(leaf, p - labels) / np.bincount(leaf, p * (1 - p)))
-        log_odds += leaf_values[leaf]
-    assert log_odds == pytest.approx(np.log(0.2 / 0.8) + added[cell])
+def depth_of(tree: Tree, node: int = 0) -> int:
+    return 0 if node < 0 or not tree.splits else 1 + max(depth_of(tree, x) for x in tree.branches[2 * node :][:2])
+
+
+def test_exported_trees_score_exactly_like_the_mllib_model(rows, tmp_path):
+    non_finite = "array(main, double('inf'), double('-inf'), double('nan'))[int(case_id % 4)]"
+    odd = assign(rows, {"main": non_finite})
+    features, slots = indicator_vector(odd, FEATURES, min_leaf=20)
+    vectors = odd.select("case_id", features, F.col("target").alias("label"), F.lit(1.0).alias("weight"))
+    booster(FIXED, min_leaf=20).fit(vectors).save(f"{tmp_path}/model")
+    fitted = GBTClassificationModel.load(f"{tmp_path}/model")
+    trees = [tree.scaled(2 * weight) for tree, weight in zip(exported_trees(fitted, slots), fitted.treeWeights)]
+    scored = fitted.transform(vectors).select("case_id", vector_to_array("probability")[1])
+    expected = scored.toArrow().sort_by("case_id")
+    assert predict(odd, Model("m", 1, trees)) == pytest.approx(expected.column(1).to_numpy(), abs=1e-12)
+    assert {"main", "gappy", "kind", "flag"} <= features_of([Model("m", 1, trees)])
 
 
 def test_held_out_accuracy_comes_close_to_the_true_risk_and_fitting_stops(rows, cases):
@@ -77,77 +82,69 @@ def test_held_out_accuracy_comes_close_to_the_true_risk_and_fitting_stops(rows,
     held_out = cases.assign(p=predict(rows, model))[cases.fold == 1]
     assert pairwise_auc(held_out.p, held_out.target) > pairwise_auc(held_out.risk, held_out.target) - 0.01
     assert held_out.p.mean() == pytest.approx(held_out.target.mean(), abs=0.02)
-    assert 20 < len(model.trees) < 2000
-    assert max(len(tree.splits) for tree in model.trees) <= 6
+    assert 1 < len(model.trees) < 2000
+    assert max(len(tree.leaf_values) for tree in model.trees) <= 64
+
 
+def test_depth_limits_beyond_ten_change_the_model(rows):
+    small_leaves = replace(FIXED, max_trees=1, max_leaves=1000, leaf_factor=0.0)
+    depths = [depth_of(fit_one(rows, replace(small_leaves, max_depth=limit)).trees[0]) for limit in (10, 16)]
+    assert depths == [10, 16]
 
-def test_held_out_labels_never_enter_the_trees(rows, fixed_model):
-    flipped = rows.selectExpr("* EXCEPT (target)", "if(fold = 1, 1 - target, target) AS target")
-    assert fit_one(flipped) == fixed_model
-    assert len(fixed_model.trees) == 60
 
+def test_held_out_labels_and_features_never_enter_the_trees(rows, fixed_model):
+    changed = {"target": "1 - target", "main": "1000 * noise", "kind": "'only held out'"}
+    altered = assign(rows, {name: f"if(fold = 1, {other}, {name})" for name, other in changed.items()})
+    assert fit_one(altered) == fixed_model
+    assert len(fixed_model.trees) == FIXED.max_trees
 
-def test_models_fitted_side_by_side_do_not_affect_each_other(rows, fixed_model):
+
+def test_models_fitted_side_by_side_do_not_affect_each_other(spark, rows, fixed_model):
     fits = [Fit("other", 2, replace(FIXED, balanced=True), ["noise", "kind"]), Fit("m", 1, FIXED, FEATURES)]
-    other, same = boost(rows, fits)
+    other, same = concurrently(spark, lambda fit: boost(rows, fit), fits)
     assert same.model == fixed_model
     assert features_of([other.model]) == {"noise", "kind"}
     assert predict(rows, other.model).mean() == pytest.approx(0.5, abs=0.05)
 
 
-def test_rewriting_the_blocks_does_not_change_the_model(rows, fixed_model, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
-    assert predict(rows, fit_one(rows)) == pytest.approx(predict(rows, fixed_model), abs=1e-5)
-
-
-def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, fixed_model, monkeypatch):
-    run_pass = Blocks.total
-
-    def lose_cache_first(self, summarize):
-        spark.catalog.clearCache()
-        return run_pass(self, summarize)
-
-    monkeypatch.setattr(Blocks, "total", lose_cache_first)
-    assert fit_one(rows) == fixed_model
+def test_losing_the_cached_cases_between_rounds_does_not_change_the_model(spark, rows, monkeypatch):
+    settings, newton_steps = replace(FIXED, max_trees=2, drop_rate=0.5), rounds._newton_steps
+    undisturbed = fit_one(rows, settings)
+    monkeypatch.setattr(rounds, "_newton_steps", lambda *given: spark.catalog.clearCache() or newton_steps(*given))
+    assert fit_one(rows, settings) == undisturbed
 
 
 def test_a_warm_start_keeps_its_trees_and_corrects_them(rows, cases):
     start = Model("m", 1, [Tree(0, [Split("noise", 0.0)], [-3.0, 1.0])])
     model = fit_one(rows, start=start)
     assert model.trees[0] == start.trees[0]
-    assert [tree.number for tree in model.trees] == list(range(61))
+    assert [tree.number for tree in model.trees] == list(range(1 + FIXED.max_trees))
     predictions = [predict(rows, start), predict(rows, model)]
     before, after = (-np.log(np.where(cases.target, p, 1 - p)).mean() for p in predictions)
     assert after < 0.6 * before
 
 
-def test_dropout_shrinks_earlier_trees_and_still_learns(rows, cases, fixed_model):
-    model = fit_one(rows, replace(FIXED, max_trees=160, drop_rate=0.4))
-    assert np.ptp(model.trees[0].leaf_values) < np.ptp(fixed_model.trees[0].leaf_values)
+def test_dropout_leaves_out_single_trees_in_each_round_and_still_learns(rows, cases, monkeypatch):
+    monkeypatch.setattr(rounds, "_newton_steps", Mock(wraps=rounds._newton_steps))
+    model = fit_one(rows, replace(FIXED, max_trees=12, max_depth=6, drop_rate=0.4))
+    used = [call.args[1] for call in rounds._newton_steps.call_args_list]
+    assert [len(weights) for weights in used] == list(range(12))
+    assert len({tuple(np.flatnonzero(np.equal(weights[:6], 0))) for weights in used[6:]}) > 3
+    assert min(filter(None, used[-1])) < 0.5 * FIXED.learning_rate
     assert pairwise_auc(predict(rows, model), cases.target) > pairwise_auc(cases.risk, cases.target) - 0.02
 
 
 def test_one_class_and_useless_features_still_give_a_model(rows):
     harmless = rows.selectExpr("* EXCEPT (target)", "0 AS target")
-    model = fit_one(harmless, BoostSettings(patience=20), ["empty"])
+    model = fit_one(harmless, BoostSettings(), ["empty"])
     assert model.trees
     assert predict(harmless, model).max() < 0.001
+    assert np.ptp(predict(rows, fit_one(rows, features=["empty"]))) == 0
+    assert len(fit_one(rows.where("fold <> 1"), BoostSettings()).trees) == 1
 
 
 def test_a_saved_model_loads_unchanged(spark, fixed_model, tmp_path):
     assert read_card(spark, str(tmp_path), "m", 1) is None
     save_model(spark, str(tmp_path), fixed_model, {"run": 1})
     assert load_models(spark, model_path(str(tmp_path))) == [fixed_model]
-    assert read_card(spark, str(tmp_path), "m", 1) == {"run": 1}
-
-
-def test_sums_from_many_tasks_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    with Blocks(spark.range(0, 1000, 1, 7), lambda batch: {"ids": batch["id"].to_numpy()}) as cached:
-        total = cached.total(lambda block: {"sum": np.array([len(block["ids"]), block["ids"].sum()])})
-    assert total["sum"].tolist() == [1000, 499_500]
-
-
-def test_counted_auc_is_close_to_the_exact_one(cases):
-    counts = score_counts(cases.main.to_numpy(), cases.target.to_numpy())
-    assert counted_auc(counts) == pytest.approx(pairwise_auc(cases.main, cases.target), abs=1e-4)
+    assert read_card(spark, str(tmp_path), "m", 1) == {"group": "m", "fold": 1, "run": 1}

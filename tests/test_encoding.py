@@ -9,6 +9,7 @@ from caseloom.operators.encoding import dictionary, encode
 from caseloom.operators.imputation import fill_with_mean, fill_with_zero
 from caseloom.operators.lookup import look_up, pruned_to_cases
 from caseloom.operators.ranking import lowest_rows, with_positions
+from caseloom.workspace import checkpoint
 from tests.support import physical_plan, rows_of
 
 
@@ -28,14 +29,23 @@ def test_the_lowest_rows_are_exact_with_or_without_a_cutoff(spark, n_rows):
     assert rows_of(lowest_rows(frame, "case_id", n_rows)) == [(2**60 + i, i) for i in range(min(n_rows, 3001))]
 
 
-def test_codes_follow_code_points_and_unknown_values_are_marked(spark, many_tasks):
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "in place"])
+def test_codes_follow_code_points_and_unknown_values_are_marked(spark, many_tasks, limit):
     texts = ["", " a", "Z", "a", "é", "é", "￮", "\U0001d40e"]
     known = small_frame(spark, enumerate(texts), "case_id bigint, text string")
     later = small_frame(spark, enumerate([*texts, None, "new"]), "case_id bigint, text string")
-    codes = rows_of(encode(later, ["text"], dictionary(known, ["text"])))
+    codes = rows_of(encode(later, ["text"], dictionary(known, ["text"]), limit))
     assert [code for _, code in codes] == [*range(len(texts)), -1, -1]
 
 
+def test_a_small_dictionary_is_broadcast_once_and_nothing_is_shuffled(spark):
+    cases = spark.range(20).selectExpr("id AS case_id", "string(id % 2) AS a", "-id AS x", "string(id % 3) AS b")
+    encoded = encode(cases, ["a", "b"], checkpoint(dictionary(cases, ["a", "b"])))
+    assert rows_of(encoded) == [(i, i % 2, -i, i % 3) for i in range(20)]
+    final_plan = physical_plan(encoded).split("Initial Plan")[0]
+    assert final_plan.count("- BroadcastExchange") == 1 and "- Exchange" not in final_plan
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "broadcast"])
 def test_lookups_agree_and_spread_a_hot_key(spark, many_tasks, limit):
     rows = spark.range(3000).selectExpr("id AS case_id", "nullif(if(id % 2 = 0, 0, id % 100), 7) AS key")

@@ -2,14 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from caseloom.models.baselines import as_vectors, forest_probabilities, forest_vectors, linear_scores
+from caseloom.models import network, vectors
+from caseloom.models.baselines import as_vectors, elastic_net_scores, forest_probabilities, ridge_scores
 from caseloom.models.blending import Blend
-from caseloom.models.network import Network, NetworkSettings, load_networks, save_networks, train_networks
-from tests.support import pairwise_auc
+from caseloom.models.elastic_net import fit_elastic_net, moments_by_fold
+from caseloom.models.network import network_probabilities
+from caseloom.plans import encoding_sql, validation_sql
+from tests.support import pairwise_auc, run_sql
 
 FEATURES = ["small", "large", "copy", "flat"]
 
@@ -24,7 +28,7 @@ def cases() -> pd.DataFrame:
 
 
 def test_ridge_matches_its_closed_form(spark, cases):
-    scores = linear_scores(as_vectors(spark.createDataFrame(cases), FEATURES), l2=1.0, l2_on_sum=True)
+    scores = ridge_scores(as_vectors(spark.createDataFrame(cases), FEATURES), penalty=1.0)
     found = scores.toArrow().sort_by("case_id")["score"].to_numpy()
     for fold in range(1, 6):
         training = cases[cases.fold != fold]
@@ -36,7 +40,7 @@ def test_ridge_matches_its_closed_form(spark, cases):
 
 
 def test_the_elastic_net_shrinks_one_weight_and_drops_the_other(spark, cases):
-    scores = linear_scores(as_vectors(spark.createDataFrame(cases), ["small", "large"]), l1=0.5, l2=0.5)
+    scores = elastic_net_scores(as_vectors(spark.createDataFrame(cases), ["small", "large"]), l1=0.5, l2=0.5)
     found = scores.where("fold = 1").toArrow().sort_by("case_id").to_pandas()
     training = cases[cases.fold != 1]
     x = cases.large - training.large.mean()
@@ -45,10 +49,34 @@ def test_the_elastic_net_shrinks_one_weight_and_drops_the_other(spark, cases):
     assert set(found.n_nonzero) == {1}
 
 
+def test_the_elastic_net_meets_its_optimality_conditions_on_the_dense_matrix(spark, medium_store):
+    cells = run_sql(encoding_sql.DENSE_MATRIX_CELLS, medium_store).to_pandas()
+    matrix = cells.pivot(index="case_id", columns="column_name", values="number_value")
+    folds = run_sql(validation_sql.WEEK_FOLDS, medium_store).sort_by("case_id")["fold"].to_numpy()
+    features, target = matrix.drop(columns=["week_num", "target"]).to_numpy(), matrix.target.to_numpy()
+    cases = pa.table({"fold": folds, "target": target, "features": list(features)})
+    moments = moments_by_fold(spark.createDataFrame(cases))
+    for fold in range(1, 6):
+        weights, intercept = fit_elastic_net([own for other, own in moments.items() if other != fold], l1=0.5, l2=0.5)
+        x, errors = features[folds != fold], (target - features @ weights - intercept)[folds != fold]
+        slopes = (x - x.mean(axis=0)).T @ errors / len(x) - 0.5 * weights
+        missed = np.where(weights == 0, np.abs(slopes) - 0.5, np.abs(slopes - 0.5 * np.sign(weights)))
+        assert abs(errors.mean()) < 1e-10 and (missed / np.sqrt(x.var(axis=0) + 0.5)).max() < 1e-10
+        assert 0 < np.count_nonzero(weights) < len(weights)
+
+
+def test_a_forest_finds_a_signal_in_the_rarest_of_150_values(spark, tmp_path):
+    rows = spark.range(8990).selectExpr(
+        "id AS case_id", "int(id % 5 + 1) AS fold", "concat('v', id div 60) AS kind", "int(id div 60 = 149) AS target"
+    )
+    found = forest_probabilities(rows, ["kind"], 3, 2, str(tmp_path)).toArrow()
+    assert pairwise_auc(found["probability"], found["target"]) > 0.99
+
+
 def test_a_forest_of_numbers_scores_in_a_session_that_has_observed_metrics(spark, cases, tmp_path):
     rows = spark.createDataFrame(cases)
     rows.observe(Observation(), F.count("*")).collect()
-    found = forest_probabilities(forest_vectors(rows, FEATURES), 5, 3, str(tmp_path)).toArrow()
+    found = forest_probabilities(rows, FEATURES, 5, 3, str(tmp_path)).toArrow()
     assert pairwise_auc(found["probability"], found["target"]) > 0.75
 
 
@@ -61,26 +89,17 @@ def test_the_blend_penalizes_its_intercept_too(spark, cases, tmp_path):
     assert Blend.load(spark, f"{tmp_path}/blend.json") == blend
 
 
-def test_the_network_gradient_matches_finite_differences():
-    random = np.random.default_rng(8)
-    network = Network(1, ["a", "b"], [3, 3], np.zeros(2), np.ones(2), random.normal(size=25))
-    values, targets = random.normal(size=(20, 2)), random.random(20)
+def test_networks_do_not_depend_on_partitions_and_resume_when_saved(spark, cases, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "MIN_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(network, "HIDDEN_LAYERS", (16, 16))
 
-    def loss_and_gradient(change):
-        moved = network._replace(weights=network.weights + change)
-        return moved.loss_and_gradient(values, targets, 0.2, np.random.default_rng(0))
+    def train(n_partitions: int, folder: str) -> tuple[float, dict]:
+        rows = spark.createDataFrame(cases).repartition(n_partitions)
+        predictions, losses = network_probabilities(rows, FEATURES, 8, f"{tmp_path}/{folder}")
+        found = predictions.toArrow()
+        return pairwise_auc(found["probability"], found["target"]), losses
 
-    slopes = [(loss_and_gradient(step)[0] - loss_and_gradient(-step)[0]) / 2e-6 for step in 1e-6 * np.eye(25)]
-    assert loss_and_gradient(0)[1] == pytest.approx(slopes, abs=1e-6)
-
-
-def test_networks_scale_by_their_training_folds_and_resume_when_saved(spark, cases, tmp_path):
-    rows, settings = spark.createDataFrame(cases), NetworkSettings(epochs=3, batch_size=64)
-    networks, history = train_networks(rows, FEATURES, settings)
-    expected = np.arcsinh(cases[cases.fold != networks[0].fold][FEATURES]).mean()
-    assert networks[0].center == pytest.approx(expected.to_numpy(), abs=1e-5)
-
-    save_networks(spark, str(tmp_path), networks)
-    _, later = train_networks(rows, FEATURES, settings, load_networks(spark, str(tmp_path)))
-    assert len(history) == len(later) == 15
-    assert all(b.training_loss < a.training_loss for a, b in zip(history, later) if a.number == 1)
+    (auc, losses), (other_auc, _), (_, later) = train(1, "first"), train(3, "second"), train(1, "first")
+    assert auc > 0.8 and other_auc == pytest.approx(auc, abs=0.01)
+    for fold in range(1, 6):
+        assert later[fold][-1] < later[fold][0] == pytest.approx(losses[fold][-1])

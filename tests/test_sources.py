@@ -107,6 +107,14 @@ def test_merging_the_same_files_again_changes_nothing(spark, small_store, tmp_pa
     assert_same_table(ingest.upsert_static_files(spark, small_store, str(tmp_path)).toArrow(), first)
 
 
+def test_a_merged_file_that_changed_under_its_name_is_not_skipped(spark, tmp_path):
+    pq.write_table(pa.table({"case_id": [1], "amount_a": [1.0]}), tmp_path / "static_0_0.parquet")
+    ingest.upsert_static_files(spark, str(tmp_path), f"{tmp_path}/out")
+    pq.write_table(pa.table({"case_id": [1, 2], "amount_a": [5.0, 6.0]}), tmp_path / "static_0_0.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        ingest.upsert_static_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_passed_and_quarantined_rows_make_up_each_table(spark, awkward_store, tmp_path):
     ingest.quarantine_invalid_dates(spark, awkward_store, str(tmp_path))
     held_tables = list((tmp_path / "quarantine").iterdir())

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from caseloom.sources.store import CaseStore
 from caseloom.streaming import jobs, jobs_sql
-from caseloom.streaming.runner import STATE_STORE_SETTING
-from tests.support import assert_matches_sql
+from caseloom.streaming.runner import STATE_STORE_SETTING, append_rows, arriving
+from tests.support import assert_matches_sql, assert_same_table
 
 STREAMS = {
     jobs.stream_payment_aggregates: ("credit_bureau_a_2", jobs_sql.CURRENT_PAYMENT_HISTORY),
@@ -36,3 +37,10 @@ def test_a_stream_continues_after_a_crash_without_losing_or_doubling_rows(spark,
 
     assert_matches_sql(job(spark, str(inbox), str(output)), sql, awkward_store)
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_stream_widens_files_whose_types_differ(spark, small_store, tmp_path):
+    store = CaseStore(spark, small_store)
+    streamed = append_rows(arriving(store, "static_0"), f"{tmp_path}/rows")
+    assert_same_table(streamed.toArrow(), store.stored("static_0").toArrow())
+    assert jobs.stream_weekly_null_rates(spark, small_store, str(tmp_path), table="static_0").count() > 0
