@@ -24,7 +24,7 @@ def words_of(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space."""
-    return F.trim(F.regexp_replace(text, rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[\x09-\x0D]", " "), "  +", " "))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,12 +3,13 @@
 Each window of k words is an edge from its first k - 1 words to its last k - 1. An edge is *repeated* if several
 documents have it, and its *source* is the place where it first occurs. The steps are:
 
-1. Minimizers, about one per four words, mark the stretches that other documents may share. No repeat lies outside.
-2. The windows of those stretches are grouped into edges, and the repeated edges are kept.
-3. A join on their nodes compacts them into paths without a branch. Wherever a path's first edge occurs, all of it
-   does, so one row stands for a repeat of any length from here on.
-4. Each path is spelled out from its source, and joined to the later documents that have its first edge.
-5. These compare their own words with the source's before they cut them out.
+1. Exact copies are set aside: each is one path along its original.
+2. Minimizers, about one per four words, mark the stretches that other documents may share. No repeat lies outside.
+3. The windows of those stretches are grouped into edges, and the repeated edges are kept.
+4. A join on their nodes compacts them into paths without a branch. Wherever a path's first edge occurs, all of it
+   does, so a join on that edge finds the paths of each document. Paths that follow each other both there and at
+   their source make up a span.
+5. Each span is spelled out from its source, and cut out of the document only if that has the very same words.
 """
 
 from functools import partial
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import enumerate_runs, flat_values, map_rows, map_values, scramble
 from caseloom.llm.columns import DOC_ID, TEXT, let, with_fields, words_of
-from caseloom.llm.joins import attach, matched, salted_join, sieve, stored
+from caseloom.llm.exact_dedup import mark_exact_copies
+from caseloom.llm.joins import attach, matched, stored
 from caseloom.llm.words import find_words, window_hashes
 
 # Two halves of a 128-bit hash.
@@ -29,6 +31,11 @@ EDGE = ["edge_high", "edge_low"]
 # A stretch is one number: its first window, followed by this many bits for its number of windows.
 LENGTH_BITS = 8
 
+# One row spells out at most this many spans of a source, however many documents quote it.
+SPANS_PER_ROW = 64
+
+OCCURRENCE = f"edge_high long, edge_low long, {DOC_ID} long, start int, next_word int"
+SOURCE = ["source_id", "source_start", "n_words"]
 SPAN = pa.struct([(name, pa.int64()) for name in ("start", "n_words", "source_id", "source_start")])
 CUT = (
     f"struct<{TEXT}: string, n_words: long, n_removed: long, "
@@ -72,7 +79,8 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id`` and the ``stretches`` whose minimizer occurs more than once in the corpus."""
     # In a fixed order, a task that is run again forms the same chunks.
     ordered = docs.sortWithinPartitions(DOC_ID, TEXT)
-    found = map_rows(ordered, partial(_minimizers, window=window), f"key long, {DOC_ID} long, stretch long, shared boolean")
+    schema = f"key long, {DOC_ID} long, stretch long, shared boolean"
+    found = map_rows(ordered, partial(_minimizers, window=window), schema)
     found = found.withColumn("shared", F.col("shared") | (F.count("*").over(Window.partitionBy("key")) > 1))
     return found.where("shared").groupBy(DOC_ID).agg(F.collect_list("stretch").alias("stretches"))
 
@@ -87,7 +95,8 @@ def _edge_occurrences(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     hashes, starts = words.hashes(), words.bounds[owner] + position
     next_word = np.where(words_after > 0, hashes.take(starts + window, mode="clip"), 0)
     edge = {name: window_hashes(hashes, starts, window, seed).view(np.int64) for seed, name in enumerate(EDGE)}
-    return pa.record_batch(edge | {DOC_ID: docs[DOC_ID].take(owner), "start": position, "next_word": next_word.view(np.int64)})
+    place = {DOC_ID: docs[DOC_ID].take(owner), "start": position.astype(np.int32)}
+    return pa.record_batch(edge | place | {"next_word": next_word.astype(np.int32)})
 
 
 def repeated_edges(occurrences: DataFrame) -> DataFrame:
@@ -115,45 +124,83 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     return paths.select(*EDGE, "source_id", "source_start", "n_edges")
 
 
-def _spelled(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """The paths with the ``words`` that stand at their source, joined by spaces."""
-    by_source = paths.groupBy(F.col("source_id").alias(DOC_ID)).agg(F.collect_list(F.struct("*")).alias("paths"))
-
-    def spell(words: Column, path: Column) -> Column:
-        return path.withField("words", F.concat_ws(" ", F.slice(words, path["source_start"] + 1, path["n_edges"] + window - 1)))
-
-    spelled = let(words_of(F.col(TEXT)), lambda words: F.transform("paths", partial(spell, words)))
-    return matched(docs, stored(by_source), [DOC_ID]).select(F.inline(spelled)).drop("n_edges")
-
-
-def _cut_verified(docs: pa.StructArray, window: int) -> pa.StructArray:
-    """Remove the claimed spans whose words are those of their source, each with the blanks that follow it."""
-    texts, claims = docs.flatten()
+def _spans(occurrences: DataFrame, paths: DataFrame, window: int) -> DataFrame:
+    """Each document's runs of paths from an earlier one: a run's ``SOURCE``, and its ``starts`` in the document."""
+    # Both sides come straight from a shuffle, so adaptive execution splits the rows of a very common edge over tasks.
+    visits = matched(occurrences, paths, EDGE).where(F.col("source_id") < F.col(DOC_ID))
+    visits = visits.withColumn("shift", F.col("start") - F.col("source_start")).repartition(DOC_ID)
+    walked = F.sum("n_edges").over(Window.partitionBy(DOC_ID, "source_id", "shift").orderBy("start"))
+    visits = visits.select(DOC_ID, "source_id", "shift", "start", "n_edges").distinct()
+    # The number of edges skipped so far stays the same within a run.
+    visits = visits.withColumn("skipped", F.col("start") + F.col("n_edges") - walked)
+    runs = visits.groupBy(DOC_ID, "source_id", "shift", "skipped")
+    runs = runs.agg(F.min("start").alias("start"), (F.sum("n_edges") + window - 1).alias("n_words"))
+    runs = runs.withColumn("source_start", F.col("start") - F.col("shift"))
+    return runs.groupBy(DOC_ID, *SOURCE).agg(F.collect_list("start").alias("starts"))
+
+
+def _spelled(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each distinct ``SOURCE`` with the ``words`` that stand there, joined by spaces."""
+    number = F.row_number().over(Window.partitionBy("source_id").orderBy(*SOURCE))
+    asked = spans.select(*SOURCE).distinct().withColumn("row", F.ceil(number / SPANS_PER_ROW))
+    asked = asked.groupBy("source_id", "row").agg(F.collect_list(F.struct(*SOURCE)).alias("sources"))
+
+    def spell(words: Column, source: Column) -> Column:
+        own = F.slice(words, source["source_start"] + 1, source["n_words"])
+        return source.withField("words", F.concat_ws(" ", own))
+
+    spelled = let(words_of(F.col(TEXT)), lambda words: F.transform("sources", partial(spell, words)))
+    return matched(docs, stored(asked.withColumnRenamed("source_id", DOC_ID)), [DOC_ID]).select(F.inline(spelled))
+
+
+def _verified(own: list[bytes], claims: list[dict]) -> list[tuple[int, int, int, int]]:
+    """The claimed spans at which a document has the words of their source."""
+    spans = set()
+    for claim in claims:
+        source, n_words = claim["words"].encode().split(), claim["n_words"]
+        for start in claim["starts"]:
+            if len(source) == n_words and own[start : start + n_words] == source:
+                spans.add((start, n_words, claim["source_id"], claim["source_start"]))
+    return sorted(spans)
+
+
+def _cut(docs: pa.StructArray, window: int) -> pa.StructArray:
+    """Remove the words of verified spans and of exact copies, each with the blanks that follow it."""
+    texts, claims, originals = docs.flatten()
     words, cleaned = find_words(texts), texts.cast(pa.large_binary()).to_pylist()
-    n_removed, spans = np.zeros(len(docs), np.int64), [[] for _ in cleaned]
-    for row in np.flatnonzero(claims.is_valid().to_numpy(zero_copy_only=False) & (words.counts > 0)):
-        own = cleaned[row].split()
-        removed = np.zeros(len(own), bool)
-        for claim in claims[row].as_py():
-            source = claim["words"].encode().split()
-            for start in claim["starts"]:
-                if len(source) >= window and own[start : start + len(source)] == source:
-                    removed[start : start + len(source)] = True
-                    spans[row].append((start, len(source), claim["source_id"], claim["source_start"]))
+    n_words, n_removed, spans = words.counts, np.zeros(len(docs), np.int64), [[] for _ in cleaned]
+    claimed, copied = (column.is_valid().to_numpy(zero_copy_only=False) for column in (claims, originals))
+    for row in np.flatnonzero((claimed | copied) & (n_words >= window)):
+        if copied[row]:
+            spans[row] = [(0, n_words[row], originals[row].as_py(), 0)]
+        else:
+            spans[row] = _verified(cleaned[row].split(), claims[row].as_py())
+        removed = np.zeros(n_words[row], bool)
+        for start, length, _, _ in spans[row]:
+            removed[start : start + length] = True
         starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
         body = np.frombuffer(cleaned[row].lstrip(), np.uint8)
         kept = body[np.repeat(~removed, np.diff(starts, append=starts[0] + len(body)))]
-        cleaned[row] = cleaned[row][: -len(body)] + kept.tobytes()
-        n_removed[row], spans[row] = removed.sum(), sorted(set(spans[row]))
-    fields = [pa.array(cleaned, pa.binary()).view(pa.string()), words.counts, n_removed, pa.array(spans, pa.list_(SPAN))]
+        cleaned[row], n_removed[row] = cleaned[row][: -len(body)] + kept.tobytes(), removed.sum()
+    fields = [pa.array(cleaned, pa.binary()).view(pa.string()), n_words, n_removed, pa.array(spans, pa.list_(SPAN))]
     return pa.StructArray.from_arrays(fields, [TEXT, "n_words", "n_removed", "spans"])
 
 
+def _claims(docs: DataFrame, originals: DataFrame, window: int) -> DataFrame:
+    """``doc_id`` and the spelled spans of each of the ``originals`` that repeats an earlier one."""
+    suspects = stored(matched(docs, stored(shared_stretches(originals, window)), [DOC_ID]))
+    occurrences = map_rows(suspects, partial(_edge_occurrences, window=window), OCCURRENCE)
+    paths = stored(compact_paths(stored(repeated_edges(occurrences))))
+    spans = stored(_spans(occurrences, paths, window))
+    spelled = spans.join(_spelled(spans, suspects.select(DOC_ID, TEXT)).hint("merge"), SOURCE)
+    return spelled.groupBy(DOC_ID).agg(F.collect_list(F.struct(*SOURCE, "starts", "words")).alias("claims"))
+
+
 def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out every word in a run of ``window`` words that a document with a smaller id has too.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed``, and the removed ``spans`` with
-    their sources, in words from 0. Repeats are judged on the input, and those within one document stay.
+    Returns ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed``, and the removed ``spans``
+    with their sources, in words from 0. Repeats are judged on the input, and those within one document stay.
 
     Null, empty and short texts, and rows with a null id, come back unchanged. Repeated rows are cut alike and never
     count as each other's source. Different texts under one id lose only verified repeats, but may keep some. Other
@@ -162,17 +209,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     if not 1 <= window < 1 << LENGTH_BITS:
         raise ValueError(f"A window has from 1 to {(1 << LENGTH_BITS) - 1} words.")
     docs = docs.select(F.col(DOC_ID).cast("long"), TEXT)
-    suspects = stored(matched(docs, stored(shared_stretches(docs.dropna(), window)), [DOC_ID]))
-    schema = ", ".join(f"{name} long" for name in (*EDGE, DOC_ID, "start", "next_word"))
-    occurrences = map_rows(suspects, partial(_edge_occurrences, window=window), schema)
-
-    paths = compact_paths(stored(repeated_edges(occurrences)))
-    paths = stored(_spelled(paths, suspects.select(DOC_ID, TEXT), window))
-
-    openings = sieve(occurrences, paths, EDGE)[0].groupBy(*EDGE, DOC_ID).agg(F.collect_set("start").alias("starts"))
-    repeats = salted_join(stored(openings), paths, EDGE, DOC_ID, "inner").where(F.col("source_id") < F.col(DOC_ID))
-    claim = F.struct("starts", "words", "source_id", "source_start")
-    claims = stored(repeats.groupBy(DOC_ID).agg(F.collect_list(claim).alias("claims")))
-
-    cut = map_values(F.struct(TEXT, "claims"), partial(_cut_verified, window=window), CUT)
-    return with_fields(attach(docs, claims, [DOC_ID]), cut).drop("claims")
+    keyed, key = docs.withColumn("content", F.xxhash64(TEXT)), [DOC_ID, "content"]
+    copies = mark_exact_copies(docs.dropna()).where(F.col("keep_id") < F.col(DOC_ID))
+    copies = stored(copies.select(DOC_ID, F.xxhash64(TEXT).alias("content"), "keep_id").distinct())
+    originals = attach(keyed.dropna(), copies, key).where("keep_id IS NULL").select(DOC_ID, TEXT)
+
+    copy_of = F.map_from_entries(F.collect_list(F.struct("content", "keep_id")))
+    versions = copies.groupBy(DOC_ID).agg(copy_of.alias("copy_of"))
+    edits = stored(_claims(docs, originals, window).join(versions, DOC_ID, "full"))
+    inputs = F.struct(TEXT, "claims", F.try_element_at("copy_of", F.xxhash64(TEXT)).alias("original"))
+    cut = map_values(inputs, partial(_cut, window=window), CUT)
+    return with_fields(attach(docs, edits, [DOC_ID]), cut).drop("claims", "copy_of")
