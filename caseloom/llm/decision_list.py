@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,15 +67,26 @@ def _histograms(examples: DataFrame, statistics: Sequence[str]) -> dict[str, lis
     """For each statistic its occupied cells in order, with their numbers of positive and of all examples."""
     values = (F.least(F.greatest(F.col(name), F.lit(LOWEST_VALUE)), F.lit(HIGHEST_VALUE)) for name in statistics)
     cells = F.array(*(F.floor(F.log2(value) * CELLS_PER_OCTAVE) for value in values))
-    counts = examples.select("_positive", F.posexplode(cells)).groupBy("pos", "col").agg(F.count_if("_positive"), F.count("*"))
+    by_cell = examples.select("_positive", F.posexplode(cells)).groupBy("pos", "col")
+    counts = by_cell.agg(F.count_if("_positive"), F.count("*"))
     histograms = defaultdict(list)
     for number, *cell in sorted(counts.collect()):
         histograms[statistics[number]].append(tuple(cell))
     return histograms
 
 
-def _candidates(statistic: str, cells: Sequence[tuple[int, int, int]]) -> Iterator[tuple[float, int, bool, Condition]]:
-    """Each cut's gain, the width of the gap that it lies in, whether it leaves only positives, and its condition."""
+class Cut(NamedTuple):
+    """A condition, the width in cells of the gap that its threshold lies in, and how it does on the examples."""
+
+    condition: Condition
+    gap: int
+    gain: float
+    hits: int
+    misses: int
+
+
+def _cuts(statistic: str, cells: Sequence[tuple[int, int, int]]) -> Iterator[Cut]:
+    """The cuts between occupied cells that raise the share of positive examples."""
     positives, total = sum(cell[1] for cell in cells), sum(cell[2] for cell in cells)
     positives_below = total_below = 0
     for (lower, n_positive, n_examples), (upper, _, _) in pairwise(cells):
@@ -83,19 +95,27 @@ def _candidates(statistic: str, cells: Sequence[tuple[int, int, int]]) -> Iterat
         sides = {False: (positives_below, total_below), True: (positives - positives_below, total - total_below)}
         for at_least, (hits, covered) in sides.items():
             if hits * total > positives * covered:
+                condition = Condition(statistic, at_least, float(f"{middle:.4g}"))
                 gain = hits * math.log2(hits * total / (positives * covered))
-                yield gain, upper - lower, hits == covered, Condition(statistic, at_least, float(f"{middle:.4g}"))
+                yield Cut(condition, upper - lower, gain, hits, covered - hits)
+
+
+def _safest(cuts: Sequence[Cut]) -> Cut:
+    """Of the cuts within one standard error of the highest gain, the one in the widest gap."""
+    best = max(cuts, key=lambda cut: cut.gain)
+    close = (cut for cut in cuts if cut.gain >= best.gain * (1 - best.hits**-0.5))
+    return max(close, key=lambda cut: (cut.gap, cut.gain))
 
 
 def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:
     rule, pure = Rule(), False
     while not pure and len(rule.conditions) < max_conditions:
         histograms = _histograms(examples.where(rule.holds()), statistics)
-        candidates = [candidate for name, cells in histograms.items() for candidate in _candidates(name, cells)]
-        if not candidates:
+        cuts = [cut for name, cells in histograms.items() for cut in _cuts(name, cells)]
+        if not cuts:
             break
-        _, _, pure, condition = max(candidates, key=lambda candidate: candidate[:2])
-        rule = Rule((*rule.conditions, condition))
+        chosen = _safest(cuts)
+        rule, pure = Rule((*rule.conditions, chosen.condition)), not chosen.misses
     return rule
 
 
@@ -123,8 +143,8 @@ def learn_decision_list(
     """Learn ordered rules on non-negative ``statistics`` that cover the examples for which ``positive`` holds.
 
     All examples are used, but those with a null. They are split by a hash of their statistics, so copies fall on the
-    same side and reruns agree. Of equally good cuts, the one in the widest gap wins, then the first statistic's.
-    Without examples of both kinds there are no rules.
+    same side and reruns agree. Of equal cuts, the first statistic's wins. Without examples of both kinds there are
+    no rules.
     """
     pruning = F.pmod(F.xxhash64(*statistics), F.lit(3)) == 0
     remaining = stored(examples.select(*statistics, positive.alias("_positive"), pruning.alias("_pruning")).dropna())
