@@ -32,7 +32,7 @@ def _judged(docs: DataFrame, keep: Keep, fingerprint: Callable[[Column], Column]
     alone = alone.withColumns({"keep_id": F.col(DOC_ID), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
 
     totals = {"keep_id": ({"smallest": F.min, "largest": F.max}[keep], DOC_ID), "group_size": (F.sum, F.lit(1))}
-    alike = rows.where("n_alike IS NOT NULL").withColumn("content", content)
+    alike = stored(rows.where("n_alike IS NOT NULL")).withColumn("content", content)
     alike = with_group_totals(alike, ["hash", "content"], DOC_ID, totals)
     chosen = F.col(DOC_ID).eqNullSafe(F.col("keep_id"))
     repeats = Window.partitionBy("hash", DOC_ID, F.when(chosen, F.col("content"))).orderBy(F.isnull(TEXT))
