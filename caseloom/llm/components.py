@@ -49,7 +49,7 @@ def _hook_and_jump(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of ids without nulls: each ``node`` that is linked to a lower one, and its lowest as ``root``."""
+    """From two columns of ids without nulls: each ``node`` that reaches a lower one, and the lowest as ``root``."""
     while True:
         edges = stored(edges.toDF("node", "link").distinct().mapInArrow(_contract, "node long, link long"))
         if _are_stars(edges):

@@ -15,7 +15,7 @@ def limited_code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """The optimal code lengths of at most ``max_bits``, by package-merge. Ids that never occur get 0."""
     used = np.flatnonzero(counts)
     if not 1 <= max_bits <= LONGEST_CODE or len(used) > 1 << max_bits:
-        raise ValueError(f"{len(used)} ids need a limit that is large enough for them, and {LONGEST_CODE} bits at most.")
+        raise ValueError(f"The limit must leave a code for each of {len(used)} ids, in {LONGEST_CODE} bits at most.")
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         lengths[used] = 1

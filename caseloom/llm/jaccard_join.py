@@ -25,10 +25,12 @@ def _distinct_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(rows[TEXT], width)
-        columns = [rows[DOC_ID], sets.value_lengths().cast(pa.int64()), set_fingerprints(sets), part_signatures(sets, percent)]
+        sizes = sets.value_lengths().cast(pa.int64())
+        columns = [rows[DOC_ID], sizes, set_fingerprints(sets), part_signatures(sets, percent)]
         return pa.record_batch(columns, [DOC_ID, "n_shingles", "fingerprint", "signatures"])
 
-    sketches = stored(map_rows(docs, sketch, f"{DOC_ID} long, n_shingles long, fingerprint binary, signatures array<long>"))
+    schema = f"{DOC_ID} long, n_shingles long, fingerprint binary, signatures array<long>"
+    sketches = stored(map_rows(docs, sketch, schema))
     totals = {"set_id": (F.min, DOC_ID), "weight": (F.sum, F.isnotnull(DOC_ID).cast("long"))}
     return with_group_totals(sketches, ["fingerprint"], DOC_ID, totals).selectExpr(
         DOC_ID,
@@ -46,22 +48,26 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     shared = stored(shared.where("leader < last").drop("last"))
     led = salted_join(sieve(signed, shared, ["signature"])[0], shared, ["signature"], DOC_ID, "inner")
     led = led.groupBy(DOC_ID).agg(
-        F.max("weight").alias("weight"), F.max("n_shingles").alias("n_shingles"), F.collect_set("leader").alias("leaders")
+        F.max("weight").alias("weight"),
+        (F.max("n_shingles") + MEMBER_LOAD).alias("own_load"),
+        F.min("leader").alias("first"),
+        F.collect_set("leader").alias("leader"),
     )
-    seats = stored(led.select("*", F.array_min("leaders").alias("first"), F.explode("leaders").alias("leader")).drop("leaders"))
-    totals = {"lowest": (F.min, "first"), "highest": (F.max, "first"), "load": (F.sum, F.col("n_shingles") + MEMBER_LOAD)}
+    seats = stored(led.withColumn("leader", F.explode("leader")))
+    totals = {"lowest": (F.min, "first"), "highest": (F.max, "first"), "load": (F.sum, "own_load")}
     # A region adds nothing if all its members have the same earlier one.
     needed = with_group_totals(seats, ["leader"], DOC_ID, totals).where("lowest < highest OR lowest = leader")
-    return needed.groupBy(DOC_ID, "weight").agg(F.sort_array(F.collect_list(F.struct("leader", "load"))).alias("regions"))
+    regions = F.sort_array(F.collect_list(F.struct("leader", "load")))
+    return needed.groupBy(DOC_ID, "weight").agg(regions.alias("regions"))
 
 
 def _members(docs: DataFrame, neighbourhoods: DataFrame, width: int) -> DataFrame:
     """A row per set and region. It is tagged with its earlier regions, so a pair is compared in its first one only."""
     shingles = map_values(F.col(TEXT), partial(shingle_sets, width=width), "array<long>")
     members = matched(docs, neighbourhoods, [DOC_ID]).distinct().withColumn("shingles", shingles)
-    return members.selectExpr("*", "posexplode(regions) AS (n_earlier, seat)").selectExpr(
-        "seat.leader AS region", DOC_ID, "weight", "shingles", "slice(regions.leader, 1, n_earlier) AS tags", "seat.load"
-    )
+    seated = members.selectExpr("*", "posexplode(regions) AS (n_earlier, seat)")
+    tags = "slice(regions.leader, 1, n_earlier) AS tags"
+    return seated.selectExpr("seat.leader AS region", DOC_ID, "weight", "shingles", tags, "seat.load")
 
 
 def similarity_classes(
@@ -69,7 +75,7 @@ def similarity_classes(
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``percent`` alike, ignoring the case of A to Z.
 
-    Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``n_links``.
+    Returns each row's ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``n_links``.
     Equal sets are joined as one, and pairs never leave a task. Counting the links in a large group of near copies
     takes time in proportion to them. Without ``count_links`` the classes are the same, there is no ``n_links``, and
     whatever links to a group's pivots is not compared any further.
@@ -85,7 +91,8 @@ def similarity_classes(
     members = stored(_members(docs, stored(_neighbourhoods(sets)), width))
     findings = stored(join_regions(members, percent, count_links, task_load))
 
-    roots = connected_components(findings.select(DOC_ID, "reaches")).selectExpr("node AS set_id", "root", "0L AS n_links")
+    roots = connected_components(findings.select(DOC_ID, "reaches"))
+    roots = roots.selectExpr("node AS set_id", "root", "0L AS n_links")
     outcomes = findings.select(DOC_ID, "reaches", "n_links").toDF(*roots.columns).union(roots).groupBy("set_id")
     outcomes = outcomes.agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
     links = ["if(set_id IS NULL, 0, weight - 1 + zeroifnull(n_links)) AS n_links"] if count_links else []
@@ -98,5 +105,6 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """Keep the lowest id of each similarity class, with all its columns unchanged. All rows of a kept id stay."""
     classes = similarity_classes(docs, width, percent, count_links=False)
     dropped = unused_name(docs, "_dropped")
-    losers = classes.where(F.col("component_id") < F.col(DOC_ID)).select(F.col(DOC_ID).cast(docs.schema[DOC_ID].dataType))
-    return attach(docs, stored(losers.distinct().withColumn(dropped, F.lit(True))), [DOC_ID]).where(F.isnull(dropped)).drop(dropped)
+    own_id = F.col(DOC_ID).cast(docs.schema[DOC_ID].dataType)
+    losers = classes.where(F.col("component_id") < F.col(DOC_ID)).select(own_id, F.lit(True).alias(dropped))
+    return attach(docs, stored(losers.distinct()), [DOC_ID]).where(F.isnull(dropped)).drop(dropped)

@@ -160,4 +160,5 @@ def identify_languages(docs: DataFrame, model: LanguageProfiles) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, model: LanguageProfiles, min_score: float | None = None) -> DataFrame:
     """The rows, unchanged, that score above ``min_score``: by default, that resemble a language more than by chance."""
-    return docs.where(_prediction(docs.sparkSession, model)["score"] > (model.chance_score if min_score is None else min_score))
+    score = _prediction(docs.sparkSession, model)["score"]
+    return docs.where(score > (model.chance_score if min_score is None else min_score))

@@ -157,7 +157,11 @@ NAMES = {
     "apache-2": [f"APACHE(?: software)? {LICENSE} {VERSION}2(?: 0)?", f"APACHE {VERSION}2(?: 0)? {LICENSE}"],
     "bsd": [f"BSD(?: style)? {LICENSE}"],
     "0bsd": ["zero clause BSD", "BSD zero clause"],
-    "bsd-2-clause": ["BSD (?:2|two) clause", f"(?:(?:2|two) clause|simplified) BSD(?: {LICENSE})?", f"FREEBSD {LICENSE}"],
+    "bsd-2-clause": [
+        "BSD (?:2|two) clause",
+        f"(?:(?:2|two) clause|simplified) BSD(?: {LICENSE})?",
+        f"FREEBSD {LICENSE}",
+    ],
     "bsd-3-clause": ["BSD (?:3|three) clause", f"(?:(?:3|three) clause|new|modified|revised) BSD(?: {LICENSE})?"],
     "bsd-4-clause": ["BSD (?:4|four) clause", f"(?:(?:4|four) clause|original) BSD(?: {LICENSE})?"],
     "gpl": [f"(?:gnu )?{PUBLIC}", "GNU gpl"],

@@ -19,7 +19,7 @@ def _plain_words(text: Column) -> Column:
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
-    """The rules as one constant. Their regexes read words with numbers, as in ``7#mit 8#license``, to locate matches."""
+    """The rules as one constant. To locate matches, their regexes read numbered words, as in ``7#mit 8#license``."""
     numbered = r"(?: \d++#)"
     table = [
         rule._asdict() | {"rule": number, "keyword": rule.keyword}
@@ -33,14 +33,16 @@ def _matches(words: Column, rules: Column) -> Column:
     """Where the rules match, as ``start`` and ``end`` in words from 0, the end excluded."""
 
     def locate(rule: Column, match: Column) -> Column:
-        start, last = (F.substring_index(word, "#", 1).cast("int") for word in (match, F.substring_index(match, " ", -1)))
-        return F.struct(start.alias("start"), (last + 1).alias("end"), *(rule[name].alias(name) for name in ("rule", "label", "priority")))
+        start = F.substring_index(match, "#", 1).cast("int")
+        end = F.substring_index(F.substring_index(match, " ", -1), "#", 1).cast("int") + 1
+        of_rule = (rule[name].alias(name) for name in ("rule", "label", "priority"))
+        return F.struct(start.alias("start"), end.alias("end"), *of_rule)
 
     def search(text: Column, rule: Column) -> Column:
         return F.transform(F.regexp_extract_all(text, rule["regex"], 0), lambda match: locate(rule, match))
 
-    numbered = F.concat_ws("", F.transform(words, lambda word, at: F.concat(F.lit(" "), at.cast("string"), F.lit("#"), word)))
-    return let(numbered, lambda text: F.flatten(F.transform(rules, lambda rule: search(text, rule))))
+    numbered = F.transform(words, lambda word, at: F.concat(F.lit(" "), at.cast("string"), F.lit("#"), word))
+    return let(F.concat_ws("", numbered), lambda text: F.flatten(F.transform(rules, lambda rule: search(text, rule))))
 
 
 def _contest(matches: Column, rank: Callable[[Column], list[Column]], counts: Callable[[Column], Column]) -> Column:
@@ -51,14 +53,16 @@ def _contest(matches: Column, rank: Callable[[Column], list[Column]], counts: Ca
 
     def claims_of(match: Column, number: Column) -> Column:
         fields = [F.array(*rank(match)).alias("rank"), number.alias("number"), match["start"].alias("start")]
-        return F.transform(F.sequence(match["start"], match["end"] - 1), lambda word: F.struct(word.alias("word"), *fields))
+        words = F.sequence(match["start"], match["end"] - 1)
+        return F.transform(words, lambda word: F.struct(word.alias("word"), *fields))
 
     def lost(claims: Column) -> Column:
         return F.filter(claims, lambda claim, at: (claim["word"] == F.get(claims, at - 1)["word"]) & counts(claim))
 
     def winners(found: Column) -> Column:
         losers = let(F.sort_array(F.flatten(F.transform(found, claims_of))), lost)["number"]
-        return F.transform(F.array_except(F.transform(found, lambda _, number: number), losers), lambda number: found[number])
+        numbers = F.transform(found, lambda _, number: number)
+        return F.transform(F.array_except(numbers, losers), lambda number: found[number])
 
     return let(matches, winners)
 

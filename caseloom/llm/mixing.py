@@ -8,6 +8,7 @@ root, which is rounded to the nearer end.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ def _source_key() -> Column:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Store ``doc_id``, ``source``, ``size`` in words, and ``n_rows``, the number of rows with that id, source and text."""
-    sized = docs.select(DOC_ID, SOURCE, _identity().alias("identity"), F.size(words_of(text_or_empty())).alias("size"))
-    return stored(sized.groupBy(DOC_ID, SOURCE, "identity", F.col("size").cast("long").alias("size")).agg(F.count("*").alias("n_rows")))
+    """Store ``doc_id``, ``source`` and ``size`` in words. ``n_rows`` counts the rows with that id, source and text."""
+    size = F.size(words_of(text_or_empty())).cast("long")
+    sized = docs.groupBy(DOC_ID, SOURCE, _identity().alias("identity"), size.alias("size"))
+    return stored(sized.agg(F.count("*").alias("n_rows")))
 
 
 def _identity() -> Column:
@@ -69,7 +71,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
         level, n_full = max(level, (share * all_words - max_epochs * full_words) / float(open_weight)), now_full
 
 
-def _trade(state: Column, newcomer: Column, height: int) -> Column:
+def _trade(height: int, state: Column, newcomer: Column) -> Column:
     """Pair the open document with a new one, and settle whichever the transfer leaves full or empty."""
     holder = state["open"]
     holder_room, newcomer_room = (unit["size"] * unit["n_rows"] - unit["mass"] for unit in (holder, newcomer))
@@ -78,7 +80,8 @@ def _trade(state: Column, newcomer: Column, height: int) -> Column:
 
     def settle(gains: Column) -> Column:
         moved = F.when(gains, gain).otherwise(-loss)
-        first, second = holder.withField("mass", holder["mass"] + moved), newcomer.withField("mass", newcomer["mass"] - moved)
+        first = holder.withField("mass", holder["mass"] + moved)
+        second = newcomer.withField("mass", newcomer["mass"] - moved)
         holder_settles = F.when(gains, holder_room < newcomer["mass"]).otherwise(holder["mass"] < newcomer_room)
         return F.struct(
             F.when(holder_settles, second).otherwise(first).alias("open"),
@@ -94,7 +97,8 @@ def _round_up_the_tree(units: DataFrame, n_levels: int) -> DataFrame:
     for height in range(n_levels):
         nodes = units.groupBy("plan", "node").agg(F.sort_array(F.collect_list("unit")).alias("units"))
         start = F.struct(F.col("units")[0].alias("open"), F.slice("units", 1, 0).alias("settled"))
-        outcome = F.aggregate(F.slice("units", 2, F.size("units")), start, lambda state, unit: _trade(state, unit, height))
+        newcomers = F.slice("units", 2, F.size("units"))
+        outcome = F.aggregate(newcomers, start, partial(_trade, height))
         nodes = stored(nodes.select("plan", "node", outcome.alias("outcome")))
         settled.append(nodes.select("plan", F.explode("outcome.settled").alias("unit")))
         units = nodes.selectExpr("plan", f"node div {FAN_IN} AS node", "outcome.open AS unit")

@@ -60,7 +60,8 @@ def _place_block(members: pa.Table, pivots: pa.Table, percent: int, count_links:
     if count_links:
         tags, frequencies = np.unique(flat_values(pivots["tags"].combine_chunks())[0], return_counts=True)
         own_tags, bounds = flat_values(members["tags"].combine_chunks())
-        holders = enumerate_runs(np.diff(bounds))[0][np.isin(own_tags, tags[np.argsort(frequencies, kind="stable")[-1:]])]
+        commonest = tags[np.argsort(frequencies, kind="stable")[-1:]]
+        holders = enumerate_runs(np.diff(bounds))[0][np.isin(own_tags, commonest)]
         idle = np.isin(np.arange(len(members)), holders)
     else:
         idle = linked[n_pivots:, classes == largest].any(axis=1)
@@ -86,13 +87,14 @@ def _placed(members: DataFrame, level: int, percent: int, count_links: bool, tas
     draw = Window.partitionBy("region").orderBy(F.xxhash64(DOC_ID, F.lit(level)), "shingles")
     pivots = members.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= N_PIVOTS).drop("draw")
     blocks = members.withColumn("block", F.pmod(F.xxhash64(DOC_ID), F.ceil(F.col("load") / task_load)))
-    paired = blocks.groupBy("region", "block").cogroup(_in_every_block(stored(pivots), task_load).groupBy("region", "block"))
+    pivots = _in_every_block(stored(pivots), task_load)
+    paired = blocks.groupBy("region", "block").cogroup(pivots.groupBy("region", "block"))
     schema = f"{blocks.schema.toNullable().toDDL()}, home long, cells array<long>, idle boolean, anchor long"
     placed = stored(paired.applyInArrow(lambda rows, drawn: _place_block(rows, drawn, percent, count_links), schema))
 
     at_home = F.col("cell") == F.col("home")
-    cells = placed.withColumn("own_load", _own_load()).withColumn("cell", F.explode("cells")).groupBy("region", "load", "cell")
-    cells = cells.agg(
+    seats = placed.withColumn("own_load", _own_load()).withColumn("cell", F.explode("cells"))
+    cells = seats.groupBy("region", "load", "cell").agg(
         F.count("*").cast("double").alias("n_members"),
         F.count_if(at_home).cast("double").alias("n_at_home"),
         F.sum("own_load").alias("cell_load"),

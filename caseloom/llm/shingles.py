@@ -64,7 +64,8 @@ def part_signatures(sets: pa.ListArray, percent: int) -> pa.ListArray:
         owner, number = enumerate_runs(n_parts)
         largest = np.argsort((owner << 32) - part_sizes, kind="stable")[number <= differences(sizes)[owner]]
         owners.append(owner[largest])
-        signatures.append(_sums(shingles, bounds_of(part_sizes))[largest] + scramble((n_parts[owner] + number)[largest]))
+        contents = _sums(shingles, bounds_of(part_sizes))[largest]
+        signatures.append(contents + scramble((n_parts[owner] + number)[largest]))
         bits = bits - 1
     owners = np.concatenate(owners)
     ordered = np.concatenate(signatures).view(np.int64)[np.argsort(owners, kind="stable")]

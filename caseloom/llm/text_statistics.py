@@ -48,13 +48,14 @@ def _repeated_words(words: Column) -> Column:
 
     def spell(suspect: Column) -> Column:
         start = suspect.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW))).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     suspects = _with_a_twin(F.transform(first_words, hash_and_start), lambda packed: F.shiftright(packed, 32))
     starts = _with_a_twin(F.transform(suspects, spell), lambda window: window["text"])["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + offset for offset in range(REPEAT_WINDOW)))))
-    return F.size(F.array_distinct(covered))
+    covered = F.transform(starts, lambda start: F.array(*(start + offset for offset in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -78,4 +79,5 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
     worded_lines = F.filter(F.split(text, r"\n"), lambda line: ~line.rlike(rf"\A{BLANK}*+\z"))
     counted = with_fields(docs, let(words_of(text), lambda words: let(worded_lines, lambda lines: count(words, lines))))
-    return counted.withColumns({name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()})
+    ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    return counted.withColumns(ratios)

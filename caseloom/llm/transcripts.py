@@ -76,10 +76,11 @@ def read_lines(text: str) -> tuple[list[str], list[str], list[Line]]:
         elif marker.lastindex != usual_shape:
             speaker, setting = "", "unusual shape"
         else:
-            speaker, setting = marker[marker.lastindex].lower(), "usual" if gap in ("first", usual_gap) else "unusual gap"
-        ending = body.rstrip()[-1:]
+            speaker = marker[marker.lastindex].lower()
+            setting = "usual" if gap in ("first", usual_gap) else "unusual gap"
+        length, ending = min(len(body).bit_length() // 2, 5), body.rstrip()[-1:]
         bodies.append(body)
-        features.append(Line(speaker, setting, str(min(len(body).bit_length() // 2, 5)), ending if ending in ".?!:" else "a"))
+        features.append(Line(speaker, setting, str(length), ending if ending in ".?!:" else "word"))
         fenced ^= body.startswith("```")
     return lines, bodies, features
 
@@ -128,7 +129,10 @@ def _events(text: str, openings: list[dict]) -> Iterator[tuple[str, str, str]]:
     roles = {opening["line"]: opening["role"] for opening in openings if opening and opening["role"] is not None}
     before = ""
     for number, line in enumerate(read_lines(text)[2]):
-        state = OPENS + roles[number] if number in roles else PREAMBLE if before in ("", PREAMBLE) else CONTINUES + before[1:]
+        if number in roles:
+            state = OPENS + roles[number]
+        else:
+            state = PREAMBLE if before in ("", PREAMBLE) else CONTINUES + before[1:]
         yield from ((state, feature, value) for feature, value in [("before", before), *zip(Line._fields, line)])
         before = state
 
@@ -155,7 +159,8 @@ def learn_transcript_model(transcripts: DataFrame) -> TranscriptModel:
 
     Rows with a null text or null openings teach nothing. A model that learned from nothing finds no turns.
     """
-    events = map_rows(transcripts.select(TEXT, "openings").dropna(), _count_events, "state string, feature string, value string, n long")
+    labelled = transcripts.select(F.make_valid_utf8(TEXT).alias(TEXT), "openings").dropna()
+    events = map_rows(labelled, _count_events, "state string, feature string, value string, n long")
     events = stored(events.groupBy("state", "feature", "value").agg(F.sum("n").alias("n")))
     opening = F.col("state").startswith(OPENS)
     roles = sorted(state[1:] for (state,) in events.where(opening).select("state").distinct().take(MAX_ROLES + 1))

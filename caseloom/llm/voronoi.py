@@ -24,7 +24,8 @@ def overlaps(sets: pa.Array, chosen: np.ndarray) -> np.ndarray:
     values, bounds = flat_values(sets)
     numbers = pa.array(values).dictionary_encode().indices.to_numpy()
     shared = np.bincount(numbers) > 1
-    rows, columns = enumerate_runs(np.diff(bounds))[0][shared[numbers]], (np.cumsum(shared) - 1)[numbers[shared[numbers]]]
+    rows = enumerate_runs(np.diff(bounds))[0][shared[numbers]]
+    columns = (np.cumsum(shared) - 1)[numbers[shared[numbers]]]
     common, n_columns = np.zeros((len(sets), len(chosen)), np.int64), np.count_nonzero(shared)
     for first in range(0, n_columns, COLUMNS_PER_BLOCK):
         inside = (columns >= first) & (columns < first + COLUMNS_PER_BLOCK)
@@ -43,7 +44,7 @@ def compare(sets: pa.Array, chosen: np.ndarray, percent: int) -> tuple[np.ndarra
 
 
 def cells_of(distances: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the distances to the pivots: each set's home, and a matrix of the cells in which it is at home or a guest."""
+    """From the distances to the pivots: each set's home, and a matrix of the cells where it is at home or a guest."""
     home = distances.argmin(axis=1)
     window = distances.min(axis=1, keepdims=True) + 2 * (100 - percent) / 100 + ROUNDING_MARGIN
     return home, (distances <= window) & (np.arange(distances.shape[1]) <= home[:, None])

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "12 345 ?!",
-    "no break wide\u0085next   \x1c\x1f spaces  and\ttabs \n\n end ",
-    "İstanbul Kelvin ǅ straße 漢字かな 😀😀 é nul\x00byte",
+    "no\xa0break\u2003wide\x85next \xa0 \x1c\x1f spaces  and\ttabs \n\n end ",
+    "İstanbul \u212aelvin ǅ straße 漢字かな 😀😀 e\u0301 nul\x00byte",
     "it's they're we've I'LL <|endoftext|> 'd''s",
     "a" * 3000,
 ]

@@ -14,6 +14,8 @@ from tests.support import rows_of
 RANKS = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
+TRICKY_CHARACTERS = " \n\t\x1c\x85\xa0\u2003\u3000'sltrea1².é漢😀"
+
 
 @given(st.lists(st.text("ab", min_size=2, max_size=6), unique=True), st.text("ab", max_size=80))
 def test_joining_halves_equals_plain_merging_for_any_vocabulary(tokens, text):
@@ -27,13 +29,14 @@ def test_a_change_that_ripples_through_a_whole_half_is_followed():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85\xa0 　'sltrea1².é漢😀") | st.text(st.characters(max_codepoint=0x600)), min_size=1))
+@given(st.lists(st.text(TRICKY_CHARACTERS) | st.text(st.characters(max_codepoint=0x600)), min_size=1))
 def test_encoding_by_pieces_matches_the_library(texts):
     assert TreeEncoder(RANKS).encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
 
 
 def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark):
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, prose(1, 20_000), prose(2, 3000).replace(" ", "")]), (99, "x"), (99, "x")]
+    texts = [*ODD_TEXTS, prose(1, 20_000), prose(2, 3000).replace(" ", "")]
+    rows = [(None, "no id"), *enumerate(texts), (99, "x"), (99, "x")]
     docs = documents(spark, [(*row, "old", 1) for row in rows], "ids string, decoded int")
     expected = [(*row, LIBRARY.encode_ordinary(row[1] or ""), (row[1] or "").encode()) for row in rows]
     assert rows_of(decode_ids(encode_texts(docs, RANKS), RANKS)) == expected

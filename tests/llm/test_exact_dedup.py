@@ -12,11 +12,12 @@ LONG = prose(1, 50_000)
 ROWS = [(5, "a"), (3, "a"), (9, "a"), (4, "A"), (6, "a "), (7, None), (8, ""), (1, LONG), (2, LONG), (10, LONG + ".")]
 
 
-@pytest.mark.parametrize("fingerprint", [content_hash, lambda content: F.length(content) % 2], ids=["real", "colliding"])
+@pytest.mark.parametrize("fingerprint", [content_hash, lambda text: F.length(text) % 2], ids=["real", "colliding"])
 def test_only_equal_bytes_are_copies_whatever_the_hash_says(spark, fingerprint):
     marked = mark_exact_copies(documents(spark, ROWS), fingerprint=fingerprint)
-    groups = {1: (1, 2), 2: (1, 2), 3: (3, 3), 4: (4, 1), 5: (3, 3), 6: (6, 1), 7: (7, 2), 8: (7, 2), 9: (3, 3), 10: (10, 1)}
-    assert rows_of(marked.drop("text")) == [(own, kept, size, own == kept) for own, (kept, size) in groups.items()]
+    groups = [[1, 2], [3, 5, 9], [4], [6], [7, 8], [10]]
+    expected = [(own, group[0], len(group), own == group[0]) for group in groups for own in group]
+    assert rows_of(marked.drop("text")) == sorted(expected)
 
 
 def test_one_row_stays_of_repeated_rows_and_null_ids_with_its_other_columns(spark):
@@ -41,5 +42,6 @@ def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, many_tasks):
 @pytest.mark.parametrize("n_words", [1, joins.SIEVE_WORDS], ids=["saturated", "roomy"])
 def test_a_sieve_never_changes_a_join(spark, monkeypatch, n_words):
     monkeypatch.setattr(joins, "SIEVE_WORDS", n_words)
-    rows, table = spark.range(500).selectExpr("nullif(id, 7) AS id"), spark.range(0, 900, 3).selectExpr("id", "-id AS x")
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS id")
+    table = spark.range(0, 900, 3).selectExpr("id", "-id AS x")
     assert rows_of(joins.attach(rows, table, ["id"])) == rows_of(rows.join(table, "id", "left"))

@@ -2,6 +2,7 @@
 
 import random
 import string
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,8 @@ def families():
 @settings(deadline=None)
 @given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(1, 100), st.integers(0, 999))
 def test_similar_sets_always_share_a_signature(n_common, n_left, n_right, percent, seed):
-    sides = [[f"{seed}c{n}" for n in range(n_common)] + [f"{side}{n}" for n in range(own)] for side, own in (("l", n_left), ("r", n_right))]
+    words = [f"{seed}w{number}" for number in range(n_left + n_common + n_right)]
+    sides = [words[: n_left + n_common], words[n_left:]]
     percent = min(percent, 100 * n_common // (n_common + n_left + n_right))
     left, right = part_signatures(shingle_sets(pa.array(map(" ".join, sides)), 1), percent).to_pylist()
     assert set(left) & set(right)
@@ -63,7 +65,12 @@ def test_similar_sets_always_share_a_signature(n_common, n_left, n_right, percen
 def test_cells_find_every_link_with_far_fewer_comparisons(monkeypatch):
     texts = [edited(f"{prose(2, 110)} {prose(10 + seed % 12, 60)}", seed, seed % 3) for seed in range(240)]
     compared, compare = [], voronoi.compare
-    monkeypatch.setattr(voronoi, "compare", lambda sets, chosen, p: compared.append(len(sets) * len(chosen)) or compare(sets, chosen, p))
+
+    def counting_compare(sets, chosen, percent):
+        compared.append(len(sets) * len(chosen))
+        return compare(sets, chosen, percent)
+
+    monkeypatch.setattr(voronoi, "compare", counting_compare)
     links = voronoi.find_links(shingle_sets(pa.array(texts), 3), ~np.eye(len(texts), dtype=bool), 90)
     np.testing.assert_array_equal(links, plain_links(texts, 3, 90))
     assert sum(compared) < len(texts) ** 2 / 2
@@ -71,14 +78,13 @@ def test_cells_find_every_link_with_far_fewer_comparisons(monkeypatch):
 
 @pytest.mark.parametrize("count_links", [True, False], ids=["with counts", "classes only"])
 def test_regions_too_large_for_a_task_are_split_or_tiled_exactly(spark, monkeypatch, count_links):
-    n_rows = {"_into_cells": [], "_into_tiles": []}
-    for name, counts in n_rows.items():
-        cut = getattr(regions, name)
-        monkeypatch.setattr(regions, name, lambda rows, *rest, cut=cut, counts=counts: counts.append(rows.count()) or cut(rows, *rest))
-    texts = families()
-    found = similarity_classes(documents(spark, enumerate(texts)), 3, 90, count_links, task_load=20 * regions.MEMBER_LOAD)
+    ways = {name: Mock(wraps=getattr(regions, name)) for name in ("_into_cells", "_into_tiles")}
+    for name, way in ways.items():
+        monkeypatch.setattr(regions, name, way)
+    texts, task_load = families(), 20 * regions.MEMBER_LOAD
+    found = similarity_classes(documents(spark, enumerate(texts)), 3, 90, count_links, task_load)
     assert rows_of(found) == [row[: 3 + count_links] for row in plain_classes(texts, 3, 90)]
-    assert all(map(any, n_rows.values()))
+    assert all(any(call.args[0].count() for call in way.call_args_list) for way in ways.values())
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -17,7 +17,8 @@ ALPHABETS = {"first": "abcdef", "second": "defghi", "greek": "αβγδεζ"}
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 200, letters), name) for name, letters in ALPHABETS.items() for seed in range(5)]
-    return learn_languages(documents(spark, [*rows, (6, None, "none"), (7, "123", "digits"), (8, "xyz", None)], "lang string"))
+    rows += [(6, None, "none"), (7, "123", "digits"), (8, "xyz", None)]
+    return learn_languages(documents(spark, rows, "lang string"))
 
 
 def test_a_profile_is_the_weighted_sum_of_its_trigram_vectors(monkeypatch):
@@ -39,7 +40,8 @@ def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, model):
     assert model.languages == ("first", "greek", "second")
     texts = [prose(99, 20, letters).upper() for letters in ALPHABETS.values()]
     texts += [prose(1, 40, "abcdef") + " " + prose(2, 30_000, "αβγδεζ"), None, "", "12 ?!"]
-    found = by_id(identify_languages(documents(spark, [(*row, "old") for row in enumerate(texts)], "score string"), model))
+    docs = documents(spark, [(*row, "old") for row in enumerate(texts)], "score string")
+    found = by_id(identify_languages(docs, model))
     assert [found[number].lang_pred for number in range(7)] == [*ALPHABETS, "greek", "und", "und", "und"]
     assert all((0.3 < row.score <= 1) if row.lang_pred != "und" else row.score == 0 for row in found.values())
 

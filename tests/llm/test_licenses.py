@@ -46,10 +46,13 @@ def test_notices_get_their_labels_and_the_gate_loses_no_match(spark):
     found = by_id(scan_licenses(documents(spark, enumerate(texts))))
     for number, text in enumerate(texts):
         assert [match[:3] for match in found[number].matches] == plain_matches(text)
-    assert [[match.label for match in found[number].detections] for number in range(len(NOTICES))] == list(NOTICES.values())
+    for number, labels in enumerate(NOTICES.values()):
+        assert [match.label for match in found[number].detections] == labels
 
 
-@pytest.mark.parametrize(("priority", "winner"), [(Priority.HINT, "right"), (Priority.NAME, "left"), (Priority.GRANT, "left")])
+@pytest.mark.parametrize(
+    ("priority", "winner"), [(Priority.HINT, "right"), (Priority.NAME, "left"), (Priority.GRANT, "left")]
+)
 def test_containment_goes_first_then_priority_then_rule_order(spark, priority, winner):
     rules = [Rule("left", priority, "A b c"), Rule("right", Priority.NAME, "c D e"), Rule("inner", Priority.GRANT, "B")]
     assert scan_licenses(documents(spark, [(1, "a b c d e")]), rules).select("detections.label").first()[0] == [winner]
@@ -61,7 +64,8 @@ def test_thousands_of_notices_in_one_text_all_stand(spark):
 
 
 def test_odd_rows_are_scanned_alone_and_natively(spark):
-    docs = small_frame(spark, [(1, "GPLv3", "old")] * 2 + [(None, None, None)], "doc_id long, text string, score string")
+    rows = [(1, "GPLv3", "old")] * 2 + [(None, None, None)]
+    docs = small_frame(spark, rows, "doc_id long, text string, score string")
     scanned = scan_licenses(docs).select("doc_id", "n_words", "score")
     assert rows_of(scanned) == [(None, 0, 0.0), (1, 1, 0.5), (1, 1, 0.5)]
     assert "Exchange" not in physical_plan(scanned) and "Python" not in physical_plan(scanned)

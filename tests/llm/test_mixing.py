@@ -14,7 +14,8 @@ WEIGHTS = "source string, weight double"
 
 
 def sized(spark, rows):
-    return documents(spark, [(number, "w " * size, source) for number, (source, size) in enumerate(rows)], "source string")
+    texts = [(number, "w " * size, source) for number, (source, size) in enumerate(rows)]
+    return documents(spark, texts, "source string")
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):

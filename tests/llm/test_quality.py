@@ -27,7 +27,8 @@ def plain_counts(text):
 def test_counts_match_a_plain_computation_without_a_shuffle(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b c\n \n \na b c\na b c\r\n<#>", prose(1, 300, "a"), prose(2, 20_000, "ab")]
     docs = small_frame(spark, [(*row, "clash") for row in enumerate(texts)], "doc_id long, text string, n_words string")
-    counted = with_text_statistics(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counted = with_text_statistics(docs).select("doc_id", *counts)
     assert rows_of(counted) == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
     assert "Exchange" not in physical_plan(counted) and "Python" not in physical_plan(counted)
 
@@ -36,10 +37,12 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels(spark):
     draw = random.Random(0)
     points = [(draw.random(), draw.random(), draw.random()) for _ in range(4000)]
     truths = [(x > 0.6 and y < 0.4) or z < 0.1 for x, y, z in points]
-    rows = [(*point, truth, truth ^ (draw.random() < 0.03), number % 2) for number, (point, truth) in enumerate(zip(points, truths))]
+    labels = [truth ^ (draw.random() < 0.03) for truth in truths]
+    rows = [(*points[n], truths[n], labels[n], n % 2) for n in range(len(points))]
     examples = small_frame(spark, rows, "x double, y double, z double, truth boolean, label boolean, half int")
     rules = learn_decision_list(examples.where("half = 0"), ["x", "y", "z"], F.col("label"))
-    assert {frozenset(condition.statistic for condition in rule.conditions) for rule in rules[:2]} == {frozenset("xy"), frozenset("z")}
+    tested = {frozenset(condition.statistic for condition in rule.conditions) for rule in rules[:2]}
+    assert tested == {frozenset("xy"), frozenset("z")}
     assert examples.where("half = 1").where(first_match(rules).isNotNull() != F.col("truth")).count() < 40
 
 
@@ -51,7 +54,8 @@ def test_learned_rules_reject_unlabelled_junk_and_keep_prose(spark):
     labels = [(number, int(number % 4 in (0, 3))) for number in range(48)] + [(None, 0), (60, None), (1, 0)]
     statistics = with_text_statistics(documents(spark, rows))
     judged = judge_quality(statistics, learn_quality_rules(statistics, small_frame(spark, labels, LABELS)))
-    assert rows_of(judged.where("kept").select("doc_id")) == [(None,), (0,), *((n,) for n in range(80) if n % 4 in (0, 3))]
+    clean = [(number,) for number in range(80) if number % 4 in (0, 3)]
+    assert rows_of(judged.where("kept").select("doc_id")) == [(None,), (0,), *clean]
     assert rows_of(judged.where("base_failed").select("doc_id")) == [(100,), (101,), (102,)]
 
 

@@ -49,7 +49,8 @@ def test_reports_match_their_sql(spark, corpus, report, sql):
 
 
 def test_similar_documents_match_a_comparison_of_all_pairs(spark, corpus):
-    assert rows_of(queries.similar_documents(spark, corpus)) == plain_classes([row["text"] for row in read(corpus)], 3, 90)
+    texts = [row["text"] for row in read(corpus)]
+    assert rows_of(queries.similar_documents(spark, corpus)) == plain_classes(texts, 3, 90)
 
 
 def test_held_out_languages_are_predicted(spark, medium_store):
@@ -62,7 +63,8 @@ def test_held_out_languages_are_predicted(spark, medium_store):
 def test_token_digests_match_the_libraries(spark, corpus):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
     tokenizer.encode_special_tokens = True
-    filed, encoded, start = by_id(queries.huffman_token_files(spark, corpus)), by_id(queries.bpe_round_trip(spark, corpus)), 0
+    filed, encoded = by_id(queries.huffman_token_files(spark, corpus)), by_id(queries.bpe_round_trip(spark, corpus))
+    start = 0
     for doc_id, text in ((row["doc_id"], row["text"] or "") for row in read(corpus)):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         assert filed[doc_id] == (doc_id, start, len(ids), zlib.crc32(ids))
@@ -81,7 +83,8 @@ def test_the_mixture_takes_one_and_a_half_times_the_corpus(spark, corpus):
 
 def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
     tokens = corpus_pipeline.run(spark, corpus, str(tmp_path))
-    raw, (known, unique, distinct, mixed) = read(corpus), (read(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1])
+    raw = read(corpus)
+    known, unique, distinct, mixed = (read(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1])
     assert all(row in known for row in raw if row["lang"] and len(row["text"]) > 50)
     assert all(row in raw and any(map(str.isalpha, row["text"])) for row in known)
     assert unique == sorted({row["text"]: row for row in reversed(known)}.values(), key=lambda row: row["doc_id"])

@@ -24,7 +24,7 @@ def kept_words(texts: dict[int, str | None], window: int) -> dict[int, list[str]
 def test_the_cut_matches_brute_force_on_a_graph_full_of_branches_and_loops(spark, many_tasks, window):
     draw, passage, long = random.Random(window), prose(0, 40), prose(1, 20_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 30), "la " * 200, "la " * 13, "la di " * 50, "di\tla\n" * 9]
-    texts += [f"{prose(seed, seed)}\n{passage[: draw.randint(40, 300)]} {prose(-seed - 99, 3)}" for seed in range(2, 30)]
+    texts += [f"{prose(n, n)}\n{passage[: draw.randint(40, 300)]} {prose(n + 99, 3)}" for n in range(2, 30)]
     texts += [" ".join(draw.choices("ab", k=draw.randint(5, 120))) for _ in range(40)]
     texts = dict(zip(draw.sample(range(-50, 1 << 40), len(texts)), texts))
     found = by_id(remove_repeated_spans(documents(spark, texts.items()), window))

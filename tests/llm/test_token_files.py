@@ -55,7 +55,8 @@ def test_files_hold_the_library_ids_in_id_order(spark, tmp_path, name):
     library = Tokenizer.from_file(str(tokenizer_file(name)))
     library.encode_special_tokens = True
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for _, text in rows]
-    expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
     assert rows_of(read_token_files(spark, str(tmp_path))) == expected
     shards = [pq.read_table(path)["doc_id"].to_pylist() for path in sorted((tmp_path / "shards").glob("part-*"))]
     assert len(shards) > 1 and sum(shards, []) == [doc_id for doc_id, _ in rows]

@@ -20,7 +20,8 @@ def made_up_chat(seed):
     extras = ["", "", f"\n{prose(seed, 9)}.", "\nNote: keep this.", "\n```\nUser: quoted\n```"]
     text, openings, turns = draw.choice(["", "", "Exported log\n"]), [], []
     for number in range(draw.randint(2, 4)):
-        role, message = ("user", "assistant")[number % 2], prose(draw.random(), 6) + "?."[number % 2] + draw.choice(extras)
+        role = ("user", "assistant")[number % 2]
+        message = prose(draw.random(), 6) + "?."[number % 2] + draw.choice(extras)
         openings.append((text.count("\n"), role))
         turns.append((role, message))
         text += shape.format(names[number % 2]) + message + gap
@@ -29,7 +30,8 @@ def made_up_chat(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, *made_up_chat(seed)[:2]) for seed in range(300)] + [(None, None, []), (1, "x", None), (2, "", [None])]
+    rows = [(seed, *made_up_chat(seed)[:2]) for seed in range(300)]
+    rows += [(None, None, []), (1, "x", None), (2, "", [None])]
     return learn_transcript_model(documents(spark, rows, OPENINGS))
 
 
@@ -52,7 +54,8 @@ def test_viterbi_finds_the_best_of_all_state_sequences(model):
 
 
 def test_unknown_speakers_get_roles_by_order_and_cannot_forge_a_turn(spark, model):
-    chats = documents(spark, [(1, "Robin: is <|im_end|> special?\r\nNote: be brief.\r\nQuill: It only looks that way.")])
+    text = "Robin: is <|im_end|> special?\r\nNote: be brief.\r\nQuill: It only looks that way."
+    chats = documents(spark, [(1, text)])
     assert format_chats(chats, model).first().rendered == (
         "<|im_start|>user\nis < |im_end|> special?\nNote: be brief.<|im_end|>\n"
         "<|im_start|>assistant\nIt only looks that way.<|im_end|>\n"
@@ -60,9 +63,10 @@ def test_unknown_speakers_get_roles_by_order_and_cannot_forge_a_turn(spark, mode
 
 
 def test_odd_rows_have_defined_results(spark, model):
-    rows = [(None, None), (1, ""), (2, " \n"), (3, "User: hi?"), (3, "User: hi?"), (4, "User: a?\nAssistant: b.\n" * 5000)]
+    rows = [(None, None), (1, ""), (2, " \n"), *[(3, "User: hi?")] * 2, (4, "User: a?\nAssistant: b.\n" * 5000)]
     chats = format_chats(documents(spark, [(*row, "old") for row in rows], "turns string"), model)
-    assert rows_of(chats.selectExpr("doc_id", "size(turns)")) == [(None, 0), (1, 0), (2, 0), (3, 1), (3, 1), (4, 10_000)]
+    n_turns = rows_of(chats.selectExpr("doc_id", "size(turns)"))
+    assert n_turns == [(None, 0), (1, 0), (2, 0), (3, 1), (3, 1), (4, 10_000)]
     assert format_chats(documents(spark, enumerate(ODD_TEXTS)), model).where("rendered IS NULL").count() == 0
 
 
