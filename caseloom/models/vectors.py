@@ -56,8 +56,8 @@ def category_values(training: DataFrame, features: Collection[str], min_cases: i
 
 
 def _numbers(training: DataFrame, features: Collection[str]) -> dict[str, str]:
-    low, high = literal(-LARGEST_VALUE), literal(LARGEST_VALUE)
-    bounded = f"CASE WHEN {{x}} <= double('inf') THEN least(greatest({{x}}, {low}), {high}) ELSE {literal(GAP)} END"
+    low, high, gap = map(literal, (-LARGEST_VALUE, LARGEST_VALUE, GAP))
+    bounded = f"CASE WHEN {{x}} >= {low} AND NOT isnan({{x}}) THEN least({{x}}, {high}) ELSE {gap} END"
     return {name: bounded.format(x=f"double({quote(name)})") for name in numeric_columns(training) if name in features}
 
 

@@ -1,19 +1,20 @@
 """Per-column statistics: gaps, ranges and distinct values.
 
-Tables are melted and grouped by column, so any number of columns takes one scan of each and a small plan. Exact
-distinct counts group by value first; every task then sends each value once, however often it occurs.
+Gaps and ranges are plain aggregates over the columns. Only for exact distinct counts are tables melted and grouped by
+value; every task then sends each value once, however often it occurs.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from enum import Enum, auto
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from caseloom.functions.numbers import finite
-from caseloom.functions.sql import array_of, assign, literal, pick, quote, small_frame, summarize, union_all
-from caseloom.operators.reshaping import melt, melt_tables, slot_name
+from caseloom.functions.sql import array_of, literal, pick, quote, small_frame, summarize, union_all
+from caseloom.operators.reshaping import melt_tables, slot_name
 from caseloom.operators.stacking import FLOATING_TYPES, INTEGER_TYPES
 
 # 2^14 registers give estimates with a standard error of 0.8%.
@@ -71,23 +72,37 @@ def _melted_type(field: StructField, distinct: Distinct) -> str:
     return "bigint" if distinct is Distinct.ALL and isinstance(field.dataType, IntegralType) else "double"
 
 
-def _slot_statistics(cells: DataFrame, sql_type: str, count_distinct: bool) -> DataFrame:
-    weight = "1"
-    if count_distinct:
-        cells, weight = summarize(cells, ["slot", "value"], {"n": "count(*)"}), "n"
-    number = "double(NULL)" if sql_type == "string" else "double(value)"
-    countable = finite("value") if sql_type == "double" else "value"
-    statistics = {
-        "n_rows": f"sum({weight})",
-        "n_null": f"sum(if(value IS NULL, {weight}, 0))",
+def _statistics(value: str, number: str, weight: str = "1") -> dict[str, str]:
+    return {
+        "n_null": f"sum(if({value} IS NULL, {weight}, 0))",
         "n_non_finite": f"sum(if(abs({number}) >= double('inf'), {weight}, 0))",
-        "n_distinct": f"count({countable})" if count_distinct else "bigint(NULL)",
         "min_value": f"min({finite(number)})",
         "max_value": f"max({finite(number)})",
         "lowest": f"min(nanvl({number}, NULL))",
         "highest": f"max(nanvl({number}, NULL))",
     }
-    return summarize(cells, ["slot"], statistics)
+
+
+def _counted_statistics(cells: DataFrame, sql_type: str) -> DataFrame:
+    """The statistics of each slot of melted cells, with the number of its distinct values."""
+    number = "double(NULL)" if sql_type == "string" else "double(value)"
+    counts = {"n_rows": "sum(n)", "n_distinct": f"count({finite('value') if sql_type == 'double' else 'value'})"}
+    values = summarize(cells, ["slot", "value"], {"n": "count(*)"})
+    return summarize(values, ["slot"], counts | _statistics("value", number, "n"))
+
+
+def _plain_statistics(frame: DataFrame, columns: Sequence[StructField], first_slot: int) -> DataFrame:
+    """The same without distinct counts. Each statistic is one array, so those that nobody reads are not computed."""
+    numbers = (f"double({quote(x.name) if isinstance(x.dataType, NumericType) else 'NULL'})" for x in columns)
+    by_column = [_statistics(quote(field.name), number) for field, number in zip(columns, numbers)]
+    arrays = {name: array_of(column[name] for column in by_column) for name in by_column[0]}
+    totals = frame.selectExpr("count(*) AS n_rows", *(f"{array} AS {name}" for name, array in arrays.items()))
+    return totals.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS place").selectExpr(
+        f"place + {first_slot} AS slot",
+        "nullif(n_rows, 0) AS n_rows",
+        "bigint(NULL) AS n_distinct",
+        *(f"{name}[place] AS {name}" for name in arrays),
+    )
 
 
 def describe_tables(tables: Mapping[str, DataFrame], distinct: Distinct = Distinct.NONE) -> DataFrame:
@@ -104,9 +119,12 @@ def describe_tables(tables: Mapping[str, DataFrame], distinct: Distinct = Distin
         }
         if not any(chosen.values()):
             continue
-        counted = distinct is Distinct.ALL or (distinct is Distinct.NON_NUMERIC and sql_type == "string")
-        sources = [(tables[table], [field.name for field in own]) for table, own in chosen.items()]
-        statistics.append(_slot_statistics(melt_tables(sources, sql_type, len(slots)), sql_type, counted))
+        if distinct is Distinct.ALL or (distinct is Distinct.NON_NUMERIC and sql_type == "string"):
+            sources = [(tables[table], [field.name for field in own]) for table, own in chosen.items()]
+            statistics.append(_counted_statistics(melt_tables(sources, sql_type, len(slots)), sql_type))
+        else:
+            firsts = accumulate(map(len, chosen.values()), initial=len(slots))
+            statistics += [_plain_statistics(tables[x], chosen[x], at) for x, at in zip(chosen, firsts) if chosen[x]]
         slots += [(table, field) for table, own in chosen.items() for field in own]
     return _named(union_all(statistics), slots).selectExpr(
         "table_name",
@@ -147,9 +165,10 @@ def null_counts(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     measured = [field for field in frame.schema if field.name not in by]
     names = [field.name for field in measured]
-    gaps = melt(assign(frame, {name: f"{quote(name)} IS NULL" for name in names}), names, "int", by)
+    gaps = array_of(f"count(*) - count({quote(name)})" for name in names)
+    totals = summarize(frame, by, {"n_rows": "count(*)", "gaps": gaps}).where("n_rows > 0")
     is_numeric = array_of(str(isinstance(field.dataType, NumericType)) for field in measured)
-    return summarize(gaps, [*by, "slot"], {"n_rows": "count(*)", "n_null": "sum(value)"}).selectExpr(
+    return totals.selectExpr("*", "posexplode(gaps) AS (slot, n_null)").selectExpr(
         *map(quote, by),
         f"{slot_name(names)} AS column_name",
         f"{is_numeric}[slot] AS is_numeric",
