@@ -9,15 +9,15 @@ belongs to the region of each of its leaders. Similar sets always share a signat
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import map_rows, map_values
 from caseloom.llm.columns import DOC_ID, TEXT, unused_name
 from caseloom.llm.components import connected_components
-from caseloom.llm.joins import attach, matched, salted_join, sieve, stored, with_group_totals
+from caseloom.llm.joins import attach, matched, salted_join, stored, with_group_totals
 from caseloom.llm.regions import MEMBER_LOAD, TASK_LOAD, join_regions
-from caseloom.llm.shingles import part_signatures, set_fingerprints, shingle_sets
+from caseloom.llm.shingles import LEVEL_MASK, PARTS_PER_SPARE, part_signatures, set_fingerprints, shingle_sets
 
 
 def _distinct_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -41,22 +41,35 @@ def _distinct_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``doc_id``, ``weight``, and the ``regions`` of each set that shares a signature, as leader and load in order."""
+def _telling_signatures(sets: DataFrame) -> DataFrame:
+    """The shared signatures of each set with their ``leader``, less the most frequent ones that it can spare.
+
+    Similar sets have more signatures in common than either drops, so both keep the rarest of them. A document that
+    only shares boilerplate or a passage with others is left with none.
+    """
     signed = sets.select(DOC_ID, "weight", "n_shingles", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min(DOC_ID).alias("leader"), F.max(DOC_ID).alias("last"))
-    shared = stored(shared.where("leader < last").drop("last"))
-    led = salted_join(sieve(signed, shared, ["signature"])[0], shared, ["signature"], DOC_ID, "inner")
-    led = led.groupBy(DOC_ID).agg(
+    shared = signed.groupBy("signature").agg(F.min(DOC_ID).alias("leader"), F.count("*").alias("frequency"))
+    shared = stored(shared.where("frequency > 1"))
+    # Both sides come straight from a shuffle, so adaptive execution splits the rows of a common signature over tasks.
+    led = matched(signed, shared, ["signature"]).withColumn("level", F.expr(f"int(signature & {LEVEL_MASK})"))
+    rank = F.dense_rank().over(Window.partitionBy(DOC_ID, "level").orderBy(F.desc("frequency"), "signature"))
+    return led.repartition(DOC_ID).withColumn("rank", rank).where(f"rank > shiftleft(1L, level) div {PARTS_PER_SPARE}")
+
+
+def _neighbourhoods(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``weight``, and the ``regions`` of each set that may have a link, as leader and load in order."""
+    led = _telling_signatures(sets).groupBy(DOC_ID).agg(
         F.max("weight").alias("weight"),
         (F.max("n_shingles") + MEMBER_LOAD).alias("own_load"),
         F.min("leader").alias("first"),
         F.collect_set("leader").alias("leader"),
     )
     seats = stored(led.withColumn("leader", F.explode("leader")))
-    totals = {"lowest": (F.min, "first"), "highest": (F.max, "first"), "load": (F.sum, "own_load")}
+    totals = {"n_members": (F.sum, F.lit(1)), "load": (F.sum, "own_load")}
+    totals |= {"lowest": (F.min, "first"), "highest": (F.max, "first")}
     # A region adds nothing if all its members have the same earlier one.
-    needed = with_group_totals(seats, ["leader"], DOC_ID, totals).where("lowest < highest OR lowest = leader")
+    needed = with_group_totals(seats, ["leader"], DOC_ID, totals)
+    needed = needed.where("n_members > 1 AND (lowest < highest OR lowest = leader)")
     regions = F.sort_array(F.collect_list(F.struct("leader", "load")))
     return needed.groupBy(DOC_ID, "weight").agg(regions.alias("regions"))
 

@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 from caseloom.llm.arrays import as_lists, bounds_of, enumerate_runs, flat_values, scramble
 from caseloom.llm.words import find_words, window_hashes
 
+PARTS_PER_SPARE = 6
+LEVEL_MASK = 31
+
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     """The distinct 64-bit hashes of each text's runs of ``width`` words, with A to Z in lower case, in unsigned order.
@@ -38,12 +41,13 @@ def set_fingerprints(sets: pa.ListArray) -> pa.Array:
 
 
 def part_signatures(sets: pa.ListArray, percent: int) -> pa.ListArray:
-    """Signatures of which two sets with a Jaccard similarity of ``percent`` or more have one in common.
+    """Signatures of which two sets with a Jaccard similarity of ``percent`` or more have several in common.
 
     Such sets differ in at most d = size * (100 - percent) / percent shingles. Both are cut by the shingles' leading
-    bits into more than d parts, so that at most d parts differ. Then the largest of their equal parts is among the
-    d + 1 largest of each, and only those are signed: small parts would be shared by chance. The number of parts follows
-    the smaller set, so a set is signed for each number that a partner may call for.
+    bits into m > 1.25 d parts, so more than s = m // ``PARTS_PER_SPARE`` parts are equal. The s + 1 largest of those
+    are among the d + s + 1 largest parts of each set, and only these are signed: small parts would be shared by chance.
+    m follows the smaller set, so a set is signed for each m that a partner may call for. A signature's ``LEVEL_MASK``
+    bits are log2 m.
     """
 
     def differences(sizes: np.ndarray) -> np.ndarray:
@@ -55,18 +59,19 @@ def part_signatures(sets: pa.ListArray, percent: int) -> pa.ListArray:
     values, bounds = flat_values(sets)
     sizes = np.diff(bounds)
     bits, fewest_bits = part_bits(sizes), part_bits(-(-sizes * percent // 100))
-    owners, signatures = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    owners, signatures = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while (signed := (bits >= fewest_bits) & (sizes > 0)).any():
         n_parts, shingles = signed << np.maximum(bits, 0), values.view(np.uint64)[np.repeat(signed, sizes)]
         leading = shingles >> np.repeat(64 - bits, sizes * signed).astype(np.uint64)
         part = np.repeat(bounds_of(n_parts)[:-1], sizes * signed) + leading.view(np.int64)
         part_sizes = np.bincount(part, minlength=n_parts.sum())
         owner, number = enumerate_runs(n_parts)
-        largest = np.argsort((owner << 32) - part_sizes, kind="stable")[number <= differences(sizes)[owner]]
+        n_signed = differences(sizes) + n_parts // PARTS_PER_SPARE + 1
+        largest = np.argsort((owner << 32) - part_sizes, kind="stable")[number < n_signed[owner]]
         owners.append(owner[largest])
-        contents = _sums(shingles, bounds_of(part_sizes))[largest]
-        signatures.append(contents + scramble((n_parts[owner] + number)[largest]))
+        contents = _sums(shingles, bounds_of(part_sizes))[largest] + scramble(number[largest])
+        signatures.append(contents.view(np.int64) & ~LEVEL_MASK | bits[owner[largest]])
         bits = bits - 1
     owners = np.concatenate(owners)
-    ordered = np.concatenate(signatures).view(np.int64)[np.argsort(owners, kind="stable")]
+    ordered = np.concatenate(signatures)[np.argsort(owners, kind="stable")]
     return as_lists(ordered, bounds_of(np.bincount(owners, minlength=len(sets))))

@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,7 +15,7 @@ from caseloom.functions.sql import small_frame
 from caseloom.llm import regions, voronoi
 from caseloom.llm.components import connected_components
 from caseloom.llm.jaccard_join import drop_near_copies, similarity_classes
-from caseloom.llm.shingles import part_signatures, shingle_sets
+from caseloom.llm.shingles import LEVEL_MASK, PARTS_PER_SPARE, part_signatures, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_in
 from tests.support import rows_of
 
@@ -54,12 +55,13 @@ def families():
 
 @settings(deadline=None)
 @given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(1, 100), st.integers(0, 999))
-def test_similar_sets_always_share_a_signature(n_common, n_left, n_right, percent, seed):
+def test_similar_sets_share_more_signatures_than_they_can_spare(n_common, n_left, n_right, percent, seed):
     words = [f"{seed}w{number}" for number in range(n_left + n_common + n_right)]
     sides = [words[: n_left + n_common], words[n_left:]]
     percent = min(percent, 100 * n_common // (n_common + n_left + n_right))
     left, right = part_signatures(shingle_sets(pa.array(map(" ".join, sides)), 1), percent).to_pylist()
-    assert set(left) & set(right)
+    shared = Counter(signature & LEVEL_MASK for signature in set(left) & set(right))
+    assert any(count > 2**level // PARTS_PER_SPARE for level, count in shared.items())
 
 
 def test_cells_find_every_link_with_far_fewer_comparisons(monkeypatch):
@@ -76,15 +78,27 @@ def test_cells_find_every_link_with_far_fewer_comparisons(monkeypatch):
     assert sum(compared) < len(texts) ** 2 / 2
 
 
-@pytest.mark.parametrize("count_links", [True, False], ids=["with counts", "classes only"])
-def test_regions_too_large_for_a_task_are_split_or_tiled_exactly(spark, monkeypatch, count_links):
+def test_a_region_too_large_for_a_task_is_split_and_tiled_without_losing_or_doubling_a_link(spark, monkeypatch):
     ways = {name: Mock(wraps=getattr(regions, name)) for name in ("_into_cells", "_into_tiles")}
     for name, way in ways.items():
         monkeypatch.setattr(regions, name, way)
+    texts = [text for text in families() if words_in(text)]
+    sets = shingle_sets(pa.array(texts), 3)
+    members = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "shingles": sets}))
+    load = len(texts) * regions.MEMBER_LOAD
+    members = members.selectExpr("*", "0L AS region", "1L AS weight", "array(doc_id) AS tags", f"{load}L AS load")
+    findings = regions.join_regions(members, 90, count_links=True, task_load=load // 8).collect()
+    links = plain_links(texts, 3, 90)
+    found = np.bincount([row.doc_id for row in findings], [row.n_links for row in findings], len(texts))
+    np.testing.assert_array_equal(found, links.sum(axis=1))
+    assert all(any(call.args[0].count() for call in way.call_args_list) for way in ways.values())
+
+
+@pytest.mark.parametrize("count_links", [True, False], ids=["with counts", "classes only"])
+def test_classes_are_exact_when_groups_outgrow_a_task(spark, count_links):
     texts, task_load = families(), 20 * regions.MEMBER_LOAD
     found = similarity_classes(documents(spark, enumerate(texts)), 3, 90, count_links, task_load)
     assert rows_of(found) == [row[: 3 + count_links] for row in plain_classes(texts, 3, 90)]
-    assert all(any(call.args[0].count() for call in way.call_args_list) for way in ways.values())
 
 
 def test_odd_rows_have_defined_results(spark):
