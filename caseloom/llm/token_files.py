@@ -15,7 +15,7 @@ Parquet only frames these records, so that Spark's commit protocol and file syst
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -25,11 +25,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseloom.llm.arrays import as_binaries, as_lists, bounds_of, chunks, flat_values, map_rows, map_values, once_per_worker
+from caseloom.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    chunks,
+    flat_bytes,
+    flat_values,
+    map_rows,
+    map_values,
+    once_per_worker,
+)
 from caseloom.llm.columns import DOC_ID, TEXT
 from caseloom.llm.huffman import HuffmanCode, limited_code_lengths
 from caseloom.llm.pieces import encode_by_pieces
 from caseloom.sources import files
+from caseloom.workspace import scratch_folder
 
 RECORD = f"{DOC_ID} long, shard int, n_tokens long, bits binary, checkpoints array<long>"
 
@@ -77,34 +88,40 @@ class _Tokenizer:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-def _tokenizing(spark: SparkSession, definition: str, end_id: int) -> Callable[[pa.Array], pa.ListArray]:
-    """A function for tasks that gives the ids of each text, with ``end_id`` after them."""
+def _stored_ids(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
+    """``doc_id`` and the bytes of its ``ids``, with ``end_id`` after them. Tokenizing costs too much to do twice."""
+    spark = docs.sparkSession
     tokenizer = once_per_worker(spark, _Tokenizer, definition)
 
-    def tokenize(texts: pa.Array) -> pa.ListArray:
+    def tokenize(texts: pa.Array) -> pa.Array:
         ids, bounds = flat_values(tokenizer().encode(texts))
-        return as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        return as_binaries(ended.view(np.uint8), (bounds + np.arange(len(bounds))) * id_type.itemsize)
 
-    return tokenize
+    path = f"{scratch_folder(spark)}/ids"
+    rows = docs.select(F.col(DOC_ID).cast("long"), map_values(F.make_valid_utf8(TEXT), tokenize, "binary").alias("ids"))
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def _count_ids(docs: DataFrame, tokenize: Callable[[pa.Array], pa.ListArray], n_ids: int) -> np.ndarray:
-    """How often each id occurs in all texts. A task sends one row per id at most."""
+def _count_ids(rows: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
+    """How often each id occurs in all documents. A task sends one row per id at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
-        for texts in (chunk for batch in batches for chunk in chunks(batch[TEXT])):
-            counts += np.bincount(tokenize(texts).values.to_numpy(), minlength=n_ids)
+        for ids in (chunk for batch in batches for chunk in chunks(batch["ids"])):
+            counts += np.bincount(flat_bytes(ids)[0].view(id_type), minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     totals = np.zeros(n_ids, np.int64)
-    for token, total in docs.select(TEXT).mapInArrow(count, "id long, count long").groupBy("id").sum("count").collect():
+    by_task = rows.select("ids").mapInArrow(count, "id long, count long")
+    for token, total in by_task.groupBy("id").sum("count").collect():
         totals[token] = total
     return totals
 
 
 def _shard_limits(docs: DataFrame, n_shards: int) -> np.ndarray:
-    """The last id of each shard but the last. Unlike a range shuffle's sampling, this reads no text."""
+    """The last id of each shard but the last. Unlike a range shuffle's sampling, this codes nothing."""
     shares = [number / n_shards for number in range(1, n_shards + 1)]
     (limits,) = docs.select(F.percentile_approx(DOC_ID, shares, max(10_000, 10 * n_shards))).first()
     return np.unique(np.array(limits or [], np.int64))[:-1]
@@ -115,23 +132,25 @@ def write_token_files(
 ) -> None:
     """Tokenize every whole text, append ``end_id``, and write the ids to a new token folder.
 
-    One pass counts the ids of the whole corpus and a second one codes them, so only coded bits are shuffled. The
+    The code comes from the counts of the whole corpus, and only coded bits are shuffled into order. The
     names of special tokens are ordinary text.
 
     A null or empty text is the end id alone. Rows with a null id come first, and rows with equal ids are all written,
     in the order of their bits. Other columns are ignored. No rows give a valid folder without documents.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    docs = docs.select(F.col(DOC_ID).cast("long"), F.make_valid_utf8(TEXT).alias(TEXT))
-    tokenize = _tokenizing(spark, definition, end_id)
-    counts = _count_ids(docs, tokenize, max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
+    n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    id_type = np.min_scalar_type(n_ids - 1)
+    docs = _stored_ids(docs, definition, end_id, id_type)
+    counts = _count_ids(docs, n_ids, id_type)
     lengths = limited_code_lengths(counts, max_bits)
     code = once_per_worker(spark, HuffmanCode, lengths, block_tokens)
     n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TOKENS_PER_SHARD)
     limits = _shard_limits(docs, n_shards)
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        lists = tokenize(rows[TEXT])
+        data, bounds = flat_bytes(rows["ids"])
+        lists = as_lists(data.view(id_type), bounds // id_type.itemsize)
         shards = np.searchsorted(limits, rows[DOC_ID].fill_null(-(1 << 63)).to_numpy()).astype(np.int32)
         columns = [rows[DOC_ID], shards, lists.value_lengths().cast(pa.int64()), *code().pack(lists)]
         return pa.record_batch(columns, [DOC_ID, "shard", "n_tokens", "bits", "checkpoints"])
