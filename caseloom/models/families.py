@@ -40,5 +40,7 @@ SLOW = BoostSettings(learning_rate=0.03, max_trees=6000, max_depth=6, feature_sh
 LONG = replace(SLOW, max_trees=12000)
 DEEP = replace(STANDARD, max_depth=20)
 CAUTIOUS = replace(STANDARD, learning_rate=0.03, max_depth=16, max_leaves=54)
+# With balanced classes the loss is much higher to begin with, so any gain at all is worth another round.
+BALANCED = replace(STANDARD, balanced=True, min_gain=0.0)
 DROPOUT = replace(STANDARD, max_leaves=31, feature_share=1.0, drop_rate=0.1)
 SECOND_STAGE = replace(STANDARD, learning_rate=0.01)
