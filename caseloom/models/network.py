@@ -12,19 +12,22 @@ from caseloom.functions.naming import TARGET
 from caseloom.functions.numbers import finite
 from caseloom.functions.sql import quote
 from caseloom.models.baselines import KEYS, held_out
-from caseloom.models.vectors import cached, vector_of
+from caseloom.models.vectors import cached, n_tasks_for, vector_of
 from caseloom.sources import files
 from caseloom.workspace import checkpoint
 
 HIDDEN_LAYERS = (256, 256)
 
+# MLlib weighs all blocks of cases alike, also the short last one of a task. With this many blocks, that hardly counts.
+MIN_BLOCKS_PER_TASK = 150
+
 
 def network_probabilities(
     rows: DataFrame, inputs: Sequence[str], n_steps: int, model_dir: str, seed: int = 42
 ) -> tuple[DataFrame, dict[int, list[float]]]:
     """Held-out ``probability``, and each fold's training loss before and after each of its L-BFGS steps.
 
-    Every step takes the gradient of all training cases, so the result does not depend on how they are partitioned.
+    Every step takes the gradient of all training cases, so the result hardly depends on how they are partitioned.
     Gaps become 0, and inputs are compressed by asinh and scaled by the training side. Each network is saved, and one
     that ``model_dir`` already has for the same inputs is trained on.
     """
@@ -47,7 +50,10 @@ def network_probabilities(
                 raise ValueError(f"The network in {path} was trained on other inputs.")
             network.setInitialWeights(PipelineModel.load(path).stages[-1].weights)
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-        with cached(training, training.count()) as held:
+        n_cases = training.count()
+        with cached(training, n_cases) as held:
+            block_size = n_cases // (n_tasks_for(n_cases) * MIN_BLOCKS_PER_TASK)
+            network.setBlockSize(min(max(block_size, 1), network.getBlockSize()))
             fitted = Pipeline(stages=[scaler, network]).fit(held)
         losses[fold] = fitted.stages[-1].summary().objectiveHistory
         fitted.write().overwrite().save(path)

@@ -30,10 +30,15 @@ def vector_of(values: Iterable[str], metadata: dict | None = None) -> Column:
     return array_to_vector(F.expr(doubles)).alias("features", metadata=metadata)
 
 
+def n_tasks_for(n_rows: int) -> int:
+    """The most tasks that a fit on this many rows is worth."""
+    return max(n_rows // MIN_ROWS_PER_TASK, 1)
+
+
 @contextmanager
 def cached(vectors: DataFrame, n_rows: int) -> Iterator[DataFrame]:
     """Keep vectors at hand during a fit. Lost ones are computed again from their stored table."""
-    held = vectors.coalesce(max(n_rows // MIN_ROWS_PER_TASK, 1)).persist()
+    held = vectors.coalesce(n_tasks_for(n_rows)).persist()
     try:
         yield held
     finally:
