@@ -9,7 +9,8 @@ from caseloom.functions.sql import small_frame
 from caseloom.operators.assembly import assemble, claim_names
 from caseloom.operators.profiles import Profile
 from caseloom.plans import features
-from caseloom.plans.inputs import RISK_BAND, feature_table, needed_by, with_risk_band
+from caseloom.plans.ensembles import needed_by, with_band_wanted
+from caseloom.plans.inputs import feature_table, with_risk_band
 from caseloom.sources.store import CaseStore
 from tests.support import physical_plan
 
@@ -32,7 +33,7 @@ def test_a_clash_that_numbering_does_not_settle_is_an_error():
 def test_the_risk_band_is_found_in_either_letter_case(spark):
     table = small_frame(spark, [("5% - 8%",)], "riskassesment_302T string")
     assert with_risk_band(table).first().riskassesment_302T_mean == 6.5
-    assert needed_by([], RISK_BAND)("riskassesment_302T")
+    assert with_band_wanted(needed_by([]))("riskassesment_302T")
 
 
 def test_each_source_is_shuffled_once_and_none_is_broadcast(spark, small_store):

@@ -1,6 +1,7 @@
 """The booster, on cases drawn from a known risk."""
 
 from dataclasses import replace
+from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from caseloom.functions.sql import assign
+from caseloom.functions.sql import assign, small_frame
 from caseloom.models import rounds
 from caseloom.models.boosting import Fit, boost, booster
 from caseloom.models.families import BoostSettings
 from caseloom.models.mllib_trees import exported_trees
-from caseloom.models.scoring import probabilities
+from caseloom.models.scoring import FeatureBatch, feature_inputs, probabilities
 from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path, read_card, save_model
-from caseloom.models.vectors import indicator_vector
+from caseloom.models.vectors import GAP, indicator_vector
 from caseloom.workspace import concurrently, materialize
 from tests.support import pairwise_auc
 
@@ -63,6 +64,19 @@ def depth_of(tree: Tree, node: int = 0) -> int:
     return 0 if node < 0 or not tree.splits else 1 + max(depth_of(tree, x) for x in tree.branches[2 * node :][:2])
 
 
+def test_training_vectors_decide_every_split_as_scoring_does(spark):
+    values = product([None, np.nan, -np.inf, -1.0, 0.0, 0.3, np.inf], [None, "", "a", "A", "rare"])
+    table = small_frame(spark, values, "x double, kind string")
+    features, slots = indicator_vector(table.where("kind <> 'rare'"), table.columns, min_leaf=1)
+    inputs = map(F.expr, feature_inputs(table, table.columns))
+    (batch,) = table.select(vector_to_array(features), *inputs).toArrow().combine_chunks().to_batches()
+    (numbers, *flags), scoring = np.array(batch[0].to_pylist()).T, FeatureBatch(batch)
+    for threshold in (GAP / 2, -1.0, 0.0, 0.3):
+        np.testing.assert_array_equal(numbers > threshold, scoring.holds(Split("x", threshold)))
+    assert slots[1:] == [Split("kind", category=text) for text in ("", "A", "a")]
+    np.testing.assert_array_equal(flags, [scoring.holds(split) for split in slots[1:]])
+
+
 def test_exported_trees_score_exactly_like_the_mllib_model(rows, tmp_path):
     non_finite = "array(main, double('inf'), double('-inf'), double('nan'))[int(case_id % 4)]"
     odd = assign(rows, {"main": non_finite})

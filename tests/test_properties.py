@@ -3,13 +3,9 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseloom.models.binning import Candidates
-from caseloom.models.scoring import FEATURE_PREFIX, FeatureBatch
-from caseloom.models.trees import Split
 from caseloom.operators.correlation import merge_moments, pair_moments
 from caseloom.operators.folds import deal_weeks
 
@@ -36,19 +32,3 @@ def test_merged_moments_are_those_of_all_rows(some, others):
     np.testing.assert_array_equal(merged[0], whole[0])
     np.testing.assert_allclose(merged[:, whole[0] > 0], whole[:, whole[0] > 0], atol=1e-9)
     np.testing.assert_array_equal(merged[3:5] == 0, whole[3:5] == 0)
-
-
-@repeatable
-@given(st.lists(st.tuples(gappy_numbers, st.sampled_from([None, "", "a", "A", "rare"])), min_size=1))
-def test_training_codes_decide_every_split_as_scoring_does(rows):
-    numbers, texts = zip(*rows)
-    columns = {f"{FEATURE_PREFIX}x": pa.array(numbers), f"{FEATURE_PREFIX}kind": pa.array(texts, pa.string())}
-    cases = FeatureBatch(pa.record_batch(columns))
-    thresholds = [Split("x", threshold) for threshold in (-math.inf, -1.0, 0.0, 0.3)]
-    candidates = Candidates([thresholds, [Split("kind", category=text) for text in ("", "A", "a")]])
-    codes, expected = candidates.codes(cases), np.array([cases.holds(split) for split in candidates.splits])
-    np.testing.assert_array_equal(candidates.outcomes(codes, np.arange(7)), expected)
-
-    counts = candidates.histogram(codes, np.ones((1, len(rows))), np.zeros(len(rows), np.uint16), 1)
-    holding, failing = candidates.sides(counts[0, 0])
-    np.testing.assert_array_equal([holding, failing], [expected.sum(axis=1), (~expected).sum(axis=1)])
