@@ -8,7 +8,7 @@ without a space therefore cost about n log n, where plain merging is quadratic.
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -16,11 +16,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import as_binaries, bounds_of, flat_bytes, map_values, once_per_worker
-from caseloom.llm.columns import TEXT
+from caseloom.llm.columns import TEXT, with_fields
 from caseloom.llm.pieces import SPLIT_PATTERN, encode_by_pieces
 
 LEAF_BYTES = 4
@@ -94,26 +94,17 @@ class TreeEncoder:
         return encode_by_pieces(texts, lambda pieces: list(map(self._encode_piece, pieces)), self._known)
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``ids``, the tokens of the whole text, without any shuffle. There are no special tokens.
-
-    A null or empty text has no ids. Each row is encoded alone, so repeated rows stay and no rows give no rows. Other
-    columns are kept, but one named ``ids`` is replaced.
-    """
+def _encoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte.")
-    encoder = once_per_worker(docs.sparkSession, TreeEncoder, dict(ranks))
-    return docs.withColumn("ids", map_values(F.col(TEXT), lambda texts: encoder().encode(texts), "array<int>"))
+    encoder = once_per_worker(spark, TreeEncoder, dict(ranks))
+    return lambda texts: encoder().encode(texts)
 
 
-def decode_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that the column ``ids`` stands for, replacing a column of that name.
-
-    Null or empty lists give no bytes. An id that the vocabulary lacks fails the job.
-    """
+def _decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(tokens)
 
     def decode(lists: pa.Array) -> pa.Array:
         leaves = shared.value.take(lists.flatten())
@@ -123,4 +114,32 @@ def decode_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         data, leaf_bounds = flat_bytes(leaves)
         return as_binaries(data, leaf_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
 
-    return docs.withColumn("decoded", map_values(F.col("ids"), decode, "binary"))
+    return decode
+
+
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``ids``, the tokens of the whole text, without any shuffle. There are no special tokens.
+
+    A null or empty text has no ids. Each row is encoded alone, so repeated rows stay and no rows give no rows. Other
+    columns are kept, but one named ``ids`` is replaced.
+    """
+    return docs.withColumn("ids", map_values(F.col(TEXT), _encoding(docs.sparkSession, ranks), "array<int>"))
+
+
+def decode_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes that the column ``ids`` stands for, replacing a column of that name.
+
+    Null or empty lists give no bytes. An id that the vocabulary lacks fails the job.
+    """
+    return docs.withColumn("decoded", map_values(F.col("ids"), _decoding(docs.sparkSession, ranks), "binary"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    encode, decode = _encoding(docs.sparkSession, ranks), _decoding(docs.sparkSession, ranks)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, map_values(F.col(TEXT), round_trip, "struct<ids: array<int>, decoded: binary>"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import flat_values, map_values
-from caseloom.llm.bpe import decode_ids, encode_texts, read_ranks
+from caseloom.llm.bpe import encode_and_decode, read_ranks
 from caseloom.llm.columns import DOC_ID, TEXT, single_spaced, text_or_empty
 from caseloom.llm.exact_dedup import mark_exact_copies
 from caseloom.llm.jaccard_join import similarity_classes
@@ -115,7 +115,7 @@ def huffman_token_files(spark: SparkSession, data_dir: str, output_dir: str | No
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with the multilingual vocabulary, decode the ids again, and report digests of both."""
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return decode_ids(encode_texts(read_documents(spark, data_dir), ranks), ranks).select(
+    return encode_and_decode(read_documents(spark, data_dir), ranks).select(
         DOC_ID,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

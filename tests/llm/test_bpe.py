@@ -6,7 +6,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseloom.llm.bpe import TreeEncoder, decode_ids, encode_texts, read_ranks
+from caseloom.llm.bpe import TreeEncoder, decode_ids, encode_and_decode, encode_texts, read_ranks
 from caseloom.llm.pieces import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -40,6 +40,7 @@ def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark):
     docs = documents(spark, [(*row, "old", 1) for row in rows], "ids string, decoded int")
     expected = [(*row, LIBRARY.encode_ordinary(row[1] or ""), (row[1] or "").encode()) for row in rows]
     assert rows_of(decode_ids(encode_texts(docs, RANKS), RANKS)) == expected
+    assert rows_of(encode_and_decode(docs, RANKS)) == expected
     assert decode_ids(encode_texts(documents(spark, []), RANKS), RANKS).collect() == []
 
 
