@@ -7,7 +7,7 @@ whatever those are named, and a table without rows passes through all stages.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.llm.bpe import decode_ids, encode_texts, read_ranks
+from caseloom.llm.bpe import encode_and_decode, read_ranks
 from caseloom.llm.columns import DOC_ID, text_or_empty
 from caseloom.llm.exact_dedup import drop_exact_copies
 from caseloom.llm.jaccard_join import drop_near_copies
@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row's text, and say whether its ids decode to it again. A null text has no ids."""
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     round_trip = F.col("decoded") == text_or_empty().cast("binary")
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         DOC_ID, "lang", SOURCE, "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip")
     )
 
