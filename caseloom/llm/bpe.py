@@ -4,6 +4,8 @@ A sequence of tokens is the encoding of its bytes exactly if each two neighbours
 merge across one of its seams would also happen between those two alone. So a join re-encodes a window around the
 seam, and doubles it until the pairs at both of its edges pass that test. Every token outside is then final. Long runs
 without a space therefore cost about n log n, where plain merging is quadratic.
+
+Decoding needs no windows: the bytes of the tokens are concatenated up the tree.
 """
 
 import base64
@@ -14,12 +16,13 @@ from itertools import pairwise
 from math import inf
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.llm.arrays import as_binaries, bounds_of, flat_bytes, map_values, once_per_worker
+from caseloom.llm.arrays import as_binaries, bounds_of, enumerate_runs, flat_bytes, map_values, once_per_worker
 from caseloom.llm.columns import TEXT, with_fields
 from caseloom.llm.pieces import SPLIT_PATTERN, encode_by_pieces
 
@@ -94,6 +97,20 @@ class TreeEncoder:
         return encode_by_pieces(texts, lambda pieces: list(map(self._encode_piece, pieces)), self._known)
 
 
+def concatenate_up_the_tree(leaves: pa.Array, counts: np.ndarray) -> pa.BinaryArray:
+    """Reduce each run of ``counts`` leaves to one string, by joining neighbours level by level.
+
+    Neighbours lie side by side in one buffer, so a join drops the bound between them and copies no bytes.
+    """
+    data, bounds = flat_bytes(leaves)
+    while counts.max(initial=0) > 1:
+        n_parents = (counts + 1) // 2
+        tree, parent = enumerate_runs(n_parents)
+        left_children = bounds_of(counts)[tree] + 2 * parent
+        bounds, counts = np.append(bounds[left_children], len(data)), n_parents
+    return as_binaries(data, bounds[bounds_of(counts)])
+
+
 def _encoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte.")
@@ -110,9 +127,7 @@ def _decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.A
         leaves = shared.value.take(lists.flatten())
         if leaves.null_count:
             raise ValueError("An id is not in the vocabulary.")
-        # With the leaves side by side in one buffer, each node above them is the range from its first to its last.
-        data, leaf_bounds = flat_bytes(leaves)
-        return as_binaries(data, leaf_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return concatenate_up_the_tree(leaves, lists.value_lengths().fill_null(0).to_numpy())
 
     return decode
 

@@ -1,12 +1,20 @@
 """Byte-level BPE against the tiktoken library."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseloom.llm.bpe import TreeEncoder, decode_ids, encode_and_decode, encode_texts, read_ranks
+from caseloom.llm.bpe import (
+    TreeEncoder,
+    concatenate_up_the_tree,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+    read_ranks,
+)
 from caseloom.llm.pieces import SPLIT_PATTERN, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -34,6 +42,14 @@ def test_encoding_by_pieces_matches_the_library(texts):
     assert TreeEncoder(RANKS).encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=4), max_size=20)))
+def test_trees_of_any_sizes_concatenate_their_own_leaves(trees):
+    leaves = pa.array([leaf for tree in trees for leaf in tree], pa.binary())
+    roots = concatenate_up_the_tree(leaves, np.array(list(map(len, trees)), np.int32))
+    assert roots.to_pylist() == list(map(b"".join, trees))
+
+
 def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark):
     texts = [*ODD_TEXTS, prose(1, 20_000), prose(2, 3000).replace(" ", "")]
     rows = [(None, "no id"), *enumerate(texts), (99, "x"), (99, "x")]
