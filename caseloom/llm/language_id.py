@@ -159,6 +159,11 @@ def identify_languages(docs: DataFrame, model: LanguageProfiles) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageProfiles, min_score: float | None = None) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score``: by default, that resemble a language more than by chance."""
+    """The rows, unchanged, that score above ``min_score``: by default, that resemble a language more than by chance.
+
+    A text that is null or has no letter goes. A model without languages has no grounds to reject any other text.
+    """
+    if not model.languages:
+        return docs.where(F.col(TEXT).rlike(r"\p{L}"))
     score = _prediction(docs.sparkSession, model)["score"]
     return docs.where(score > (model.chance_score if min_score is None else min_score))

@@ -52,6 +52,12 @@ def test_the_filter_drops_unknown_scripts_and_keeps_repeated_rows(spark, model):
     assert rows_of(keep_known_languages(docs, model)) == [(None, known), (1, known), (1, known)]
 
 
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    rows = [(1, "some text", None), (2, "12 漢字", None), (3, "12 ?!", None), (4, "", None), (5, None, None)]
+    docs = documents(spark, rows, "lang string")
+    assert rows_of(keep_known_languages(docs, learn_languages(docs))) == rows[:2]
+
+
 def test_an_empty_table_teaches_no_language(spark):
     empty = documents(spark, [], "lang string")
     model = learn_languages(empty)
