@@ -124,7 +124,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many words the standard mixture takes from each document."""
+    """Report how many words the standard mixture takes from each document. A repeated row is reported each time."""
     taken = F.col("size") * F.col("copies")
     plan = standard_mixture(read_documents(spark, data_dir))
+    plan = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
     return plan.select(DOC_ID, "size", "source_size", "target", taken.alias("taken"), "copies", "source")
