@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mixture.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their columns unchanged,
-whatever those are named, and a table without rows passes through all stages.
+whatever those are named. Texts of any length are read whole, and a table without rows passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +22,41 @@ from caseloom.workspace import output_folder
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop the texts that resemble none of them.
 
-    So null texts and texts without a letter go. A null ``lang`` is no reason to.
+    So null texts and texts without a letter go. A null ``lang`` is no reason to, and if no row names a language, all
+    other texts stay. Each row is judged alone, so repeated rows share their fate.
     """
     return keep_known_languages(docs, learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the smallest id. Repeated rows become one."""
+    """Keep one row of each text, that with the smallest id.
+
+    Repeated rows become one. A null text equals the empty one, and a null id stays only if no copy has an id.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles. Texts without words stay."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    All rows of a kept id stay, and so do rows with a null id, null texts and texts without words.
+    """
     return drop_near_copies(docs, width=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or repeat each document so that every source, the null one too, meets its target number of words."""
+    """Drop, keep or repeat each document so that every source, the null one too, meets its target number of words.
+
+    Null texts and texts without words go. Repeated rows are taken equally often, and a null id makes no difference.
+    """
     return take_mixture(docs, standard_mixture(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row's text, and say whether its ids decode to it again. A null text has no ids."""
+    """Encode each row's text, and say whether its ids decode to it again.
+
+    A null or empty text has no ids, and repeated rows stay. Only ``doc_id``, ``lang`` and ``source`` are carried on.
+    """
     ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     round_trip = F.col("decoded") == text_or_empty().cast("binary")
     return encode_and_decode(docs, ranks).select(
