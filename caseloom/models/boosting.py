@@ -16,7 +16,7 @@ from caseloom.models.mllib_trees import exported_trees
 from caseloom.models.rounds import boost_by_rounds
 from caseloom.models.scoring import with_log_odds
 from caseloom.models.trees import Model, Split, Tree
-from caseloom.models.vectors import cached, indicator_vector
+from caseloom.models.vectors import indicator_vector, ready_to_fit
 from caseloom.operators.folds import FOLD, balanced_weights
 
 
@@ -71,10 +71,10 @@ def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree) -> li
     else:
         cases = assign(cases, {"_start": literal(prior.leaf_values[0])})
     columns = (F.col(f"_{name}").alias(name) for name in ("label", "weight", "held_out", "start"))
-    with cached(cases.select(features, *columns), n_training) as vectors:
-        if not warm and not fit.settings.drop_rate:
-            return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
-        trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
+    vectors = ready_to_fit(cases.select(features, *columns), n_training)
+    if not warm and not fit.settings.drop_rate:
+        return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
+    trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
     return trees if warm else [prior, *trees]
 
 

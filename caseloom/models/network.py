@@ -12,7 +12,7 @@ from caseloom.functions.naming import TARGET
 from caseloom.functions.numbers import finite
 from caseloom.functions.sql import quote
 from caseloom.models.baselines import KEYS, held_out
-from caseloom.models.vectors import cached, n_tasks_for, vector_of
+from caseloom.models.vectors import n_tasks_for, ready_to_fit, vector_of
 from caseloom.sources import files
 from caseloom.workspace import checkpoint
 
@@ -51,10 +51,9 @@ def network_probabilities(
             network.setInitialWeights(PipelineModel.load(path).stages[-1].weights)
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
         n_cases = training.count()
-        with cached(training, n_cases) as held:
-            block_size = n_cases // (n_tasks_for(n_cases) * MIN_BLOCKS_PER_TASK)
-            network.setBlockSize(min(max(block_size, 1), network.getBlockSize()))
-            fitted = Pipeline(stages=[scaler, network]).fit(held)
+        block_size = n_cases // (n_tasks_for(n_cases) * MIN_BLOCKS_PER_TASK)
+        network.setBlockSize(min(max(block_size, 1), network.getBlockSize()))
+        fitted = Pipeline(stages=[scaler, network]).fit(ready_to_fit(training, n_cases))
         losses[fold] = fitted.stages[-1].summary().objectiveHistory
         fitted.write().overwrite().save(path)
         files.write_json(spark, f"{path}/_inputs.json", list(inputs))

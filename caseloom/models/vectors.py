@@ -1,7 +1,6 @@
 """Feature vectors for MLlib. Whatever they take from the data, they take from the training side alone."""
 
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from caseloom.functions.sql import array_of, assign, literal, quote
 from caseloom.functions.text import category_text
 from caseloom.models.trees import Split
 from caseloom.operators.reshaping import melt
+from caseloom.workspace import checkpoint
 
 # Trees only compare, so gaps get a value below all others. They then fail every threshold, as they do in scoring.
 LARGEST_VALUE = 1e300
@@ -35,14 +35,13 @@ def n_tasks_for(n_rows: int) -> int:
     return max(n_rows // MIN_ROWS_PER_TASK, 1)
 
 
-@contextmanager
-def cached(vectors: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Keep vectors at hand during a fit. Lost ones are computed again from their stored table."""
-    held = vectors.coalesce(n_tasks_for(n_rows)).persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
+def ready_to_fit(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Compute a fit's vectors once, on shared storage. MLlib caches its own compact form of them.
+
+    A fit runs hundreds of stages. With a cache instead, each would carry the expressions of all features as lineage,
+    and serializing those would hold up the scheduler for all fits that run side by side.
+    """
+    return checkpoint(vectors.coalesce(n_tasks_for(n_rows)))
 
 
 def category_values(training: DataFrame, features: Collection[str], min_cases: int = 1) -> dict[str, list[str]]:

@@ -18,9 +18,9 @@ from caseloom.models.families import BoostSettings
 from caseloom.models.mllib_trees import exported_trees
 from caseloom.models.scoring import FeatureBatch, feature_inputs, probabilities
 from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path, read_card, save_model
-from caseloom.models.vectors import GAP, indicator_vector
+from caseloom.models.vectors import GAP, indicator_vector, ready_to_fit
 from caseloom.workspace import concurrently, materialize
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, physical_plan
 
 FEATURES = ["main", "partner", "gappy", "kind", "flag", "noise", "empty"]
 FIXED = BoostSettings(max_trees=6, min_gain=None, learning_rate=0.3, max_depth=4)
@@ -77,6 +77,13 @@ def test_training_vectors_decide_every_split_as_scoring_does(spark):
     np.testing.assert_array_equal(flags, [scoring.holds(split) for split in slots[1:]])
 
 
+def test_vectors_that_are_ready_to_fit_no_longer_refer_to_their_table(rows, cases):
+    vectors = rows.select(indicator_vector(rows, FEATURES, min_leaf=20)[0])
+    ready = ready_to_fit(vectors, len(cases))
+    assert "FileScan" in physical_plan(vectors) and "FileScan" not in physical_plan(ready)
+    assert ready.count() == len(cases)
+
+
 def test_exported_trees_score_exactly_like_the_mllib_model(rows, tmp_path):
     non_finite = "array(main, double('inf'), double('-inf'), double('nan'))[int(case_id % 4)]"
     odd = assign(rows, {"main": non_finite})
