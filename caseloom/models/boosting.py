@@ -72,7 +72,7 @@ def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree) -> li
         cases = assign(cases, {"_start": literal(prior.leaf_values[0])})
     columns = (F.col(f"_{name}").alias(name) for name in ("label", "weight", "held_out", "start"))
     vectors = ready_to_fit(cases.select(features, *columns), n_training)
-    if not warm and not fit.settings.drop_rate:
+    if not (warm or fit.settings.drop_rate or fit.settings.balanced):
         return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
     trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
     return trees if warm else [prior, *trees]

@@ -1,5 +1,7 @@
 """Boosting round by round, for what MLlib's booster cannot do: starting from saved trees, and dropping trees.
 
+Class-weighted fits come here too. That booster takes its first tree at full weight, which overfits the few heavy cases.
+
 Each round fits one MLlib regression tree to the Newton step of the log loss. The table of cases carries every tree's
 output, so the log-odds under any weighting of the trees are one expression.
 """
