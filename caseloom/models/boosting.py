@@ -62,7 +62,7 @@ def _boost_from_scratch(cases: DataFrame, slots: Sequence[Split], settings: Boos
     return [tree.scaled(2 * weight) for tree, weight in zip(exported_trees(fitted, slots), fitted.treeWeights)]
 
 
-def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree) -> list[Tree]:
+def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree, at_once: int) -> list[Tree]:
     """The new trees of a fit, from cases with their features, ``_label``, ``_weight`` and ``_held_out``."""
     min_leaf, warm = fit.settings.min_leaf(n_training), bool(fit.start and fit.start.trees)
     features, slots = indicator_vector(cases.where("NOT _held_out"), fit.features, min_leaf)
@@ -71,15 +71,15 @@ def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree) -> li
     else:
         cases = assign(cases, {"_start": literal(prior.leaf_values[0])})
     columns = (F.col(f"_{name}").alias(name) for name in ("label", "weight", "held_out", "start"))
-    vectors = ready_to_fit(cases.select(features, *columns), n_training)
+    vectors = ready_to_fit(cases.select(features, *columns), n_training, at_once)
     if not (warm or fit.settings.drop_rate or fit.settings.balanced):
         return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
     trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
     return trees if warm else [prior, *trees]
 
 
-def boost(rows: DataFrame, fit: Fit, label: str = TARGET) -> Fitted:
-    """Fit one model on a stored table with ``fold``, the label and the features.
+def boost(rows: DataFrame, fit: Fit, label: str = TARGET, at_once: int = 1) -> Fitted:
+    """Fit one model on a stored table with ``fold``, the label and the features, as one of ``at_once`` running fits.
 
     The held-out fold only decides when to stop; if it is to decide but has no cases, one round is kept. A training side
     without both classes gives a constant model.
@@ -98,6 +98,6 @@ def boost(rows: DataFrame, fit: Fit, label: str = TARGET) -> Fitted:
     added = [prior := Tree(0, [], [0.0 if trees else log(odds)])]
     if n_neg and n_pos:
         roles = {"_label": f"double({is_one})", "_weight": value_for(is_one, weights, "double"), "_held_out": held_out}
-        added = _added_trees(assign(rows, roles), replace(fit, settings=settings), n_neg + n_pos, prior)
+        added = _added_trees(assign(rows, roles), replace(fit, settings=settings), n_neg + n_pos, prior, at_once)
     trees += [tree._replace(number=number) for number, tree in enumerate(added, trees[-1].number + 1 if trees else 0)]
     return Fitted(fit, Model(fit.group, fit.fold, trees), n_neg + n_pos, weights)

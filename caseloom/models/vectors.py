@@ -1,6 +1,7 @@
 """Feature vectors for MLlib. Whatever they take from the data, they take from the training side alone."""
 
 from collections.abc import Collection, Iterable
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from caseloom.functions.sql import array_of, assign, literal, quote
 from caseloom.functions.text import category_text
 from caseloom.models.trees import Split
 from caseloom.operators.reshaping import melt
-from caseloom.workspace import checkpoint
+from caseloom.workspace import MAX_CONCURRENT_JOBS, checkpoint
 
 # Trees only compare, so gaps get a value below all others. They then fail every threshold, as they do in scoring.
 LARGEST_VALUE = 1e300
@@ -23,6 +24,9 @@ MAX_CATEGORY_VALUES = 50_000
 # Each task returns statistics of a size that only the model sets, so tasks with few rows are mostly overhead.
 MIN_ROWS_PER_TASK = 20_000
 
+# Vectors are about ten times the size of the Parquet that they come from, so its splits are too coarse for them.
+MAX_ROWS_PER_TASK = 100_000
+
 
 def vector_of(values: Iterable[str], metadata: dict | None = None) -> Column:
     """The column ``features``. MLlib wants at least one, so without any it is a constant."""
@@ -35,13 +39,31 @@ def n_tasks_for(n_rows: int) -> int:
     return max(n_rows // MIN_ROWS_PER_TASK, 1)
 
 
-def ready_to_fit(vectors: DataFrame, n_rows: int) -> DataFrame:
+def fits_at_once(rows: DataFrame, n_fits: int) -> int:
+    """How many fits on a stored table to run side by side: enough for two tasks per core.
+
+    Each running fit caches its own copy of the cases, so any more would only push each other out of memory.
+    """
+    n_cores, n_tasks = rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / MAX_ROWS_PER_TASK)
+    return max(min(n_fits, MAX_CONCURRENT_JOBS, ceil(2 * n_cores / max(n_tasks, 1))), 1)
+
+
+def ready_to_fit(vectors: DataFrame, n_rows: int, at_once: int = 1) -> DataFrame:
     """Compute a fit's vectors once, on shared storage. MLlib caches its own compact form of them.
 
     A fit runs hundreds of stages. With a cache instead, each would carry the expressions of all features as lineage,
     and serializing those would hold up the scheduler for all fits that run side by side.
+
+    Every task shuffles the statistics of every tree node, so ``at_once`` fits share the cores rather than each
+    spreading over all of them.
     """
-    return checkpoint(vectors.coalesce(n_tasks_for(n_rows)))
+    own_cores = ceil(vectors.sparkSession.sparkContext.defaultParallelism / at_once)
+    n_tasks = min(n_tasks_for(n_rows), own_cores)
+    if n_tasks == 1:
+        return checkpoint(vectors.coalesce(1))
+    # MLlib's seeded draws follow the order of the rows, which a shuffle alone leaves to chance.
+    numbered = vectors.withColumn("_row", F.monotonically_increasing_id())
+    return checkpoint(numbered.repartition(n_tasks, "_row").sortWithinPartitions("_row").drop("_row"))
 
 
 def category_values(training: DataFrame, features: Collection[str], min_cases: int = 1) -> dict[str, list[str]]:

@@ -69,8 +69,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
     """Submit independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
