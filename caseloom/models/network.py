@@ -12,7 +12,8 @@ from caseloom.functions.naming import TARGET
 from caseloom.functions.numbers import finite
 from caseloom.functions.sql import quote
 from caseloom.models.baselines import KEYS, held_out
-from caseloom.models.vectors import n_tasks_for, ready_to_fit, vector_of
+from caseloom.models.vectors import fits_at_once, n_tasks_for, ready_to_fit, vector_of
+from caseloom.operators.folds import N_FOLDS
 from caseloom.sources import files
 from caseloom.workspace import checkpoint
 
@@ -60,4 +61,4 @@ def network_probabilities(
         scored = PipelineModel.load(path).transform(cases)
         return scored.select(*KEYS, vector_to_array("by_class")[1].alias("probability"))
 
-    return held_out(vectors, fit_and_predict), losses
+    return held_out(vectors, fit_and_predict, fits_at_once(rows, N_FOLDS)), losses
