@@ -1,6 +1,8 @@
 """Ranking across tasks, dictionaries, lookups and imputation."""
 
 import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -46,6 +48,17 @@ def test_a_small_dictionary_is_broadcast_once_and_nothing_is_shuffled(spark):
     assert final_plan.count("- BroadcastExchange") == 1 and "- Exchange" not in final_plan
 
 
+def test_many_columns_are_encoded_in_short_chains_of_joins(spark):
+    names = [f"c{i}" for i in range(14)]
+    cases = spark.range(9).selectExpr("id AS case_id", *(f"string(nullif(id % {i + 1}, 8)) AS c{i}" for i in range(14)))
+    encoded = encode(cases, names, checkpoint(dictionary(cases, names)))
+    assert rows_of(encoded) == [(x, *(-1 if x % n == 8 else x % n for n in range(1, 15))) for x in range(9)]
+    final_plan = physical_plan(encoded).split("Initial Plan")[0]
+    joins_by_method = Counter(re.findall(r"\*\((\d+)\) BroadcastHashJoin", final_plan))
+    assert joins_by_method.total() == 14 and max(joins_by_method.values()) <= 6
+    assert final_plan.count("- BroadcastExchange") == 1 and "- Exchange" not in final_plan
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "broadcast"])
 def test_lookups_agree_and_spread_a_hot_key(spark, many_tasks, limit):
     rows = spark.range(3000).selectExpr("id AS case_id", "nullif(if(id % 2 = 0, 0, id % 100), 7) AS key")
