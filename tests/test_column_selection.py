@@ -3,12 +3,14 @@
 import math
 import statistics
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from caseloom.functions.sql import small_frame
+from caseloom.operators import correlation
 from caseloom.operators.column_filters import PRESETS
 from caseloom.operators.column_stats import ColumnStats, Distinct, column_stats
 from caseloom.operators.correlation import correlated_groups, correlations, most_varied
@@ -161,3 +163,12 @@ def test_the_training_csv_matches_pandas(spark, medium_store, tmp_path):
     assert list(report.n_filled) == list(written.count())
     assert list(report.n_distinct) == list(written.nunique())
     assert list(report.max_value.dropna()) == list(written.select_dtypes("number").astype(float).max())
+
+
+def test_values_are_counted_only_in_groups_with_a_choice(spark, monkeypatch):
+    frame = spark.range(100).selectExpr("id div 10 AS coarse", "id % 2 AS alone", "id AS fine", "id + 1 AS tied")
+    groups = correlated_groups(frame, column_stats(frame))
+    monkeypatch.setattr(correlation, "column_stats", counting := Mock(wraps=column_stats))
+    assert correlation.representatives(frame, groups) == ["fine", "alone"]
+    assert correlation.representatives(frame, groups[1:]) == ["alone"]
+    assert [call.args[0].columns for call in counting.call_args_list] == [["coarse", "fine", "tied"]]
