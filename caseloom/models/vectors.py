@@ -58,7 +58,7 @@ def ready_to_fit(vectors: DataFrame, n_rows: int, at_once: int = 1) -> DataFrame
     spreading over all of them.
     """
     own_cores = ceil(vectors.sparkSession.sparkContext.defaultParallelism / at_once)
-    n_tasks = min(n_tasks_for(n_rows), own_cores)
+    n_tasks = max(min(n_tasks_for(n_rows), own_cores), ceil(n_rows / MAX_ROWS_PER_TASK))
     if n_tasks == 1:
         return checkpoint(vectors.coalesce(1))
     # MLlib's seeded draws follow the order of the rows, which a shuffle alone leaves to chance.

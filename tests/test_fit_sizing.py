@@ -16,6 +16,14 @@ def test_fits_that_run_together_share_the_cores(spark, monkeypatch):
     assert n_cores <= 5 * ready_to_fit(cases, 100 * n_cores, at_once=5).rdd.getNumPartitions() < n_cores + 5
 
 
+def test_one_large_split_is_dealt_evenly_and_in_a_fixed_order(spark):
+    n_rows = 250_000
+    tasks = ids_by_task(ready_to_fit(spark.range(0, n_rows, 1, 1), n_rows, at_once=1000))
+    assert max(map(len, tasks)) <= 100_000
+    assert tasks == [sorted(ids) for ids in tasks]
+    assert sorted(x for ids in tasks for x in ids) == list(range(n_rows))
+
+
 def test_fits_that_fill_the_cluster_take_turns(spark):
     one_task_per_core = spark.sparkContext.defaultParallelism * vectors.MAX_ROWS_PER_TASK
     sizes = [one_task_per_core, 2 * one_task_per_core]
