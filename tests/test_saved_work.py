@@ -24,6 +24,8 @@ def save_stump(spark, folder, group: str, split: Split, recipe: Recipe) -> None:
 
 def test_cases_without_labels_are_scored_and_without_models_too(spark, small_store, tmp_path):
     shutil.copytree(small_store, tmp_path / "in", ignore=shutil.ignore_patterns("case_base.parquet"))
+    # The copy of a read-only store is read-only too.
+    (tmp_path / "in").chmod(0o700)
     pq.write_table(pq.read_table(f"{small_store}/case_base.parquet").drop("target"), tmp_path / "in/case_base.parquet")
     scored = scoring.score_unlabelled_cases(spark, f"{tmp_path}/in")
     assert_matches_sql(scored, scoring_sql.UNLABELLED_SCORES, small_store)
