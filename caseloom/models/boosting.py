@@ -1,6 +1,6 @@
-"""Gradient-boosted trees on log loss, fitted by MLlib on all training cases and returned in the saved models' form."""
+"""Gradient-boosted trees on log loss, fitted on all training cases and returned in the saved models' form."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from math import log
 from typing import NamedTuple
@@ -9,15 +9,20 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.naming import TARGET
+from caseloom.functions.naming import TARGET, category_columns, numeric_columns
 from caseloom.functions.sql import assign, literal, value_for
 from caseloom.models.families import MAX_BINS, BoostSettings
+from caseloom.models.joint import Goal, boost_jointly
 from caseloom.models.mllib_trees import exported_trees
 from caseloom.models.rounds import boost_by_rounds
 from caseloom.models.scoring import with_log_odds
 from caseloom.models.trees import Model, Split, Tree
-from caseloom.models.vectors import indicator_vector, ready_to_fit
+from caseloom.models.vectors import fits_at_once, indicator_vector, ready_to_fit
 from caseloom.operators.folds import FOLD, balanced_weights
+from caseloom.workspace import concurrently
+
+# Up to here MLlib takes its bins from every case, and its jobs are short enough to run a series of them for each fit.
+MAX_ROWS_FITTED_APART = MAX_BINS**2
 
 
 @dataclass(frozen=True)
@@ -62,20 +67,60 @@ def _boost_from_scratch(cases: DataFrame, slots: Sequence[Split], settings: Boos
     return [tree.scaled(2 * weight) for tree, weight in zip(exported_trees(fitted, slots), fitted.treeWeights)]
 
 
-def _added_trees(cases: DataFrame, fit: Fit, n_training: int, prior: Tree, at_once: int) -> list[Tree]:
+class _Prepared(NamedTuple):
+    """A fit with what the sizes of its classes settle. ``prior`` is the constant tree of the training side."""
+
+    fit: Fit
+    settings: BoostSettings
+    n_cases: int
+    class_weights: dict[int, float]
+    prior: Tree
+
+    @property
+    def warm(self) -> bool:
+        return bool(self.fit.start and self.fit.start.trees)
+
+    @property
+    def by_rounds(self) -> bool:
+        return bool(self.warm or self.settings.drop_rate or self.settings.balanced)
+
+    def goal(self) -> Goal:
+        trees = self.fit.start.trees if self.warm else [self.prior] if self.by_rounds else []
+        start, weights = Model(self.fit.group, self.fit.fold, trees), (self.class_weights[0], self.class_weights[1])
+        return Goal(start, self.settings, self.fit.features, self.n_cases, weights)
+
+    def fitted(self, added: Sequence[Tree]) -> Fitted:
+        trees = list(self.fit.start.trees) if self.warm else []
+        if len(self.class_weights) < 2 or (self.by_rounds and not self.warm):
+            added = [self.prior, *added]
+        first = trees[-1].number + 1 if trees else 0
+        trees += [tree._replace(number=number) for number, tree in enumerate(added, first)]
+        return Fitted(self.fit, Model(self.fit.group, self.fit.fold, trees), self.n_cases, self.class_weights)
+
+
+def _prepared(rows: DataFrame, fit: Fit, label: str) -> _Prepared:
+    settings, held_out = fit.settings, f"{FOLD} = {fit.fold}"
+    by_class = (f"count_if(NOT {held_out} AND int({label} = 1) = {value})" for value in (0, 1))
+    n_neg, n_pos, n_held_out = rows.selectExpr(*by_class, f"count_if({held_out})").first()
+    weights = {x: weight if settings.balanced else 1.0 for x, weight in balanced_weights({0: n_neg, 1: n_pos}).items()}
+    if settings.min_gain is not None and not n_held_out:
+        settings = replace(settings, max_trees=1, min_gain=None)
+    odds = (weights.get(1, 1) * n_pos + 0.5) / (weights.get(0, 1) * n_neg + 0.5)
+    prior = Tree(0, [], [0.0 if fit.start and fit.start.trees else log(odds)])
+    return _Prepared(fit, settings, n_neg + n_pos, weights, prior)
+
+
+def _added_trees(cases: DataFrame, prepared: _Prepared, at_once: int) -> list[Tree]:
     """The new trees of a fit, from cases with their features, ``_label``, ``_weight`` and ``_held_out``."""
-    min_leaf, warm = fit.settings.min_leaf(n_training), bool(fit.start and fit.start.trees)
+    fit, settings, min_leaf = prepared.fit, prepared.settings, prepared.settings.min_leaf(prepared.n_cases)
     features, slots = indicator_vector(cases.where("NOT _held_out"), fit.features, min_leaf)
-    if warm:
+    if prepared.warm:
         cases = with_log_odds(cases, fit.start, "_start")
     else:
-        cases = assign(cases, {"_start": literal(prior.leaf_values[0])})
+        cases = assign(cases, {"_start": literal(prepared.prior.leaf_values[0])})
     columns = (F.col(f"_{name}").alias(name) for name in ("label", "weight", "held_out", "start"))
-    vectors = ready_to_fit(cases.select(features, *columns), n_training, at_once)
-    if not (warm or fit.settings.drop_rate or fit.settings.balanced):
-        return _boost_from_scratch(vectors, slots, fit.settings, min_leaf)
-    trees = boost_by_rounds(vectors, slots, fit.settings, min_leaf)
-    return trees if warm else [prior, *trees]
+    vectors = ready_to_fit(cases.select(features, *columns), prepared.n_cases, at_once)
+    return (boost_by_rounds if prepared.by_rounds else _boost_from_scratch)(vectors, slots, settings, min_leaf)
 
 
 def boost(rows: DataFrame, fit: Fit, label: str = TARGET, at_once: int = 1) -> Fitted:
@@ -84,20 +129,35 @@ def boost(rows: DataFrame, fit: Fit, label: str = TARGET, at_once: int = 1) -> F
     The held-out fold only decides when to stop; if it is to decide but has no cases, one round is kept. A training side
     without both classes gives a constant model.
     """
-    settings, held_out, is_one = fit.settings, f"{FOLD} = {fit.fold}", f"int({label} = 1)"
-    by_class = (f"count_if(NOT {held_out} AND {is_one} = {value})" for value in (0, 1))
-    n_neg, n_pos, n_held_out = rows.selectExpr(*by_class, f"count_if({held_out})").first()
-    weights = {x: weight if settings.balanced else 1.0 for x, weight in balanced_weights({0: n_neg, 1: n_pos}).items()}
-    if settings.min_gain is None:
+    prepared, held_out, is_one = _prepared(rows, fit, label), f"{FOLD} = {fit.fold}", f"int({label} = 1)"
+    if len(prepared.class_weights) < 2:
+        return prepared.fitted([])
+    if fit.settings.min_gain is None:
         rows = rows.where(f"NOT {held_out}")
-    elif not n_held_out:
-        settings = replace(settings, max_trees=1, min_gain=None)
-
-    trees = list(fit.start.trees) if fit.start else []
-    odds = (weights.get(1, 1) * n_pos + 0.5) / (weights.get(0, 1) * n_neg + 0.5)
-    added = [prior := Tree(0, [], [0.0 if trees else log(odds)])]
-    if n_neg and n_pos:
-        roles = {"_label": f"double({is_one})", "_weight": value_for(is_one, weights, "double"), "_held_out": held_out}
-        added = _added_trees(assign(rows, roles), replace(fit, settings=settings), n_neg + n_pos, prior, at_once)
-    trees += [tree._replace(number=number) for number, tree in enumerate(added, trees[-1].number + 1 if trees else 0)]
-    return Fitted(fit, Model(fit.group, fit.fold, trees), n_neg + n_pos, weights)
+    weight = value_for(is_one, prepared.class_weights, "double")
+    cases = assign(rows, {"_label": f"double({is_one})", "_weight": weight, "_held_out": held_out})
+    return prepared.fitted(_added_trees(cases, prepared, at_once))
+
+
+def boost_all(
+    rows: DataFrame, fits: Sequence[Fit], label: str = TARGET, on_fitted: Callable[[Fitted], None] | None = None
+) -> list[Fitted]:
+    """``boost`` several models, handing each to ``on_fitted`` as it ends. On a large table they share their scans."""
+    spark, done = rows.sparkSession, {}
+
+    def finish(place: int, fitted: Fitted) -> None:
+        done[place] = fitted
+        if on_fitted:
+            on_fitted(fitted)
+
+    if rows.count() > MAX_ROWS_FITTED_APART:
+        prepared = concurrently(spark, lambda fit: _prepared(rows, fit, label), fits)
+        usable = {*numeric_columns(rows), *category_columns(rows)}
+        joint = [i for i, x in enumerate(prepared) if len(x.class_weights) == 2 and usable.intersection(x.fit.features)]
+        if joint:
+            for number, trees in boost_jointly(rows, [prepared[place].goal() for place in joint], label):
+                finish(joint[number], prepared[joint[number]].fitted(trees))
+    if apart := [place for place in range(len(fits)) if place not in done]:
+        at_once = fits_at_once(rows, len(apart))
+        concurrently(spark, lambda place: finish(place, boost(rows, fits[place], label, at_once)), apart, at_once)
+    return [done[place] for place in range(len(fits))]

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame
 
 from caseloom.functions.naming import CASE_ID, TARGET
 from caseloom.functions.numbers import probability
-from caseloom.models.boosting import Fit, Fitted, boost
+from caseloom.models.boosting import Fit, Fitted, boost_all
 from caseloom.models.families import BoostSettings
 from caseloom.models.recipes import STANDARD_RECIPE, Recipe
 from caseloom.models.scoring import held_out_log_odds
 from caseloom.models.trees import Model, save_model
-from caseloom.models.vectors import fits_at_once
 from caseloom.operators.catalog import Catalog
 from caseloom.operators.folds import FOLD, N_FOLDS
 from caseloom.operators.metrics import roc_auc
 from caseloom.sources.parquet import write_table
 from caseloom.sources.run_log import Score, append_scores, fold_scores
-from caseloom.workspace import concurrently
 
 FOLDS = range(1, N_FOLDS + 1)
 
@@ -64,22 +62,19 @@ def fit_and_save(
     **notes: Any,
 ) -> list[Fitted]:
     """Fit models side by side, and store each as it ends. Its card has its catalog, recipe, settings and ``notes``."""
-    at_once = fits_at_once(rows, len(fits))
 
-    def fit_one(fit: Fit) -> Fitted:
-        fitted = boost(rows, fit, label, at_once)
+    def save(fitted: Fitted) -> None:
+        fit = fitted.fit
         card = asdict(Catalog.of(rows, without=set(rows.columns) - set(fit.features)))
         card |= {"recipe": recipe._asdict(), "label": label, "n_cases": fitted.n_cases}
         save_model(rows.sparkSession, output_dir, fitted.model, card | {"settings": asdict(fit.settings)} | notes)
-        return fitted
 
-    return concurrently(rows.sparkSession, fit_one, fits, at_once)
+    return boost_all(rows, fits, label, save)
 
 
 def with_validated_rounds(rows: DataFrame, settings: BoostSettings, features: Collection[str]) -> BoostSettings:
     """Settings for a fit on all rows, whose own loss never stops falling: as many rounds as the folds' models keep."""
-    fits, at_once = fold_fits("trial", settings, features), fits_at_once(rows, N_FOLDS)
-    trials = concurrently(rows.sparkSession, lambda fit: boost(rows, fit, at_once=at_once), fits, at_once)
+    trials = boost_all(rows, fold_fits("trial", settings, features))
     return replace(settings, max_trees=round(fmean(len(trial.model.trees) for trial in trials)), min_gain=None)
 
 

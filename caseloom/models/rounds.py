@@ -44,6 +44,12 @@ def _held_out_loss(cases: DataFrame, weights: Sequence[float]) -> float:
     return scored.selectExpr(f"avg(weight * ({smoothed_log_loss('log_odds', 'label', 0.0)}))").collect()[0][0]
 
 
+def weights_after(weights: Sequence[float], dropped: Sequence[bool], learning_rate: float) -> list[float]:
+    """The weights of the earlier trees and, last, that of a new one which was fitted without the ``dropped``."""
+    share = 1 / (1 + learning_rate) if any(dropped) else 1.0
+    return [*(share * weight if out else weight for weight, out in zip(weights, dropped)), share * learning_rate]
+
+
 def boost_by_rounds(cases: DataFrame, slots: Sequence[Split], settings: BoostSettings, min_leaf: int) -> list[Tree]:
     """The trees to add to the log-odds ``start`` of cases with ``features``, ``label``, ``weight`` and ``held_out``.
 
@@ -66,10 +72,8 @@ def boost_by_rounds(cases: DataFrame, slots: Sequence[Split], settings: BoostSet
         dropped = [draw.random() < settings.drop_rate for _ in trees]
         steps = _newton_steps(cases, [0.0 if out else weight for weight, out in zip(weights, dropped)])
         fitted = learner.setSeed(settings.seed + len(trees)).fit(steps)
-        share = 1 / (1 + settings.learning_rate) if any(dropped) else 1.0
         trees += exported_trees(fitted, slots)
-        weights = [share * weight if out else weight for weight, out in zip(weights, dropped)]
-        weights.append(share * settings.learning_rate)
+        weights = weights_after(weights, dropped, settings.learning_rate)
         cases = assign(fitted.transform(cases), {"outputs": "array_append(outputs, prediction)"}).drop("prediction")
         if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
             cases = checkpoint(cases)
