@@ -6,8 +6,8 @@ from collections import Counter
 
 import pytest
 
-from caseloom.functions.sql import small_frame
-from caseloom.operators.encoding import dictionary, encode
+from caseloom.functions.sql import array_of, assign, literal, small_frame
+from caseloom.operators.encoding import dictionary, encode, fold_dictionaries
 from caseloom.operators.imputation import fill_with_mean, fill_with_zero
 from caseloom.operators.lookup import look_up, pruned_to_cases
 from caseloom.operators.ranking import lowest_rows, with_positions
@@ -59,6 +59,18 @@ def test_many_columns_are_encoded_in_short_chains_of_joins(spark):
     assert final_plan.count("- BroadcastExchange") == 1 and "- Exchange" not in final_plan
 
 
+@pytest.mark.parametrize("make_dictionary", [dictionary, fold_dictionaries])
+def test_a_wide_table_is_joined_only_for_its_many_valued_columns(spark, make_dictionary):
+    odd = array_of(map(literal, [None, "", "it's", "back\\slash", "${x}", "\U0001d40e"]))
+    texts = {"odd": f"{odd}[int(id % 6)]", "rare": "string(id = 7)", "many": "string(id % 299)", "no": "string(NULL)"}
+    numbers = {"case_id": "id", "fold": "int(id % 5 + 1)"} | {f"x{i}": f"id + {i}" for i in range(100)}
+    cases = assign(spark.range(600), numbers | texts)
+    entries = checkpoint(make_dictionary(cases, list(texts)))
+    encoded = encode(cases, list(texts), entries)
+    assert physical_plan(encoded).count("BroadcastHashJoin") == 1
+    assert rows_of(encoded) == rows_of(encode(cases, list(texts), entries, max_broadcast_bytes=0))
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "broadcast"])
 def test_lookups_agree_and_spread_a_hot_key(spark, many_tasks, limit):
     rows = spark.range(3000).selectExpr("id AS case_id", "nullif(if(id % 2 = 0, 0, id % 100), 7) AS key")
