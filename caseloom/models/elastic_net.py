@@ -4,7 +4,7 @@ It minimizes half the mean squared error + l1 * sum|w| + l2 / 2 * sum(w^2), leav
 their own units differ by many orders of magnitude, which stalls MLlib's iterative solver far from that minimum.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,8 @@ def moments_by_fold(cases: DataFrame) -> dict[int, Moments]:
             values, folds = batch["values"].flatten().to_numpy().reshape(-1, len(center)), batch[FOLD].to_numpy()
             design = np.column_stack([np.ones(len(folds)), values - center])
             for fold in np.unique(folds):
-                sums[fold] = sums.get(fold, 0) + design[folds == fold].T @ design[folds == fold]
+                own = design[folds == fold]
+                sums[fold] = sums.get(fold, 0) + own.T @ own
         for fold, total in sums.items():
             columns = [np.full(total.size, fold, np.int64), np.arange(total.size), total.ravel()]
             yield pa.record_batch(columns, [FOLD, "cell", "x"])
@@ -83,8 +84,8 @@ def _minimize(hessian: np.ndarray, linear: np.ndarray, penalties: np.ndarray) ->
     raise ArithmeticError("The elastic net did not reach its minimum; its features are too nearly collinear.")
 
 
-def fit_elastic_net(parts: Sequence[Moments], l1: float, l2: float) -> tuple[np.ndarray, float]:
-    """The weights and the intercept for the cases of all parts together. Without cases, the score is 0."""
+def _fit(parts: Sequence[Moments], l2: float, solve: Callable[..., np.ndarray]) -> tuple[np.ndarray, float]:
+    """Pool the parts, and let ``solve`` find the weights from the scaled Hessian, the linear term and the scales."""
     if not parts:
         return np.zeros(0), 0.0
     n = sum(part.n for part in parts)
@@ -92,5 +93,17 @@ def fit_elastic_net(parts: Sequence[Moments], l1: float, l2: float) -> tuple[np.
     covariances = sum(x.products + x.n * np.outer(x.means - means, x.means - means) for x in parts) / n
     hessian = covariances[:-1, :-1] + l2 * np.eye(len(means) - 1)
     scales = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
-    weights = _minimize(hessian / np.outer(scales, scales), covariances[:-1, -1] / scales, l1 / scales) / scales
+    weights = solve(hessian / np.outer(scales, scales), covariances[:-1, -1] / scales, scales) / scales
     return weights, float(means[-1] - weights @ means[:-1])
+
+
+def fit_elastic_net(parts: Sequence[Moments], l1: float, l2: float) -> tuple[np.ndarray, float]:
+    """The weights and the intercept for the cases of all parts together. Without cases, the score is 0."""
+    return _fit(parts, l2, lambda hessian, linear, scales: _minimize(hessian, linear, l1 / scales))
+
+
+def fit_ridge(parts: Sequence[Moments], penalty: float) -> tuple[np.ndarray, float]:
+    """Like ``fit_elastic_net``, for the summed squared errors + penalty * sum(w^2)."""
+    l2 = penalty / max(sum(part.n for part in parts), 1)
+    # Beside equal features of huge variance the penalty is lost in rounding, and the Hessian is singular.
+    return _fit(parts, l2, lambda hessian, linear, _: np.linalg.lstsq(hessian, linear, rcond=np.finfo(float).eps)[0])

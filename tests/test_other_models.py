@@ -13,7 +13,7 @@ from caseloom.models.blending import Blend
 from caseloom.models.elastic_net import fit_elastic_net, moments_by_fold
 from caseloom.models.network import network_probabilities
 from caseloom.plans import encoding_sql, validation_sql
-from tests.support import pairwise_auc, run_sql
+from tests.support import pairwise_auc, physical_plan, run_sql
 
 FEATURES = ["small", "large", "copy", "flat"]
 
@@ -39,6 +39,19 @@ def test_ridge_matches_its_closed_form(spark, cases):
         assert found[cases.fold == fold] == pytest.approx(expected.to_numpy(), abs=1e-7)
 
 
+def test_linear_models_score_all_folds_in_one_scan(spark, cases):
+    stored = as_vectors(spark.createDataFrame(cases), FEATURES)
+    for scores in (ridge_scores(stored, penalty=1.0), elastic_net_scores(stored, l1=0.5, l2=0.5)):
+        assert physical_plan(scores).count("Scan ExistingRDD") == 1
+
+
+def test_ridge_copes_with_equal_features_of_huge_variance(spark, cases):
+    huge = spark.createDataFrame(cases.assign(large=cases.large * 1e9, copy=cases.large * 1e9))
+    both, single = (ridge_scores(as_vectors(huge, names), penalty=1.0) for names in (FEATURES, ["small", "large"]))
+    found, expected = (scores.toArrow().sort_by("case_id")["score"].to_numpy() for scores in (both, single))
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_the_elastic_net_shrinks_one_weight_and_drops_the_other(spark, cases):
     scores = elastic_net_scores(as_vectors(spark.createDataFrame(cases), ["small", "large"]), l1=0.5, l2=0.5)
     found = scores.where("fold = 1").toArrow().sort_by("case_id").to_pandas()
