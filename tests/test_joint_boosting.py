@@ -8,13 +8,14 @@ import pandas as pd
 import pytest
 
 from caseloom.functions.sql import assign
-from caseloom.models import bins, boosting, joint
+from caseloom.models import bins, boosting, histograms, joint
 from caseloom.models.boosting import Fit, boost, boost_all
 from caseloom.models.cross_validation import fit_and_save, fold_fits
 from caseloom.models.families import MAX_BINS, BoostSettings
 from caseloom.models.scoring import probabilities
 from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path
-from caseloom.workspace import concurrently, materialize
+from caseloom.sources import files
+from caseloom.workspace import concurrently, materialize, shared_folder
 
 FEATURES = ["main", "partner", "gappy", "kind", "flag", "empty"]
 FIXED = BoostSettings(max_trees=3, min_gain=None, learning_rate=0.3, max_depth=3, feature_share=1.0)
@@ -99,3 +100,60 @@ def test_one_class_and_useless_features_give_constant_models(rows):
     fits = [Fit("one", 1, settings, FEATURES), Fit("flat", 2, settings, ["empty"]), Fit("none", 2, settings, [])]
     fitted = boost_all(assign(rows, {"target": "if(fold = 1, target, 0)"}), fits)
     assert [[len(tree.leaf_values) for tree in each.model.trees] for each in fitted] == [[1]] * 3
+
+
+def test_features_with_few_bins_share_a_column():
+    features = [bins.Feature(f"f{place}", list("abcdefg"[:n])) for place, n in enumerate([1, 3, 7, 3, 1])]
+    layout = bins.Layout.of(features)
+    assert layout.sizes == [256, 2]
+    combinations = zip(*(layout.bins(place, np.arange(256, dtype=np.uint8)).tolist() for place in range(4)))
+    assert sorted(combinations) == list(np.ndindex(2, 4, 8, 4))
+
+
+def test_a_test_that_cannot_fill_two_leaves_is_not_summed_further_down(rows, monkeypatch):
+    monkeypatch.setattr(joint, "node_histograms", Mock(wraps=joint.node_histograms))
+    boost_all(rows, [Fit("m", 1, replace(FIXED, max_trees=1), ["smooth"])])
+    wanted = [max(map(len, call.args[1][0].wanted_tests())) for call in joint.node_histograms.call_args_list]
+    assert MAX_BINS - 1 == wanted[0] > wanted[1] > wanted[2]
+
+
+def test_a_category_with_more_values_than_a_byte_keeps_them_all(spark):
+    columns = "int(id div 600 % 5 + 1) AS fold", "string(100 + id % 600) AS kind", "int(id % 600 IN (0, 255, 599)) AS y"
+    settings = replace(FIXED, max_trees=1, max_leaves=6000, leaf_factor=0.0)
+    (fitted,) = boost_all(spark.range(6000).selectExpr(*columns), [Fit("m", 1, settings, ["kind"])], "y")
+    assert [split.category for split in fitted.model.trees[0].splits] == ["100", "355", "699"]
+
+
+def test_sums_are_exact_however_they_are_divided_and_merged(rows, monkeypatch):
+    fits = [Fit("m", 1, replace(FIXED, max_trees=2, balanced=x), [*FEATURES, "smooth"]) for x in (False, True)]
+    expected = boost_all(rows, fits)
+    monkeypatch.setattr(joint, "MIN_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(joint, "MAX_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(bins, "BYTES_PER_PIECE", 3000)
+    monkeypatch.setattr(bins, "PIECES_PER_BLOCK", 2)
+    monkeypatch.setattr(histograms, "EXACT_BELOW", 2.0**34)
+    monkeypatch.setattr(histograms, "MAX_MERGED_BYTES", 0)
+    assert boost_all(rows, fits) == expected
+
+
+def test_columns_are_mapped_where_storage_is_mounted_and_cached_elsewhere(spark, rows, monkeypatch):
+    fits, folder, mapped = [Fit("m", 1, replace(FIXED, max_depth=2), FEATURES)], shared_folder(spark), []
+    expected = boost_all(rows, fits, on_fitted=lambda _: mapped.extend(files.matching(spark, f"{folder}/*/*.npy")))
+    assert mapped and not files.matching(spark, f"{folder}/*/*.npy")
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    assert boost_all(rows, fits) == expected
+
+
+def test_caches_give_the_same_model_chained_or_made_anew_and_are_all_released(rows, monkeypatch):
+    fits, caches = [Fit("m", 1, replace(FIXED, max_trees=8, max_depth=1, drop_rate=0.5), FEATURES)], []
+
+    def noted(*given):
+        caches.append(histograms.with_pending_trees(*given))
+        return caches[-1]
+
+    monkeypatch.setattr(joint, "with_pending_trees", noted)
+    monkeypatch.setattr(joint, "MAX_CHAINED_CACHES", 3)
+    chained = boost_all(rows, fits)
+    monkeypatch.setattr(joint, "MAX_CHAINED_CACHES", 1)
+    assert boost_all(rows, fits) == chained
+    assert len(caches) > 6 and not any(cache.is_cached for cache in caches)
