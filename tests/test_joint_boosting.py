@@ -10,10 +10,10 @@ import pytest
 from caseloom.functions.sql import assign
 from caseloom.models import bins, boosting, histograms, joint
 from caseloom.models.boosting import Fit, boost, boost_all
-from caseloom.models.cross_validation import fit_and_save, fold_fits
+from caseloom.models.cross_validation import fit_and_save, fit_with_validated_rounds, fold_fits
 from caseloom.models.families import MAX_BINS, BoostSettings
 from caseloom.models.scoring import probabilities
-from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path
+from caseloom.models.trees import Model, Split, Tree, features_of, load_models, model_path, read_card
 from caseloom.sources import files
 from caseloom.workspace import concurrently, materialize, shared_folder
 
@@ -157,3 +157,15 @@ def test_caches_give_the_same_model_chained_or_made_anew_and_are_all_released(ro
     monkeypatch.setattr(joint, "MAX_CHAINED_CACHES", 1)
     assert boost_all(rows, fits) == chained
     assert len(caches) > 6 and not any(cache.is_cached for cache in caches)
+
+
+def test_a_full_model_grows_in_the_scans_that_settle_its_rounds(spark, rows, tmp_path, monkeypatch):
+    settings, features = replace(FIXED, max_trees=20, max_depth=2, min_gain=0.03), [*FEATURES, "smooth"]
+    kept = [len(each.model.trees) for each in boost_all(rows, fold_fits("trial", settings, features))]
+    settled = replace(settings, max_trees=round(np.mean(kept)), min_gain=None)
+    (afterwards,) = boost_all(rows, [Fit("full", 6, settled, features)])
+    monkeypatch.setattr(joint, "node_histograms", Mock(wraps=joint.node_histograms))
+    assert fit_with_validated_rounds(rows, Fit("full", 6, settings, features), str(tmp_path)) == afterwards
+    assert joint.node_histograms.call_count == settings.max_depth * (max(kept) + 1)
+    assert load_models(spark, model_path(str(tmp_path))) == [afterwards.model]
+    assert read_card(spark, str(tmp_path), "full", 6)["settings"]["max_trees"] == settled.max_trees > 1
