@@ -103,7 +103,7 @@ class Layout(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some cases. ``columns`` has a row for each column of the layout, and ``log_odds`` one for each fit."""
+    """Some cases, ordered by fold. ``columns`` has a row for each column of the layout, ``log_odds`` one per fit."""
 
     folds: np.ndarray
     labels: np.ndarray
@@ -214,6 +214,8 @@ def in_blocks(pieces: DataFrame, mounted_folder: str | None) -> RDD:
             np.hstack([np.frombuffer(piece[name], kind).reshape(-1, len(piece.labels)) for piece in some])
             for name, kind in zip(Block._fields, BLOCK_TYPES)
         )
+        by_fold = folds[0].argsort(kind="stable")
+        folds, labels, columns, log_odds = (x.take(by_fold, axis=1) for x in (folds, labels, columns, log_odds))
         if mounted_folder:
             np.save(path := f"{mounted_folder}/{uuid.uuid4().hex}.npy", columns)
         return folds[0], labels[0], path if mounted_folder else columns, log_odds

@@ -121,9 +121,9 @@ def _whole(numbers: np.ndarray) -> np.ndarray:
     return np.rint(numbers / RESOLUTION)
 
 
-def _bins_of(block: Block, layout: Layout) -> BinsOf:
-    """The bins of a block's cases by feature, each worked out when first asked for."""
-    return cache(lambda feature: layout.bins(feature, block.columns[layout.digits[feature].column]))
+def _bins_of(block: Block, layout: Layout, rows: slice = slice(None)) -> BinsOf:
+    """The bins of a block's cases, or of some ``rows``, by feature, each worked out when first asked for."""
+    return cache(lambda feature: layout.bins(feature, block.columns[layout.digits[feature].column, rows]))
 
 
 def _terms(request: Request, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -137,6 +137,15 @@ def _terms(request: Request, labels: np.ndarray, log_odds: np.ndarray) -> np.nda
     return np.array([weights * (labels - p), weights * np.maximum(p * (1 - p), MIN_CURVATURE)])
 
 
+def _picker(rows: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What takes some rows from a column. Those of a root lie in one or two stretches, which are copied whole."""
+    starts = np.flatnonzero(np.diff(rows) != 1) + 1
+    if len(starts) > 1 or not len(rows):
+        return lambda column: column.take(rows, mode=UNCHECKED)
+    stretches = [slice(own[0], own[-1] + 1) for own in np.split(rows, starts)]
+    return lambda column: np.concatenate([column[stretch] for stretch in stretches])
+
+
 def _histograms(
     block: Block, ranges: Ranges, tests: Sequence[np.ndarray], rows: np.ndarray, places: np.ndarray, values: np.ndarray
 ) -> np.ndarray:
@@ -144,9 +153,9 @@ def _histograms(
     n_cells = len(ranges.columns) * BYTE_VALUES
     sums, cells = np.zeros(len(tests) * n_cells, values.dtype), (places * np.int64(n_cells)).astype("<i8")
     # From column to column, only the lowest byte of a row's cell changes.
-    lowest_bytes = cells.view(np.uint8)[:: cells.itemsize]
+    lowest_bytes, picked = cells.view(np.uint8)[:: cells.itemsize], _picker(rows)
     for slot in np.flatnonzero(np.bincount(ranges.slots[np.concatenate(tests)])).tolist():
-        lowest_bytes[:] = block.columns[ranges.columns[slot]].take(rows, mode=UNCHECKED)
+        lowest_bytes[:] = picked(block.columns[ranges.columns[slot]])
         np.add.at(sums[slot * BYTE_VALUES :], cells, values)
     return sums.reshape(len(tests), n_cells)
 
@@ -217,13 +226,13 @@ def held_out_losses(blocks: RDD, fits: Mapping[int, Progress], shared: Broadcast
     """Each fit's mean weighted log loss on the fold that it holds out."""
 
     def add_up(block: Block) -> np.ndarray:
-        bins_of, sums = _bins_of(block, _opened(shared)[0]), []
+        layout, sums = _opened(shared)[0], []
         for fit, progress in fits.items():
-            rows = np.flatnonzero(block.folds == progress.fold)
-            scores = progress.log_odds(block.log_odds[fit], bins_of, rows)
+            rows = slice(*block.folds.searchsorted([progress.fold, progress.fold + 1]))
+            scores = progress.log_odds(block.log_odds[fit][rows], _bins_of(block, layout, rows))
             labels = block.labels[rows]
             losses = np.take(progress.class_weights, labels) * (np.logaddexp(0, scores) - scores * labels)
-            sums.append([_whole(losses).sum() * RESOLUTION, len(rows)])
+            sums.append([_whole(losses).sum() * RESOLUTION, len(labels)])
         return np.array(sums)
 
     return {fit: loss / n for fit, (loss, n) in zip(fits, _total(blocks, add_up, 2 * len(fits)).tolist())}

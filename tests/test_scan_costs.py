@@ -37,3 +37,11 @@ def test_a_newton_step_sums_aims_weights_and_counts_in_one_pass_per_column(block
     weights = np.where(block.labels, 8.0, 0.5)
     np.testing.assert_array_equal(sums, [holds @ (weights * (block.labels - 0.5)), holds @ weights / 4, holds.sum(1)])
     assert watched.add.at.call_count == len(block.columns)
+
+
+def test_reweighted_trees_are_judged_on_the_held_out_cases_alone(block):
+    tree = Mock(wraps=BinTree([(0, 1, 49, False)], []), values=[0.0, -1.0, 2.0])
+    losses = histograms.held_out_losses(in_this_process(block), {0: Progress(2, (1.0, 1.0), [(0.5, tree)])}, SHARED)
+    scores = np.where(block.columns[1] > 49, 1.0, -0.5)
+    assert losses[0] == pytest.approx((np.logaddexp(0, scores) - scores * block.labels)[block.folds == 2].mean())
+    assert [call.args[1] for call in tree.nodes.call_args_list] == [100]
