@@ -169,3 +169,18 @@ def test_a_full_model_grows_in_the_scans_that_settle_its_rounds(spark, rows, tmp
     assert joint.node_histograms.call_count == settings.max_depth * (max(kept) + 1)
     assert load_models(spark, model_path(str(tmp_path))) == [afterwards.model]
     assert read_card(spark, str(tmp_path), "full", 6)["settings"]["max_trees"] == settled.max_trees > 1
+
+
+def test_spare_cores_divide_the_fits_and_large_tables_only_the_cases(monkeypatch):
+    monkeypatch.setattr(joint, "MIN_ROWS_PER_TASK", 50_000)
+    assert joint.divide_work(200_000, 15, 12) == (4, [range(first, 15, 3) for first in range(3)])
+    assert joint.divide_work(200_000, 1, 12) == (4, [range(1)])
+    assert joint.divide_work(12_000_000, 15, 12) == (36, [range(15)])
+
+
+def test_teams_of_fits_give_the_same_models(rows, monkeypatch):
+    fits = [replace(fit, settings=replace(fit.settings, max_trees=3)) for fit in FITS]
+    monkeypatch.setattr(joint, "divide_work", lambda *_: (3, [range(7)]))
+    expected = boost_all(rows, fits)
+    monkeypatch.setattr(joint, "divide_work", lambda *_: (2, [range(first, 7, 3) for first in range(3)]))
+    assert boost_all(rows, fits) == expected
