@@ -7,7 +7,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caseloom.functions.naming import TARGET, category_columns, numeric_columns
@@ -99,10 +99,15 @@ class _Prepared(NamedTuple):
         return Fitted(self.fit, Model(self.fit.group, self.fit.fold, trees), self.n_cases, self.class_weights)
 
 
-def _prepared(rows: DataFrame, fit: Fit, label: str) -> _Prepared:
-    settings, held_out = fit.settings, f"{FOLD} = {fit.fold}"
-    by_class = (f"count_if(NOT {held_out} AND int({label} = 1) = {value})" for value in (0, 1))
-    n_neg, n_pos, n_held_out = rows.selectExpr(*by_class, f"count_if({held_out})").first()
+def _prepared(rows: DataFrame, fits: Sequence[Fit], label: str) -> list[_Prepared]:
+    """Count the classes of each fold once for all fits. Cases without a fold are on neither side."""
+    counts = rows.where(f"{FOLD} IS NOT NULL").groupBy(FOLD, F.expr(f"int({label} = 1)")).count().collect()
+    return [_with_class_sizes(fit, counts) for fit in fits]
+
+
+def _with_class_sizes(fit: Fit, counts: Sequence[Row]) -> _Prepared:
+    settings, n_held_out = fit.settings, sum(n for fold, _, n in counts if fold == fit.fold)
+    n_neg, n_pos = (sum(n for fold, label, n in counts if fold != fit.fold and label == x) for x in (0, 1))
     weights = {x: weight if settings.balanced else 1.0 for x, weight in balanced_weights({0: n_neg, 1: n_pos}).items()}
     if settings.min_gain is not None and not n_held_out:
         settings = replace(settings, max_trees=1, min_gain=None)
@@ -130,7 +135,7 @@ def boost(rows: DataFrame, fit: Fit, label: str = TARGET, at_once: int = 1) -> F
     The held-out fold only decides when to stop; if it is to decide but has no cases, one round is kept. A training side
     without both classes gives a constant model.
     """
-    prepared, held_out, is_one = _prepared(rows, fit, label), f"{FOLD} = {fit.fold}", f"int({label} = 1)"
+    (prepared,), held_out, is_one = _prepared(rows, [fit], label), f"{FOLD} = {fit.fold}", f"int({label} = 1)"
     if len(prepared.class_weights) < 2:
         return prepared.fitted([])
     if fit.settings.min_gain is None:
@@ -157,7 +162,7 @@ def boost_all(
             on_fitted(fitted)
 
     if rows.count() > MAX_ROWS_FITTED_APART:
-        prepared = concurrently(spark, lambda fit: _prepared(rows, fit, label), fits)
+        prepared = _prepared(rows, fits, label)
         if joint := [place for place, each in enumerate(prepared) if _can_share_scans(rows, each)]:
             for number, trees in boost_jointly(rows, [prepared[place].goal() for place in joint], label):
                 finish(joint[number], prepared[joint[number]].fitted(trees))
@@ -178,7 +183,7 @@ def boost_with_trials(rows: DataFrame, fit: Fit, trials: Sequence[Fit]) -> Fitte
 
     if rows.count() > MAX_ROWS_FITTED_APART:
         fits = [lasting(max(trial.settings.max_trees for trial in trials)), *trials]
-        prepared = concurrently(rows.sparkSession, lambda each: _prepared(rows, each, TARGET), fits)
+        prepared = _prepared(rows, fits, TARGET)
         if all(_can_share_scans(rows, each) and not each.by_rounds for each in prepared):
             grown = dict(boost_jointly(rows, [each.goal() for each in prepared], TARGET, follower=0))
             trees, n_rounds = grown.pop(0), round(fmean(map(len, grown.values())))

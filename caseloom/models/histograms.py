@@ -247,13 +247,11 @@ def held_out_losses(blocks: RDD, fits: Mapping[int, Progress], shared: Broadcast
 
 
 def with_pending_trees(blocks: RDD, fits: Mapping[int, Progress], shared: Broadcast) -> RDD:
-    """The cases with the log-odds of some fits brought up to date."""
+    """The cases with the log-odds of some fits brought up to date, and without those of all others."""
 
     def update(cached: tuple) -> tuple:
         block = Block.of(cached)
-        log_odds, bins_of = block.log_odds.copy(), _bins_of(block, _opened(shared)[0])
-        for fit, progress in _served(block, fits):
-            log_odds[fit] = progress.log_odds(log_odds[fit], bins_of)
-        return *cached[:-1], log_odds
+        bins_of = _bins_of(block, _opened(shared)[0])
+        return *cached[:-1], {fit: due.log_odds(block.log_odds[fit], bins_of) for fit, due in _served(block, fits)}
 
     return blocks.map(update)

@@ -184,3 +184,18 @@ def test_teams_of_fits_give_the_same_models(rows, monkeypatch):
     expected = boost_all(rows, fits)
     monkeypatch.setattr(joint, "divide_work", lambda *_: (2, [range(first, 7, 3) for first in range(3)]))
     assert boost_all(rows, fits) == expected
+
+
+def test_families_are_counted_together_and_leave_the_cache_as_they_end(rows, monkeypatch):
+    cached_fits = []
+
+    def noted(blocks, *given):
+        cached_fits.append(set(blocks.flatMap(lambda block: list(block[-1])).collect()))
+        return histograms.node_histograms(blocks, *given)
+
+    monkeypatch.setattr(joint, "node_histograms", noted)
+    monkeypatch.setattr(boosting, "_prepared", Mock(wraps=boosting._prepared))
+    fits = [Fit(f"m{n}", n, replace(FIXED, max_trees=n, max_depth=1), FEATURES) for n in (1, 3)]
+    assert [each.n_cases for each in boost_all(rows, fits)] == [4800, 4800]
+    assert boosting._prepared.call_count == 1
+    assert (cached_fits[0], cached_fits[-1]) == ({0, 1}, {1})
