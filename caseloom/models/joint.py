@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.models.bins import Feature, Layout, binned_cases, find_bins, in_blocks
 from caseloom.models.families import BoostSettings
@@ -38,9 +38,9 @@ MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 400_000
 
 # Each scan applies the trees that the cached log-odds lack. From this many per fit, caching them anew is cheaper.
-MAX_PENDING_TREES = 6
+MAX_PENDING_TREES = 1
 
-# Each cache is made from the one before. To keep that lineage short, every so many start from the stored cases again.
+# Each cache is made from the one before. To keep that lineage short, every so many are checkpointed.
 MAX_CHAINED_CACHES = 8
 
 PIECES_PER_READ = 16
@@ -75,9 +75,9 @@ class _Booster:
         self.trees, self.weights, self.cached_weights, self.best_weights, self.best_loss = [], [], [], [], inf
         self.dropped, self.step_weights, self.open_nodes = [], [], {}
 
-    def progress(self, weights: Sequence[float], applied: Sequence[float]) -> Progress:
-        """What turns log-odds with the ``applied`` weights of the trees into those with ``weights``."""
-        changes = (new - old for new, old in zip_longest(weights, applied, fillvalue=0.0))
+    def progress(self, weights: Sequence[float]) -> Progress:
+        """What turns the cached log-odds into those with the given ``weights`` of the trees."""
+        changes = (new - old for new, old in zip_longest(weights, self.cached_weights, fillvalue=0.0))
         pending = [(change, tree) for change, tree in zip(changes, self.trees) if change]
         return Progress(self.goal.start.fold, self.goal.class_weights, pending)
 
@@ -92,7 +92,7 @@ class _Booster:
         """The sums that the next level needs."""
         aim = "newton" if self.goal.start.trees else "gradient" if self.weights else "labels"
         nodes = {node: np.packbits(np.bincount(tests) > 0) for node, (tests, _) in self.open_nodes.items()}
-        return Request(self.progress(self.step_weights, self.cached_weights), aim, self.trees[-1], nodes)
+        return Request(self.progress(self.step_weights), aim, self.trees[-1], nodes)
 
     def grow(self, histograms: dict[int, np.ndarray], depth: int) -> None:
         """Split the open nodes and their siblings."""
@@ -196,23 +196,33 @@ def boost_jointly(
     with short_lived_folder(spark) as folder:
         parts, mounted_folder = _stored(pieces, n_parts, folder), files.mounted_path(spark, folder)
         stored = context.union([in_blocks(parts, team, mounted_folder) for team in teams])
-        yield from _boost(stored, layout, {fit: _Booster(goal, features) for fit, goal in enumerate(goals)}, follower)
+        boosters = {fit: _Booster(goal, features) for fit, goal in enumerate(goals)}
+        yield from _boost(spark, stored, layout, boosters, follower)
+
+
+def _drop_checkpoint(spark: SparkSession, cases: RDD) -> None:
+    """Remove the files that this run's checkpoint of the cases wrote, which Spark would keep."""
+    if written := cases.getCheckpointFile():
+        file_system, path = files.locate(spark, written)
+        file_system.delete(path, True)
 
 
 def _boost(
-    stored: RDD, layout: Layout, running: dict[int, _Booster], follower: int | None
+    spark: SparkSession, stored: RDD, layout: Layout, running: dict[int, _Booster], follower: int | None
 ) -> Iterator[tuple[int, list[Tree]]]:
     shared = share(stored.context, layout, [Ranges.of(booster.tests, layout) for booster in running.values()])
     cases = earlier = stored.persist(StorageLevel.MEMORY_AND_DISK)
-    n_caches = 1
+    n_caches, checkpoints = 1, []
     try:
         while running:
             for booster in running.values():
                 booster.begin_tree()
             if sum(len(x.request().progress.pending) for x in running.values()) >= MAX_PENDING_TREES * len(running):
-                anew = n_caches % MAX_CHAINED_CACHES == 0
-                due = {fit: x.progress(x.step_weights, [] if anew else x.cached_weights) for fit, x in running.items()}
-                cases = with_pending_trees(stored if anew else cases, due, shared).persist(StorageLevel.MEMORY_AND_DISK)
+                due = {fit: booster.progress(booster.step_weights) for fit, booster in running.items()}
+                cases = with_pending_trees(cases, due, shared).persist(StorageLevel.MEMORY_AND_DISK)
+                if n_caches % MAX_CHAINED_CACHES == 0:
+                    cases.checkpoint()
+                    checkpoints.append(cases)
                 n_caches += 1
                 for booster in running.values():
                     booster.cached_weights = booster.step_weights
@@ -226,12 +236,14 @@ def _boost(
             if earlier is not cases:
                 earlier.unpersist()
                 earlier = cases
+            if len(checkpoints) > 1:
+                _drop_checkpoint(spark, checkpoints.pop(0))
 
             judged = {}
             for fit, booster in running.items():
                 booster.end_tree()
                 if booster.settings.min_gain is not None:
-                    judged[fit] = booster.progress(booster.weights, booster.cached_weights)
+                    judged[fit] = booster.progress(booster.weights)
             losses = held_out_losses(cases, judged, shared) if judged else {}
             for fit in [fit for fit, booster in running.items() if not booster.goes_on(losses.get(fit))]:
                 yield fit, running.pop(fit).best_trees()
@@ -241,3 +253,5 @@ def _boost(
         earlier.unpersist()
         cases.unpersist()
         shared.destroy()
+        for checkpointed in checkpoints:
+            _drop_checkpoint(spark, checkpointed)

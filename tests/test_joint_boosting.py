@@ -199,3 +199,20 @@ def test_families_are_counted_together_and_leave_the_cache_as_they_end(rows, mon
     assert [each.n_cases for each in boost_all(rows, fits)] == [4800, 4800]
     assert boosting._prepared.call_count == 1
     assert (cached_fits[0], cached_fits[-1]) == ({0, 1}, {1})
+
+
+def test_a_long_fit_applies_each_tree_once_and_leaves_no_checkpoints(spark, rows, monkeypatch):
+    n_applied, caches = [], []
+
+    def noted(blocks, due, shared):
+        n_applied.append(len(due[0].pending))
+        caches.append(histograms.with_pending_trees(blocks, due, shared))
+        return caches[-1]
+
+    monkeypatch.setattr(joint, "with_pending_trees", noted)
+    monkeypatch.setattr(joint, "MAX_PENDING_TREES", 1)
+    monkeypatch.setattr(joint, "MAX_CHAINED_CACHES", 3)
+    boost_all(rows, [Fit("m", 1, replace(FIXED, max_trees=8, max_depth=1), FEATURES)])
+    assert n_applied == [1] * 7
+    written = [cache.getCheckpointFile() for cache in caches if cache.isCheckpointed()]
+    assert [files.exists(spark, path) for path in written] == [False, False]
