@@ -45,3 +45,12 @@ def test_reweighted_trees_are_judged_on_the_held_out_cases_alone(block):
     scores = np.where(block.columns[1] > 49, 1.0, -0.5)
     assert losses[0] == pytest.approx((np.logaddexp(0, scores) - scores * block.labels)[block.folds == 2].mean())
     assert [call.args[1] for call in tree.nodes.call_args_list] == [100]
+
+
+def test_a_deep_node_is_found_without_the_tests_of_other_branches(block):
+    tree = BinTree([(0, 0, 49, False), (1, 1, 49, False), (2, 2, 7, True), (5, 0, 80, False)], [])
+    bins_of, training = Mock(side_effect=block.columns.__getitem__), block.folds != 2
+    members = tree.members([8, 6], bins_of, training)
+    assert sorted(call.args[0] for call in bins_of.call_args_list) == [0, 0, 2, 2]
+    for node, rows in zip([8, 6], members, strict=True):
+        np.testing.assert_array_equal(rows, np.flatnonzero((tree.nodes(bins_of, 500) == node) & training))
