@@ -7,11 +7,12 @@ value; every task then sends each value once, however often it occurs.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
+from caseloom.functions.naming import numeric_columns
 from caseloom.functions.numbers import finite
 from caseloom.functions.sql import array_of, literal, pick, quote, small_frame, summarize, union_all
 from caseloom.operators.reshaping import melt_tables, slot_name
@@ -23,6 +24,9 @@ SKETCH_BITS = 14
 # The tasks' sketches are first merged in this many shards, so that no task has to read them all.
 SKETCH_SHARDS = 256
 
+# Spark compiles an aggregation into one loop only up to 100 fields, and a column's statistics take three.
+COLUMNS_PER_SCAN = 24
+
 
 class Distinct(Enum):
     """Which columns get an exact distinct count, the only statistic whose shuffle grows with the data."""
@@ -158,6 +162,15 @@ def column_stats(frame: DataFrame, distinct: Distinct = Distinct.NON_NUMERIC) ->
     return table_stats({"": frame}, distinct)[""]
 
 
+def stored_column_stats(stored: DataFrame) -> list[ColumnStats]:
+    """``column_stats`` of a table that is stored by column, whose numbers can be read a few at a time."""
+    numbers = numeric_columns(stored)
+    groups = [*batched(numbers, COLUMNS_PER_SCAN), [name for name in stored.columns if name not in numbers]]
+    by_group = table_stats({names[0]: pick(stored, names) for names in groups if names}, Distinct.NON_NUMERIC)
+    found = {column.column_name: column for own in by_group.values() for column in own}
+    return [found[name] for name in stored.columns]
+
+
 def null_counts(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``is_numeric``, ``n_rows``, ``n_null`` and ``null_rate`` per group and ``column_name``.
 

@@ -12,7 +12,7 @@ from caseloom.models.recipes import Recipe
 from caseloom.operators.assembly import Wanted, assemble, every_feature, final_names
 from caseloom.operators.casting import type_columns
 from caseloom.operators.column_filters import PRESETS, ColumnFilter
-from caseloom.operators.column_stats import ColumnStats, column_stats
+from caseloom.operators.column_stats import ColumnStats, stored_column_stats
 from caseloom.operators.folds import with_folds
 from caseloom.operators.narrowing import TypeRule, narrow
 from caseloom.operators.profiles import PROFILES, STANDARD_PROFILE
@@ -72,7 +72,7 @@ def filtered(
     stored: DataFrame, column_filter: ColumnFilter, type_rule: TypeRule | None = None
 ) -> tuple[DataFrame, list[ColumnStats]]:
     """The columns of a stored table that pass a filter, narrowed if a rule is given, and their statistics."""
-    kept = column_filter.kept(column_stats(stored))
+    kept = column_filter.kept(stored_column_stats(stored))
     matrix = pick(stored, [column.column_name for column in kept])
     return narrow(matrix, kept, type_rule) if type_rule else matrix, kept
 

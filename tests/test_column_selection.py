@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from caseloom.functions.sql import small_frame
+from caseloom.operators import column_stats as stats_module
 from caseloom.operators import correlation
 from caseloom.operators.column_filters import PRESETS
 from caseloom.operators.column_stats import ColumnStats, Distinct, column_stats
@@ -18,6 +19,7 @@ from caseloom.operators.narrowing import narrow, signed_type, unsigned_type
 from caseloom.plans import matrices, profiling, profiling_sql
 from caseloom.plans.features import wide_feature_table
 from caseloom.plans.features_sql import STATIC_FEATURES
+from caseloom.plans.inputs import filtered
 from caseloom.plans.inputs_sql import WIDE_FEATURES_CTE
 from caseloom.sources.csv import read_csv
 from caseloom.sources.store import CaseStore
@@ -172,3 +174,12 @@ def test_values_are_counted_only_in_groups_with_a_choice(spark, monkeypatch):
     assert correlation.representatives(frame, groups) == ["fine", "alone"]
     assert correlation.representatives(frame, groups[1:]) == ["alone"]
     assert [call.args[0].columns for call in counting.call_args_list] == [["coarse", "fine", "tied"]]
+
+
+def test_a_wide_table_is_filtered_in_narrow_scans_with_the_same_statistics(spark, monkeypatch):
+    numbers = (f"if(id < {place % 7}, NULL, id * {place - 9}D) AS x{place}" for place in range(40))
+    table = spark.range(20).selectExpr("string(id % 3) AS kind", *numbers, "id > 4 AS flag")
+    expected = column_stats(table)
+    monkeypatch.setattr(stats_module, "_plain_statistics", Mock(wraps=stats_module._plain_statistics))
+    assert filtered(table, PRESETS["scoring"], signed_type)[1] == expected
+    assert [len(call.args[1]) for call in stats_module._plain_statistics.call_args_list] == [24, 16]
