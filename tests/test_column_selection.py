@@ -183,3 +183,13 @@ def test_a_wide_table_is_filtered_in_narrow_scans_with_the_same_statistics(spark
     monkeypatch.setattr(stats_module, "_plain_statistics", Mock(wraps=stats_module._plain_statistics))
     assert filtered(table, PRESETS["scoring"], signed_type)[1] == expected
     assert [len(call.args[1]) for call in stats_module._plain_statistics.call_args_list] == [24, 16]
+
+
+@pytest.mark.parametrize("values_per_shard", [2, 100])
+def test_distinct_numbers_are_counted_exactly_across_tasks_and_shards(spark, monkeypatch, values_per_shard):
+    monkeypatch.setattr(stats_module, "VALUES_PER_SHARD", values_per_shard)
+    odd = [0.0, -0.0, 1.5, 1.5 + 1e-12, -1.5, math.nan, math.inf, -math.inf, None]
+    rows = [(x, x, 2**62 + place % 4, place % 3 - 1, None, "a") for place, x in enumerate(odd * 2)]
+    table = small_frame(spark, rows, "x double, y float, big long, tiny byte, empty double, text string").repartition(3)
+    assert stats_module.count_distinct_numbers(table) == {"x": 4, "y": 3, "big": 4, "tiny": 3, "empty": 0}
+    assert set(stats_module.count_distinct_numbers(table.where("false")).values()) == {0}
