@@ -12,14 +12,14 @@ import pytest
 from caseloom.functions.sql import small_frame
 from caseloom.operators import column_stats as stats_module
 from caseloom.operators import correlation
-from caseloom.operators.column_filters import PRESETS
+from caseloom.operators.column_filters import MANY_VALUED_ONLY, PRESETS
 from caseloom.operators.column_stats import ColumnStats, Distinct, column_stats
 from caseloom.operators.correlation import correlated_groups, correlations, most_varied
 from caseloom.operators.narrowing import narrow, signed_type, unsigned_type
 from caseloom.plans import matrices, profiling, profiling_sql
 from caseloom.plans.features import wide_feature_table
 from caseloom.plans.features_sql import STATIC_FEATURES
-from caseloom.plans.inputs import filtered
+from caseloom.plans.inputs import filtered, passing
 from caseloom.plans.inputs_sql import WIDE_FEATURES_CTE
 from caseloom.sources.csv import read_csv
 from caseloom.sources.store import CaseStore
@@ -193,3 +193,12 @@ def test_distinct_numbers_are_counted_exactly_across_tasks_and_shards(spark, mon
     table = small_frame(spark, rows, "x double, y float, big long, tiny byte, empty double, text string").repartition(3)
     assert stats_module.count_distinct_numbers(table) == {"x": 4, "y": 3, "big": 4, "tiny": 3, "empty": 0}
     assert set(stats_module.count_distinct_numbers(table.where("false")).values()) == {0}
+
+
+def test_a_filter_computes_only_the_statistics_that_it_judges_by(spark, monkeypatch):
+    table = spark.range(300).selectExpr("id AS x", "double(NULL) AS empty", "string(id) AS many", "'a' AS constant")
+    monkeypatch.setattr(stats_module, "_plain_statistics", Mock(wraps=stats_module._plain_statistics))
+    assert passing(table, MANY_VALUED_ONLY).columns == ["x", "empty", "constant"]
+    assert passing(table.select("x"), MANY_VALUED_ONLY).columns == ["x"]
+    assert not stats_module._plain_statistics.called
+    assert passing(table, PRESETS["training"]).columns == ["x"]
