@@ -4,6 +4,7 @@ Thousands of trees are too many for generated code, so they are evaluated on Arr
 the features that the models test leave the JVM, and nothing is shuffled.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, starmap
 
@@ -14,20 +15,25 @@ from pyspark.sql import DataFrame
 
 from caseloom.functions.naming import TARGET, category_columns, numeric_columns
 from caseloom.functions.numbers import probability, row_mean
-from caseloom.functions.sql import quote
+from caseloom.functions.packing import unpacked_numbers, unpacked_texts
+from caseloom.functions.sql import array_of, quote
 from caseloom.functions.text import category_text
 from caseloom.models.trees import Model, Split, Tree, features_of
 from caseloom.operators.folds import FOLD
 
+# A column with this prefix is named after its feature or, if it is an array, after the JSON list of its features.
 FEATURE_PREFIX = "feature:"
 
 
 def feature_inputs(frame: DataFrame, names: Iterable[str]) -> list[str]:
     """Projections that hand the named features to ``FeatureBatch``, as doubles and text. Absent ones are skipped."""
     names = set(names)
-    values = {name: f"double({quote(name)})" for name in numeric_columns(frame) if name in names}
-    values |= {name: category_text(frame.schema[name]) for name in category_columns(frame) if name in names}
-    return [f"{value} AS {quote(FEATURE_PREFIX + name)}" for name, value in values.items()]
+    numbers, texts = ([name for name in own(frame) if name in names] for own in (numeric_columns, category_columns))
+    arrays = [
+        (numbers, array_of(f"double({quote(name)})" for name in numbers)),
+        (texts, array_of(category_text(frame.schema[name]) for name in texts)),
+    ]
+    return [f"{array} AS {quote(FEATURE_PREFIX + json.dumps(own))}" for own, array in arrays if own]
 
 
 class FeatureBatch:
@@ -39,10 +45,20 @@ class FeatureBatch:
         self.texts: dict[str, pa.Array] = {}
         self._matches: dict[Split, np.ndarray] = {}
         for name, column in zip(batch.schema.names, batch.columns):
-            if name.startswith(FEATURE_PREFIX) and pa.types.is_floating(column.type):
-                self.numbers[name.removeprefix(FEATURE_PREFIX)] = column.to_numpy(zero_copy_only=False)
-            elif name.startswith(FEATURE_PREFIX):
-                self.texts[name.removeprefix(FEATURE_PREFIX)] = column
+            if name.startswith(FEATURE_PREFIX):
+                self._add(name.removeprefix(FEATURE_PREFIX), column)
+
+    def _add(self, name: str, column: pa.Array) -> None:
+        if pa.types.is_list(column.type):
+            names = json.loads(name)
+            if pa.types.is_floating(column.type.value_type):
+                self.numbers.update(zip(names, unpacked_numbers(column, len(names))))
+            else:
+                self.texts.update(zip(names, unpacked_texts(column, len(names))))
+        elif pa.types.is_floating(column.type):
+            self.numbers[name] = column.to_numpy(zero_copy_only=False)
+        else:
+            self.texts[name] = column
 
     def holds(self, split: Split) -> np.ndarray:
         """For which cases a test holds. Null and absent features, and those of the wrong type, fail it."""
