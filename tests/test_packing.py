@@ -1,8 +1,12 @@
 """Wide tables reach Python as arrays, with every value and gap. The cases are made up for the test."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pytest
 
 from caseloom.models.scoring import FeatureBatch, feature_inputs
+from caseloom.operators.correlation import correlations
 
 
 def test_features_travel_as_one_array_of_numbers_and_one_of_texts(spark):
@@ -16,3 +20,12 @@ def test_features_travel_as_one_array_of_numbers_and_one_of_texts(spark):
         texts = {name: column.to_pylist() for name, column in found.texts.items()}
         assert texts == {"kind": ["", None, "é"][first:], "flag": ["True", None, "False"][first:]}
     assert feature_inputs(table, ["absent"]) == []
+
+
+def test_the_columns_of_all_correlated_blocks_travel_as_one_array(spark):
+    cases = [(1, 2.0, 3, 1.0), (2, 4.0, 2, 2.0), (3, np.inf, 1, 3.0), (None, 1.0, 0, np.nan)]
+    table = spark.createDataFrame(cases, "a int, b double, c long, d double")
+    with patch.object(type(table), "mapInArrow", autospec=True, side_effect=type(table).mapInArrow) as handed:
+        found = sorted(correlations(table, [["a", "b"], ["c", "d"]]).collect())
+    assert [len(call.args[0].columns) for call in handed.call_args_list] == [1]
+    assert found == [("a", "b", 2, pytest.approx(1)), ("c", "d", 3, pytest.approx(-1))]
