@@ -167,14 +167,19 @@ def _histograms(
     block: Block, ranges: Ranges, tests: Sequence[np.ndarray], rows: np.ndarray, places: np.ndarray, values: np.ndarray
 ) -> np.ndarray:
     """For each node, the sums of its rows' ``values`` in the cells of ``ranges`` that any of the ``tests`` reads."""
-    n_cells = len(ranges.columns) * BYTE_VALUES
-    sums, cells = np.zeros(len(tests) * n_cells, values.dtype), (places * np.int64(n_cells)).astype("<i8")
+    n_nodes, n_columns = len(tests), len(ranges.columns)
+    sums = np.zeros((n_columns, n_nodes * BYTE_VALUES), values.dtype)
+    cells = (places * np.int64(BYTE_VALUES)).astype("<i8")
     # From column to column, only the lowest byte of a row's cell changes.
     lowest_bytes, picked = cells.view(np.uint8)[:: cells.itemsize], _picker(rows)
     for slot in np.flatnonzero(np.bincount(ranges.slots[np.concatenate(tests)])).tolist():
         lowest_bytes[:] = picked(block.columns[ranges.columns[slot]])
-        np.add.at(sums[slot * BYTE_VALUES :], cells, values)
-    return sums.reshape(len(tests), n_cells)
+        # Counting with weights is the faster way, but takes only real numbers.
+        if values.dtype.kind == "c":
+            np.add.at(sums[slot], cells, values)
+        else:
+            sums[slot] = np.bincount(cells, values, sums.shape[1])
+    return sums.reshape(n_columns, n_nodes, BYTE_VALUES).swapaxes(0, 1).reshape(n_nodes, n_columns * BYTE_VALUES)
 
 
 def _test_sums(
@@ -192,7 +197,7 @@ def _test_sums(
         halves = zip(*(np.array_split(array, 2, axis=-1) for array in (rows, places, terms)))
         return sum(_test_sums(block, ranges, tests, *half) for half in halves)
 
-    values = carriers[0] + 1j * carriers[1] if len(carriers) > 1 else carriers[0].astype(np.int64)
+    values = carriers[0] + 1j * carriers[1] if len(carriers) > 1 else carriers[0]
     histograms, sums = _histograms(block, ranges, tests, rows, places, values), []
     for part, carrier in zip((np.real, np.imag), carriers):
         totals = np.bincount(places, carrier, n_nodes).astype(np.int64)

@@ -69,3 +69,14 @@ def test_a_tree_of_many_leaves_is_scored_without_gathering_cases(monkeypatch):
     branches = [branch for place in range(299) for branch in (-1 - place, place + 1)]
     tree = Tree(0, [Split("x", place + 0.5) for place in range(299)], list(range(300)), [*branches[:-1], -300])
     assert cases.leaf_values(tree).tolist() == [*range(300), 0]
+
+
+def test_gradients_of_several_nodes_are_summed_by_counting_with_weights(block, monkeypatch):
+    watched = Mock(wraps=np, int64=np.int64, int32=np.int32, uint8=np.uint8, intp=np.intp)
+    monkeypatch.setattr(histograms, "np", watched)
+    request = Request(Progress(2, (1.0, 1.0), []), "gradient", BinTree([(0, 0, 49, False)], []), {1: WANTED, 2: WANTED})
+    sums = histograms.node_histograms(in_this_process(block), {0: request}, SHARED)
+    holds = np.array([np.ones(500), *(block.columns[x] > code for x, code, _ in TESTS)]) * (block.folds != 2)
+    for node, own in {1: holds * (block.columns[0] <= 49), 2: holds * (block.columns[0] > 49)}.items():
+        np.testing.assert_array_equal(sums[0, node], [own @ (4 * (block.labels - 0.5)), own.sum(1), own.sum(1)])
+    assert not watched.add.at.called
