@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseloom.models import histograms
+from caseloom.models import histograms, joint
 from caseloom.models.bins import Block, Feature, Layout
+from caseloom.models.families import BoostSettings
 from caseloom.models.histograms import BinTree, Progress, Ranges, Request
 from caseloom.models.scoring import FEATURE_PREFIX, FeatureBatch
-from caseloom.models.trees import Split, Tree
+from caseloom.models.trees import Model, Split, Tree
 
 LAYOUT = Layout.of([Feature(name, cuts={2: np.arange(99.0)}) for name in "xyz"])
 TESTS = [(feature, code, False) for feature in range(3) for code in range(99)]
@@ -80,3 +81,21 @@ def test_gradients_of_several_nodes_are_summed_by_counting_with_weights(block, m
     for node, own in {1: holds * (block.columns[0] <= 49), 2: holds * (block.columns[0] > 49)}.items():
         np.testing.assert_array_equal(sums[0, node], [own @ (4 * (block.labels - 0.5)), own.sum(1), own.sum(1)])
     assert not watched.add.at.called
+
+
+@pytest.mark.parametrize("start", [[], [Tree(0, [], [0.0])]])
+def test_the_cases_of_a_root_are_counted_in_the_first_round_only(block, start):
+    goal = joint.Goal(Model("m", 2, start), BoostSettings(), ["x", "y", "z"], 400, (0.5, 8.0))
+    booster = joint._Booster(goal, [Feature(name, cuts={2: np.arange(99.0)}) for name in "xyz"])
+
+    def summed(request: Request) -> np.ndarray:
+        return histograms.node_histograms(in_this_process(block), {0: request}, SHARED)[0, 0]
+
+    booster.begin_tree()
+    booster.grow({0: summed(booster.request())}, 0)
+    assert booster.request().counts is None
+    booster.end_tree()
+    booster.begin_tree()
+    request = booster.request()
+    assert request.counts[0] == 400 and 1 < len(request.counts) < len(TESTS)
+    np.testing.assert_array_equal(summed(request), summed(request._replace(counts=None)))
