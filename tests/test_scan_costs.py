@@ -99,3 +99,11 @@ def test_the_cases_of_a_root_are_counted_in_the_first_round_only(block, start):
     request = booster.request()
     assert request.counts[0] == 400 and 1 < len(request.counts) < len(TESTS)
     np.testing.assert_array_equal(summed(request), summed(request._replace(counts=None)))
+
+
+def test_a_worker_exempts_its_modules_from_garbage_collection_once(block, monkeypatch):
+    collector = Mock(get_freeze_count=lambda: collector.freeze.call_count)
+    monkeypatch.setattr(histograms, "gc", collector)
+    for _ in range(3):
+        histograms.held_out_losses(in_this_process(block), {0: Progress(2, (1.0, 1.0), [])}, SHARED)
+    assert collector.freeze.call_count == 1
